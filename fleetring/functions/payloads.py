@@ -1,36 +1,60 @@
-"""The fields of a device payload, read from a parsed envelope (see ``strict_json``).
+"""The fields of a device payload.
 
-A payload looks like this, and every part of it may be missing or have another type::
+A regular payload looks like this::
 
     {"status": 18, "status masks": {"sensor_fault": 2, "low_battery": 16},
      "output": [{"sensor": "env", "data": [
          {"name": "temp", "timemillis": 81234, "value": 19.42, "unit": "C"}]}]}
 
-Nothing here raises on a bad field; it becomes null or an empty list.
+But every part may be missing or have another type. Each ``Field`` therefore has a declared type,
+into which regular payloads are parsed directly, and a lenient reading for all others. Nothing here
+raises on a bad field; it becomes null or an empty list.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetring.functions.strict_json import EXACT_DIGITS, member
+from fleetring.functions.strict_json import member
 
 VALUE_TYPE = "decimal(38,12)"
-RAW_MEASUREMENT = "struct<name:string,timemillis:string,value:string,unit:string>"
-
-# A "value" that the JSON parser would squeeze into a double: very long, or with an exponent.
-INEXACT_VALUE = (
-    rf'"value"\s*+:\s*+(?=[-\d.]++[eE]|[-\d.]{{{EXACT_DIGITS + 1}}})'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)"
-)
-# Zero with any exponent, or any number with a vast negative one. The decimal cast refuses the
-# first and takes minutes over the second.
+MEASUREMENT = f"struct<name:string,timemillis:bigint,value:{VALUE_TYPE},unit:string>"
+MEASUREMENT_AS_TEXT = "struct<name:string,timemillis:string,value:string,unit:string>"
+
+BARE_VALUE = r'"value"\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)'
+# Values that the typed parser mustn't see: it drops commas from quoted numbers, and a vast
+# exponent keeps it busy for minutes.
+UNUSUAL_VALUE = r'"value"\s*+:\s*+(?:"|[-\d.]++[eE])'
+ESCAPED_LETTER = (r"\u006", r"\u007")
+# Zero with any exponent, which the decimal cast refuses, or any number with a vast negative one.
 VANISHING = r"^\s*[-+]?(?:0+\.?0*[eE][-+]?\d+|(?:\d+\.?\d*|\.\d+)[eE]-0*[1-9]\d{4,})\s*$"
 
 
-def quote_inexact_values(text: Column) -> Column:
-    """Put such values in quotes, so that they keep every digit. Validity stays as it was."""
-    quoted = F.regexp_replace(text, INEXACT_VALUE, '"value":"$1"')
-    return F.when(text.rlike(INEXACT_VALUE), quoted).otherwise(text)
+class Field(NamedTuple):
+    """A member of the payload's root: how it is parsed, when that suffices, and how else it is read."""
+
+    key: str
+    data_type: str
+    is_regular: Callable[[Column], Column]
+    read_leniently: Callable[[Column], Column]
+
+
+def is_active(mask: Column, status: Column) -> Column:
+    """1 if the shared bits make a positive number, else 0; null if either side is unknown."""
+    return (mask.bitwiseAND(status) > 0).cast("int")
+
+
+def has_unusual_value(text: Column) -> Column:
+    """Whether a value is quoted or has an exponent, or its key might be disguised by escapes."""
+    first, second = (text.contains(escape) for escape in ESCAPED_LETTER)
+    return text.rlike(UNUSUAL_VALUE) | (text.contains("\\") & (first | second))
+
+
+def quote_values(text: Column) -> Column:
+    """Quote the values, so that the variant parser keeps every digit. Validity stays as it was."""
+    return F.regexp_replace(text, BARE_VALUE, '"value":"$1"')
 
 
 def to_long(text: Column) -> Column:
@@ -39,55 +63,55 @@ def to_long(text: Column) -> Column:
 
 def to_value(text: Column) -> Column:
     """A measured value, rounded half away from zero to 12 decimals; null if not a number."""
-    vanishing = (text.contains("e") | text.contains("E")) & text.rlike(VANISHING)
-    return F.when(vanishing, "0").otherwise(text).try_cast(VALUE_TYPE)
+    return F.when(text.rlike(VANISHING), "0").otherwise(text).try_cast(VALUE_TYPE)
 
 
-def status_word(envelope: Column) -> Column:
+def as_list(value: Column, element_type: str) -> Column:
+    """A missing value is an empty list; any other non-array, even JSON null, is one element."""
+    single = F.when(value.isNotNull(), F.array(F.try_variant_get(value, "$", element_type)))
+    return F.coalesce(F.try_variant_get(value, "$", f"array<{element_type}>"), single, F.array())
+
+
+def _status_word(envelope: Column) -> Column:
     return to_long(member(envelope, ".status", "string"))
 
 
-def status_masks(envelope: Column) -> Column:
-    """State names with their masks as text; null unless the payload has such an object."""
-    return member(envelope, "['status masks']", "map<string,string>")
+def _status_masks(envelope: Column) -> Column:
+    written = member(envelope, "['status masks']", "map<string,string>")
+    return F.transform_values(written, lambda _, mask: to_long(mask))
 
 
-def is_active(mask: Column, status: Column) -> Column:
-    """1 if the shared bits make a positive number, else 0; null if either side is unknown."""
-    return (mask.bitwiseAND(status) > 0).cast("int")
+def _sensors(envelope: Column) -> Column:
+    def measurement(item: Column) -> Column:
+        return F.struct(
+            item["name"].alias("name"),
+            to_long(item["timemillis"]).alias("timemillis"),
+            to_value(item["value"]).alias("value"),
+            item["unit"].alias("unit"),
+        )
 
+    def sensor(entry: Column) -> Column:
+        data = F.transform(as_list(entry["data"], MEASUREMENT_AS_TEXT), measurement)
+        return F.struct(entry["sensor"].alias("sensor"), data.alias("data"))
 
-def sensors(envelope: Column) -> Column:
-    """The payload's sensors as an array of ``(sensor, data)``, with all fields still text."""
-    regular = member(
-        envelope, ".output", f"array<struct<sensor:string,data:array<{RAW_MEASUREMENT}>>>"
-    )
-    roots = _as_list(member(envelope, "", "variant"), "struct<output:variant>")
-    listed = F.transform(
-        roots, lambda root: _as_list(root["output"], "struct<sensor:string,data:variant>")
-    )
-    lenient = F.transform(
-        F.flatten(listed),
-        lambda entry: F.struct(
-            entry["sensor"].alias("sensor"), _as_list(entry["data"], RAW_MEASUREMENT).alias("data")
-        ),
-    )
-    # One cast reads a payload whose lists all are arrays, in half the time of the lenient walk.
-    complete = F.filter(F.array(regular), lambda found: F.flatten(found["data"]).isNotNull())
-    return F.coalesce(F.get(complete, 0), lenient)
+    roots = as_list(member(envelope, "", "variant"), "struct<output:variant>")
+    listed = F.transform(roots, lambda root: as_list(root["output"], "struct<sensor:string,data:variant>"))
+    return F.transform(F.flatten(listed), sensor)
 
 
-def raw_measurements(sensor_list: Column) -> Column:
-    """All measurements of ``sensors`` in document order, as an array of ``(sensor, raw)``."""
+def _no_repeated_keys(masks: Column) -> Column:
+    return masks.isNull() | (F.size(F.array_distinct(F.map_keys(masks))) == F.size(masks))
 
-    def labelled(entry: Column) -> Column:
-        names = F.array_repeat(entry["sensor"], F.size(entry["data"]))
-        return F.arrays_zip(names.alias("sensor"), entry["data"].alias("raw"))
 
-    return F.flatten(F.transform(sensor_list, labelled))
+def _no_null_lists(sensors: Column) -> Column:
+    """The typed parser can't tell a missing list from JSON null, but they mean different things."""
+    return sensors.isNotNull() & F.forall(sensors, lambda entry: entry["data"].isNotNull())
 
 
-def _as_list(value: Column, element_type: str) -> Column:
-    """A missing value is an empty list; any other non-array, even JSON null, is one element."""
-    single = F.when(value.isNotNull(), F.array(F.try_variant_get(value, "$", element_type)))
-    return F.coalesce(F.try_variant_get(value, "$", f"array<{element_type}>"), single, F.array())
+FIELDS = {
+    "status": Field("status", "bigint", lambda _: F.lit(True), _status_word),
+    "masks": Field("status masks", "map<string,bigint>", _no_repeated_keys, _status_masks),
+    "sensors": Field(
+        "output", f"array<struct<sensor:string,data:array<{MEASUREMENT}>>>", _no_null_lists, _sensors
+    ),
+}

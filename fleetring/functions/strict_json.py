@@ -1,14 +1,18 @@
-"""Strict JSON (RFC 8259) on top of Spark's variant parser.
+"""Strict JSON (RFC 8259) on top of Spark's parsers.
 
-That parser stops after the first value and ignores what follows. So a text is parsed inside an
-*envelope*, ``[<text>,<hash of the text>]``: the hash comes out as the second element only if the
-text is exactly one value. The other functions here read from that envelope, which saves copying
-the value out of it.
+They stop after the first value and ignore what follows. So a text is parsed inside an *envelope*,
+a list that also holds a seal, a number that no payload can guess. The seal comes out in its place
+only if the text is exactly one value.
 """
 
+import secrets
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SEAL = 2**62 + secrets.randbits(62)
+
 # Tokens of valid JSON text. Possessive quantifiers keep long strings off the regex stack.
 STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 NUMBER = r"[-\d][-+.\deE]*+"
@@ -18,27 +22,40 @@ EXACT_DIGITS = 38
 INEXACT_NUMBER = rf"\d[eE]|[\d.]{{{EXACT_DIGITS + 1}}}"
 
 ROOT_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+
+
+def with_fixed_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once. A plain one is computed again in each filter on it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_typed(rows: DataFrame, text: Column, types: Mapping[str, str]) -> DataFrame:
+    """Add ``typed``: these members of the text, or null unless it is a strict JSON object that fits."""
+    members = "".join(f",`{key}`:{data_type}" for key, data_type in types.items())
+    schema = f"list array<struct<seal:bigint{members}>>, unparsed string"
+    # The seal in front exposes a text that closes the list and opens another under the same key.
+    wrapped = F.concat(F.lit(f'{{"list":[{{"seal":{SEAL}}},'), text, F.lit(f',{{"seal":{SEAL}}}]}}'))
+    front, content, back = (F.get("typed.list", at) for at in range(3))
+    intact = F.isnull("typed.unparsed") & (front["seal"] == SEAL) & (back["seal"] == SEAL)
+    parsed = with_fixed_column(rows, "typed", F.from_json(wrapped, schema, STRICT_OPTIONS))
+    return parsed.withColumn("typed", F.when(intact, content))
 
 
 def with_envelope(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``envelope``: the parsed text, or null unless the text is strict JSON.
+    """Add ``envelope``: a variant for ``member`` to read, or null unless the text is strict JSON.
 
     Switches the session's variant parser to let the last of repeated keys win.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64("_text").cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), seal, F.lit("]")))
-    # Behind a generator an expression is computed once; filters would inline a plain column.
-    rows = rows.withColumn("_text", F.explode(F.array(text)))
-    rows = rows.withColumn("_parsed", F.explode(F.array(parsed)))
-    sealed = F.try_variant_get("_parsed", "$[1]", "string") == seal
-    return rows.withColumn("envelope", F.when(sealed, F.col("_parsed"))).drop("_text", "_parsed")
-
-
-def with_validity(rows: DataFrame, column: str = "datastring") -> DataFrame:
-    """Add ``is_json``: whether the column holds exactly one JSON value."""
-    parsed = with_envelope(rows, F.col(column))
-    return parsed.withColumn("is_json", F.col("envelope").isNotNull()).drop("envelope")
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{SEAL}]"))
+    intact = F.try_variant_get("envelope", "$[1]", "bigint") == SEAL
+    parsed = with_fixed_column(rows, "envelope", F.try_parse_json(wrapped))
+    return parsed.withColumn("envelope", F.when(intact, F.col("envelope")))
 
 
 def member(envelope: Column, path: str, data_type: str) -> Column:

@@ -7,9 +7,9 @@ rewriting that reading's files, its ``seq`` is noted in a small table that reade
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.functions.strict_json import with_validity
 from fleetring.functions.times import utc_day
 from fleetring.operators.admission import drop_repeats
+from fleetring.operators.decoding import parse_payloads
 from fleetring.operators.readings import latest_per_instant
 from fleetring.operators.registration import missing_rows
 from fleetring.scale.scratch import materialize, scratch_scope
@@ -37,7 +37,7 @@ def log_readings(logbook: Catalog, feed: DataFrame) -> None:
         .agg(F.max("seq").alias("logged_seq"))
     )
     with scratch_scope():
-        checked = materialize(with_validity(feed).select(*feed.columns, reason.alias("reason")))
+        checked = materialize(parse_payloads(feed).select(*feed.columns, reason.alias("reason")))
         news = (
             latest_per_instant(checked.where(F.isnull("reason")).drop("reason"), "arrival_ts")
             .join(logged, ["devname", "arrival_ts"], "left")

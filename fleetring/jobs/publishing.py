@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetring.operators import history, metrics, status
-from fleetring.scale.blocks import Blocks
 from fleetring.scale.scratch import scratch_scope
 from fleetring.sources.catalog import Catalog
 from fleetring.sources.store import RingStore
@@ -39,7 +38,7 @@ def publish_views(store: RingStore) -> None:
     """
     slots = history.timed_slots(store.tables())
     retained = slots.distinct()
-    blocks = Blocks.measure(slots, ["devname"], ["updatetime"]).lazy()
+    blocks = status.history_blocks(slots).lazy()
     retained.createOrReplaceTempView("history")
     metrics.metrics(retained).createOrReplaceTempView("metrics")
     status.status_events(slots, blocks).createOrReplaceTempView("status_events")

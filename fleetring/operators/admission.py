@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions import strict_json
+from fleetring.operators.decoding import parse_payloads
 from fleetring.operators.framing import split_lines, stamp_arrival
 from fleetring.operators.rings import lowest_per_key
 from fleetring.scale.blocks import Blocks
@@ -46,7 +47,7 @@ def judge_feed(feed: DataFrame, rings: DataFrame) -> DataFrame:
     Payloads are checked where they are read and left behind, so they aren't shuffled. Use
     ``with_payloads`` to get back those that are needed.
     """
-    checked = strict_json.with_validity(feed).select(
+    checked = parse_payloads(feed).select(
         *delivery_key(feed), "devname", "arrival_ts", _payload_fault(F.col("is_json")).alias("reason")
     )
     device_fault = (
@@ -91,7 +92,7 @@ def judge_lines(lines: DataFrame, devices: DataFrame) -> DataFrame:
     """Split feed lines and resolve their devices. ``outcome`` is ``staged`` or what is wrong."""
     fields = stamp_arrival(split_lines(lines), F.col("landed_ts"))
     blocks = Blocks.measure(fields, ["devname"])
-    resolved = resolve_devices(strict_json.with_validity(fields), devices, "line_id", blocks)
+    resolved = resolve_devices(parse_payloads(fields), devices, "line_id", blocks)
     outcome = _payload_fault(F.col("is_json")).when(F.isnull("devid"), "unknown_device")
     return resolved.withColumn("outcome", F.coalesce("defect", outcome, F.lit("staged"))).drop(
         "defect", "is_json"

@@ -1,26 +1,43 @@
-"""Parsing payloads, once, into the few columns that everything else reads."""
+"""Parsing payloads into the few columns that everything else reads."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions import payloads, strict_json
 
-FIELDS = {
-    "status": payloads.status_word,
-    "masks": payloads.status_masks,
-    "sensors": payloads.sensors,
-    "datastring": lambda _: F.col("datastring"),
-}
 FLAG_FIELDS = ("status", "masks")
 
 
-def decode_payloads(rows: DataFrame, *fields: str) -> DataFrame:
-    """Keep the rows whose ``datastring`` is strict JSON, and replace it with the named ``FIELDS``."""
-    text = F.col("datastring")
+def parse_payloads(rows: DataFrame, *names: str) -> DataFrame:
+    """Add ``is_json``, true if ``datastring`` is strict JSON, and the named ``payloads.FIELDS``.
+
+    Nearly all payloads are regular and are parsed straight into their types, skipping what isn't
+    asked for. Only the rest go through the variant parser, which takes over twice as long.
+    """
+    fields = {name: payloads.FIELDS[name] for name in names}
+    text = regular_text = irregular_text = F.col("datastring")
     if "sensors" in fields:
-        text = payloads.quote_inexact_values(text)
-    parsed = strict_json.with_envelope(rows, text).where(F.isnotnull("envelope"))
-    return parsed.select(
-        *(name for name in rows.columns if name != "datastring"),
-        *(FIELDS[name](F.col("envelope")).alias(name) for name in fields),
+        regular_text = F.when(~payloads.has_unusual_value(text), text)
+        irregular_text = payloads.quote_values(text)
+
+    typed, regular, envelope = F.col("typed"), F.col("_regular"), F.col("envelope")
+    checks = (field.is_regular(typed[field.key]) for field in fields.values())
+    parsed = strict_json.with_typed(rows, regular_text, {f.key: f.data_type for f in fields.values()})
+    parsed = strict_json.with_fixed_column(parsed, "_regular", reduce(and_, checks, typed.isNotNull()))
+    return strict_json.with_envelope(parsed, F.when(~regular, irregular_text)).select(
+        *rows.columns,
+        (regular | envelope.isNotNull()).alias("is_json"),
+        *(
+            F.when(regular, typed[field.key]).otherwise(field.read_leniently(envelope)).alias(name)
+            for name, field in fields.items()
+        ),
     )
+
+
+def decode_payloads(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with strict JSON and the named fields. ``datastring`` stays only if it is named."""
+    decoded = parse_payloads(rows, *(name for name in names if name != "datastring"))
+    return decoded.where("is_json").drop("is_json", *{"datastring"}.difference(names))

@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.functions.payloads import to_long
 from fleetring.functions.strict_json import skeleton
 from fleetring.functions.times import micros, seconds_between
 from fleetring.operators.metrics import explode_sensors, measurements, type_metrics
@@ -20,7 +19,7 @@ def sensor_inventory(readings: DataFrame) -> DataFrame:
     """Per device and sensor: when it was listed, how often without a value, and its metrics."""
     listed = explode_sensors(readings).where(F.isnotnull("sensorname"))
     per_reading = (
-        type_metrics(listed.withColumn("raw", F.explode_outer("data")))
+        type_metrics(listed.withColumn("item", F.explode_outer("data")))
         .groupBy("devname", "ts", "sensorname")
         .agg((F.count("value") == 0).alias("silent"), F.collect_set("metric").alias("metrics"))
         .select("*", F.posexplode_outer("metrics").alias("index", "metric"))
@@ -94,9 +93,7 @@ def mask_history(flags: DataFrame, blocks: Blocks) -> DataFrame:
 def unexplained_status_bits(readings: DataFrame) -> DataFrame:
     """Per device, the status bits that were set while none of the reading's masks named them."""
     zero = F.lit(0).cast("long")
-    named = F.aggregate(
-        F.map_values("masks"), zero, lambda bits, mask: bits.bitwiseOR(F.coalesce(to_long(mask), zero))
-    )
+    named = F.aggregate(F.map_values("masks"), zero, lambda bits, mask: bits.bitwiseOR(F.coalesce(mask, zero)))
     words = (
         with_status_masks(readings)
         .select("devname", "ts", F.col("status").bitwiseAND(F.bitwise_not(named)).alias("stray"))

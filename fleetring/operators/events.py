@@ -60,11 +60,14 @@ def state_daily_duration(bounded_events: DataFrame) -> DataFrame:
     )
 
 
+def chain_events(events: DataFrame, blocks: Blocks) -> DataFrame:
+    """Add ``chain``: the start of the incident that each event belongs to."""
+    return intervals.chain_intervals(events, ["devname"], "start_time", end_micros("end_time"), blocks)
+
+
 def device_incidents(events: DataFrame, blocks: Blocks) -> DataFrame:
     """Merge each device's events that overlap or touch, whatever their states."""
-    reach = end_micros("end_time")
-    chained = intervals.chain_intervals(events, ["devname"], "start_time", reach, blocks)
-    incidents = chained.groupBy("devname", "chain").agg(
+    incidents = chain_events(events, blocks).groupBy("devname", "chain").agg(
         F.min("start_time").alias("start_time"),
         F.max_by("end_time", end_micros("end_time")).alias("end_time"),
         F.count("*").alias("n_events"),

@@ -99,15 +99,16 @@ def legacy_slots(slots: DataFrame, landings: DataFrame, feed: DataFrame) -> Data
     """
     slot = ["devid", "rrid"]
     last_write = F.max(F.when(F.col("writes"), F.struct("n", "sweep", "seq"))).alias("write")
-    visits = landings.groupBy(*slot, "sweep").agg(last_write)
-    outcomes = (
-        lookup(visits.drop("write"), landings.groupBy(*slot).agg(last_write), slot, salt_by="sweep")
-        .where(F.col("sweep") >= F.coalesce("write.sweep", F.lit(0)))
+    # The first sweep starts beyond the stored cursor's own slot.
+    first_to_reach = (F.col("rrid") <= F.col("cursor_rrid")).cast("long")
+    visits = landings.select(*slot, "cursor_rrid", "sweep").distinct()
+    outcomes = materialize(
+        lookup(visits, landings.groupBy(*slot).agg(last_write), slot, salt_by="sweep")
+        .where(F.col("sweep") >= F.coalesce("write.sweep", first_to_reach))
         .groupBy(*slot, F.col("write.sweep").alias("write_sweep"), F.col("write.seq").alias("seq"))
         .agg(F.count("*").alias("n_landed"))
         .withColumn("rrid", F.col("rrid").try_cast("int"))
     )
-    outcomes = materialize(outcomes)
     written = with_payloads(outcomes, feed).withColumnRenamed("datastring", "written")
     outcomes = written.unionByName(outcomes.where(F.isnull("seq")), allowMissingColumns=True)
 
@@ -115,7 +116,7 @@ def legacy_slots(slots: DataFrame, landings: DataFrame, feed: DataFrame) -> Data
     rows = lookup(
         rows, outcomes, slot, "left", salt_by="datastring", blocks=Blocks.measure(slots, slot)
     )
-    first_sweep = F.coalesce("write_sweep", (F.col("rrid") < F.col("cursor_rrid")).cast("long"))
+    first_sweep = F.coalesce("write_sweep", first_to_reach)
     final_sweep = F.col("last_sweep") - (F.col("rrid") > F.col("last_rrid")).cast("long")
     emptied = final_sweep - first_sweep + 1 > F.coalesce("n_landed", F.lit(0))
     payload = F.when(emptied, None).otherwise(F.coalesce("written", "datastring"))

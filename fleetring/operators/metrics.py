@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.functions.payloads import to_long, to_value
+from fleetring.functions.strict_json import with_fixed_column
 from fleetring.operators.decoding import decode_payloads
 from fleetring.scale.joins import lookup
 from fleetring.scale.numbering import number_rows
@@ -27,21 +27,15 @@ def explode_sensors(decoded: DataFrame) -> DataFrame:
 
 
 def explode_measurements(sensors: DataFrame) -> DataFrame:
-    """One row per element of ``data``, still as text, with its ``pos`` in the payload."""
-    items = sensors.select("*", F.posexplode("data").alias("_index", "raw"))
+    """One row per element of ``data``, as ``item``, with its ``pos`` in the payload."""
+    items = sensors.select("*", F.posexplode("data").alias("_index", "item"))
     placed = items.withColumn("pos", F.col("n_before") + F.col("_index") + 1)
     return placed.drop("data", "n_before", "_index")
 
 
 def type_metrics(items: DataFrame) -> DataFrame:
-    """Replace ``raw`` with typed fields. A field that isn't of its type becomes null."""
-    fields = {
-        "metric": F.col("raw.name"),
-        "timemillis": to_long(F.col("raw.timemillis")),
-        "value": to_value(F.col("raw.value")),
-        "unit": F.col("raw.unit"),
-    }
-    return items.withColumns(fields).drop("raw")
+    """Replace ``item`` with the typed columns ``metric``, ``timemillis``, ``value`` and ``unit``."""
+    return items.select("*", "item.*").drop("item").withColumnRenamed("name", "metric")
 
 
 def measurements(decoded: DataFrame) -> DataFrame:
@@ -57,8 +51,8 @@ def numeric_measurements(decoded: DataFrame) -> DataFrame:
 
 def metric_points(readings: DataFrame, *carried: str) -> DataFrame:
     """One double per series and ``ts``; the last in the payload wins. Keeps the ``carried`` columns."""
-    values = numeric_measurements(readings).groupBy(*SERIES, "ts", *carried)
-    return values.agg(F.max_by(F.col("value").cast("double"), "pos").alias("value"))
+    unique = with_fixed_column(readings, "sensors", _last_per_series(F.col("sensors")))
+    return numeric_measurements(unique).select(*SERIES, "ts", *carried, F.col("value").cast("double"))
 
 
 def metrics(history: DataFrame) -> DataFrame:
@@ -98,3 +92,29 @@ def wide_readings(points: DataFrame) -> DataFrame:
         mean_of("temp", F.when(F.col("sensorname") == "env", celsius)).alias("temp_c"),
         *(mean_of(metric).alias(metric) for metric in WIDE_METRICS),
     )
+
+
+def _last_per_series(sensors: Column) -> Column:
+    """Drop values that a later one in the same payload replaces. Few payloads have any."""
+
+    def repeats(names: Column) -> Column:
+        return F.size(F.array_distinct(names)) < F.size(names)
+
+    def valued_singly(entry: Column) -> Column:
+        valued = F.filter(entry["data"], lambda item: item["value"].isNotNull())
+        return F.transform(valued, lambda item: entry.withField("data", F.array(item)))
+
+    def series(entry: Column) -> Column:
+        item = entry["data"][0]
+        return F.array(entry["sensor"], item["name"], F.coalesce(item["unit"], F.lit("")))
+
+    def last_ones(entries: Column) -> Column:
+        def is_last(entry: Column, at: Column) -> Column:
+            later = F.slice(entries, at + 2, F.size(entries))
+            return ~F.exists(later, lambda other: series(other) == series(entry))
+
+        return F.filter(entries, is_last)
+
+    suspect = repeats(sensors["sensor"]) | F.exists(sensors, lambda entry: repeats(entry["data"]["name"]))
+    entries = F.flatten(F.transform(sensors, valued_singly))
+    return F.when(suspect, F.transform(F.array(entries), last_ones)[0]).otherwise(sensors)

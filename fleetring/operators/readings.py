@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from fleetring.operators.decoding import FLAG_FIELDS, decode_payloads
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
 from fleetring.scale.scratch import materialize
+from fleetring.sources.tables import spread
+
+DeviceOperator = Callable[[DataFrame, Blocks], DataFrame]
 
 
 def latest_per_instant(rows: DataFrame, ts: str) -> DataFrame:
@@ -20,34 +25,52 @@ def latest_per_instant(rows: DataFrame, ts: str) -> DataFrame:
     return rows.groupBy("devname", ts).agg(*(F.max_by(name, "seq").alias(name) for name in rest))
 
 
+@dataclass(frozen=True)
 class ReadingLog:
     """The readings of a feed, and the measurements, points, flags and events that they hold.
 
     A *reading* is a named feed row with strict JSON; per name and time the highest ``seq`` counts.
     """
 
-    def __init__(self, feed: DataFrame):
-        self._feed = feed.where(F.isnotnull("devname")).select(
+    rows: DataFrame
+    blocks: Blocks
+    pinned: bool = False
+
+    @classmethod
+    def of(cls, feed: DataFrame) -> ReadingLog:
+        """The log of a feed. Finds its crowded names, without reading any payload."""
+        rows = feed.where(F.isnotnull("devname")).select(
             "devname", F.col("arrival_ts").alias("ts"), "seq", "datastring"
         )
-        self._pinned: DataFrame | None = None
-
-    @cached_property
-    def blocks(self) -> Blocks:
-        """How crowded names are cut in time, measured without reading any payload."""
-        return Blocks.measure(self._feed, ["devname"], ["ts"])
+        blocks = Blocks.measure(rows, ["devname"], ["ts"])
+        return cls(spread(rows, "seq" if blocks.crowded else "devname"), blocks)
 
     def pin(self, *fields: str) -> ReadingLog:
-        """Decode these fields into a scratch table, for jobs that read the log several times."""
-        self._pinned = materialize(self.readings(*fields))
-        return self
+        """The log with just these fields, decoded into a scratch table to be read several times."""
+        return replace(self, rows=materialize(self.readings(*fields)), pinned=True)
+
+    def per_device(self, job: Callable[[ReadingLog], DataFrame]) -> DataFrame:
+        """Run a job that treats each device by itself.
+
+        Ordinary devices go through it with one shuffle. Only crowded ones pay for being cut up.
+        """
+        parts = self.blocks.separate(self.rows, ["devname"])
+        return reduce(DataFrame.unionByName, (job(ReadingLog(*part, self.pinned)) for part in parts))
+
+    def over_points(self, operator: DeviceOperator) -> DataFrame:
+        return self.per_device(lambda log: operator(log.points(), log.blocks))
+
+    def over_flags(self, operator: DeviceOperator) -> DataFrame:
+        return self.per_device(lambda log: operator(log.flags(), log.blocks))
+
+    def over_events(self, operator: DeviceOperator) -> DataFrame:
+        return self.per_device(lambda log: operator(log.events(), log.blocks))
 
     def readings(self, *fields: str) -> DataFrame:
         """``devname``, ``ts``, ``seq`` and the named fields of ``decode_payloads``."""
-        if self._pinned is not None and set(fields) <= set(self._pinned.columns):
-            return self._pinned.select("devname", "ts", "seq", *fields)
-        decoded = decode_payloads(self.blocks.gather(self._feed, "devname"), *fields)
-        return latest_per_instant(decoded, "ts")
+        if self.pinned:
+            return self.rows.select("devname", "ts", "seq", *fields)
+        return latest_per_instant(self.blocks.gather(decode_payloads(self.rows, *fields), "devname"), "ts")
 
     def measurements(self) -> DataFrame:
         return metrics.measurements(self.readings("sensors"))
@@ -59,16 +82,14 @@ class ReadingLog:
         return status.decode_flags(self.readings(*FLAG_FIELDS))
 
     def edges(self) -> DataFrame:
-        return status.status_edges(self.flags(), self.blocks)
+        return self.over_flags(status.status_edges)
 
     def events(self) -> DataFrame:
-        return status.pair_edges(self.edges(), self.blocks)
+        return self.over_flags(lambda flags, blocks: status.pair_edges(status.status_edges(flags, blocks), blocks))
 
     def bounded_events(self) -> DataFrame:
         """The events with ``until_time``: their end or, while open, the device's last reading."""
         last_heard = self.readings().groupBy("devname").agg(F.max("ts").alias("last_ts"))
-        events = lookup(
-            self.events(), last_heard, ["devname"], salt_by="start_time", blocks=self.blocks
-        )
+        events = lookup(self.events(), last_heard, ["devname"], salt_by="start_time", blocks=self.blocks)
         until = F.coalesce("end_time", "last_ts").alias("until_time")
         return events.select(*status.DEVICE_STATE, "start_time", "end_time", until, "status")

@@ -1,6 +1,7 @@
 """Rings of payloads: which devices have one, what its slots hold, and how it changes."""
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +43,24 @@ def device_rings(devices: DataFrame, metadata: DataFrame, cursors: DataFrame) ->
     A ready device has a usable size and a cursor; of several cursors the lowest ``rrcid`` counts.
     """
     tick = as_long("rrid") - 1
-    positions = cursors.select(
-        "devid",
+    cursor = F.struct(
         "rrcid",
         F.col("rrid").alias("cursor_rrid"),
         F.col("updatetime").alias("cursor_time"),
         (F.coalesce("tick", tick) if "tick" in cursors.columns else tick).alias("cursor_tick"),
     )
+    parts = [
+        devices.select("devid", F.struct("devname", "serialnum").alias("device")),
+        metadata.select("devid", F.struct("dmid", "numrows", "interval_s").alias("size")),
+        cursors.select("devid", cursor.alias("cursor")),
+    ]
+    # One grouping does the work of two deduplications and two joins.
     return (
-        devices.join(lowest_per_key(metadata, "devid", "dmid"), "devid", "left")
-        .join(lowest_per_key(positions, "devid", "rrcid"), "devid", "left")
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("devid")
+        .agg(*(F.min(name).alias(name) for name in ("device", "size", "cursor")))
+        .where(F.isnotnull("device"))
+        .select("devid", "device.*", "size.*", "cursor.*")
         .withColumn("ready", F.isnotnull("rrcid") & F.isnotnull("dmid") & usable_capacity())
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions.times import micros
-from fleetring.scale.blocks import BLOCK, Blocks
+from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
 from fleetring.scale.scans import overall, running, scan
 from fleetring.scale.scratch import materialize
@@ -119,7 +119,7 @@ def compress_series(points: DataFrame, blocks: Blocks, error_share: float = 0.05
 
     pieces = (
         blocks.assign(points, SERIES, ["ts"])
-        .groupBy(*SERIES, BLOCK)
+        .groupBy(*SERIES, *blocks.columns)
         .agg(
             F.collect_list(F.struct(micros("ts").alias("at"), "value")).alias("piece"),
             F.min("value").alias("low"),
@@ -129,7 +129,7 @@ def compress_series(points: DataFrame, blocks: Blocks, error_share: float = 0.05
     if blocks.crowded:
         pieces = materialize(pieces)
         ranges = pieces.groupBy(*SERIES).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        pieces = lookup(pieces.drop("low", "high"), ranges, SERIES, salt_by=BLOCK, blocks=blocks)
+        pieces = lookup(pieces.drop("low", "high"), ranges, SERIES, salt_by=blocks.columns[0], blocks=blocks)
     allowed_error = error_share * (F.col("high") - F.col("low")) + SLACK
     thinned = pieces.select(*SERIES, F.inline(thin("piece", allowed_error)))
     return thinned.select(*SERIES, F.timestamp_micros("at").alias("ts"), "value")

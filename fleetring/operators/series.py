@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetring.functions import times
 from fleetring.functions.integers import floor_div
-from fleetring.functions.payloads import VALUE_TYPE, is_active, to_long
+from fleetring.functions.payloads import is_active
 from fleetring.functions.times import DAY_S, HOUR_S, MICROS, micros, seconds_between
 from fleetring.operators.metrics import metric_points
 from fleetring.scale.blocks import Blocks
-from fleetring.scale.scans import following, last_seen, number_runs, previous, running, scan
+from fleetring.scale.scans import following, last_seen, number_runs, previous, running, scan, trailing_sums
 from fleetring.schemas import SERIES
 
 TRAILING_WINDOWS = {"1h": HOUR_S, "24h": DAY_S}
@@ -23,32 +23,22 @@ MEMORY = 256
 def moving_averages(points: DataFrame, blocks: Blocks) -> DataFrame:
     """Each point with the count and mean of its series in every trailing window.
 
-    A sliding frame would add up each window anew. Here a point enters a running sum and leaves
-    it one window later. The sums are exact decimals, so a spike leaves no residue behind.
+    A sliding frame would add up each window anew, so this subtracts what has left the window from
+    what has entered it. The sums are exact decimals, so a spike leaves no residue behind.
     """
     value = F.col("value")
     huge = F.abs(value) >= 2.0**53
     exact = {
-        "n": F.lit(1),
-        "fine": F.when(~huge, value.cast(VALUE_TYPE)),
-        "coarse": F.when(huge, value.cast("decimal(38,0)")),
+        "n": F.lit(1).cast("long"),
+        "fine": F.when(~huge, value.cast("decimal(37,12)")),
+        "coarse": F.when(huge, value.cast("decimal(37,0)")),
     }
-    delays = F.explode(F.lit([0, *TRAILING_WINDOWS.values()]))
-    moves = points.withColumns(exact).withColumn("delay", delays)
-    moves = moves.withColumns({"at": times.add_seconds("ts", "delay"), "enters": F.expr("delay = 0")})
-    moves, blocks = blocks.remeasure(moves, SERIES, ["at"])
-
-    sums, results = {}, []
-    for label, length in TRAILING_WINDOWS.items():
-        for part in exact:
-            change = F.when(F.col("enters"), F.col(part)).when(F.col("delay") == length, -F.col(part))
-            sums[f"{part}_{label}"] = running(F.sum, change)
-        fine, coarse = (
-            F.coalesce(F.col(f"{part}_{label}").cast("double"), F.lit(0)) for part in ("fine", "coarse")
-        )
-        results += [f"n_{label}", ((fine + coarse) / F.col(f"n_{label}")).alias(f"mean_{label}")]
-    summed = scan(moves, SERIES, ["at", "enters"], blocks, **sums)
-    return summed.where("enters").select(*SERIES, "ts", "value", *results)
+    results = []
+    for label in TRAILING_WINDOWS:
+        total = F.expr(f"coalesce(double(fine_{label}), 0) + coalesce(double(coarse_{label}), 0)")
+        results += [f"n_{label}", (total / F.col(f"n_{label}")).alias(f"mean_{label}")]
+    summed = trailing_sums(points, SERIES, "ts", blocks, exact, TRAILING_WINDOWS)
+    return summed.select(*SERIES, "ts", "value", *results)
 
 
 def resample_series(
@@ -131,7 +121,7 @@ def stuck_sensors(
     readings: DataFrame, blocks: Blocks, min_points: int = 6, fault_state: str = "sensor_fault"
 ) -> DataFrame:
     """Long runs of one repeated value, and whether the device ``flagged`` a fault meanwhile."""
-    fault = is_active(to_long(F.col("masks")[fault_state]), F.col("status"))
+    fault = is_active(F.col("masks")[fault_state], F.col("status"))
     points = metric_points(readings.withColumn("fault", fault.eqNullSafe(1)), "fault")
     runs = number_plateaus(points, blocks).groupBy(*SERIES, "run")
     described = runs.agg(
@@ -144,7 +134,7 @@ def stuck_sensors(
     return described.where(F.col("n_points") >= min_points).drop("run")
 
 
-def threshold_alerts(points: DataFrame, rules: DataFrame, blocks: Blocks) -> DataFrame:
+def threshold_alerts(rules: DataFrame, points: DataFrame, blocks: Blocks) -> DataFrame:
     """Alerts that start above a rule's ``raise_above`` and last until below its ``clear_below``."""
     # NaN counts as the greatest number, so this also drops rules whose lower threshold is NaN.
     usable = rules.where("clear_below <= raise_above AND NOT isnan(raise_above)")

@@ -5,12 +5,13 @@ from the one directly before it. An *event* runs from a rising edge to the next
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions.integers import hex_word
-from fleetring.functions.payloads import is_active, to_long
+from fleetring.functions.payloads import is_active
 from fleetring.operators.decoding import FLAG_FIELDS, decode_payloads
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scans import next_seen, previous, scan
@@ -26,8 +27,7 @@ def with_status_masks(decoded: DataFrame) -> DataFrame:
 
 def explode_masks(decoded: DataFrame) -> DataFrame:
     """Replace ``masks`` with one row per ``state`` and its ``mask``."""
-    entries = decoded.select("*", F.explode("masks").alias("state", "mask")).drop("masks")
-    return entries.withColumn("mask", to_long(F.col("mask")))
+    return decoded.select("*", F.explode("masks").alias("state", "mask")).drop("masks")
 
 
 def decode_flags(decoded: DataFrame) -> DataFrame:
@@ -82,18 +82,24 @@ def history_flags(history: DataFrame) -> DataFrame:
     return decode_flags(decode_payloads(history.withColumnRenamed("updatetime", "ts"), *FLAG_FIELDS))
 
 
-def status_events(history: DataFrame, blocks: Blocks | None = None) -> DataFrame:
-    """The status events of a history, per device name and state.
+def history_blocks(history: DataFrame) -> Blocks:
+    return Blocks.measure(history.where(F.isnotnull("devname")), ["devname"], ["updatetime"])
+
 
-    Devices that share a name can have several payloads at one time; these go by status word.
-    """
-    named = history.where(F.isnotnull("devname"))
-    blocks = blocks or Blocks.measure(named, ["devname"], ["updatetime"])
-    flags = history_flags(blocks.gather(named, "devname"))
+def history_edges(history: DataFrame, blocks: Blocks) -> DataFrame:
+    """The edges in a history. Where a name has several payloads at one time, they go by status word."""
+    flags = history_flags(blocks.gather(history.where(F.isnotnull("devname")), "devname"))
     if blocks.crowded:
+        # Repeated flags make no edges, and cuts in time can't spread them.
         flags = flags.drop("mask").distinct()
-    edges = status_edges(flags, blocks, order=["ts", "status", "active"])
-    return pair_edges(edges, blocks).select(*EVENT_VIEW_COLUMNS)
+    return status_edges(flags, blocks, order=["ts", "status", "active"])
+
+
+def status_events(history: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+    """The status events of a history, per device name and state."""
+    parts = (blocks or history_blocks(history)).separate(history, ["devname"])
+    events = (pair_edges(history_edges(rows, cuts), cuts) for rows, cuts in parts)
+    return reduce(DataFrame.union, events).select(*EVENT_VIEW_COLUMNS)
 
 
 def sort_status_events(events: DataFrame) -> DataFrame:

@@ -1,6 +1,28 @@
 """Ready-to-run jobs over a folder of input tables.
 
-Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that keep tables
-also take ``out_dir``; without it they write to a scratch folder that ends with the application.
-The input folder is never changed.
+Each plan is a function that takes ``(spark, data_dir)`` and returns a DataFrame. Those that keep
+tables also take ``out_dir``; without it they write to a scratch folder that ends with the
+application. The input folder is never changed.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = ("store", "loading", "live", "series", "states", "health", "learning", "steps")
+
+
+def plans_about(topic: str) -> dict[str, Callable[..., DataFrame]]:
+    """The plans of one of the ``TOPICS``, by name."""
+    module = import_module(f"{__name__}.{topic}")
+    return {
+        name: plan
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    return {name: plan for topic in TOPICS for name, plan in plans_about(topic).items()}

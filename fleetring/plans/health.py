@@ -39,8 +39,7 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which mask each device used for each state, over time."""
-    log = inputs.reading_log(spark, data_dir)
-    return diagnostics.mask_history(log.flags(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_flags(diagnostics.mask_history)
 
 
 def unexplained_status_bits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +51,12 @@ def unexplained_status_bits(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_boot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches between each device's restarts, with the rate of its clock."""
     log = inputs.reading_log(spark, data_dir)
-    return diagnostics.boot_sessions(log.readings("sensors"), log.blocks)
+    return log.per_device(lambda part: diagnostics.boot_sessions(part.readings("sensors"), part.blocks))
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors that keep repeating one value."""
     log = inputs.reading_log(spark, data_dir)
-    return series.stuck_sensors(log.readings(*FLAG_FIELDS, "sensors"), log.blocks)
+    return log.per_device(
+        lambda part: series.stuck_sensors(part.readings(*FLAG_FIELDS, "sensors"), part.blocks)
+    )

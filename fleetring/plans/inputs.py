@@ -30,7 +30,7 @@ def placed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_log(spark: SparkSession, data_dir: str) -> ReadingLog:
-    return ReadingLog(read_table(spark, data_dir, "feed"))
+    return ReadingLog.of(read_table(spark, data_dir, "feed"))
 
 
 def output(spark: SparkSession, out_dir: str | None) -> Catalog:

@@ -1,5 +1,7 @@
 """Measurements as numeric time series, and what charts and alerts derive from them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,40 +39,34 @@ def metric_rollups(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def panel_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets that each dashboard panel plots."""
-    log = inputs.reading_log(spark, data_dir)
     requests = read_table(spark, data_dir, "panel_requests")
-    return panels.panel_series(requests, log.points(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(partial(panels.panel_series, requests))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its trailing one-hour and 24-hour mean."""
-    log = inputs.reading_log(spark, data_dir)
-    return series.moving_averages(log.points(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(series.moving_averages)
 
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series on a shared 15-minute grid."""
-    log = inputs.reading_log(spark, data_dir)
-    return series.resample_series(log.points(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(series.resample_series)
 
 
 def time_weighted_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily exposure per series, weighted by how long each value held."""
-    log = inputs.reading_log(spark, data_dir)
-    return series.time_weighted_means(log.points(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(series.time_weighted_means)
 
 
 def smooth_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series smoothed exponentially, with a half-life of one hour."""
-    log = inputs.reading_log(spark, data_dir)
-    return series.smooth_series(log.points(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(series.smooth_series)
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the dashboard's threshold rules raise and clear."""
-    log = inputs.reading_log(spark, data_dir)
     rules = read_table(spark, data_dir, "alert_rules")
-    return series.threshold_alerts(log.points(), rules, log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(partial(series.threshold_alerts, rules))
 
 
 def top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +76,7 @@ def top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spikes of each series, by a robust score."""
-    log = inputs.reading_log(spark, data_dir)
-    return statistics.metric_outliers(log.points(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(statistics.metric_outliers)
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,20 +86,17 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' normal level and range, without its spikes."""
-    log = inputs.reading_log(spark, data_dir)
-    return baselines.clipped_baselines(log.points(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(baselines.clipped_baselines)
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series cut into stretches of a steady level."""
-    log = inputs.reading_log(spark, data_dir)
-    return segments.level_shifts(log.points(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(segments.level_shifts)
 
 
 def compress_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few points of each series that keep its shape."""
-    log = inputs.reading_log(spark, data_dir)
-    return segments.compress_series(log.points(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_points(segments.compress_series)
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Status flags and events over the whole reading log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetring.operators import events, panels, sketches
@@ -25,15 +27,13 @@ def pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that each dashboard panel shows."""
-    log = inputs.reading_log(spark, data_dir)
     requests = read_table(spark, data_dir, "panel_requests")
-    return panels.panel_annotations(requests, log.events(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_events(partial(panels.panel_annotations, requests))
 
 
 def current_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's latest value of every state, and since when it holds."""
-    log = inputs.reading_log(spark, data_dir)
-    return events.current_states(log.flags(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_flags(events.current_states)
 
 
 def state_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,7 @@ def state_daily_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's overlapping events, merged into incidents."""
-    log = inputs.reading_log(spark, data_dir)
-    return events.device_incidents(log.events(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_events(events.device_incidents)
 
 
 def concurrent_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +58,21 @@ def concurrent_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flapping_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts in which a state keeps switching on and off."""
-    log = inputs.reading_log(spark, data_dir)
-    return events.flapping_states(log.events(), log.blocks)
+    return inputs.reading_log(spark, data_dir).over_events(events.flapping_states)
 
 
 def metrics_during_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each metric did during each event."""
     log = inputs.reading_log(spark, data_dir).pin(*FLAG_FIELDS, "sensors")
-    return events.metrics_during_events(log.events(), log.points(), log.blocks)
+    return log.per_device(lambda part: events.metrics_during_events(part.events(), part.points(), part.blocks))
 
 
 def fault_free_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means without the values measured during or just after faults and warm-ups."""
     log = inputs.reading_log(spark, data_dir).pin(*FLAG_FIELDS, "sensors")
-    return events.fault_free_means(log.readings("sensors"), log.events(), log.blocks)
+    return log.per_device(
+        lambda part: events.fault_free_means(part.readings("sensors"), part.events(), part.blocks)
+    )
 
 
 def state_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,7 @@ its rate grows with the fleet. No fixed time bucket bounds that. The cuts are th
 an oversized key is sliced evenly between its least and greatest position, and any slice that is
 still oversized (a burst) is sliced again.
 
-A block holds at most the square root of the table's rows, but small tables aren't cut below
-``MIN_BLOCK_ROWS``. The same root then bounds how many blocks can be oversized at once, which
-keeps the tables of cuts small. Cuts only decide where work runs, never what it returns.
+Cuts only decide where work runs, never what it returns.
 """
 
 from __future__ import annotations
@@ -20,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.scale.scratch import materialize
+from fleetring.sources.tables import SMALL_INPUT_BYTES, input_bytes
 
-BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.fleetring.blockRows"
 MIN_BLOCK_ROWS = 20_000
-MIN_SLICES = 16
+MAX_BLOCK_ROWS = 500_000
+MIN_SLICES = 64
 SLICE_FILL = 0.25
 # A cut is five fixed-width numbers, so this many make a broadcast of about 50 MB.
 MAX_BROADCAST_CUTS = 1_000_000
@@ -32,6 +31,15 @@ MAX_SALTS = 65_536
 LAST_SLICE = 2**63 - 1
 
 
+def block_limit(n_rows: int, n_cores: int) -> int:
+    """The most rows of one key that a task gets: a core's share, and few enough to hold in memory.
+
+    Beyond that it grows as the square root of the table, so that a key's list of blocks stays as
+    manageable as each block.
+    """
+    return max(MIN_BLOCK_ROWS, min(n_rows // n_cores, MAX_BLOCK_ROWS), math.isqrt(n_rows))
+
+
 @dataclass(frozen=True)
 class Blocks:
     """How the rows of each key are cut. Measure once, on the cheapest table, and reuse.
@@ -42,22 +50,25 @@ class Blocks:
 
     n_keys: int
     splits_ties: bool
-    largest: int
     limit: int
     cuts: tuple[DataFrame, ...] = ()
     writes_scratch: bool = True
+    only_crowded: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Blocks:
         """Count the rows per key, reading only the named columns.
 
-        ``order`` is a time or number column, and optionally a second one that breaks its ties.
+        ``order`` is a non-null time or number column, and optionally one that breaks its ties.
         """
-        sizes = rows.groupBy(_node(keys, [])).count()
-        total, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
-        setting = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
-        limit = int(setting or max(MIN_BLOCK_ROWS, math.isqrt(total)))
-        blocks = cls(len(keys), len(order) > 1, largest, limit)
+        spark = rows.sparkSession
+        setting = spark.conf.get(BLOCK_ROWS_SETTING, None)
+        total = largest = 0
+        if setting or input_bytes(rows) > SMALL_INPUT_BYTES:
+            sizes = rows.groupBy(_node(keys, [])).count()
+            total, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+        limit = int(setting or block_limit(total, spark.sparkContext.defaultParallelism))
+        blocks = cls(len(keys), len(order) > 1, limit)
         return blocks._refined(rows, keys, order) if largest > limit else blocks
 
     @property
@@ -65,43 +76,51 @@ class Blocks:
         """Whether any key is too large for one task."""
         return bool(self.cuts)
 
+    @property
+    def columns(self) -> list[str]:
+        """What ``assign`` adds: one slice number per depth of cutting."""
+        return [f"_slice{depth}" for depth in range(len(self.cuts))]
+
     def lazy(self) -> Blocks:
-        """The same cuts for plans that must not run until queried, such as views."""
+        """The same cuts for rows that are cheap to read twice, or that belong to a view."""
         return replace(self, writes_scratch=False)
 
     def share(self, rows: DataFrame) -> DataFrame:
         """Rows that the handling of crowded keys is about to read more than once."""
         return materialize(rows) if self.crowded and self.writes_scratch else rows
 
-    def remeasure(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-    ) -> tuple[DataFrame, Blocks]:
-        """Fresh cuts, if any are needed, for derived rows that lie at other positions."""
-        rows = self.share(rows)
-        return rows, Blocks.measure(rows, keys, order).lazy() if self.crowded else self
-
     def gather(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Shuffle by key if every key fits a task, so that later per-key steps need no shuffle."""
         return rows if self.crowded else rows.repartition(*keys)
 
+    def separate(self, rows: DataFrame, keys: Sequence[str]) -> list[tuple[DataFrame, Blocks]]:
+        """The rows of ordinary keys, which need no cuts, and those of crowded keys if there are any."""
+        if self.only_crowded or not self.crowded:
+            return [(rows, self)]
+        return [
+            (self._matching(rows, keys, "left_anti"), replace(self, cuts=())),
+            (self.crowded_rows(rows, keys), replace(self, only_crowded=True)),
+        ]
+
+    def crowded_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows if self.only_crowded else self._matching(rows, keys, "left_semi")
+
     def assign(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Add the ``BLOCK`` column. Within a key it never decreases along ``order``."""
-        columns, path = rows.columns, []
-        for depth, cuts in enumerate(self.cuts):
-            located = rows.withColumn("_node", _node(keys[: self.n_keys], path))
-            rows = located.join(cuts, "_node", "left").select(
-                *columns, *path, self._slice(order).alias(f"_slice{depth}")
-            )
-            path.append(f"_slice{depth}")
-        return rows.select(*columns, F.array(F.lit(0), *path).alias(BLOCK))
+        """Add the block's ``columns``. Within a key, sorting by them agrees with ``order``."""
+        for depth, (cuts, name) in enumerate(zip(self.cuts, self.columns)):
+            located = rows.withColumn("_node", _node(keys[: self.n_keys], self.columns[:depth]))
+            rows = located.join(cuts, "_node", "left").select(*rows.columns, self._slice(order).alias(name))
+        return rows
 
     def with_salt_count(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_salts``: over how many tasks the rows of each key should be spread."""
+        needed = F.least(F.ceil(self._n_slices(F.col("_rows"))), F.lit(MAX_SALTS))
+        salts = F.when(F.isnull("_rows"), 1).otherwise(needed)
+        return self._matching(rows, keys, "left").select(*rows.columns, salts.alias("_salts"))
+
+    def _matching(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         located = rows.withColumn("_node", _node(keys[: self.n_keys], []))
-        needed = F.ceil(F.coalesce("_rows", F.lit(1)) / self.limit)
-        return located.join(self.cuts[0], "_node", "left").select(
-            *rows.columns, F.least(needed, F.lit(MAX_SALTS)).alias("_salts")
-        )
+        return located.join(self.cuts[0], "_node", how).drop("_node")
 
     def _refined(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
         blocks = self
@@ -117,25 +136,26 @@ class Blocks:
     def _oversized(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """One cut per oversized block. Its width is null if all the block's rows are tied."""
         position, tie = [*map(F.col, order), F.lit(0), F.lit(0)][:2]
-        path = [F.col(BLOCK)[depth + 1] for depth in range(len(self.cuts))]
         tied = F.min(position) == F.max(position)
         low, high = (
             F.when(tied, bound(tie).cast("double")).otherwise(bound(position).cast("double"))
             for bound in (F.min, F.max)
         )
-        n_slices = F.greatest(F.count("*") / (self.limit * SLICE_FILL), F.lit(MIN_SLICES))
         return (
             self.assign(rows, keys, order)
-            .groupBy(_node(keys, path).alias("_node"))
+            .groupBy(_node(keys, self.columns).alias("_node"))
             .agg(
                 F.count("*").alias("_rows"),
                 F.when(tied, F.min(position)).alias("_tied_at"),
                 low.alias("_low"),
-                F.when(high > low, (high - low) / n_slices).alias("_width"),
+                F.when(high > low, (high - low) / self._n_slices(F.count("*"))).alias("_width"),
             )
             .where(F.col("_rows") > self.limit)
         )
 
+    def _n_slices(self, n_rows: Column) -> Column:
+        return F.greatest(n_rows / (self.limit * SLICE_FILL), F.lit(MIN_SLICES))
+
     def _slice(self, order: Sequence[str]) -> Column:
         def slice_of(value: Column) -> Column:
             return F.floor(F.try_divide(value.cast("double") - F.col("_low"), "_width"))
@@ -151,6 +171,6 @@ class Blocks:
         return F.coalesce(found, F.lit(LAST_SLICE))
 
 
-def _node(keys: Sequence[str], path: Sequence[Column | str]) -> Column:
+def _node(keys: Sequence[str], slices: Sequence[str]) -> Column:
     """A fixed-width name for a block. Keys that collide merely share their cuts."""
-    return F.xxhash64(F.lit(0), *keys, *path)
+    return F.xxhash64(F.lit(0), *keys, *slices)

@@ -5,14 +5,15 @@ block: each block is summarised in one row, the summaries are scanned, and what
 contribute is placed in a stand-in row at either end of each block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetring.functions.integers import Operand, as_column
-from fleetring.scale.blocks import BLOCK, Blocks
+from fleetring.functions.times import MICROS, add_seconds, micros
+from fleetring.scale.blocks import Blocks
 
 Aggregate = Callable[[str], Column]
 Windowed = Callable[[str, WindowSpec], Column]
@@ -94,20 +95,21 @@ def scan(
     """Add the named window columns per ``keys`` group, ascending by ``order`` with nulls last."""
     kept = [name for name in rows.columns if name not in columns]
     inputs = {f"_in_{name}": column for name, column in columns.items()}
-    rows = rows.withColumns({name: column.value for name, column in inputs.items()})
+    values = {name: column.value for name, column in inputs.items()}
     ascending = [F.asc_nulls_last(name) for name in order]
 
     def results(window: WindowSpec) -> list[Column]:
         return [column.result(f"_in_{name}", window).alias(name) for name, column in columns.items()]
 
     if not blocks.crowded:
-        return rows.select(*kept, *results(Window.partitionBy(*keys).orderBy(*ascending)))
+        window = Window.partitionBy(*keys).orderBy(*ascending)
+        return rows.withColumns(values).select(*kept, *results(window))
 
-    rows = blocks.share(blocks.assign(rows, keys, order))
+    rows = blocks.assign(blocks.share(rows), keys, order).withColumns(values)
     padded = rows.withColumn("_side", F.lit(0)).unionByName(
         _stand_ins(rows, keys, order, blocks, inputs), allowMissingColumns=True
     )
-    window = Window.partitionBy(*keys, BLOCK).orderBy("_side", *ascending)
+    window = Window.partitionBy(*keys, *blocks.columns).orderBy("_side", *ascending)
     return padded.select(*kept, "_side", *results(window)).where("_side = 0").drop("_side")
 
 
@@ -118,6 +120,49 @@ def number_runs(
     return scan(rows, keys, order, blocks, run=running(F.sum, F.when(continues, 0).otherwise(1)))
 
 
+def trailing_sums(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    blocks: Blocks,
+    values: Mapping[str, Column],
+    seconds: Mapping[str, int],
+) -> DataFrame:
+    """Add ``<value>_<window>``: each exact value summed over the ``seconds`` up to the row's time.
+
+    Times must be unique per key, and each value's type must hold its sum over the whole key. A row
+    exactly one window earlier doesn't count.
+    """
+    if not blocks.crowded:
+        by_time = Window.partitionBy(*keys).orderBy("_at")
+        rows = rows.withColumns({**values, "_at": micros(ts)})
+
+        def in_window(name: str, length: int) -> Column:
+            entered, left = (
+                F.sum(name).over(by_time.rangeBetween(Window.unboundedPreceding, -delay * MICROS))
+                for delay in (0, length)
+            )
+            own_type = rows.schema[name].dataType
+            return entered.cast(own_type) - F.coalesce(left, F.lit(0)).cast(own_type)
+
+        return rows.withColumns({f"{v}_{w}": in_window(v, seconds[w]) for v in values for w in seconds})
+
+    # A window reaches into other blocks, so each row is echoed at the times when it leaves one.
+    moves = (
+        blocks.share(rows)
+        .withColumns(dict(values))
+        .withColumn("_delay", F.explode(F.lit([0, *seconds.values()])))
+        .withColumns({"_at": add_seconds(ts, "_delay"), "_enters": F.col("_delay") == 0})
+    )
+    changes = {
+        f"{v}_{w}": running(F.sum, F.expr(f"CASE _delay WHEN 0 THEN {v} WHEN {seconds[w]} THEN -{v} END"))
+        for v in values
+        for w in seconds
+    }
+    shifted = Blocks.measure(moves, keys[: blocks.n_keys], ["_at"]).lazy()
+    return scan(moves, keys, ["_at", "_enters"], shifted, **changes).where("_enters")
+
+
 def _stand_ins(
     rows: DataFrame,
     keys: Sequence[str],
@@ -126,24 +171,24 @@ def _stand_ins(
     inputs: dict[str, Scanned],
 ) -> DataFrame:
     """Two rows per block of a crowded key: one for all earlier blocks, one for all later ones."""
-    position = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
+    ties = [part for name in order[1:] for part in (F.isnull(name), F.col(name))]
+    position = F.struct(order[0], *ties) if ties else F.col(order[0])
     summaries = (
-        blocks.with_salt_count(rows, keys)
-        .where("_salts > 1")
-        .groupBy(*keys, BLOCK)
+        blocks.crowded_rows(rows, keys)
+        .groupBy(*keys, *blocks.columns)
         .agg(*(column.summary(name, position).alias(name) for name, column in inputs.items()))
     )
 
-    def stand_in(side: int, direction: Column) -> Column:
-        window = Window.partitionBy(*keys).orderBy(direction)
+    def stand_in(side: int, direction: Callable[[str], Column]) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*map(direction, blocks.columns))
         fields = []
         for name, column in inputs.items():
             carry = column.from_earlier if side < 0 else column.from_later
             fields.append((carry(name, window) if carry else F.lit(None)).alias(name))
         return F.struct(F.lit(side).alias("_side"), *fields)
 
-    both = F.array(stand_in(-1, F.asc(BLOCK)), stand_in(1, F.desc(BLOCK)))
-    return summaries.withColumn("_both", both).select(*keys, BLOCK, F.inline("_both"))
+    both = F.array(stand_in(-1, F.asc), stand_in(1, F.desc))
+    return summaries.withColumn("_both", both).select(*keys, *blocks.columns, F.inline("_both"))
 
 
 def _so_far(aggregate: Aggregate, strictly: bool) -> Windowed:

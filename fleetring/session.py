@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Loads and micro-batches run the same plans again and again; compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,6 +7,10 @@ from pyspark.sql.types import StructType
 from fleetring.functions.times import add_seconds, micros
 from fleetring.schemas import INPUT_TABLES
 
+# Spark cuts no scan into splits smaller than the first; one task does the second in a moment.
+MIN_SPLIT_BYTES = 4 << 20
+SMALL_INPUT_BYTES = 1 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -36,7 +40,14 @@ def time_span(rows: DataFrame, ts: Column | str, margin_s: int = 0) -> list[Colu
     return [add_seconds(F.timestamp_micros(F.lit(at).cast("long")), by) for at, by in ends]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads, as Spark knows it without running a job; huge if unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+
+
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large inputs stay as they are."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
+    few_splits = SMALL_INPUT_BYTES < input_bytes(scanned) < cores * MIN_SPLIT_BYTES / 2
+    return scanned.repartition(cores, key) if few_splits else scanned

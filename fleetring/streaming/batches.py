@@ -23,7 +23,7 @@ def start_batches(
     stage: Callable[[Transaction, DataFrame], None],
     **trigger: bool | str,
 ) -> StreamingQuery:
-    """Start a query that lets ``stage`` add each new, non-empty batch to a transaction.
+    """Start a query that lets ``stage`` add each new batch to a transaction.
 
     A batch that Spark replays after its commit is recognised and skipped, so the query may be
     stopped or lost at any moment. ``trigger`` is passed on, as in ``availableNow=True``.
@@ -33,16 +33,15 @@ def start_batches(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"stream:{query_id}"
         change = catalog.begin()
-        batch.persist()
-        try:
-            # Counting first also completes any stateful operator upstream of a skipped batch.
-            if batch.count() and batch_id > change.marks.get(progress, -1):
-                with scratch_scope():
-                    stage(change, batch)
-                    change.marks[progress] = batch_id
-                    change.commit()
-        finally:
-            batch.unpersist()
+        if batch_id <= change.marks.get(progress, -1):
+            # Stateful operators upstream finish their batch only if its output is consumed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope():
+            stage(change, batch)
+            if change.changes_tables:
+                change.marks[progress] = batch_id
+                change.commit()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).foreachBatch(apply).start()
@@ -63,6 +62,8 @@ def undelivered(change: Transaction, batch: DataFrame) -> DataFrame:
     only for a batch that reaches back below the highest number so far.
     """
     lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+    if lowest is None:
+        return batch
     mark = change.marks.get("highest_seq")
     if mark is not None and lowest <= mark:
         seen = change.base.read("delivered").where(F.col("seq").between(lowest, highest))

@@ -27,7 +27,8 @@ def stream_ingest(
     """Load the feed files that land in a folder. A row older than its device's newest is late."""
 
     def stage(change: Transaction, batch: DataFrame) -> None:
-        stage_load(change, undelivered(change, batch), LoadOptions(as_delivered=True))
+        if not batch.isEmpty():
+            stage_load(change, undelivered(change, batch), LoadOptions(as_delivered=True))
 
     feed = read_landing(store.spark, landing, FEED)
     return start_batches(feed, store, checkpoint, stage, **trigger)

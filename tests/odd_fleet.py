@@ -47,6 +47,11 @@ ODD_PAYLOADS = [
     '{"a":1,}',
     "1,2",
     "1]",
+    '{}],"list":[{}',
+    '{},{"seal":1}]}',
+    '{"status":nan,"a":1}',
+    '{"a":NaN}',
+    '{"a":"\\x"}',
     "{'a':1}",
     '"tab\tinside"',
     '{"value":01e5}',
@@ -66,6 +71,7 @@ ODD_PAYLOADS = [
     '{"output":[{"sensor":"x","data":[{"name":"t","value":-0.0000000000005,"timemillis":"soon"}]}]}',
     '{"output":[{"sensor":"x","data":[{"name":"t","value":1e-999999},{"name":"z","value":0e99}]}]}',
     '{"output":[{"sensor":"x","data":[{"name":"t","value":"NaN","timemillis":1.5},{"value":true}]}]}',
+    '{"output":[{"sensor":"x","data":[{"name":"t","v\\u0061lue":"1,5"}]}]}',
     '{"output":[{"sensor":"x","data":[{"name":"t","value":1},{"name":"t","value":2,"unit":""}]}]}',
     '{"status":-1,"status masks":{"panic":-9223372036854775808,"sensor_fault":"2","a\\"b":1}}',
     '{"status":"6","status masks":{"link_down":null,"sensor_fault":1,"sensor_fault":2}}',
