@@ -115,13 +115,13 @@ def occupied_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_device_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored slots of ready devices, each with its device, ring size and cursor."""
-    tables = inputs.store_tables(spark, data_dir)
-    return rings.attach_device_context(tables.slots, tables.rings)
+    context = ["devname", "numrows", "interval_s", "cursor_rrid", "cursor_time"]
+    return _slots_in_context(spark, data_dir).select(*rings.SLOT_COLUMNS, *context)
 
 
 def slot_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age and time of each stored slot."""
-    return attach_device_context(spark, data_dir).select("devid", "rrid", "age", "updatetime")
+    return _slots_in_context(spark, data_dir).select("devid", "rrid", "age", "updatetime")
 
 
 def sort_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +136,9 @@ def explode_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measurements in each retained payload, numbered, as JSON text."""
+    """Which metric stands at which position of each retained payload."""
     items = flattening.explode_measurements(_retained_sensors(spark, data_dir))
-    return items.withColumn("item", F.to_json("item"))
+    return items.withColumn("metric", F.col("item.name")).drop("item")
 
 
 def type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +196,11 @@ def _new_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return registration.new_registrations(judged, existing)
 
 
+def _slots_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = inputs.store_tables(spark, data_dir)
+    return rings.attach_device_context(tables.slots, tables.rings)
+
+
 def _retained_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattening.explode_sensors(decode_payloads(store.unroll_ring(spark, data_dir), "sensors"))
 

@@ -1,9 +1,27 @@
-"""Comparing DataFrames with expected rows, in any order and with a tolerance for doubles."""
+"""Building DataFrames from rows, and comparing them with rows in any order."""
 
 import math
 
 import pyarrow as pa
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def arrow_table(rows, schema):
+    """Tuples as a table of flat columns. Times are given in microseconds since the epoch."""
+    fields = enumerate(column.split() for column in schema.split(", "))
+    return pa.table({name: pa.array([row[at] for row in rows], ARROW_TYPES[kind]) for at, (name, kind) in fields})
+
+
+def frame(spark, rows, schema):
+    return spark.createDataFrame(arrow_table(rows, schema))
+
 
 def with_plain_times(table):
     """An Arrow table with its timestamps as microseconds since the epoch."""

@@ -4,21 +4,14 @@ import json
 import math
 import random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fleetring.schemas import INPUT_TABLES
 from tests.brute_force.basics import DAY, HOUR, SECOND
+from tests.comparing import arrow_table
 
 START = 19_781 * DAY
 BIG = 2**40
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
 
 # Name, serial number, slots, seconds per slot, and the slots that its cursors point at.
 DEVICES = [
@@ -83,10 +76,7 @@ ODD_PAYLOADS = [
 def write_tables(folder, tables):
     """Write lists of tuples as the input tables of a data folder. Tables not given are empty."""
     for name, schema in INPUT_TABLES.items():
-        fields = [column.split() for column in schema.split(", ")]
-        rows = tables.get(name, [])
-        columns = {n: pa.array([row[i] for row in rows], ARROW_TYPES[t]) for i, (n, t) in enumerate(fields)}
-        pq.write_table(pa.table(columns), f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), schema), f"{folder}/{name}.parquet")
     return str(folder)
 
 
