@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetring.functions.times import HOUR_S, period_index, period_start
-from fleetring.models.regression import Loss, fit_by_group, linear_score
+from fleetring.models.regression import Loss, clamp, fit_by_group, linear_score
 from fleetring.schemas import SERIES
 
 MODEL_KEY = ["metric", "unit"]
 N_STEPS = 4
+# A change of more than this many usual ones is taken for a spike.
+ORDINARY_STEPS = 4
 
 
 def forecast_inputs(points: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def forecast(inputs: DataFrame, model: DataFrame) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     def ordinary(step: str) -> Column:
-        return F.expr(f"least(greatest({step}, -4 * usual_step), 4 * usual_step)")
+        return clamp(F.col(step), -ORDINARY_STEPS * F.col("usual_step"), ORDINARY_STEPS * F.col("usual_step"))
 
     angle = F.pmod("hour", 24) * (2 * math.pi / 24)
     return {

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions.times import HOUR_S, seconds_between
-from fleetring.models.regression import Loss, fit_by_group, linear_score
+from fleetring.models.regression import Loss, clamp, fit_by_group, linear_score
 from fleetring.operators.status import DEVICE_STATE
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scans import following, last_seen, previous, running, scan
@@ -77,8 +77,7 @@ def _risk(score: Column) -> Column:
 
 def _features() -> dict[str, Column]:
     def standardised(name: str) -> Column:
-        z = f"coalesce(try_divide({name} - {name}_mean, {name}_spread), 0)"
-        return F.expr(f"least(greatest({z}, -3), 3)")
+        return clamp(F.expr(f"coalesce(try_divide({name} - {name}_mean, {name}_spread), 0)"), -3, 3)
 
     return {
         "intercept": F.lit(1.0),

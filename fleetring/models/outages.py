@@ -1,11 +1,13 @@
 """Hourly estimates, with an uncertainty band, where a series was silent or frozen.
 
-Each series is standardised and explained by two things: its own values at that hour on other days,
-and the values of its peers in that very hour. Peers measure the same quantity and have their daily
-peak at a similar time. What is left unexplained at the two edges of a gap fades into the gap as a
-first-order autoregression, which also tells how the band widens away from the edges.
-
-Everything here runs on hourly rows, so the calendar bounds every window.
+What is modelled is a series' standardised *step* from one hour to the next, which a change of level
+disturbs only once. It is predicted from the series' own steps at that time on other days, and from
+the steps of its peers and of the whole fleet in that very hour. Peers measure the same quantity
+and have their daily peak at a similar time.
+
+The predicted steps trace a path through each gap. That path is then tied to the observed values at
+both edges, like a Brownian bridge, whose spread gives the band. Everything here runs on hourly
+rows, so the calendar bounds every window.
 """
 
 import math
@@ -14,17 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetring.functions.times import HOUR_S, period_index, period_start
-from fleetring.models.regression import Loss, fit_by_group, linear_score
+from fleetring.models.regression import Loss, clamp, fit_by_group, linear_score
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import QUANTITY, SERIES
 
 PEER_GROUP = [*QUANTITY, "peak"]
+PREDICTORS = ["own_step", "wave_step", "peer_step", "fleet_step"]
 MIN_FROZEN_POINTS = 6
 N_PEAK_SECTORS = 6
-# A daily wave of less than this amplitude, in standard deviations, counts as no cycle.
+# In standard deviations: a smaller daily wave counts as none, and a larger step as a glitch.
 MIN_AMPLITUDE = 0.6
-MAX_PERSISTENCE = 0.98
-# A series' noise is estimated as if it had this many more hours with the noise of its peers.
+MAX_STEP = 1.0
+MAX_MOMENTUM = 0.8
+# Fits and noise estimates lean on their defaults as much as on this many hours.
 PRIOR_HOURS = 6
 # Half the width of a band that holds 90% of a normal distribution.
 BAND_SIGMAS = 1.645
@@ -32,35 +36,41 @@ BAND_SIGMAS = 1.645
 
 def fill_long_outages(points: DataFrame, min_outage_h: int = 3) -> DataFrame:
     """One row per series and hour of a long outage or a frozen spell: ``estimate``, ``low``, ``high``."""
-    timeline = _timeline(_observed_hours(points), min_outage_h)
-    hours = materialize(_with_peers(materialize(_with_own_cycle(timeline))))
-    trusted = hours.where(F.isnotnull("z"))
+    own = materialize(_with_own_cycle(_timeline(_observed_hours(points), min_outage_h)))
+    hours = materialize(_with_others(_with_others(own, own, PEER_GROUP, "peer"), own, QUANTITY, "fleet"))
+    examples = hours.where(F.isnotnull("step"))
+    features = {name: F.col(name) for name in PREDICTORS}
+    squares = Loss(pull=F.expr("step - score"), weight=F.lit(1.0), prior_rows=PRIOR_HOURS)
+    model = fit_by_group(examples, examples.select(*PEER_GROUP).distinct(), PEER_GROUP, features, squares, 1)
+
+    series = Window.partitionBy(*SERIES)
+    by_hour = series.orderBy("hour")
+    expected, surprise = F.coalesce(linear_score(features), "wave_step"), F.col("surprise")
 
-    features = {"own_cycle": F.col("own_cycle"), "peers": F.col("peers")}
-    squares = Loss(pull=F.expr("z - score"), weight=F.lit(1.0), prior_rows=PRIOR_HOURS)
-    model = fit_by_group(trusted, trusted.select(*PEER_GROUP).distinct(), PEER_GROUP, features, squares, 1)
+    def edge(outward_slope: Column) -> Column:
+        slope = F.coalesce(outward_slope, F.lit(0.0)).alias("slope")
+        return F.when(F.isnotnull("z"), F.struct("hour", F.expr("z - path AS offset"), slope))
 
-    by_hour = Window.partitionBy(*SERIES).orderBy("hour")
-    residual = F.col("z") - F.col("expected")
-    explained = materialize(
-        hours.join(model, PEER_GROUP)
-        .withColumn("expected", linear_score(features))
-        .withColumn("edge", F.when(F.isnotnull("z"), F.struct("hour", residual.alias("residual"))))
+    traced = materialize(
+        hours.join(model, PEER_GROUP, "left")
+        .withColumns({"path": F.sum(expected).over(by_hour), "surprise": F.col("step") - expected})
+        .withColumns({"left": edge(surprise), "right": edge(-F.lead(surprise).over(by_hour))})
         .withColumns(
             {
-                "left": F.expr("lag(edge) IGNORE NULLS").over(by_hour),
-                "right": F.expr("lead(edge) IGNORE NULLS").over(by_hour),
-                "own_squares": F.sum(residual**2).over(Window.partitionBy(*SERIES)),
+                "left": F.expr("lag(left) IGNORE NULLS").over(by_hour),
+                "right": F.expr("lead(right) IGNORE NULLS").over(by_hour),
+                "last_surprise": F.lag(surprise).over(by_hour),
+                "own_squares": F.sum(surprise**2).over(series),
+                "n_steps": F.count(surprise).over(series),
             }
         )
     )
-    hourly_change = F.when(F.expr("left.hour = hour - 1"), residual - F.col("left.residual"))
-    persistence = 1 - F.try_divide(F.avg(hourly_change**2), 2 * F.avg(residual**2))
-    noise = explained.groupBy(*PEER_GROUP).agg(
-        F.avg(residual**2).alias("usual_variance"),
-        F.least(F.greatest(persistence, F.lit(0.0)), F.lit(MAX_PERSISTENCE)).alias("persistence"),
+    noise = traced.groupBy(*PEER_GROUP).agg(
+        F.avg(surprise**2).alias("usual_variance"),
+        clamp(F.regr_slope(surprise, "last_surprise"), 0, MAX_MOMENTUM).alias("momentum"),
     )
-    return _bridge(explained.where(F.isnull("z")).join(noise, PEER_GROUP))
+    gaps = traced.where(F.isnull("z")).join(noise, PEER_GROUP)
+    return _bridge(gaps.fillna({"usual_variance": MAX_STEP**2, "momentum": 0.0, "own_squares": 0.0}))
 
 
 def _observed_hours(points: DataFrame) -> DataFrame:
@@ -93,60 +103,72 @@ def _timeline(observed: DataFrame, min_outage_h: int) -> DataFrame:
 
 
 def _with_own_cycle(timeline: DataFrame) -> DataFrame:
-    """Add the standardised value ``z``, the sector of the daily ``peak``, and ``own_cycle``."""
-    series = Window.partitionBy(*SERIES)
-    scaled = timeline.withColumns(
-        {
-            "level": F.avg("value").over(series),
-            "scale": F.stddev_pop("value").over(series),
-            "n_hours": F.count("value").over(series),
-            "hour_of_day": F.pmod("hour", 24),
-        }
-    ).withColumn("z", F.expr("(value - level) / if(scale > 0, scale, 1)"))
-    angle = F.col("hour_of_day") * (2 * math.pi / 24)
-    sine, cosine = (2 * F.avg(F.col("z") * wave(angle)).over(series) for wave in (F.sin, F.cos))
-    sector = F.pmod(F.floor(F.atan2(sine, cosine) / (2 * math.pi) * N_PEAK_SECTORS), N_PEAK_SECTORS)
-    same_hour = Window.partitionBy(*SERIES, "hour_of_day")
-    return scaled.withColumns(
+    """Add the standardised value ``z``, its ``step``, the daily ``peak`` and the series' own predictors."""
+    series, same_hour = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "angle")
+    z, per_hour = F.col("z"), 2 * math.pi / 24
+    an_hour_ago = F.max(z).over(series.orderBy("hour").rangeBetween(-1, -1))
+    stepped = (
+        timeline.withColumns({"level": F.avg("value").over(series), "scale": F.stddev_pop("value").over(series)})
+        .withColumn("z", F.expr("(value - level) / if(scale > 0, scale, 1)"))
+        .withColumn("angle", F.pmod("hour", 24) * per_hour)
+        .withColumns(
+            {
+                "step": clamp(z - an_hour_ago, -MAX_STEP, MAX_STEP),
+                "sine": 2 * F.avg(z * F.sin("angle")).over(series),
+                "cosine": 2 * F.avg(z * F.cos("angle")).over(series),
+            }
+        )
+    )
+
+    def wave(angle: Column) -> Column:
+        return F.col("sine") * F.sin(angle) + F.col("cosine") * F.cos(angle)
+
+    sector = F.pmod(F.floor(F.atan2("sine", "cosine") / (2 * math.pi) * N_PEAK_SECTORS), N_PEAK_SECTORS)
+    return stepped.withColumns(
         {
-            "peak": F.when(F.hypot(sine, cosine) >= MIN_AMPLITUDE, sector).otherwise(-1),
-            "own_cycle": _mean_of_others(F.sum("z").over(same_hour), F.count("z").over(same_hour)),
+            "peak": F.when(F.hypot("sine", "cosine") >= MIN_AMPLITUDE, sector).otherwise(-1),
+            "wave_step": wave(F.col("angle")) - wave(F.col("angle") - per_hour),
+            "own_step": _mean_of_others(F.sum("step").over(same_hour), F.count("step").over(same_hour)),
         }
     )
 
 
-def _with_peers(hours: DataFrame) -> DataFrame:
-    together = hours.groupBy(*PEER_GROUP, "hour").agg(
-        F.sum("z").alias("peer_total"), F.count("z").alias("n_peers")
+def _with_others(hours: DataFrame, everyone: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Add ``<name>_step``, the mean step of the group's other series in the same hour."""
+    together = everyone.groupBy(*group, "hour").agg(F.sum("step").alias("total"), F.count("step").alias("n"))
+    return (
+        hours.join(together, [*group, "hour"])
+        .withColumn(f"{name}_step", _mean_of_others(F.col("total"), F.col("n")))
+        .withColumnRenamed("n", f"n_{name}s")
+        .drop("total")
     )
-    joined = hours.join(together, [*PEER_GROUP, "hour"])
-    return joined.withColumn("peers", _mean_of_others(F.col("peer_total"), F.col("n_peers")))
 
 
 def _mean_of_others(total: Column, count: Column) -> Column:
-    """A group's mean ``z`` without the row's own, so that training rows look like gaps.
+    """A group's mean step without the row's own, so that training rows look like gaps.
 
     One more member at zero keeps the means of small groups modest.
     """
-    own = F.coalesce("z", F.lit(0.0))
-    return (F.coalesce(total, F.lit(0.0)) - own) / (count + F.isnull("z").cast("int"))
+    own = F.coalesce("step", F.lit(0.0))
+    return (F.coalesce(total, F.lit(0.0)) - own) / (count + F.isnull("step").cast("int"))
 
 
 def _bridge(gaps: DataFrame) -> DataFrame:
-    """The mean and spread of an autoregression that is pinned at both edges of a gap."""
-
-    def nearness(edge: str) -> Column:
-        return F.coalesce(F.pow("persistence", F.abs(F.col(f"{edge}.hour") - F.col("hour"))), F.lit(0.0))
-
-    left, right = nearness("left"), nearness("right")
-    free = 1 - (left * right) ** 2
-    carried = (
-        left * (1 - right**2) * F.col("left.residual")
-        + right * (1 - left**2) * F.coalesce("right.residual", F.lit(0.0))
-    ) / free
-    variance = F.expr(f"(own_squares + {PRIOR_HOURS} * usual_variance) / (n_hours + {PRIOR_HOURS})")
-    margin = BAND_SIGMAS * F.col("scale") * F.sqrt(variance * (1 - left**2) * (1 - right**2) / free)
-    estimate = F.col("level") + F.col("scale") * (F.col("expected") + carried)
+    """Shift the path to meet both edges. A spell that lasts to the end has only its left one."""
+    momentum = F.col("momentum")
+
+    def offset_from(edge: str) -> Column:
+        distance = F.abs(F.col(f"{edge}.hour") - F.col("hour"))
+        coasting = momentum * (1 - F.pow(momentum, distance)) / (1 - momentum)
+        return F.col(f"{edge}.offset") + F.col(f"{edge}.slope") * coasting
+
+    elapsed = F.expr("hour - left.hour")
+    progress = F.coalesce(elapsed / F.expr("right.hour - left.hour"), F.lit(0.0))
+    offset = (1 - progress) * offset_from("left") + progress * F.coalesce(offset_from("right"), F.lit(0.0))
+    estimate = F.col("level") + F.col("scale") * (F.col("path") + offset)
+    step_variance = F.expr(f"(own_squares + {PRIOR_HOURS} * usual_variance) / (n_steps + {PRIOR_HOURS})")
+    variance = step_variance * (1 + momentum) / (1 - momentum) * elapsed * (1 - progress)
+    margin = BAND_SIGMAS * F.col("scale") * F.sqrt(variance)
     return gaps.select(
         *SERIES,
         period_start("hour", HOUR_S).alias("hour_start"),

@@ -33,6 +33,11 @@ class Loss:
     max_step: float = math.inf
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """The value moved into a range; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def linear_score(features: Mapping[str, Column]) -> Column:
     """The features times the model's ``coefficients``; null where there is no model."""
     return sum((value * F.col(f"coefficients.{name}") for name, value in features.items()), F.lit(0.0))
