@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetring.schemas import PRIMARY_KEYS, REQUIRED_COLUMNS, STORE_TABLES
 from fleetring.sources.files import Folder
 from fleetring.sources.store import STORED_SCHEMAS, RingStore, StoreState, conform
-from fleetring.sources.tables import empty_table
+from fleetring.sources.tables import column_types
 
 
 class RefusedInput(ValueError):
@@ -44,7 +44,7 @@ def import_tables(store: RingStore, tables: Mapping[str, DataFrame], import_id:
     if not change.claim(f"import:{import_id}"):
         return
     for name, rows in tables.items():
-        if dict(rows.dtypes) != dict(empty_table(store.spark, STORE_TABLES[name]).dtypes):
+        if dict(rows.dtypes) != column_types(STORE_TABLES[name]):
             raise RefusedInput(f"{name} must be ({STORE_TABLES[name]}), not {rows.dtypes}")
         change.append(name, conform(name, rows))
     staged = StoreState(change.preview())

@@ -3,15 +3,15 @@
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions.times import utc_day
 from fleetring.operators import admission, framing, placement
-from fleetring.operators.registration import missing_rows
-from fleetring.operators.rings import attach_device_context, occupied_slots
+from fleetring.operators.rings import StoreTables, attach_device_context
+from fleetring.scale.joins import missing_rows
 from fleetring.scale.scratch import materialize, scratch_scope
-from fleetring.sources.catalog import Transaction
+from fleetring.sources.catalog import Catalog, Transaction
 from fleetring.sources.store import RingStore, StoreState, conform
 
 MAX_UNCOMPACTED_LOADS = 32
@@ -30,13 +30,11 @@ class LoadOptions:
     source: where the feed's ``seq`` numbers come from; the quarantine keeps sources apart.
     as_delivered: refuse rows that are older than one delivered before them, as a live load must.
     keep_expired: also store readings that are overwritten at once, until the next compaction.
-    archive: copy the stored payloads that the load evicts to the table ``archive``.
     """
 
     source: str = "feed"
     as_delivered: bool = False
     keep_expired: bool = False
-    archive: bool = False
 
 
 def load_feed(
@@ -60,17 +58,9 @@ def load_feed(
 
 def stage_load(change: Transaction, feed: DataFrame, options: LoadOptions = LoadOptions()) -> None:
     """Add a feed's readings, cursors, receipt and refused rows to a transaction."""
-    state = StoreState(change.base)
     feed = _with_record_no(feed)
-    verdicts = materialize(admission.judge_feed(feed, state.rings))
-    if options.as_delivered:
-        verdicts = admission.refuse_overtaken(verdicts)
-    placed = materialize(placement.assign_slots(admission.admitted(verdicts)))
-    if options.archive:
-        change.append("archive", placement.evicted_slots(state.tables, placed))
-
-    moves = _stage_cursors(change, placed)
-    kept = placed if options.keep_expired else placement.apply_retention(placed, moves)
+    verdicts, placed, retained = _stage_placement(change, feed, options.as_delivered)
+    kept = placed if options.keep_expired else retained
     wanted = kept.select("seq", "record_no", "arrival_ts", "devid", "tick").unionByName(
         admission.refused(verdicts).select(
             "seq", "record_no", "arrival_ts", "devid", "devname", "reason"
@@ -80,7 +70,28 @@ def stage_load(change: Transaction, feed: DataFrame, options: LoadOptions = Load
     # The one step that moves payloads, shared by the rows that are kept and those refused.
     filled = materialize(admission.with_payloads(wanted, feed))
     _stage_readings(change, admission.admitted(filled))
-    _stage_quarantine(change, admission.refused(filled), options.source)
+    _stage_quarantine(change, admission.refused(filled), options.source, feed)
+
+
+def commit_cursors(output: Catalog, tables: StoreTables, feed: DataFrame) -> DataFrame:
+    """Write ``ring_cursors`` as this feed leaves them, and the moved ones as the ``receipt``.
+
+    For rings that are kept elsewhere; ``load_feed`` moves a ring store's cursors with its readings.
+    """
+    moves = placement.next_cursors(placement.place_feed(feed, tables.rings))
+    cursors = materialize(placement.commit_cursors(tables.cursors, moves))
+    change = output.begin().replace("ring_cursors", cursors.select(*tables.cursors.columns))
+    change.replace("receipt", cursors.where("n_readings > 0")).commit()
+    return cursors
+
+
+def archive_evictions(store: RingStore, feed: DataFrame) -> None:
+    """Before loading a feed, copy the stored payloads that it will evict to the table ``archive``."""
+    change = store.begin()
+    with scratch_scope():
+        tables = StoreState(change.base).tables
+        evicted = placement.evicted_slots(tables, materialize(placement.place_feed(feed, tables.rings)))
+        change.upsert("archive", evicted, ["devid", "rrid", "datastring", "updatetime"]).commit()
 
 
 def quarantine_rejects(store: RingStore, feed: DataFrame, source: str = "feed") -> None:
@@ -91,7 +102,7 @@ def quarantine_rejects(store: RingStore, feed: DataFrame, source: str = "feed")
     feed = _with_record_no(feed)
     with scratch_scope():
         rejects = admission.refused(admission.judge_feed(feed, StoreState(change.base).rings))
-        _stage_quarantine(change, admission.with_payloads(rejects, feed), source)
+        _stage_quarantine(change, admission.with_payloads(rejects, feed), source, feed)
         change.commit()
 
 
@@ -107,7 +118,7 @@ def load_captures(store: RingStore, captures: DataFrame) -> bool:
     )
     with scratch_scope():
         stage_load(change, records.where("reason = 'ok'").select(*FEED_COLUMNS), options)
-        _stage_quarantine(change, records.where("reason <> 'ok'"), options.source)
+        _stage_quarantine(change, records.where("reason <> 'ok'"), options.source, records)
         change.commit()
     return True
 
@@ -118,17 +129,14 @@ def replay_quarantine(store: RingStore, source: str = "feed") -> DataFrame:
     Returns each retried row's ``outcome`` and, if it was loaded, its slot.
     """
     change = store.begin()
-    state = StoreState(change.base)
-    quarantine = state.read("quarantine")
+    quarantine = StoreState(change.base).read("quarantine")
     waiting = (F.col("source") == source) & (F.col("reason") == "unknown_device")
     feed = quarantine.where(waiting).select(*FEED_COLUMNS)
-    verdicts = materialize(admission.judge_feed(feed, state.rings))
-    placed = materialize(placement.assign_slots(admission.admitted(verdicts)))
+    verdicts, placed, retained = _stage_placement(change, feed)
     refused = admission.refused(verdicts)
 
     if not verdicts.where(F.isnotnull("devid")).isEmpty():
-        kept = placement.apply_retention(placed, _stage_cursors(change, placed))
-        _stage_readings(change, admission.with_payloads(kept, feed))
+        _stage_readings(change, admission.with_payloads(retained, feed))
         again = admission.with_payloads(refused, feed).withColumn("source", F.lit(source))
         change.replace("quarantine", quarantine.where(~waiting).union(conform("quarantine", again)))
         change.commit()
@@ -170,9 +178,7 @@ def load_backlog(store: RingStore, feed: DataFrame, days: list[date] | None = No
 def _day_receipt(change: Transaction, day: date) -> DataFrame:
     after = StoreState(change.preview())
     occupancy = (
-        attach_device_context(occupied_slots(after.tables.slots), after.rings)
-        .groupBy("devid")
-        .agg(F.count_distinct("rrid").alias("n_occupied"))
+        attach_device_context(after.tables).groupBy("devid").agg(F.count_distinct("rrid").alias("n_occupied"))
     )
     moved = after.read("receipts").where(F.col("version") == change.version)
     return moved.join(occupancy, "devid").select(
@@ -180,13 +186,25 @@ def _day_receipt(change: Transaction, day: date) -> DataFrame:
     )
 
 
-def _stage_cursors(change: Transaction, placed: DataFrame) -> DataFrame:
-    """Move the cursors past these readings and keep a receipt. Returns the moves."""
+def _stage_placement(
+    change: Transaction, feed: DataFrame, as_delivered: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Judge and place a feed, move the cursors past it and keep a receipt.
+
+    Returns all verdicts, the placed readings and those that the rings retain, without payloads.
+    """
+    stored = StoreState(change.base).stored
+    blocks = admission.feed_blocks(feed)
+    verdicts = admission.judge_feed(feed, stored.rings, blocks)
+    if as_delivered:
+        verdicts = admission.refuse_overtaken(verdicts, blocks.recut(feed, ["devname"], ["seq"]))
+    verdicts = materialize(verdicts)
+    placed = materialize(placement.assign_slots(admission.admitted(verdicts), blocks))
+
     moves = placement.next_cursors(placed)
-    cursors = placement.commit_cursors(StoreState(change.base).read("ring_cursors"), moves)
-    change.replace("ring_cursors", conform("ring_cursors", cursors))
+    change.replace("ring_cursors", conform("ring_cursors", placement.commit_cursors(stored.cursors, moves)))
     change.append("receipts", conform("receipts", moves.withColumn("version", F.lit(change.version))))
-    return moves
+    return verdicts, placed, placement.apply_retention(placed, moves, blocks.recut(placed, ["devid"]))
 
 
 def _stage_readings(change: Transaction, readings: DataFrame) -> None:
@@ -197,10 +215,24 @@ def _stage_readings(change: Transaction, readings: DataFrame) -> None:
     change.append("readings", conform("readings", versioned))
 
 
-def _stage_quarantine(change: Transaction, rows: DataFrame, source: str) -> None:
+def _stage_quarantine(change: Transaction, rows: DataFrame, source: str, batch: DataFrame) -> None:
+    """Quarantine rows once. Earlier ones are searched only if the batch's numbers reach back to theirs."""
     labelled = conform("quarantine", rows.withColumn("source", F.lit(source)))
-    known = StoreState(change.base).read("quarantine")
-    change.append("quarantine", missing_rows(known, labelled, QUARANTINE_KEY))
+    if (overlap := seq_overlap(change, batch, f"quarantine of {source}")) is not None:
+        known = StoreState(change.base).read("quarantine").where(overlap)
+        labelled = missing_rows(known, labelled, QUARANTINE_KEY)
+    change.append("quarantine", labelled)
+
+
+def seq_overlap(change: Transaction, batch: DataFrame, name: str) -> Column | None:
+    """The range of ``seq`` that a batch shares with the batches noted under ``name`` before, if any."""
+    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+    mark = f"highest seq in {name}"
+    before = change.base.marks.get(mark)
+    if highest is not None:
+        change.marks[mark] = max(highest, change.marks.get(mark, highest))
+    overlaps = None not in (lowest, before) and lowest <= before
+    return F.col("seq").between(lowest, highest) if overlaps else None
 
 
 def _with_record_no(feed: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from fleetring.functions.times import utc_day
 from fleetring.operators.admission import drop_repeats
 from fleetring.operators.decoding import parse_payloads
 from fleetring.operators.readings import latest_per_instant
-from fleetring.operators.registration import missing_rows
+from fleetring.scale.joins import missing_rows
 from fleetring.scale.scratch import materialize, scratch_scope
 from fleetring.schemas import FEED
 from fleetring.sources.catalog import Catalog
-from fleetring.sources.tables import time_span
+from fleetring.sources.tables import spread, time_span
 
 LOGGED = "devname string, arrival_ts timestamp, seq bigint, datastring string, arrival_date date"
 UNLOGGED = FEED + ", reason string"
@@ -37,7 +37,8 @@ def log_readings(logbook: Catalog, feed: DataFrame) -> None:
         .agg(F.max("seq").alias("logged_seq"))
     )
     with scratch_scope():
-        checked = materialize(parse_payloads(feed).select(*feed.columns, reason.alias("reason")))
+        parsed = parse_payloads(spread(feed, "seq"))
+        checked = materialize(parsed.select(*feed.columns, reason.alias("reason")))
         news = (
             latest_per_instant(checked.where(F.isnull("reason")).drop("reason"), "arrival_ts")
             .join(logged, ["devname", "arrival_ts"], "left")

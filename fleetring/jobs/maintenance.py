@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.operators import admission, legacy, registration, rings
-from fleetring.scale.joins import lookup
 from fleetring.scale.scratch import materialize, scratch_scope
 from fleetring.sources.store import RingStore, StoreState, conform, rewrite_rings
 
@@ -37,7 +36,7 @@ def resize_rings(store: RingStore, requests: DataFrame) -> DataFrame:
     sizes = materialize(registration.requested_sizes(requests, tables))
     resized = materialize(rings.resize_slots(tables, sizes))
 
-    untouched = lookup(tables.slots, sizes.select("devid"), ["devid"], "left_anti", salt_by="rrid")
+    untouched = tables.join_slots(sizes.select("devid"), "left_anti")
     slots = untouched.unionByName(resized.select(*rings.SLOT_COLUMNS))
     rewound = sizes.select("rrcid", F.lit(1).alias("first_slot"))
     cursors = tables.cursors.join(rewound, "rrcid", "left").withColumn(
@@ -53,7 +52,8 @@ def replay_under_legacy_rules(store: RingStore, feed: DataFrame) -> None:
     change = store.begin()
     with scratch_scope():
         tables = StoreState(change.base).tables
-        verdicts = materialize(admission.judge_feed(feed, tables.rings))
-        landings = materialize(legacy.legacy_landings(verdicts))
-        slots = legacy.legacy_slots(tables.slots, landings, feed)
+        blocks = admission.feed_blocks(feed)
+        verdicts = admission.judge_feed(feed, tables.rings, blocks)
+        landings = materialize(legacy.legacy_landings(verdicts, blocks))
+        slots = legacy.legacy_slots(tables, landings, feed)
         rewrite_rings(change, slots, legacy.legacy_cursors(tables.cursors, landings)).commit()

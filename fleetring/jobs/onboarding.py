@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.operators import registration
-from fleetring.scale.joins import lookup
+from fleetring.scale.joins import lookup, missing_rows
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import PRIMARY_KEYS
 from fleetring.sources.catalog import Transaction
@@ -28,7 +28,7 @@ def register_devices(store: RingStore, requests: DataFrame) -> DataFrame:
 
     _set_aside_leftovers(change, added.select("devid"))
     for name, key in PRIMARY_KEYS.items():
-        change.append(name, registration.missing_rows(existing[key], conform(name, added), [key]))
+        change.append(name, missing_rows(existing[key], conform(name, added), [key]))
     refused = judged.where("outcome <> 'registered'").drop("numrows")
     change.upsert("refused_requests", refused, ["request_id"]).commit()
 

@@ -55,19 +55,20 @@ def explain_incidents(log: ReadingLog) -> DataFrame:
     )
 
     n_incidents = incidents.groupBy("first_state").agg(F.count("*").alias("n_incidents"))
-    by_chance = F.col("n_incidents") * F.col("usual_share")
-    lifts = (
+    lift = (F.col("count") + PRIOR_COUNT) / (F.col("n_incidents") * F.col("usual_share") + PRIOR_COUNT)
+    lifts = materialize(
         candidates.groupBy("first_state", *SIGNAL, "usual_share")
         .count()
         .join(n_incidents, "first_state")
-        .select("first_state", *SIGNAL, ((F.col("count") + PRIOR_COUNT) / (by_chance + PRIOR_COUNT)).alias("lift"))
+        .select("first_state", *SIGNAL, lift.alias("lift"))
     )
     score = (1 - 1 / F.col("lift")) * F.pow(0.5, seconds_between("seen_at", "start_time") / HOUR_S)
+    by_score = Window.partitionBy(*INCIDENT).orderBy(F.desc("score"), *SIGNAL)
     ranked = (
         candidates.join(lifts.where("lift > 1"), ["first_state", *SIGNAL])
         .select(*INCIDENT, *SIGNAL, "seen_at", "lift", score.alias("score"))
         .join(incidents, INCIDENT, "right")
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*INCIDENT).orderBy(F.desc("score"), *SIGNAL)))
+        .withColumn("rank", F.row_number().over(by_score))
     )
     return ranked.fillna({"cause": "unexplained"}).select(
         *INCIDENT, "first_state", "rank", *SIGNAL, "seen_at", "lift", "score"
@@ -82,7 +83,7 @@ def _candidates(incidents: DataFrame, moments: DataFrame, signals: DataFrame, on
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .withColumn("cell", F.explode(F.sequence(cell, cell + LOOK_BACK_CELLS)))
     )
-    usual = (
+    usual = materialize(
         lingering.select(*on, *SIGNAL)
         .distinct()
         .join(moments.groupBy(*on).count(), on)

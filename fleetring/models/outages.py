@@ -69,7 +69,7 @@ def fill_long_outages(points: DataFrame, min_outage_h: int = 3) -> DataFrame:
         F.avg(surprise**2).alias("usual_variance"),
         clamp(F.regr_slope(surprise, "last_surprise"), 0, MAX_MOMENTUM).alias("momentum"),
     )
-    gaps = traced.where(F.isnull("z")).join(noise, PEER_GROUP)
+    gaps = traced.where(F.isnull("z")).join(materialize(noise), PEER_GROUP)
     return _bridge(gaps.fillna({"usual_variance": MAX_STEP**2, "momentum": 0.0, "own_squares": 0.0}))
 
 
@@ -108,7 +108,8 @@ def _with_own_cycle(timeline: DataFrame) -> DataFrame:
     z, per_hour = F.col("z"), 2 * math.pi / 24
     an_hour_ago = F.max(z).over(series.orderBy("hour").rangeBetween(-1, -1))
     stepped = (
-        timeline.withColumns({"level": F.avg("value").over(series), "scale": F.stddev_pop("value").over(series)})
+        timeline.withColumn("level", F.avg("value").over(series))
+        .withColumn("scale", F.stddev_pop("value").over(series))
         .withColumn("z", F.expr("(value - level) / if(scale > 0, scale, 1)"))
         .withColumn("angle", F.pmod("hour", 24) * per_hour)
         .withColumns(
@@ -137,7 +138,7 @@ def _with_others(hours: DataFrame, everyone: DataFrame, group: list[str], name:
     """Add ``<name>_step``, the mean step of the group's other series in the same hour."""
     together = everyone.groupBy(*group, "hour").agg(F.sum("step").alias("total"), F.count("step").alias("n"))
     return (
-        hours.join(together, [*group, "hour"])
+        hours.join(materialize(together), [*group, "hour"])
         .withColumn(f"{name}_step", _mean_of_others(F.col("total"), F.col("n")))
         .withColumnRenamed("n", f"n_{name}s")
         .drop("total")

@@ -10,6 +10,7 @@ from fleetring.operators.rings import lowest_per_key
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
 from fleetring.scale.scans import running, scan
+from fleetring.sources.tables import spread
 
 
 def delivery_key(feed: DataFrame) -> list[str]:
@@ -41,13 +42,19 @@ def resolve_devices(
     return lookup(rows, by_name, ["devname"], "left", salt_by=id_column, blocks=blocks)
 
 
-def judge_feed(feed: DataFrame, rings: DataFrame) -> DataFrame:
+def feed_blocks(feed: DataFrame) -> Blocks:
+    """How a feed's crowded names are cut, in the order in which its rows are loaded."""
+    return Blocks.measure(feed, ["devname"], ["arrival_ts", "seq"])
+
+
+def judge_feed(feed: DataFrame, rings: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """Each distinct feed row with its device's ring and a ``reason``, null if it is admitted.
 
     Payloads are checked where they are read and left behind, so they aren't shuffled. Use
     ``with_payloads`` to get back those that are needed.
     """
-    checked = parse_payloads(feed).select(
+    blocks = blocks or Blocks.measure(feed, ["devname"])
+    checked = parse_payloads(spread(feed, "seq" if blocks.crowded else "devname")).select(
         *delivery_key(feed), "devname", "arrival_ts", _payload_fault(F.col("is_json")).alias("reason")
     )
     device_fault = (
@@ -55,7 +62,6 @@ def judge_feed(feed: DataFrame, rings: DataFrame) -> DataFrame:
         .when(~F.col("ready"), "not_ready")
         .when(F.col("arrival_ts") < F.col("cursor_time"), "late")
     )
-    blocks = Blocks.measure(feed, ["devname"])
     distinct = blocks.gather(checked, "devname").distinct()
     resolved = resolve_devices(distinct, rings, blocks=blocks)
     return resolved.withColumn("reason", F.coalesce("reason", device_fault))
@@ -74,18 +80,24 @@ def with_payloads(rows: DataFrame, feed: DataFrame) -> DataFrame:
     return rows.join(drop_repeats(feed.select(*key, "datastring")), key)
 
 
-def with_latest_arrival(rows: DataFrame, device: str, blocks: Blocks | None = None) -> DataFrame:
-    """Add ``latest_arrival``: the greatest ``arrival_ts`` delivered earlier for the same device."""
-    blocks = blocks or Blocks.measure(rows, [device], ["seq"])
+def with_latest_arrival(rows: DataFrame, blocks: Blocks) -> DataFrame:
+    """Add ``latest_arrival``: the greatest ``arrival_ts`` delivered earlier under the same name.
+
+    The blocks must be cut by ``seq``.
+    """
     latest = running(F.max, "arrival_ts", strictly=True)
-    return scan(rows, [device], delivery_key(rows), blocks, latest_arrival=latest)
+    return scan(rows, ["devname"], delivery_key(rows), blocks, latest_arrival=latest)
+
 
+def refuse_overtaken(verdicts: DataFrame, blocks: Blocks) -> DataFrame:
+    """Also refuse as ``late`` each row that is older than an admitted one delivered before it.
 
-def refuse_overtaken(verdicts: DataFrame) -> DataFrame:
-    """Also refuse as ``late`` each row that is older than an admitted one delivered before it."""
-    overtaken = F.when(F.col("arrival_ts") < F.col("latest_arrival"), "late")
-    rejudged = with_latest_arrival(admitted(verdicts), "devid").withColumn("reason", overtaken)
-    return refused(verdicts).unionByName(rejudged.drop("latest_arrival"))
+    The blocks must be cut by ``seq``.
+    """
+    latest = running(F.max, F.when(F.isnull("reason"), F.col("arrival_ts")), strictly=True)
+    compared = scan(verdicts, ["devname"], delivery_key(verdicts), blocks, _latest=latest)
+    overtaken = F.when(F.col("arrival_ts") < F.col("_latest"), "late")
+    return compared.withColumn("reason", F.coalesce("reason", overtaken)).drop("_latest")
 
 
 def judge_lines(lines: DataFrame, devices: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def late_arrival_report(feed: DataFrame) -> DataFrame:
     named = feed.where(F.isnotnull("devname"))
     blocks = Blocks.measure(named, ["devname"], ["seq"])
     distinct = blocks.gather(named, "devname").groupBy("devname", "seq", "arrival_ts").count()
-    compared = blocks.share(with_latest_arrival(distinct, "devname", blocks))
+    compared = blocks.share(with_latest_arrival(distinct, blocks))
     lateness = seconds_between("arrival_ts", "latest_arrival")
     late = describe(compared.where(lateness > 0), ["devname"], lateness, not blocks.crowded)
     volumes = compared.groupBy("devname").agg(

@@ -93,7 +93,7 @@ def mask_history(flags: DataFrame, blocks: Blocks) -> DataFrame:
 def unexplained_status_bits(readings: DataFrame) -> DataFrame:
     """Per device, the status bits that were set while none of the reading's masks named them."""
     zero = F.lit(0).cast("long")
-    named = F.aggregate(F.map_values("masks"), zero, lambda bits, mask: bits.bitwiseOR(F.coalesce(mask, zero)))
+    named = F.aggregate(F.array_compact(F.map_values("masks")), zero, lambda bits, mask: bits.bitwiseOR(mask))
     words = (
         with_status_masks(readings)
         .select("devname", "ts", F.col("status").bitwiseAND(F.bitwise_not(named)).alias("stray"))

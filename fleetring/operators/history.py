@@ -4,20 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions import strict_json
+from fleetring.functions.slots import slot_time
 from fleetring.operators.framing import split_lines
-from fleetring.operators.rings import StoreTables, attach_device_context, occupied_slots
+from fleetring.operators.rings import StoreTables, attach_device_context
+from fleetring.sources.tables import spread
 
 HISTORY_COLUMNS = ["updatetime", "datastring", "devname"]
 
 
-def timed_slots(tables: StoreTables) -> DataFrame:
+def timed_slots(tables: StoreTables, slot_seconds: int | None = None) -> DataFrame:
     """The history with repeated rows left in, for uses that they don't disturb."""
-    return attach_device_context(occupied_slots(tables.slots), tables.rings).select(*HISTORY_COLUMNS)
+    slots = attach_device_context(tables)
+    if slot_seconds:
+        slots = slots.withColumn("updatetime", slot_time("cursor_time", "age", slot_seconds))
+    return slots.select(*HISTORY_COLUMNS)
 
 
-def unroll_ring(tables: StoreTables) -> DataFrame:
-    """The retained history: each stored payload at the time that its distance to the cursor gives."""
-    return timed_slots(tables).distinct()
+def unroll_ring(tables: StoreTables, slot_seconds: int | None = None) -> DataFrame:
+    """The retained history: each stored payload at the time that its distance to the cursor gives.
+
+    ``slot_seconds`` overrides the devices' intervals, for rings written at one fixed slot width.
+    """
+    return timed_slots(tables, slot_seconds).distinct()
 
 
 def sort_history(history: DataFrame) -> DataFrame:
@@ -26,7 +34,7 @@ def sort_history(history: DataFrame) -> DataFrame:
 
 def merge_histories(feed: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per name, time and JSON value in either source, with the first id from each."""
-    from_feed = feed.withColumnRenamed("arrival_ts", "updatetime")
+    from_feed = spread(feed, "seq").withColumnRenamed("arrival_ts", "updatetime")
     from_lines = split_lines(lines).select(
         "line_id", "devname", "datastring", F.col("landed_ts").alias("updatetime")
     )

@@ -31,7 +31,7 @@ def unroll_legacy_ring(tables: StoreTables) -> DataFrame:
         (ahead - F.col("numrows")) * F.col("interval_s")
     )
     return (
-        lookup(tables.slots, rings, ["devid"], salt_by="rrid")
+        tables.join_slots(rings)
         .where(F.isnotnull("rrid") & F.isnotnull("datastring"))
         .select(add_seconds("updatetime", offset).alias("updatetime"), "datastring", "devname")
         .distinct()
@@ -49,7 +49,7 @@ def legacy_status_events(history: DataFrame) -> DataFrame:
     return events.select(*status.EVENT_VIEW_COLUMNS)
 
 
-def legacy_landings(verdicts: DataFrame) -> DataFrame:
+def legacy_landings(verdicts: DataFrame, blocks: Blocks) -> DataFrame:
     """Where the old cursor lands for each reading: its ``rrid``, and the ``sweep`` it belongs to.
 
     A sweep is a stretch in which the cursor never moves to a lower slot. Rows without a payload
@@ -62,7 +62,7 @@ def legacy_landings(verdicts: DataFrame) -> DataFrame:
     on_time = F.col("ready") & (F.col("arrival_ts") >= F.col("cursor_time"))
     rows = verdicts.where(F.isnull("reason") | (on_time & (F.col("reason") == "null_payload")))
     order = ["arrival_ts", "seq"]
-    timeline = (["devid"], order, Blocks.measure(rows, ["devid"], order))
+    timeline = (["devname"], order, blocks)
 
     rows = scan(rows, *timeline, since=previous("arrival_ts"), n=running(F.sum, 1))
     step = elapsed_steps(F.coalesce("since", "cursor_time"), "arrival_ts", SLOT_SECONDS)
@@ -91,7 +91,7 @@ def legacy_cursors(cursors: DataFrame, landings: DataFrame) -> DataFrame:
     )
 
 
-def legacy_slots(slots: DataFrame, landings: DataFrame, feed: DataFrame) -> DataFrame:
+def legacy_slots(tables: StoreTables, landings: DataFrame, feed: DataFrame) -> DataFrame:
     """The slot table after these landings. No row is added or removed.
 
     A sweep that reaches a slot either lands on it or empties it. So a payload survives exactly if
@@ -112,10 +112,9 @@ def legacy_slots(slots: DataFrame, landings: DataFrame, feed: DataFrame) -> Data
     written = with_payloads(outcomes, feed).withColumnRenamed("datastring", "written")
     outcomes = written.unionByName(outcomes.where(F.isnull("seq")), allowMissingColumns=True)
 
-    rows = lookup(slots, _journeys(landings), ["devid"], "left", salt_by="rrid")
-    rows = lookup(
-        rows, outcomes, slot, "left", salt_by="datastring", blocks=Blocks.measure(slots, slot)
-    )
+    by_slot = tables.blocks.recut(tables.slots, slot)
+    rows = tables.join_slots(_journeys(landings), "left")
+    rows = lookup(rows, outcomes, slot, "left", salt_by="datastring", blocks=by_slot)
     first_sweep = F.coalesce("write_sweep", first_to_reach)
     final_sweep = F.col("last_sweep") - (F.col("rrid") > F.col("last_rrid")).cast("long")
     emptied = final_sweep - first_sweep + 1 > F.coalesce("n_landed", F.lit(0))

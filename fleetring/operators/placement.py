@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetring.functions.integers import as_long
 from fleetring.functions.slots import elapsed_steps, slot_time, wrap_slot
-from fleetring.operators.admission import with_latest_arrival
-from fleetring.operators.rings import StoreTables, attach_device_context, occupied_slots, swept
+from fleetring.operators import admission
+from fleetring.operators.rings import StoreTables, attach_device_context, swept
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import as_of, lookup
 from fleetring.scale.scans import previous, running, scan
@@ -23,21 +23,25 @@ def write_order(readings: DataFrame) -> list[str]:
     return [name for name in ("arrival_ts", "version", "seq", "record_no") if name in readings.columns]
 
 
-def assign_slots(admitted: DataFrame) -> DataFrame:
+def assign_slots(admitted: DataFrame, blocks: Blocks) -> DataFrame:
     """Add each reading's ``step``, ``tick`` and slot ``rrid``, taking them in time order."""
     order = write_order(admitted)
-    blocks = Blocks.measure(admitted, ["devid"], ["arrival_ts", "seq"])
-    paired = scan(admitted, ["devid"], order, blocks, _since=previous("arrival_ts"))
+    paired = scan(admitted, ["devname"], order, blocks, _since=previous("arrival_ts"))
     step = elapsed_steps(F.coalesce("_since", "cursor_time"), "arrival_ts", "interval_s")
     return _advance(paired.withColumn("step", step).drop("_since"), order, blocks)
 
 
-def assign_slots_as_delivered(admitted: DataFrame) -> DataFrame:
+def place_feed(feed: DataFrame, rings: DataFrame) -> DataFrame:
+    """The admitted rows of a feed with their slots, but without their payloads."""
+    blocks = admission.feed_blocks(feed)
+    return assign_slots(admission.admitted(admission.judge_feed(feed, rings, blocks)), blocks)
+
+
+def assign_slots_as_delivered(admitted: DataFrame, blocks: Blocks) -> DataFrame:
     """As ``assign_slots``, but in ``seq`` order: a row behind the cursor ``is_late`` and has no slot."""
-    blocks = Blocks.measure(admitted, ["devid"], ["seq"])
     now = F.greatest("latest_arrival", "cursor_time")
     late = F.col("arrival_ts") < now
-    stepped = with_latest_arrival(admitted, "devid", blocks).withColumns(
+    stepped = admission.with_latest_arrival(admitted, blocks).withColumns(
         {"is_late": late, "step": F.when(~late, elapsed_steps(now, "arrival_ts", "interval_s"))}
     )
     return _advance(stepped.drop("latest_arrival"), ["seq"], blocks)
@@ -76,14 +80,16 @@ def latest_per_slot(placed: DataFrame) -> DataFrame:
     return placed.groupBy("devid", "tick").agg(last.alias("last")).select("devid", "tick", "last.*")
 
 
-def apply_retention(placed: DataFrame, moves: DataFrame) -> DataFrame:
+def apply_retention(placed: DataFrame, moves: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """The readings that the rings retain, with the ``updatetime`` that the history shows.
 
     Only a device's own later readings expire one, so a silent device keeps its history.
     """
     heads = moves.select("devid", F.struct("tick", "updatetime", "numrows", "interval_s").alias("head"))
     age = F.col("head.tick") - F.col("tick")
-    in_last_lap = lookup(placed, heads, ["devid"], salt_by="seq").where(age < F.col("head.numrows"))
+    in_last_lap = lookup(placed, heads, ["devid"], salt_by="seq", blocks=blocks).where(
+        age < F.col("head.numrows")
+    )
     shown = {
         "rrid": wrap_slot("tick", "head.numrows"),
         "updatetime": slot_time("head.updatetime", age, "head.interval_s"),
@@ -93,11 +99,11 @@ def apply_retention(placed: DataFrame, moves: DataFrame) -> DataFrame:
 
 def evicted_slots(tables: StoreTables, placed: DataFrame) -> DataFrame:
     """The stored payloads that these readings overwrite or clear, and the first one that does."""
-    ways = next_cursors(placed).select("devid", "swept_from", F.col("tick").alias("swept_to"))
-    reached_at = F.col("swept_from") + F.pmod(as_long("rrid") - 1 - F.col("swept_from"), "numrows")
+    ways = next_cursors(placed).selectExpr("devid", "swept_from AS first_tick", "tick AS last_tick")
+    reached_at = F.col("first_tick") + F.pmod(as_long("rrid") - 1 - F.col("first_tick"), "numrows")
     doomed = materialize(
-        attach_device_context(occupied_slots(tables.slots), tables.rings.join(ways, "devid"))
-        .where(swept("swept_from", "swept_to"))
+        attach_device_context(tables, ways)
+        .where(swept("first_tick", "last_tick"))
         .select("devid", "rrid", "datastring", "updatetime", reached_at.alias("tick"))
         .distinct()
     )
@@ -116,6 +122,6 @@ def evicted_slots(tables: StoreTables, placed: DataFrame) -> DataFrame:
 
 
 def _advance(stepped: DataFrame, order: list[str], blocks: Blocks) -> DataFrame:
-    summed = scan(stepped, ["devid"], order, blocks, tick=running(F.sum, "step"))
+    summed = scan(stepped, ["devname"], order, blocks, tick=running(F.sum, "step"))
     tick = F.when(F.isnotnull("step"), F.col("cursor_tick") + F.col("tick"))
     return summed.withColumn("tick", tick).withColumn("rrid", wrap_slot("tick"))

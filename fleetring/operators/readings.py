@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetring.operators import metrics, status
 from fleetring.operators.decoding import FLAG_FIELDS, decode_payloads
 from fleetring.scale.blocks import Blocks
-from fleetring.scale.joins import lookup
+from fleetring.scale.scans import overall, scan
 from fleetring.scale.scratch import materialize
 from fleetring.sources.tables import spread
 
@@ -85,11 +85,16 @@ class ReadingLog:
         return self.over_flags(status.status_edges)
 
     def events(self) -> DataFrame:
-        return self.over_flags(lambda flags, blocks: status.pair_edges(status.status_edges(flags, blocks), blocks))
+        return self.over_flags(status.flag_events)
 
     def bounded_events(self) -> DataFrame:
         """The events with ``until_time``: their end or, while open, the device's last reading."""
-        last_heard = self.readings().groupBy("devname").agg(F.max("ts").alias("last_ts"))
-        events = lookup(self.events(), last_heard, ["devname"], salt_by="start_time", blocks=self.blocks)
+
+        def with_last_reading(log: ReadingLog) -> DataFrame:
+            readings = log.readings(*FLAG_FIELDS)
+            dated = scan(readings, ["devname"], ["ts"], log.blocks, last_ts=overall(F.max, "ts"))
+            return status.flag_events(status.decode_flags(dated, "last_ts"), log.blocks)
+
         until = F.coalesce("end_time", "last_ts").alias("until_time")
+        events = self.per_device(with_last_reading)
         return events.select(*status.DEVICE_STATE, "start_time", "end_time", until, "status")

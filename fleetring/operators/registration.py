@@ -1,6 +1,6 @@
 """Judging registration requests, allocating ids and completing half-made registrations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetring.functions.slots import retention_capacity, usable_capacity
 from fleetring.operators.rings import StoreTables, lowest_per_key, slot_grid
 from fleetring.scale.components import lowest_connected
-from fleetring.scale.joins import lookup
+from fleetring.scale.joins import lookup, missing_rows
 from fleetring.scale.numbering import number_rows
 
 
@@ -48,11 +48,6 @@ def new_registrations(judged: DataFrame, existing: Mapping[str, DataFrame]) -> D
     return init_cursors(numbered, F.col("requested_ts"))
 
 
-def missing_rows(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` that can be inserted without repeating a key of ``target``."""
-    return rows.join(target.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
-
-
 def missing_cursors(tables: StoreTables) -> DataFrame:
     """A new cursor for each sized device that has none, timed at the store's last write."""
     lacking = tables.rings.where(usable_capacity() & F.isnull("rrcid")).select("devid")

@@ -1,7 +1,7 @@
 """Rings of payloads: which devices have one, what its slots hold, and how it changes."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from fleetring.functions.slots import inside_ring, slot_age, slot_time, usable_c
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
 from fleetring.scale.scans import previous, scan
+from fleetring.schemas import TRACKED_CURSORS
+from fleetring.sources.tables import fit_schema
 
 SLOT_COLUMNS = ["rrid", "devid", "datastring"]
 GRID_CHUNK = 16_384
@@ -24,11 +26,20 @@ class StoreTables:
     metadata: DataFrame
     cursors: DataFrame
     slots: DataFrame
+    known_blocks: Blocks | None = None
 
-    @property
+    @cached_property
     def rings(self) -> DataFrame:
         return device_rings(self.devices, self.metadata, self.cursors)
 
+    @cached_property
+    def blocks(self) -> Blocks:
+        """Which devices have too many slots for one task."""
+        return self.known_blocks or Blocks.measure(self.slots, ["devid"])
+
+    def join_slots(self, per_device: DataFrame, how: str = "inner") -> DataFrame:
+        return lookup(self.slots, per_device, ["devid"], how, salt_by="rrid", blocks=self.blocks)
+
 
 def lowest_per_key(rows: DataFrame, key: str, by: str) -> DataFrame:
     """For each non-null ``key``, the row with the lowest ``by``."""
@@ -42,17 +53,17 @@ def device_rings(devices: DataFrame, metadata: DataFrame, cursors: DataFrame) ->
 
     A ready device has a usable size and a cursor; of several cursors the lowest ``rrcid`` counts.
     """
-    tick = as_long("rrid") - 1
     cursor = F.struct(
         "rrcid",
         F.col("rrid").alias("cursor_rrid"),
         F.col("updatetime").alias("cursor_time"),
-        (F.coalesce("tick", tick) if "tick" in cursors.columns else tick).alias("cursor_tick"),
+        F.coalesce("tick", as_long("rrid") - 1).alias("cursor_tick"),
+        "swept_from",
     )
     parts = [
         devices.select("devid", F.struct("devname", "serialnum").alias("device")),
         metadata.select("devid", F.struct("dmid", "numrows", "interval_s").alias("size")),
-        cursors.select("devid", cursor.alias("cursor")),
+        fit_schema(cursors, TRACKED_CURSORS).select("devid", cursor.alias("cursor")),
     ]
     # One grouping does the work of two deduplications and two joins.
     return (
@@ -69,10 +80,14 @@ def occupied_slots(slots: DataFrame) -> DataFrame:
     return slots.where(F.isnotnull("datastring"))
 
 
-def attach_device_context(slots: DataFrame, rings: DataFrame) -> DataFrame:
-    """The slots inside the rings of ready devices, with their ring, ``age`` and ``updatetime``."""
+def attach_device_context(tables: StoreTables, chosen: DataFrame | None = None) -> DataFrame:
+    """The occupied slots inside ready rings, with the ring's columns, ``age`` and ``updatetime``.
+
+    ``chosen`` narrows this to some devices and adds their columns.
+    """
+    ready = tables.rings.where("ready")
     return (
-        lookup(slots, rings.where("ready"), ["devid"], salt_by="rrid")
+        occupied_slots(tables.join_slots(ready if chosen is None else ready.join(chosen, "devid")))
         .where(inside_ring())
         .withColumn("age", slot_age("rrid", "cursor_rrid"))
         .withColumn("updatetime", slot_time("cursor_time", "age"))
@@ -104,12 +119,10 @@ def swept(first_tick: str, last_tick: str) -> Column:
     return F.coalesce(inside_ring() & (distance <= F.col(last_tick) - F.col(first_tick)), F.lit(False))
 
 
-def clear_gaps(slots: DataFrame, moves: DataFrame) -> DataFrame:
+def clear_gaps(tables: StoreTables, moves: DataFrame) -> DataFrame:
     """Empty the slots that a cursor reached between ``swept_from`` and ``tick``; mark them ``swept``."""
     ways = moves.select("devid", "numrows", "swept_from", "tick")
-    marked = lookup(slots, ways, ["devid"], "left", salt_by="rrid").select(
-        *SLOT_COLUMNS, swept("swept_from", "tick").alias("swept")
-    )
+    marked = tables.join_slots(ways, "left").select(*SLOT_COLUMNS, swept("swept_from", "tick").alias("swept"))
     return marked.withColumn("datastring", F.when(~F.col("swept"), F.col("datastring")))
 
 
@@ -136,7 +149,7 @@ def resize_slots(tables: StoreTables, sizes: DataFrame) -> DataFrame:
     )
     new_age = half_up_div(F.col("age") * F.col("interval_s"), "new_interval_s")
     return (
-        attach_device_context(occupied_slots(tables.slots), tables.rings.join(targets, "devid"))
+        attach_device_context(tables, targets)
         .where(new_age < F.col("new_numrows"))
         .groupBy("devid", wrap_slot(-new_age, "new_numrows").alias("rrid"))
         .agg(
@@ -150,10 +163,10 @@ def resize_slots(tables: StoreTables, sizes: DataFrame) -> DataFrame:
 def ring_gaps(tables: StoreTables) -> DataFrame:
     """The runs of empty slots in each ready ring, found without listing the empty slots."""
     ring = ["devid", "numrows", "interval_s", "cursor_rrid", "cursor_time"]
-    occupied = attach_device_context(occupied_slots(tables.slots), tables.rings)
+    occupied = attach_device_context(tables)
     beyond_oldest = tables.rings.where("ready").select(*ring, as_long("numrows").alias("age"))
     ages = occupied.select(*ring, "age").unionByName(beyond_oldest)
-    blocks = Blocks.measure(ages, ["devid"], ["age"])
+    blocks = tables.blocks.recut(ages, ["devid"], ["age"])
     paired = scan(
         blocks.gather(ages, "devid").distinct(), ["devid"], ["age"], blocks, newer=previous("age")
     )

@@ -102,9 +102,10 @@ def metric_correlations(points: DataFrame, min_pairs: int = 30) -> DataFrame:
         for side in "ab"
         for field in QUANTITY
     ]
-    varies = (F.min("a.value") < F.max("a.value")) & (F.min("b.value") < F.max("b.value"))
+    a, b = F.col("a.value"), F.col("b.value")
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     # The built-in correlation raises on a constant series in ANSI mode.
-    pearson = F.try_divide(F.covar_pop("a.value", "b.value"), F.stddev_pop("a.value") * F.stddev_pop("b.value"))
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     correlations = pairs.groupBy("devname", *names).agg(
         F.count("*").alias("n_pairs"), F.when(varies, pearson).alias("correlation")
     )

@@ -17,6 +17,8 @@ from fleetring.scale.blocks import Blocks
 from fleetring.scale.scans import next_seen, previous, scan
 
 DEVICE_STATE = ["devname", "state"]
+FLAG_COLUMNS = ["devname", "ts", "state", "mask", "status", "active"]
+EDGE_COLUMNS = [*DEVICE_STATE, "ts", "edge", "status", "previous_ts"]
 EVENT_VIEW_COLUMNS = ["state", "start_time", "end_time", "status", "devname"]
 
 
@@ -30,12 +32,10 @@ def explode_masks(decoded: DataFrame) -> DataFrame:
     return decoded.select("*", F.explode("masks").alias("state", "mask")).drop("masks")
 
 
-def decode_flags(decoded: DataFrame) -> DataFrame:
+def decode_flags(decoded: DataFrame, *carried: str) -> DataFrame:
     """One flag per reading and state, decoded with the masks that the reading itself carries."""
     active = is_active(F.col("mask"), F.col("status"))
-    return explode_masks(decoded).select(
-        "devname", "ts", "state", "mask", "status", active.alias("active")
-    )
+    return explode_masks(decoded).withColumn("active", active).select(*FLAG_COLUMNS, *carried)
 
 
 def status_edges(
@@ -47,9 +47,8 @@ def status_edges(
     """The flags at which a state switches. A first flag is no edge, and a null flag hides one."""
     paired = scan(flags, by, order, blocks, was=previous("active"), previous_ts=previous("ts"))
     edge = F.when(F.col("active") == 1, "rising").otherwise("falling")
-    return paired.where("active <> was").select(
-        *DEVICE_STATE, "ts", edge.alias("edge"), "status", "previous_ts"
-    )
+    carried = [name for name in flags.columns if name not in FLAG_COLUMNS]
+    return paired.where("active <> was").withColumn("edge", edge).select(*EDGE_COLUMNS, *carried)
 
 
 def rising_edges(edges: DataFrame) -> DataFrame:
@@ -67,15 +66,16 @@ def earliest_end(edges: DataFrame, blocks: Blocks) -> DataFrame:
     return rising_edges(scan(edges, DEVICE_STATE, ["ts", "edge"], blocks, end_time=next_seen(fall)))
 
 
-def as_events(starts: DataFrame) -> DataFrame:
-    return starts.select(
-        *DEVICE_STATE, F.col("ts").alias("start_time"), "end_time", hex_word("status").alias("status")
-    )
-
-
 def pair_edges(edges: DataFrame, blocks: Blocks) -> DataFrame:
     """One event per rising edge, with the whole status word at its start. Open ones have no end."""
-    return as_events(earliest_end(edges, blocks))
+    carried = [name for name in edges.columns if name not in EDGE_COLUMNS]
+    events = earliest_end(edges, blocks).withColumn("status", hex_word("status"))
+    return events.select(*DEVICE_STATE, F.col("ts").alias("start_time"), "end_time", "status", *carried)
+
+
+def flag_events(flags: DataFrame, blocks: Blocks) -> DataFrame:
+    """The events in flags that have no ties in time. Any further columns are those at the start."""
+    return pair_edges(status_edges(flags, blocks), blocks)
 
 
 def history_flags(history: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from fleetring.jobs.creation import open_store
 from fleetring.operators import admission, placement
 from fleetring.operators.readings import ReadingLog
 from fleetring.operators.rings import StoreTables
-from fleetring.scale.scratch import materialize, scratch_folder
+from fleetring.scale.scratch import scratch_folder
 from fleetring.schemas import STORE_TABLES
 from fleetring.sources.catalog import Catalog
 from fleetring.sources.store import RingStore
-from fleetring.sources.tables import read_table, spread, table_path
+from fleetring.sources.tables import read_table, table_path
 
 
 def store_tables(spark: SparkSession, data_dir: str) -> StoreTables:
@@ -18,7 +18,7 @@ def store_tables(spark: SparkSession, data_dir: str) -> StoreTables:
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed"), "seq")
+    return read_table(spark, data_dir, "feed")
 
 
 def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +26,11 @@ def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return placement.assign_slots(materialize(admission.admitted(verdicts(spark, data_dir))))
+    return placement.place_feed(feed(spark, data_dir), store_tables(spark, data_dir).rings)
 
 
 def reading_log(spark: SparkSession, data_dir: str) -> ReadingLog:
-    return ReadingLog.of(read_table(spark, data_dir, "feed"))
+    return ReadingLog.of(feed(spark, data_dir))
 
 
 def output(spark: SparkSession, out_dir: str | None) -> Catalog:

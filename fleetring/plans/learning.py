@@ -21,7 +21,8 @@ def forecast_hourly_means(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Fit and save the forecast model, and forecast each hour of the last day."""
     hours = materialize(forecast.forecast_inputs(inputs.reading_log(spark, data_dir).points()))
     held_out = F.col("hour_start") >= last_day_start(hours, period_start("hour", HOUR_S))
-    model = inputs.output(spark, out_dir).save("forecast_model", forecast.fit_forecast(hours.where(~held_out)))
+    fitted = forecast.fit_forecast(hours.where(~held_out))
+    model = inputs.output(spark, out_dir).save("forecast_model", fitted)
     return forecast.forecast(hours.where(held_out & F.isnotnull("actual")), model)
 
 
@@ -56,7 +57,8 @@ def climate_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | No
     log = inputs.reading_log(spark, data_dir)
     rows = materialize(wide_readings(log.points()).select("devname", "ts", "temp_c", "rh").dropna())
     held_out = F.col("ts") >= last_day_start(rows)
-    model = inputs.output(spark, out_dir).save("climate_model", calibration.fit_climate(rows.where(~held_out)))
+    fitted = calibration.fit_climate(rows.where(~held_out))
+    model = inputs.output(spark, out_dir).save("climate_model", fitted)
     return calibration.score_climate(rows.where(held_out), model, log.blocks)
 
 

@@ -1,10 +1,9 @@
 """From captures, lines and feeds into the rings and the reading log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetring.jobs import collection, ingest, logbook, maintenance, onboarding
-from fleetring.operators import history, metrics, placement, rings, status
+from fleetring.operators import history, metrics, rings, status
 from fleetring.plans import inputs
 from fleetring.sources.landing import batch_number
 from fleetring.sources.store import RingStore
@@ -47,18 +46,15 @@ def assign_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed, and return the occupied slots of all ready devices."""
-    tables = _loaded_store(spark, data_dir, out_dir).tables()
-    occupied = rings.attach_device_context(rings.occupied_slots(tables.slots), tables.rings)
+    occupied = rings.attach_device_context(_loaded_store(spark, data_dir, out_dir).tables())
     return occupied.select("devid", "rrid", "datastring").distinct()
 
 
 def commit_cursors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the feed, and return the cursor table with the load's receipt."""
-    state = _loaded_store(spark, data_dir, out_dir).state()
-    counts = ["n_readings", "slots_advanced"]
-    receipt = state.read("receipts").where(F.col("version") == state.snapshot.version)
-    cursors = state.read("ring_cursors").select("rrcid", "devid", "rrid", "updatetime")
-    return cursors.join(receipt.select("rrcid", *counts), "rrcid", "left").fillna(0, subset=counts)
+    """Write the cursor table as the feed leaves it, with how far each cursor moved."""
+    tables, feed = inputs.store_tables(spark, data_dir), inputs.feed(spark, data_dir)
+    cursors = ingest.commit_cursors(inputs.output(spark, out_dir), tables, feed)
+    return cursors.select("rrcid", "devid", "rrid", "updatetime", "n_readings", "slots_advanced")
 
 
 def apply_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,8 +69,10 @@ def apply_retention(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def archive_evicted_slots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the feed, archiving the stored payloads that it overwrites or clears."""
-    return _loaded_store(spark, data_dir, out_dir, ingest.LoadOptions(archive=True)).read("archive")
+    """Archive the stored payloads that loading the feed overwrites or clears."""
+    store = inputs.working_store(spark, data_dir, out_dir)
+    ingest.archive_evictions(store, inputs.feed(spark, data_dir))
+    return store.read("archive")
 
 
 def ingest_to_status_events(

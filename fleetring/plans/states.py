@@ -22,7 +22,7 @@ def status_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status events at true arrival times, each from a rising edge to the next falling one."""
-    return inputs.reading_log(spark, data_dir).pin(*FLAG_FIELDS).bounded_events()
+    return inputs.reading_log(spark, data_dir).bounded_events()
 
 
 def panel_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,9 @@ def flapping_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_during_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each metric did during each event."""
     log = inputs.reading_log(spark, data_dir).pin(*FLAG_FIELDS, "sensors")
-    return log.per_device(lambda part: events.metrics_during_events(part.events(), part.points(), part.blocks))
+    return log.per_device(
+        lambda part: events.metrics_during_events(part.events(), part.points(), part.blocks)
+    )
 
 
 def fault_free_means(spark: SparkSession, data_dir: str) -> DataFrame:

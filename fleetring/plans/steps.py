@@ -8,6 +8,7 @@ from fleetring.operators import admission, audit, framing, history, placement, r
 from fleetring.operators import metrics as flattening
 from fleetring.operators.decoding import FLAG_FIELDS, decode_payloads
 from fleetring.plans import inputs, store
+from fleetring.scale import joins
 from fleetring.scale.scratch import materialize, scratch_folder
 from fleetring.schemas import PRIMARY_KEYS, STORE_TABLES
 from fleetring.sources import text
@@ -72,7 +73,8 @@ def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot table with an empty row added for each position that has none."""
     tables = inputs.store_tables(spark, data_dir)
-    return tables.slots.unionByName(registration.missing_slots(tables), allowMissingColumns=True)
+    grid = rings.slot_grid(tables.rings.where(slots.usable_capacity()))
+    return joins.insert_missing(tables.slots, grid, ["devid", "rrid"])
 
 
 def resolve_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def next_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 def clear_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored slots, emptied wherever the feed would move a cursor over them."""
     moves = materialize(next_cursors(spark, data_dir))
-    return rings.clear_gaps(read_table(spark, data_dir, "ring_slots"), moves)
+    return rings.clear_gaps(inputs.store_tables(spark, data_dir), moves)
 
 
 def occupied_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +116,16 @@ def occupied_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_device_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored slots of ready devices, each with its device, ring size and cursor."""
+    """The occupied slots of ready devices, each with its device, ring size and cursor."""
     context = ["devname", "numrows", "interval_s", "cursor_rrid", "cursor_time"]
-    return _slots_in_context(spark, data_dir).select(*rings.SLOT_COLUMNS, *context)
+    placed = rings.attach_device_context(inputs.store_tables(spark, data_dir))
+    return placed.select(*rings.SLOT_COLUMNS, *context)
 
 
 def slot_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age and time of each stored slot."""
-    return _slots_in_context(spark, data_dir).select("devid", "rrid", "age", "updatetime")
+    """The age and time of each occupied slot."""
+    placed = rings.attach_device_context(inputs.store_tables(spark, data_dir))
+    return placed.select("devid", "rrid", "age", "updatetime")
 
 
 def sort_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,11 +200,6 @@ def _new_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return registration.new_registrations(judged, existing)
 
 
-def _slots_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = inputs.store_tables(spark, data_dir)
-    return rings.attach_device_context(tables.slots, tables.rings)
-
-
 def _retained_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattening.explode_sensors(decode_payloads(store.unroll_ring(spark, data_dir), "sensors"))
 

@@ -81,6 +81,10 @@ class Blocks:
         """What ``assign`` adds: one slice number per depth of cutting."""
         return [f"_slice{depth}" for depth in range(len(self.cuts))]
 
+    def recut(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Blocks:
+        """Cuts along another order, for rows about as numerous per key. Free if no key is crowded."""
+        return Blocks.measure(rows, keys, order) if self.crowded else self
+
     def lazy(self) -> Blocks:
         """The same cuts for rows that are cheap to read twice, or that belong to a view."""
         return replace(self, writes_scratch=False)

@@ -36,6 +36,15 @@ def lookup(
     return salted.join(blocks.share(copies), [*on, "_salt"], how).drop("_salt")
 
 
+def missing_rows(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, unique by key, that can be inserted without repeating a key of ``target``."""
+    return rows.join(target.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
+
+
+def insert_missing(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return target.unionByName(missing_rows(target, rows, key), allowMissingColumns=True)
+
+
 def as_of(
     rows: DataFrame, marks: DataFrame, keys: Sequence[str], at: str, blocks: Blocks | None = None
 ) -> DataFrame:

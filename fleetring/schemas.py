@@ -7,6 +7,9 @@ STORE_TABLES = {
     "ring_slots": "rrid int, devid bigint, datastring string",
 }
 
+# A store also notes how far loads have moved each cursor since the slots were last written.
+TRACKED_CURSORS = STORE_TABLES["ring_cursors"] + ", tick bigint, swept_from bigint"
+
 PRIMARY_KEYS = {"devices": "devid", "device_metadata": "dmid", "ring_cursors": "rrcid"}
 
 REQUIRED_COLUMNS = {

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetring.sources.files import Folder
-from fleetring.sources.tables import empty_table
+from fleetring.sources.tables import column_types, empty_table
 
 # After this many upserts a table is rewritten, so that reads have few changes to resolve.
 MAX_PENDING_UPSERTS = 16
@@ -53,6 +53,12 @@ class Catalog:
         """Replace one table with these rows, and return a scan of it."""
         return self.begin().replace(name, rows).commit().read(name)
 
+    def consolidate(self, name: str) -> None:
+        """Rewrite a table that many appends have spread over many folders. It reads the same."""
+        change = self.begin()
+        if "key" not in change.base.tables[name]:
+            change.replace(name, change.base.read(name)).commit()
+
     def after_commit(self) -> None:
         """Called when a commit through this object has become visible."""
 
@@ -132,12 +138,12 @@ class Transaction:
     def append(self, name: str, rows: DataFrame) -> Transaction:
         """Add rows, which must have the table's columns and types."""
         table = self._tables.setdefault(name, {"schema": _ddl(rows.schema), "folders": []})
-        declared = StructType.fromDDL(table["schema"])
-        if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in declared}:
+        declared = column_types(table["schema"])
+        if dict(rows.dtypes) != declared:
             raise ValueError(f"{name} is ({table['schema']}), not ({_ddl(rows.schema)})")
         folder = self.new_folder(name)
         table["folders"].append(folder)
-        self._unwritten[folder] = rows.select(*declared.names)
+        self._unwritten[folder] = rows.select(*declared)
         return self
 
     def upsert(

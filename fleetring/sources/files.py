@@ -10,11 +10,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._entry("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _entry(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return self._path_type(f"{self.path}/{name}")
 
     def uri(self) -> str:
         """The folder's full address, which means the same from any working directory."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import contextvars
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 from weakref import WeakKeyDictionary
 
@@ -24,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetring.operators.placement import apply_retention
-from fleetring.operators.rings import SLOT_COLUMNS, StoreTables, clear_gaps, device_rings
-from fleetring.schemas import STORE_TABLES
+from fleetring.operators.rings import SLOT_COLUMNS, StoreTables, clear_gaps
+from fleetring.scale.blocks import Blocks
+from fleetring.schemas import STORE_TABLES, TRACKED_CURSORS
 from fleetring.sources.catalog import Catalog, Snapshot, Transaction
 from fleetring.sources.tables import fit_schema
 
 STORED_SCHEMAS = STORE_TABLES | {
-    "ring_cursors": STORE_TABLES["ring_cursors"] + ", tick bigint, swept_from bigint",
+    "ring_cursors": TRACKED_CURSORS,
     "readings": (
         "devid bigint, tick bigint, arrival_ts timestamp, version bigint, seq bigint, "
         "record_no int, datastring string"
@@ -80,36 +82,46 @@ class StoreState:
         return self.snapshot.read(name, STORED_SCHEMAS[name])
 
     @cached_property
+    def stored(self) -> StoreTables:
+        """The tables as they are stored, with slots that don't reflect the loaded readings yet."""
+        return StoreTables(*map(self.read, STORE_TABLES))
+
+    @property
     def rings(self) -> DataFrame:
-        return device_rings(*map(self.read, ("devices", "device_metadata", "ring_cursors")))
+        return self.stored.rings
 
     @cached_property
     def tables(self) -> StoreTables:
-        registry = map(self.read, ("devices", "device_metadata", "ring_cursors"))
-        return StoreTables(*registry, self._slots())
+        """The tables with the loaded readings in their slots."""
+        if not self.snapshot.paths("readings"):
+            return self.stored
+        before = replace(self.stored, known_blocks=self._blocks)
+        marked = clear_gaps(before, self._moves)
+        # Readings always have a payload. Saying so lets counts of occupied slots skip the text.
+        loaded = self.retained_readings.select("rrid", "devid", F.coalesce("datastring", F.lit("")))
+        emptied = (
+            marked.where("swept")
+            .join(loaded, ["devid", "rrid"], "left_anti")
+            .select("rrid", "devid", F.lit(None).cast("string"))
+        )
+        untouched = marked.where("NOT swept").select(*SLOT_COLUMNS)
+        return replace(before, slots=untouched.union(loaded).union(emptied))
 
     @cached_property
     def retained_readings(self) -> DataFrame:
         """The loaded readings that are still in their rings."""
-        return apply_retention(self.read("readings"), self._moves())
+        return apply_retention(self.read("readings"), self._moves, self._blocks)
 
+    @cached_property
     def _moves(self) -> DataFrame:
-        sizes = self.rings.select("rrcid", "numrows", "interval_s")
-        return self.read("ring_cursors").where(F.isnotnull("tick")).join(sizes, "rrcid")
+        """The cursors that have moved since ``ring_slots`` was written."""
+        moved = self.rings.where(F.isnotnull("swept_from"))
+        return moved.withColumnsRenamed({"cursor_tick": "tick", "cursor_time": "updatetime"})
 
-    def _slots(self) -> DataFrame:
-        if not self.snapshot.paths("readings"):
-            return self.read("ring_slots")
-        # Readings always have a payload. Saying so lets counts of occupied slots skip the text.
-        payload = F.coalesce("datastring", F.lit(""))
-        loaded = self.retained_readings.select("rrid", "devid", payload.alias("datastring"))
-        stored = clear_gaps(self.read("ring_slots"), self._moves())
-        emptied = (
-            stored.where("swept")
-            .join(loaded, ["devid", "rrid"], "left_anti")
-            .select("rrid", "devid", F.lit(None).cast("string"))
-        )
-        return stored.where("NOT swept").select(*SLOT_COLUMNS).union(loaded).union(emptied)
+    @cached_property
+    def _blocks(self) -> Blocks:
+        owners = self.stored.slots.select("devid").union(self.read("readings").select("devid"))
+        return Blocks.measure(owners, ["devid"])
 
 
 def conform(name: str, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,16 +23,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return spark.range(0).select(*columns).limit(0)
+@cache
+def column_types(schema: str) -> dict[str, str]:
+    """The columns of a declared schema and their types, spelled as in ``DataFrame.dtypes``."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
 
 def fit_schema(rows: DataFrame, schema: str) -> DataFrame:
-    """The rows in the columns of a declared schema; those that they lack are null."""
-    table = empty_table(rows.sparkSession, schema)
-    return table.unionByName(rows, allowMissingColumns=True).select(*table.columns)
+    """The rows in the columns and types of a declared schema; columns that they lack are null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
+            for name, data_type in column_types(schema).items()
+        )
+    )
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return fit_schema(spark.range(0).drop("id"), schema).limit(0)
 
 
 def time_span(rows: DataFrame, ts: Column | str, margin_s: int = 0) -> list[Column]:

@@ -8,10 +8,11 @@ as the batch jobs, and commits its results, its state and its own id together.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetring.operators.registration import missing_rows
+from fleetring.jobs.ingest import seq_overlap
+from fleetring.operators.admission import drop_repeats
+from fleetring.scale.joins import missing_rows
 from fleetring.scale.scratch import scratch_scope
 from fleetring.sources.catalog import Catalog, Transaction
 
@@ -61,13 +62,7 @@ def undelivered(change: Transaction, batch: DataFrame) -> DataFrame:
     A watermark would forget old numbers. They are kept in a narrow table instead, which is read
     only for a batch that reaches back below the highest number so far.
     """
-    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-    if lowest is None:
-        return batch
-    mark = change.marks.get("highest_seq")
-    if mark is not None and lowest <= mark:
-        seen = change.base.read("delivered").where(F.col("seq").between(lowest, highest))
-        batch = missing_rows(seen, batch.dropDuplicates(["seq"]), ["seq"])
-    change.marks["highest_seq"] = highest if mark is None else max(mark, highest)
+    if (overlap := seq_overlap(change, batch, "deliveries")) is not None:
+        batch = missing_rows(change.base.read("delivered").where(overlap), drop_repeats(batch), ["seq"])
     change.append("delivered", batch.select("seq").distinct())
     return batch

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetring.jobs.ingest import LoadOptions, stage_load
 from fleetring.operators import admission, placement
+from fleetring.scale.blocks import Blocks
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import FEED
 from fleetring.sources.catalog import Catalog, Transaction
@@ -41,14 +42,15 @@ def stream_cursors(
 
     def stage(change: Transaction, batch: DataFrame) -> None:
         live = change.base.read("live_cursors", LIVE_CURSORS)
-        verdicts = admission.judge_feed(undelivered(change, batch), rings.join(live, "devid", "left"))
+        blocks = Blocks.measure(batch, ["devname"], ["seq"])
+        verdicts = admission.judge_feed(undelivered(change, batch), rings.join(live, "devid", "left"), blocks)
         caught_up = admission.admitted(verdicts).withColumns(
             {
                 "cursor_tick": F.coalesce("tick", "cursor_tick"),
                 "cursor_time": F.coalesce("updatetime", "cursor_time"),
             }
         )
-        placed = materialize(placement.assign_slots_as_delivered(materialize(caught_up)))
+        placed = materialize(placement.assign_slots_as_delivered(caught_up, blocks))
         moves = placement.next_cursors(placed.where("NOT is_late"))
         change.upsert("live_cursors", moves.select(*live.columns), ["devid"])
         change.append("placements", fit_schema(placed, PLACEMENTS))

@@ -58,7 +58,7 @@ def _advancing_readings(change: Transaction, batch: DataFrame) -> DataFrame:
     """The decoded rows that are newer than everything delivered before them under their name."""
     named = batch.where(F.isnotnull("devname"))
     blocks = Blocks.measure(named, ["devname"], ["seq"])
-    compared = with_latest_arrival(decode_payloads(drop_repeats(named), *FLAG_FIELDS), "devname", blocks)
+    compared = with_latest_arrival(decode_payloads(drop_repeats(named), *FLAG_FIELDS), blocks)
     clocks = change.base.read("device_clocks", DEVICE_CLOCKS)
     behind = F.col("arrival_ts") <= F.greatest("latest_arrival", "clock")
     readings = materialize(
