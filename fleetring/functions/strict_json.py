@@ -19,7 +19,7 @@ NUMBER = r"[-\d][-+.\deE]*+"
 
 # The variant type holds numbers of up to 38 digits exactly, unless they have an exponent.
 EXACT_DIGITS = 38
-INEXACT_NUMBER = rf"\d[eE]|[\d.]{{{EXACT_DIGITS + 1}}}"
+INEXACT_NUMBER = rf"\d(?:[eE]|[\d.]{{{EXACT_DIGITS}}})"
 
 ROOT_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 STRICT_OPTIONS = {

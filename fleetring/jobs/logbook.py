@@ -37,7 +37,7 @@ def log_readings(logbook: Catalog, feed: DataFrame) -> None:
         .agg(F.max("seq").alias("logged_seq"))
     )
     with scratch_scope():
-        parsed = parse_payloads(spread(feed, "seq"))
+        parsed = parse_payloads(spread(feed))
         checked = materialize(parsed.select(*feed.columns, reason.alias("reason")))
         news = (
             latest_per_instant(checked.where(F.isnull("reason")).drop("reason"), "arrival_ts")

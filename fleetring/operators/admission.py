@@ -10,7 +10,6 @@ from fleetring.operators.rings import lowest_per_key
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
 from fleetring.scale.scans import running, scan
-from fleetring.sources.tables import spread
 
 
 def delivery_key(feed: DataFrame) -> list[str]:
@@ -54,7 +53,7 @@ def judge_feed(feed: DataFrame, rings: DataFrame, blocks: Blocks | None = None)
     ``with_payloads`` to get back those that are needed.
     """
     blocks = blocks or Blocks.measure(feed, ["devname"])
-    checked = parse_payloads(spread(feed, "seq" if blocks.crowded else "devname")).select(
+    checked = parse_payloads(blocks.spread(feed, "devname")).select(
         *delivery_key(feed), "devname", "arrival_ts", _payload_fault(F.col("is_json")).alias("reason")
     )
     device_fault = (

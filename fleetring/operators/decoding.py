@@ -1,9 +1,9 @@
 """Parsing payloads into the few columns that everything else reads."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions import payloads, strict_json
@@ -23,17 +23,12 @@ def parse_payloads(rows: DataFrame, *names: str) -> DataFrame:
         regular_text = F.when(~payloads.has_unusual_value(text), text)
         irregular_text = payloads.quote_values(text)
 
-    typed, regular, envelope = F.col("typed"), F.col("_regular"), F.col("envelope")
+    typed, regular = F.col("typed"), F.col("_regular")
     checks = (field.is_regular(typed[field.key]) for field in fields.values())
     parsed = strict_json.with_typed(rows, regular_text, {f.key: f.data_type for f in fields.values()})
     parsed = strict_json.with_fixed_column(parsed, "_regular", reduce(and_, checks, typed.isNotNull()))
     return strict_json.with_envelope(parsed, F.when(~regular, irregular_text)).select(
-        *rows.columns,
-        (regular | envelope.isNotNull()).alias("is_json"),
-        *(
-            F.when(regular, typed[field.key]).otherwise(field.read_leniently(envelope)).alias(name)
-            for name, field in fields.items()
-        ),
+        *rows.columns, (regular | F.isnotnull("envelope")).alias("is_json"), *map(_field, fields)
     )
 
 
@@ -41,3 +36,11 @@ def decode_payloads(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with strict JSON and the named fields. ``datastring`` stays only if it is named."""
     decoded = parse_payloads(rows, *(name for name in names if name != "datastring"))
     return decoded.where("is_json").drop("is_json", *{"datastring"}.difference(names))
+
+
+@cache
+def _field(name: str) -> Column:
+    """A field from whichever parser took the payload. Cached, as building it takes many JVM calls."""
+    field = payloads.FIELDS[name]
+    lenient = field.read_leniently(F.col("envelope"))
+    return F.when(F.col("_regular"), F.col("typed")[field.key]).otherwise(lenient).alias(name)

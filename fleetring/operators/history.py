@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetring.functions import strict_json
 from fleetring.functions.slots import slot_time
+from fleetring.operators.decoding import decode_payloads
 from fleetring.operators.framing import split_lines
 from fleetring.operators.rings import StoreTables, attach_device_context
+from fleetring.scale.blocks import Blocks
+from fleetring.scale.joins import lookup
+from fleetring.scale.scratch import materialize
 from fleetring.sources.tables import spread
 
 HISTORY_COLUMNS = ["updatetime", "datastring", "devname"]
@@ -33,17 +37,24 @@ def sort_history(history: DataFrame) -> DataFrame:
 
 
 def merge_histories(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per name, time and JSON value in either source, with the first id from each."""
-    from_feed = spread(feed, "seq").withColumnRenamed("arrival_ts", "updatetime")
-    from_lines = split_lines(lines).select(
-        "line_id", "devname", "datastring", F.col("landed_ts").alias("updatetime")
+    """One row per name, time and JSON value in either source, with the first id from each.
+
+    Normalising is costly, so it is done only where a name has several payloads at one time.
+    """
+    from_lines = split_lines(lines).select("line_id", "devname", "datastring", "landed_ts")
+    named = (
+        feed.withColumnRenamed("arrival_ts", "updatetime")
+        .unionByName(from_lines.withColumnRenamed("landed_ts", "updatetime"), allowMissingColumns=True)
+        .where(F.isnotnull("devname"))
     )
-    named = from_feed.unionByName(from_lines, allowMissingColumns=True).where(F.isnotnull("devname"))
+    instant = ["devname", "updatetime"]
+    contested = materialize(named.groupBy(*instant).count().where("count > 1"))
+    valid = decode_payloads(spread(named), "datastring").withColumn("id", F.coalesce("seq", "line_id"))
+    marked = lookup(valid, contested, instant, "left", salt_by="id", blocks=Blocks.measure(named, instant))
     text = F.col("datastring")
     return (
-        strict_json.with_envelope(named, text)
-        .where(F.isnotnull("envelope"))
-        .withColumn("datastring", strict_json.normalized(text, F.col("envelope")))
-        .groupBy("devname", "updatetime", "datastring")
+        strict_json.with_envelope(marked, F.when(F.isnotnull("count"), text))
+        .withColumn("datastring", F.coalesce(strict_json.normalized(text, F.col("envelope")), text))
+        .groupBy(*instant, "datastring")
         .agg(F.min("seq").alias("first_seq"), F.min("line_id").alias("first_line_id"))
     )

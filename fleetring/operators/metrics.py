@@ -1,5 +1,7 @@
 """From decoded payloads to typed measurements and numeric points."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def numeric_measurements(decoded: DataFrame) -> DataFrame:
 
 def metric_points(readings: DataFrame, *carried: str) -> DataFrame:
     """One double per series and ``ts``; the last in the payload wins. Keeps the ``carried`` columns."""
-    unique = with_fixed_column(readings, "sensors", _last_per_series(F.col("sensors")))
+    unique = with_fixed_column(readings, "sensors", _last_per_series())
     return numeric_measurements(unique).select(*SERIES, "ts", *carried, F.col("value").cast("double"))
 
 
@@ -94,8 +96,10 @@ def wide_readings(points: DataFrame) -> DataFrame:
     )
 
 
-def _last_per_series(sensors: Column) -> Column:
-    """Drop values that a later one in the same payload replaces. Few payloads have any."""
+@cache
+def _last_per_series() -> Column:
+    """``sensors`` without the values that a later one in the same payload replaces. Few have any."""
+    sensors = F.col("sensors")
 
     def repeats(names: Column) -> Column:
         return F.size(F.array_distinct(names)) < F.size(names)

@@ -14,7 +14,6 @@ from fleetring.operators.decoding import FLAG_FIELDS, decode_payloads
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scans import overall, scan
 from fleetring.scale.scratch import materialize
-from fleetring.sources.tables import spread
 
 DeviceOperator = Callable[[DataFrame, Blocks], DataFrame]
 
@@ -43,7 +42,7 @@ class ReadingLog:
             "devname", F.col("arrival_ts").alias("ts"), "seq", "datastring"
         )
         blocks = Blocks.measure(rows, ["devname"], ["ts"])
-        return cls(spread(rows, "seq" if blocks.crowded else "devname"), blocks)
+        return cls(rows, blocks)
 
     def pin(self, *fields: str) -> ReadingLog:
         """The log with just these fields, decoded into a scratch table to be read several times."""
@@ -70,7 +69,8 @@ class ReadingLog:
         """``devname``, ``ts``, ``seq`` and the named fields of ``decode_payloads``."""
         if self.pinned:
             return self.rows.select("devname", "ts", "seq", *fields)
-        return latest_per_instant(self.blocks.gather(decode_payloads(self.rows, *fields), "devname"), "ts")
+        decoded = decode_payloads(self.blocks.spread(self.rows, "devname"), *fields)
+        return latest_per_instant(self.blocks.gather(decoded, "devname"), "ts")
 
     def measurements(self) -> DataFrame:
         return metrics.measurements(self.readings("sensors"))

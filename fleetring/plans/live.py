@@ -101,7 +101,7 @@ def _backfill(
     work = scratch_folder(spark)
     replays = []
     for name in tables:
-        rows = spread(read_table(spark, data_dir, name), DELIVERY_ORDER[name])
+        rows = spread(read_table(spark, data_dir, name))
         replays.append(Replay(rows, DELIVERY_ORDER[name], N_BATCHES, f"{work}/{name}"))
     landings = [replay.landing for replay in replays]
 

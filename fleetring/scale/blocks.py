@@ -13,12 +13,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.scale.scratch import materialize
-from fleetring.sources.tables import SMALL_INPUT_BYTES, input_bytes
+from fleetring.sources.tables import SMALL_INPUT_BYTES, input_bytes, spread
 
 BLOCK_ROWS_SETTING = "spark.fleetring.blockRows"
 MIN_BLOCK_ROWS = 20_000
@@ -49,9 +51,8 @@ class Blocks:
     """
 
     n_keys: int
-    splits_ties: bool
     limit: int
-    cuts: tuple[DataFrame, ...] = ()
+    cuts: Cuts | None = None
     writes_scratch: bool = True
     only_crowded: bool = False
 
@@ -65,21 +66,20 @@ class Blocks:
         setting = spark.conf.get(BLOCK_ROWS_SETTING, None)
         total = largest = 0
         if setting or input_bytes(rows) > SMALL_INPUT_BYTES:
-            sizes = rows.groupBy(_node(keys, [])).count()
+            sizes = rows.groupBy(_node(keys, depth=0)).count()
             total, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
         limit = int(setting or block_limit(total, spark.sparkContext.defaultParallelism))
-        blocks = cls(len(keys), len(order) > 1, limit)
-        return blocks._refined(rows, keys, order) if largest > limit else blocks
+        return cls(len(keys), limit, Cuts(rows, keys, order, limit) if largest > limit else None)
 
     @property
     def crowded(self) -> bool:
         """Whether any key is too large for one task."""
-        return bool(self.cuts)
+        return self.cuts is not None
 
     @property
     def columns(self) -> list[str]:
         """What ``assign`` adds: one slice number per depth of cutting."""
-        return [f"_slice{depth}" for depth in range(len(self.cuts))]
+        return _slice_columns(len(self.cuts.levels) if self.crowded else 0)
 
     def recut(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Blocks:
         """Cuts along another order, for rows about as numerous per key. Free if no key is crowded."""
@@ -93,16 +93,20 @@ class Blocks:
         """Rows that the handling of crowded keys is about to read more than once."""
         return materialize(rows) if self.crowded and self.writes_scratch else rows
 
-    def gather(self, rows: DataFrame, *keys: str) -> DataFrame:
+    def gather(self, rows: DataFrame, key: str) -> DataFrame:
         """Shuffle by key if every key fits a task, so that later per-key steps need no shuffle."""
-        return rows if self.crowded else rows.repartition(*keys)
+        return rows if self.crowded else rows.repartition(key)
+
+    def spread(self, scanned: DataFrame, key: str) -> DataFrame:
+        """Spread a small scan over the cores, by key if that also saves ``gather`` its shuffle."""
+        return spread(scanned) if self.crowded else spread(scanned, key)
 
     def separate(self, rows: DataFrame, keys: Sequence[str]) -> list[tuple[DataFrame, Blocks]]:
         """The rows of ordinary keys, which need no cuts, and those of crowded keys if there are any."""
         if self.only_crowded or not self.crowded:
             return [(rows, self)]
         return [
-            (self._matching(rows, keys, "left_anti"), replace(self, cuts=())),
+            (self._matching(rows, keys, "left_anti"), replace(self, cuts=None)),
             (self.crowded_rows(rows, keys), replace(self, only_crowded=True)),
         ]
 
@@ -111,70 +115,98 @@ class Blocks:
 
     def assign(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Add the block's ``columns``. Within a key, sorting by them agrees with ``order``."""
-        for depth, (cuts, name) in enumerate(zip(self.cuts, self.columns)):
-            located = rows.withColumn("_node", _node(keys[: self.n_keys], self.columns[:depth]))
-            rows = located.join(cuts, "_node", "left").select(*rows.columns, self._slice(order).alias(name))
-        return rows
+        return self.cuts.apply(self.cuts.levels, rows, keys[: self.n_keys], order) if self.crowded else rows
 
     def with_salt_count(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``_salts``: over how many tasks the rows of each key should be spread."""
-        needed = F.least(F.ceil(self._n_slices(F.col("_rows"))), F.lit(MAX_SALTS))
-        salts = F.when(F.isnull("_rows"), 1).otherwise(needed)
+        salts = F.least(F.coalesce("_n_slices", F.lit(1)), F.lit(MAX_SALTS))
         return self._matching(rows, keys, "left").select(*rows.columns, salts.alias("_salts"))
 
     def _matching(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        located = rows.withColumn("_node", _node(keys[: self.n_keys], []))
-        return located.join(self.cuts[0], "_node", how).drop("_node")
-
-    def _refined(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
-        blocks = self
-        while True:
-            cuts = materialize(blocks._oversized(rows, keys, order))
-            n_oversized, n_divisible = cuts.agg(F.count("*"), F.count("_width")).first()
-            if n_divisible or not blocks.cuts:
-                cuts = F.broadcast(cuts) if n_oversized <= MAX_BROADCAST_CUTS else cuts
-                blocks = replace(blocks, cuts=(*blocks.cuts, cuts))
-            if not n_divisible:
-                return blocks
-
-    def _oversized(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """One cut per oversized block. Its width is null if all the block's rows are tied."""
-        position, tie = [*map(F.col, order), F.lit(0), F.lit(0)][:2]
+        located = rows.withColumn("_node", _node(keys[: self.n_keys], depth=0))
+        return located.join(self.cuts.of_whole_keys.table, "_node", how).drop("_node")
+
+
+class Level(NamedTuple):
+    """One cut per oversized block, and how many of those blocks can be divided at all."""
+
+    table: DataFrame
+    n_divisible: int
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where the crowded keys of a table are sliced. Each depth takes a pass, made when first needed."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    limit: int
+
+    @cached_property
+    def of_whole_keys(self) -> Level:
+        return self._next_level([])
+
+    @cached_property
+    def levels(self) -> list[Level]:
+        levels, level = [], self.of_whole_keys
+        while level.n_divisible:
+            levels.append(level)
+            level = self._next_level(levels)
+        return levels or [level]
+
+    def apply(
+        self, levels: list[Level], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> DataFrame:
+        for depth, name in enumerate(_slice_columns(len(levels))):
+            located = rows.withColumn("_node", _node(keys, depth)).join(levels[depth].table, "_node", "left")
+            rows = located.select(*rows.columns, self._slice(order).alias(name))
+        return rows
+
+    def _next_level(self, levels: list[Level]) -> Level:
+        """Cut along the position or, if a block's rows all share it, along the tie-breaker."""
+        position, tie = self._axes(self.order)
         tied = F.min(position) == F.max(position)
         low, high = (
             F.when(tied, bound(tie).cast("double")).otherwise(bound(position).cast("double"))
             for bound in (F.min, F.max)
         )
-        return (
-            self.assign(rows, keys, order)
-            .groupBy(_node(keys, self.columns).alias("_node"))
+        n_slices = F.greatest(F.ceil(F.count("*") / (self.limit * SLICE_FILL)), F.lit(MIN_SLICES))
+        cuts = materialize(
+            self.apply(levels, self.rows, self.keys, self.order)
+            .groupBy(_node(self.keys, len(levels)).alias("_node"))
             .agg(
-                F.count("*").alias("_rows"),
+                F.when(F.count("*") > self.limit, n_slices).alias("_n_slices"),
                 F.when(tied, F.min(position)).alias("_tied_at"),
                 low.alias("_low"),
-                F.when(high > low, (high - low) / self._n_slices(F.count("*"))).alias("_width"),
+                F.when(high > low, (high - low) / n_slices).alias("_width"),
             )
-            .where(F.col("_rows") > self.limit)
+            .where(F.isnotnull("_n_slices"))
         )
+        n_cuts, n_divisible = cuts.agg(F.count("*"), F.count("_width")).first()
+        return Level(F.broadcast(cuts) if n_cuts <= MAX_BROADCAST_CUTS else cuts, n_divisible)
 
-    def _n_slices(self, n_rows: Column) -> Column:
-        return F.greatest(n_rows / (self.limit * SLICE_FILL), F.lit(MIN_SLICES))
+    def _axes(self, order: Sequence[str]) -> list[Column]:
+        return [*map(F.col, order[: len(self.order)]), F.lit(0), F.lit(0)][:2]
 
     def _slice(self, order: Sequence[str]) -> Column:
         def slice_of(value: Column) -> Column:
             return F.floor(F.try_divide(value.cast("double") - F.col("_low"), "_width"))
 
-        position, tied_at = F.col(order[0]), F.col("_tied_at")
-        among_ties = slice_of(F.col(order[1])) if self.splits_ties and order[1:] else F.lit(0)
+        (position, tie), tied_at = self._axes(order), F.col("_tied_at")
         found = (
-            F.when(F.col("_width").isNull(), 0)
+            F.when(F.isnull("_width"), 0)
             .when(tied_at.isNull(), slice_of(position))
             .when(position < tied_at, -LAST_SLICE)
-            .when(position == tied_at, among_ties)
+            .when(position == tied_at, slice_of(tie))
         )
         return F.coalesce(found, F.lit(LAST_SLICE))
 
 
-def _node(keys: Sequence[str], slices: Sequence[str]) -> Column:
+def _slice_columns(depth: int) -> list[str]:
+    return [f"_slice{level}" for level in range(depth)]
+
+
+def _node(keys: Sequence[str], depth: int) -> Column:
     """A fixed-width name for a block. Keys that collide merely share their cuts."""
-    return F.xxhash64(F.lit(0), *keys, *slices)
+    return F.xxhash64(F.lit(0), *keys, *_slice_columns(depth))
