@@ -78,9 +78,8 @@ def skeleton(valid_text: Column) -> Column:
 def normalized(text: Column, envelope: Column) -> Column:
     """One spelling per JSON value: compact, with sorted keys and numbers written by value."""
     printed = F.to_json(member(envelope, "", "variant"))
-    return F.when(envelope.isNull(), None).when(
-        text.rlike(INEXACT_NUMBER), _normalized_exactly(text)
-    ).otherwise(printed)
+    exact = F.when(text.rlike(INEXACT_NUMBER), _normalized_exactly(text)).otherwise(printed)
+    return F.when(envelope.isNotNull(), exact)
 
 
 def _normalized_exactly(valid_text: Column) -> Column:

@@ -1,14 +1,12 @@
 """Loading feeds into the rings."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.functions.times import utc_day
 from fleetring.operators import admission, framing, placement
-from fleetring.operators.rings import StoreTables, attach_device_context
+from fleetring.operators.rings import StoreTables
 from fleetring.scale.joins import missing_rows
 from fleetring.scale.scratch import materialize, scratch_scope
 from fleetring.sources.catalog import Catalog, Transaction
@@ -16,11 +14,8 @@ from fleetring.sources.store import RingStore, StoreState, conform
 
 MAX_UNCOMPACTED_LOADS = 32
 FEED_COLUMNS = ["seq", "record_no", "devname", "datastring", "arrival_ts"]
+STORED_COLUMNS = ["seq", "record_no", "devname", "arrival_ts", "devid", "tick", "reason"]
 QUARANTINE_KEY = ["source", "seq", "record_no", "arrival_ts"]
-DAY_RECEIPTS = (
-    "load_date date, devid bigint, n_readings bigint, rrid int, updatetime timestamp, "
-    "n_occupied bigint"
-)
 
 
 @dataclass(frozen=True)
@@ -48,7 +43,7 @@ def load_feed(
     A batch is recognised by ``load_id`` or, without one, by a fingerprint of its rows.
     """
     change = store.begin()
-    if not change.claim(f"{options.source}:{load_id or _fingerprint(feed, 'seq', 'arrival_ts')}"):
+    if not change.claim(f"{options.source}:{load_id or feed.agg(fingerprint()).first()[0]}"):
         return False
     with scratch_scope():
         stage_load(change, feed, options)
@@ -59,16 +54,10 @@ def load_feed(
 def stage_load(change: Transaction, feed: DataFrame, options: LoadOptions = LoadOptions()) -> None:
     """Add a feed's readings, cursors, receipt and refused rows to a transaction."""
     feed = _with_record_no(feed)
-    verdicts, placed, retained = _stage_placement(change, feed, options.as_delivered)
-    kept = placed if options.keep_expired else retained
-    wanted = kept.select("seq", "record_no", "arrival_ts", "devid", "tick").unionByName(
-        admission.refused(verdicts).select(
-            "seq", "record_no", "arrival_ts", "devid", "devname", "reason"
-        ),
-        allowMissingColumns=True,
-    )
+    judged = _stage_placement(change, feed, options.as_delivered)
+    wanted = judged if options.keep_expired else judged.where("retained OR reason IS NOT NULL")
     # The one step that moves payloads, shared by the rows that are kept and those refused.
-    filled = materialize(admission.with_payloads(wanted, feed))
+    filled = materialize(admission.with_payloads(wanted.select(*STORED_COLUMNS), feed))
     _stage_readings(change, admission.admitted(filled))
     _stage_quarantine(change, admission.refused(filled), options.source, feed)
 
@@ -78,7 +67,7 @@ def commit_cursors(output: Catalog, tables: StoreTables, feed: DataFrame) -> Dat
 
     For rings that are kept elsewhere; ``load_feed`` moves a ring store's cursors with its readings.
     """
-    moves = placement.next_cursors(placement.place_feed(feed, tables.rings))
+    moves = placement.next_cursors(admission.admitted(placement.place_feed(feed, tables.rings)))
     cursors = materialize(placement.commit_cursors(tables.cursors, moves))
     change = output.begin().replace("ring_cursors", cursors.select(*tables.cursors.columns))
     change.replace("receipt", cursors.where("n_readings > 0")).commit()
@@ -90,14 +79,15 @@ def archive_evictions(store: RingStore, feed: DataFrame) -> None:
     change = store.begin()
     with scratch_scope():
         tables = StoreState(change.base).tables
-        evicted = placement.evicted_slots(tables, materialize(placement.place_feed(feed, tables.rings)))
+        placed = materialize(admission.admitted(placement.place_feed(feed, tables.rings)))
+        evicted = placement.evicted_slots(tables, placed)
         change.upsert("archive", evicted, ["devid", "rrid", "datastring", "updatetime"]).commit()
 
 
 def quarantine_rejects(store: RingStore, feed: DataFrame, source: str = "feed") -> None:
     """Quarantine the rows that a load would refuse, without loading the others."""
     change = store.begin()
-    if not change.claim(f"rejects of {source}:{_fingerprint(feed, 'seq', 'arrival_ts')}"):
+    if not change.claim(f"rejects of {source}:{feed.agg(fingerprint()).first()[0]}"):
         return
     feed = _with_record_no(feed)
     with scratch_scope():
@@ -110,7 +100,8 @@ def load_captures(store: RingStore, captures: DataFrame) -> bool:
     """Frame raw device output and load it. Records that fail either step are quarantined."""
     options = LoadOptions(source="captures")
     change = store.begin()
-    if not change.claim(f"{options.source}:{_fingerprint(captures, 'capture_id', 'received_ts')}"):
+    load_id = captures.agg(fingerprint("capture_id", "received_ts")).first()[0]
+    if not change.claim(f"{options.source}:{load_id}"):
         return False
     framed = framing.tag_device(framing.frame_records(captures))
     records = framing.stamp_arrival(framed, F.col("received_ts")).withColumnsRenamed(
@@ -132,79 +123,42 @@ def replay_quarantine(store: RingStore, source: str = "feed") -> DataFrame:
     quarantine = StoreState(change.base).read("quarantine")
     waiting = (F.col("source") == source) & (F.col("reason") == "unknown_device")
     feed = quarantine.where(waiting).select(*FEED_COLUMNS)
-    verdicts, placed, retained = _stage_placement(change, feed)
-    refused = admission.refused(verdicts)
-
-    if not verdicts.where(F.isnotnull("devid")).isEmpty():
-        _stage_readings(change, admission.with_payloads(retained, feed))
-        again = admission.with_payloads(refused, feed).withColumn("source", F.lit(source))
+    judged = _stage_placement(change, feed)
+    if not judged.where(F.isnotnull("devid")).isEmpty():
+        _stage_readings(change, admission.with_payloads(judged.where("retained"), feed))
+        again = admission.with_payloads(admission.refused(judged), feed).withColumn("source", F.lit(source))
         change.replace("quarantine", quarantine.where(~waiting).union(conform("quarantine", again)))
         change.commit()
-
     outcome = F.coalesce("reason", F.lit("loaded")).alias("outcome")
-    retried = placed.unionByName(refused, allowMissingColumns=True)
-    return retried.select("seq", "record_no", "devname", "devid", outcome, "rrid")
-
-
-def backlog_days(feed: DataFrame) -> list[date]:
-    """The UTC days on which a feed has rows, in order."""
-    return feed.agg(F.sort_array(F.collect_set(utc_day("arrival_ts")))).first()[0]
-
-
-def stage_day(store: RingStore, feed: DataFrame, day: date) -> Transaction | None:
-    """Write one day's readings and return the uncommitted load, or None if that day is done."""
-    change = store.begin()
-    if not change.claim(f"backlog:{day}"):
-        return None
-    midnight = datetime.combine(day, time(), UTC)
-    arrival = F.col("arrival_ts")
-    with scratch_scope():
-        stage_load(change, feed.where((arrival >= midnight) & (arrival < midnight + timedelta(1))))
-        return change.write()
+    return judged.select("seq", "record_no", "devname", "devid", outcome, "rrid")
 
 
-def load_backlog(store: RingStore, feed: DataFrame, days: list[date] | None = None) -> DataFrame:
-    """Load whole days one by one, skipping finished ones, and return the receipts of all of them.
-
-    After a failure, call it again: a day that wasn't committed has left nothing that is read.
-    """
-    for day in backlog_days(feed) if days is None else days:
-        if change := stage_day(store, feed, day):
-            with scratch_scope():
-                change.append("day_receipts", _day_receipt(change, day)).commit()
-    return store.read("day_receipts", DAY_RECEIPTS)
-
+def seq_overlap(change: Transaction, batch: DataFrame, name: str) -> Column | None:
+    """The range of ``seq`` that a batch may share with those noted under ``name`` before, if any."""
+    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+    mark = f"highest seq in {name}"
+    before = change.base.marks.get(mark)
+    if highest is not None:
+        change.marks[mark] = max(highest, change.marks.get(mark, highest))
+    overlaps = None not in (lowest, before) and lowest <= before
+    return F.col("seq").between(lowest, highest) if overlaps else None
 
-def _day_receipt(change: Transaction, day: date) -> DataFrame:
-    after = StoreState(change.preview())
-    occupancy = (
-        attach_device_context(after.tables).groupBy("devid").agg(F.count_distinct("rrid").alias("n_occupied"))
-    )
-    moved = after.read("receipts").where(F.col("version") == change.version)
-    return moved.join(occupancy, "devid").select(
-        F.lit(day).alias("load_date"), "devid", "n_readings", "rrid", "updatetime", "n_occupied"
-    )
 
+def fingerprint(id_column: str = "seq", ts: str = "arrival_ts") -> Column:
+    """An aggregate that tells batches apart, whatever the order of their rows."""
+    hashes = F.xxhash64(id_column, ts, "devname").cast("decimal(20,0)")
+    return F.format_string("%d rows, hash %s", F.count("*"), F.sum(hashes).cast("string"))
 
-def _stage_placement(
-    change: Transaction, feed: DataFrame, as_delivered: bool = False
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Judge and place a feed, move the cursors past it and keep a receipt.
 
-    Returns all verdicts, the placed readings and those that the rings retain, without payloads.
-    """
+def _stage_placement(change: Transaction, feed: DataFrame, as_delivered: bool = False) -> DataFrame:
+    """Move the cursors past a feed and keep a receipt. Returns every row's verdict and slot."""
     stored = StoreState(change.base).stored
-    blocks = admission.feed_blocks(feed)
-    verdicts = admission.judge_feed(feed, stored.rings, blocks)
-    if as_delivered:
-        verdicts = admission.refuse_overtaken(verdicts, blocks.recut(feed, ["devname"], ["seq"]))
-    verdicts = materialize(verdicts)
-    placed = materialize(placement.assign_slots(admission.admitted(verdicts), blocks))
-
-    moves = placement.next_cursors(placed)
+    reason = F.when(F.col("overtaken"), "late").otherwise(F.col("reason"))
+    judged = materialize(placement.place_feed(feed, stored.rings, as_delivered).withColumn("reason", reason))
+    moves = placement.next_cursors(admission.admitted(judged))
     change.replace("ring_cursors", conform("ring_cursors", placement.commit_cursors(stored.cursors, moves)))
     change.append("receipts", conform("receipts", moves.withColumn("version", F.lit(change.version))))
-    return verdicts, placed, placement.apply_retention(placed, moves, blocks.recut(placed, ["devid"]))
+    return judged
 
 
 def _stage_readings(change: Transaction, readings: DataFrame) -> None:
@@ -224,23 +178,6 @@ def _stage_quarantine(change: Transaction, rows: DataFrame, source: str, batch:
     change.append("quarantine", labelled)
 
 
-def seq_overlap(change: Transaction, batch: DataFrame, name: str) -> Column | None:
-    """The range of ``seq`` that a batch shares with the batches noted under ``name`` before, if any."""
-    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-    mark = f"highest seq in {name}"
-    before = change.base.marks.get(mark)
-    if highest is not None:
-        change.marks[mark] = max(highest, change.marks.get(mark, highest))
-    overlaps = None not in (lowest, before) and lowest <= before
-    return F.col("seq").between(lowest, highest) if overlaps else None
-
-
 def _with_record_no(feed: DataFrame) -> DataFrame:
     numbered = feed if "record_no" in feed.columns else feed.withColumn("record_no", F.lit(1))
     return numbered.select(*FEED_COLUMNS)
-
-
-def _fingerprint(rows: DataFrame, *identifying: str) -> str:
-    hashes = F.xxhash64(*identifying, "devname").cast("decimal(20,0)")
-    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
-    return f"{n_rows} rows, hash {total}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.operators import admission, legacy, registration, rings
+from fleetring.operators import legacy, registration, rings
 from fleetring.scale.scratch import materialize, scratch_scope
 from fleetring.sources.store import RingStore, StoreState, conform, rewrite_rings
 
@@ -52,8 +52,6 @@ def replay_under_legacy_rules(store: RingStore, feed: DataFrame) -> None:
     change = store.begin()
     with scratch_scope():
         tables = StoreState(change.base).tables
-        blocks = admission.feed_blocks(feed)
-        verdicts = admission.judge_feed(feed, tables.rings, blocks)
-        landings = materialize(legacy.legacy_landings(verdicts, blocks))
+        landings = materialize(legacy.legacy_landings(feed, tables.rings))
         slots = legacy.legacy_slots(tables, landings, feed)
         rewrite_rings(change, slots, legacy.legacy_cursors(tables.cursors, landings)).commit()

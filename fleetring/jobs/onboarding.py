@@ -1,5 +1,7 @@
 """Adding devices to a store."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +57,16 @@ def _set_aside_leftovers(change: Transaction, new_ids: DataFrame) -> None:
 
     Such rows move, unchanged, to ``<table>_leftovers``.
     """
-    for name in ("device_metadata", "ring_cursors", "ring_slots"):
-        rows = StoreState(change.base).read(name)
-        reused = rows.select("devid").distinct().join(new_ids, "devid")
-        if not reused.isEmpty():
-            leftovers, others = (
-                conform(name, lookup(rows, reused, ["devid"], how, salt_by=rows.columns[0]))
-                for how in ("left_semi", "left_anti")
-            )
-            change.append(f"{name}_leftovers", leftovers).replace(name, others)
+    state = StoreState(change.base)
+    names = ("device_metadata", "ring_cursors", "ring_slots")
+    owners = reduce(DataFrame.union, (state.read(name).select("devid") for name in names))
+    reused = owners.distinct().join(new_ids, "devid")
+    if reused.isEmpty():
+        return
+    for name in names:
+        rows = state.read(name)
+        leftovers, others = (
+            conform(name, lookup(rows, reused, ["devid"], how, salt_by=rows.columns[0]))
+            for how in ("left_semi", "left_anti")
+        )
+        change.append(f"{name}_leftovers", leftovers).replace(name, others)

@@ -41,11 +41,6 @@ def resolve_devices(
     return lookup(rows, by_name, ["devname"], "left", salt_by=id_column, blocks=blocks)
 
 
-def feed_blocks(feed: DataFrame) -> Blocks:
-    """How a feed's crowded names are cut, in the order in which its rows are loaded."""
-    return Blocks.measure(feed, ["devname"], ["arrival_ts", "seq"])
-
-
 def judge_feed(feed: DataFrame, rings: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """Each distinct feed row with its device's ring and a ``reason``, null if it is admitted.
 
@@ -62,7 +57,7 @@ def judge_feed(feed: DataFrame, rings: DataFrame, blocks: Blocks | None = None)
         .when(F.col("arrival_ts") < F.col("cursor_time"), "late")
     )
     distinct = blocks.gather(checked, "devname").distinct()
-    resolved = resolve_devices(distinct, rings, blocks=blocks)
+    resolved = resolve_devices(distinct, rings.drop("serialnum", "dmid", "swept_from"), blocks=blocks)
     return resolved.withColumn("reason", F.coalesce("reason", device_fault))
 
 
@@ -88,17 +83,6 @@ def with_latest_arrival(rows: DataFrame, blocks: Blocks) -> DataFrame:
     return scan(rows, ["devname"], delivery_key(rows), blocks, latest_arrival=latest)
 
 
-def refuse_overtaken(verdicts: DataFrame, blocks: Blocks) -> DataFrame:
-    """Also refuse as ``late`` each row that is older than an admitted one delivered before it.
-
-    The blocks must be cut by ``seq``.
-    """
-    latest = running(F.max, F.when(F.isnull("reason"), F.col("arrival_ts")), strictly=True)
-    compared = scan(verdicts, ["devname"], delivery_key(verdicts), blocks, _latest=latest)
-    overtaken = F.when(F.col("arrival_ts") < F.col("_latest"), "late")
-    return compared.withColumn("reason", F.coalesce("reason", overtaken)).drop("_latest")
-
-
 def judge_lines(lines: DataFrame, devices: DataFrame) -> DataFrame:
     """Split feed lines and resolve their devices. ``outcome`` is ``staged`` or what is wrong."""
     fields = stamp_arrival(split_lines(lines), F.col("landed_ts"))

@@ -69,6 +69,25 @@ def daily_completeness(rings: DataFrame, admitted: DataFrame) -> DataFrame:
     )
 
 
+def ring_fidelity(placed: DataFrame) -> DataFrame:
+    """Per device, how many admitted readings its ring loses, and how far the times of the rest are off.
+
+    Many overwritten readings, or much drift, mean that a device doesn't keep its registered interval.
+    """
+    # The history shows a reading late by the newest reading's lead over its slot, less its own.
+    lead = micros("arrival_ts") - F.col("tick") * F.col("interval_s") * MICROS
+    kept_lead, newest_lead = F.when(F.col("retained"), lead), F.max_by(lead, "arrival_ts")
+    n_ticks = F.count_if(F.col("step") > 0) + (F.min("tick") == F.min("cursor_tick")).cast("int")
+    drift = F.greatest(F.max(kept_lead) - newest_lead, newest_lead - F.min(kept_lead))
+    return placed.groupBy("devid", "devname").agg(
+        F.count("*").alias("n_readings"),
+        (F.count("*") - n_ticks).alias("n_overwritten"),
+        (n_ticks - F.count_if("retained")).alias("n_expired"),
+        F.count_if("retained").alias("n_retained"),
+        (drift / MICROS).alias("max_drift_s"),
+    )
+
+
 def late_arrival_report(feed: DataFrame) -> DataFrame:
     """Per name, how many rows came twice or behind a newer one, and by how much."""
     named = feed.where(F.isnotnull("devname"))

@@ -12,7 +12,7 @@ from fleetring.functions.integers import as_long, floor_div
 from fleetring.functions.slots import elapsed_steps
 from fleetring.functions.times import add_seconds
 from fleetring.operators import status
-from fleetring.operators.admission import with_payloads
+from fleetring.operators.admission import judge_feed, with_payloads
 from fleetring.operators.rings import SLOT_COLUMNS, StoreTables
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
@@ -49,7 +49,19 @@ def legacy_status_events(history: DataFrame) -> DataFrame:
     return events.select(*status.EVENT_VIEW_COLUMNS)
 
 
-def legacy_landings(verdicts: DataFrame, blocks: Blocks) -> DataFrame:
+def event_differences(old: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The events that the old view made up (``spurious``), ``missed``, or gave the ``wrong_end``."""
+    key = ["devname", "state", "start_time", "status"]
+    both = old.select(*key, F.struct("end_time").alias("old")).join(
+        corrected.select(*key, F.struct("end_time").alias("new")), key, "full"
+    )
+    difference = F.when(F.isnull("new"), "spurious").when(F.isnull("old"), "missed").otherwise("wrong_end")
+    return both.where("old IS DISTINCT FROM new").select(
+        *key, difference.alias("difference"), F.col("old.end_time").alias("old_end_time"), "new.end_time"
+    )
+
+
+def legacy_landings(feed: DataFrame, rings: DataFrame) -> DataFrame:
     """Where the old cursor lands for each reading: its ``rrid``, and the ``sweep`` it belongs to.
 
     A sweep is a stretch in which the cursor never moves to a lower slot. Rows without a payload
@@ -59,9 +71,11 @@ def legacy_landings(verdicts: DataFrame, blocks: Blocks) -> DataFrame:
     most once per reading gives ``wraps[n] = min(wraps[n-1] + 1, due[n])``, which unfolds to
     ``n + min(0, running minimum of (due - n))`` and so needs no loop.
     """
-    on_time = F.col("ready") & (F.col("arrival_ts") >= F.col("cursor_time"))
-    rows = verdicts.where(F.isnull("reason") | (on_time & (F.col("reason") == "null_payload")))
     order = ["arrival_ts", "seq"]
+    blocks = Blocks.measure(feed, ["devname"], order)
+    rows = judge_feed(feed, rings, blocks).where(
+        "reason IS NULL OR (reason = 'null_payload' AND ready AND arrival_ts >= cursor_time)"
+    )
     timeline = (["devname"], order, blocks)
 
     rows = scan(rows, *timeline, since=previous("arrival_ts"), n=running(F.sum, 1))

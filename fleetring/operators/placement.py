@@ -5,16 +5,19 @@ arrival times. A reading's position is therefore a running sum, and a ring's con
 those positions alone.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions.integers import as_long
 from fleetring.functions.slots import elapsed_steps, slot_time, wrap_slot
-from fleetring.operators import admission
+from fleetring.operators.admission import delivery_key, judge_feed
 from fleetring.operators.rings import StoreTables, attach_device_context, swept
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import as_of, lookup
-from fleetring.scale.scans import previous, running, scan
+from fleetring.scale.scans import next_seen, overall, running, scan
 from fleetring.scale.scratch import materialize
 
 
@@ -23,28 +26,41 @@ def write_order(readings: DataFrame) -> list[str]:
     return [name for name in ("arrival_ts", "version", "seq", "record_no") if name in readings.columns]
 
 
-def assign_slots(admitted: DataFrame, blocks: Blocks) -> DataFrame:
-    """Add each reading's ``step``, ``tick`` and slot ``rrid``, taking them in time order."""
-    order = write_order(admitted)
-    paired = scan(admitted, ["devname"], order, blocks, _since=previous("arrival_ts"))
-    step = elapsed_steps(F.coalesce("_since", "cursor_time"), "arrival_ts", "interval_s")
-    return _advance(paired.withColumn("step", step).drop("_since"), order, blocks)
+def place_feed(feed: DataFrame, rings: DataFrame, as_delivered: bool = False) -> DataFrame:
+    """Every distinct feed row, without its payload, with its verdict and, if admitted, its slot.
 
+    Rows are taken in time order or, as a live load must, ``as_delivered``.
+    """
+    order = delivery_key(feed) if as_delivered else write_order(feed)
+    blocks = Blocks.measure(feed, ["devname"], order[:2])
+    parts = blocks.separate(feed, ["devname"])
+    placed = (assign_slots(judge_feed(rows, rings, cuts), order, cuts) for rows, cuts in parts)
+    return reduce(DataFrame.unionByName, placed)
 
-def place_feed(feed: DataFrame, rings: DataFrame) -> DataFrame:
-    """The admitted rows of a feed with their slots, but without their payloads."""
-    blocks = admission.feed_blocks(feed)
-    return assign_slots(admission.admitted(admission.judge_feed(feed, rings, blocks)), blocks)
 
+def assign_slots(verdicts: DataFrame, order: Sequence[str], blocks: Blocks) -> DataFrame:
+    """Add ``step``, ``tick``, the slot ``rrid``, and whether the reading is ``retained`` in the end.
 
-def assign_slots_as_delivered(admitted: DataFrame, blocks: Blocks) -> DataFrame:
-    """As ``assign_slots``, but in ``seq`` order: a row behind the cursor ``is_late`` and has no slot."""
-    now = F.greatest("latest_arrival", "cursor_time")
-    late = F.col("arrival_ts") < now
-    stepped = admission.with_latest_arrival(admitted, blocks).withColumns(
-        {"is_late": late, "step": F.when(~late, elapsed_steps(now, "arrival_ts", "interval_s"))}
+    Refused rows get nulls and move no cursor. Nor do rows that were ``overtaken``, that is, which
+    come after a newer admitted row in this order.
+    """
+    timeline = (["devname"], order, blocks)
+    arrival = F.when(F.isnull("reason"), F.col("arrival_ts"))
+    now = F.greatest("_latest", "cursor_time")
+    stepped = (
+        scan(verdicts, *timeline, _latest=running(F.max, arrival, strictly=True))
+        .withColumn("overtaken", arrival < now)
+        .withColumn("step", F.when(arrival >= now, elapsed_steps(now, "arrival_ts", "interval_s")))
+    )
+    steps = {"_moved": running(F.sum, "step"), "_total": overall(F.sum, "step"), "_next": next_seen("step")}
+    tick = F.col("cursor_tick") + F.col("_moved")
+    retained = F.expr("_next IS DISTINCT FROM 0 AND _total - _moved < numrows")
+    position = {"tick": tick, "rrid": wrap_slot(tick), "retained": retained}
+    return (
+        scan(stepped, *timeline, **steps)
+        .withColumns({name: F.when(F.isnotnull("step"), value) for name, value in position.items()})
+        .drop("_latest", *steps)
     )
-    return _advance(stepped.drop("latest_arrival"), ["seq"], blocks)
 
 
 def next_cursors(placed: DataFrame) -> DataFrame:
@@ -119,9 +135,3 @@ def evicted_slots(tables: StoreTables, placed: DataFrame) -> DataFrame:
         F.col("after.seq").alias("evicted_by"),
         cause.alias("cause"),
     )
-
-
-def _advance(stepped: DataFrame, order: list[str], blocks: Blocks) -> DataFrame:
-    summed = scan(stepped, ["devname"], order, blocks, tick=running(F.sum, "step"))
-    tick = F.when(F.isnotnull("step"), F.col("cursor_tick") + F.col("tick"))
-    return summed.withColumn("tick", tick).withColumn("rrid", wrap_slot("tick"))

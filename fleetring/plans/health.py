@@ -21,6 +21,11 @@ def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.daily_completeness(rings, admission.admitted(inputs.verdicts(spark, data_dir)))
 
 
+def ring_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings each ring loses, and how far its times drift from the true ones."""
+    return delivery.ring_fidelity(inputs.placed_readings(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and out-of-order delivery, per device name."""
     return delivery.late_arrival_report(read_table(spark, data_dir, "feed"))

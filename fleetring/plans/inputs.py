@@ -26,7 +26,8 @@ def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return placement.place_feed(feed(spark, data_dir), store_tables(spark, data_dir).rings)
+    rings = store_tables(spark, data_dir).rings
+    return admission.admitted(placement.place_feed(feed(spark, data_dir), rings))
 
 
 def reading_log(spark: SparkSession, data_dir: str) -> ReadingLog:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetring.jobs import collection, ingest, logbook, maintenance, onboarding
+from fleetring.jobs import backlog, collection, ingest, logbook, maintenance, onboarding
 from fleetring.operators import history, metrics, rings, status
 from fleetring.plans import inputs
 from fleetring.sources.landing import batch_number
@@ -96,11 +96,12 @@ def ingest_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """A recovery drill: load the feed day by day, break off one load half way, and resume."""
     store = inputs.working_store(spark, data_dir, out_dir)
     feed = inputs.feed(spark, data_dir)
-    days = ingest.backlog_days(feed)
-    ingest.load_backlog(store, feed, days[:-1])
+    days = backlog.backlog_days(feed)
+    backlog.load_backlog(store, feed, days[:-1])
     if days:
-        ingest.stage_day(store, feed, days[-1])
-    return ingest.load_backlog(store, feed, days)
+        # Its readings are written, but the load is never committed.
+        backlog.stage_day(store, feed, days[-1])
+    return backlog.load_backlog(store, feed, days)
 
 
 def onboard_and_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

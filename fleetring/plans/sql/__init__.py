@@ -18,7 +18,8 @@ def statement(name: str) -> str:
         listed = re.search(r"^-- uses: (.+)$", texts[part], re.MULTILINE)
         uses[part] = listed[1].split(", ") if listed else []
         pending += uses[part]
-    definitions = ",\n".join(f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order())
+    in_order = TopologicalSorter(uses).static_order()
+    definitions = ",\n".join(f"{part} AS (\n{texts[part]})" for part in in_order)
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 

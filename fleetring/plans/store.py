@@ -83,6 +83,13 @@ def status_events_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.legacy_status_events(unroll_legacy_ring(spark, data_dir))
 
 
+def legacy_event_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old annotations that were wrong because edges were sought across devices."""
+    old_history = unroll_legacy_ring(spark, data_dir)
+    old_events = legacy.legacy_status_events(old_history).where("devname IS NOT NULL")
+    return legacy.event_differences(old_events, status.status_events(old_history))
+
+
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inconsistencies of the store, per device."""
     return audit.store_audit(inputs.store_tables(spark, data_dir))

@@ -22,7 +22,8 @@ def lookup(
 
     Crowded keys are salted in proportion to their size, by a hash of the column ``salt_by`` so
     that a retried task sends each row to the same place. Other keys aren't salted at all. Spark
-    still broadcasts the table if its measured size allows.
+    still broadcasts the table if its measured size allows, and its adaptive skew join splits what
+    no hash can: masses of identical rows.
     """
     blocks = blocks or Blocks.measure(rows, on)
     if not blocks.crowded:

@@ -29,6 +29,10 @@ from fleetring.sources.tables import column_types, empty_table
 MAX_PENDING_UPSERTS = 16
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another writer committed since the transaction began. Nothing was changed; run it again."""
+
+
 class Catalog:
     """The tables kept under ``root``."""
 
@@ -189,10 +193,13 @@ class Transaction:
         return Snapshot(self.base.catalog, self.version, copy.deepcopy(self._tables), self.marks)
 
     def commit(self) -> Snapshot:
-        """Make all changes visible at once. Raises ``FileExistsError`` if another writer won."""
+        """Make all changes visible at once. Raises ``ConcurrentCommit`` if another writer won."""
         result = self.preview()
         manifest = json.dumps({"tables": result.tables, "marks": result.marks}, indent=1)
-        result.catalog.folder.publish_text(_manifest(self.version), manifest)
+        try:
+            result.catalog.folder.publish_text(_manifest(self.version), manifest)
+        except FileExistsError as taken:
+            raise ConcurrentCommit(f"version {self.version} was committed by another writer") from taken
         result.catalog.after_commit()
         return result
 

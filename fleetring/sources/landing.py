@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from fleetring.sources.files import Folder
 
 
-def read_landing(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the files that appear anywhere below ``path``."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def batch_number(rows: DataFrame, by: str, n_batches: int) -> Column:

@@ -6,6 +6,7 @@ as the batch jobs, and commits its results, its state and its own id together.
 """
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ from fleetring.jobs.ingest import seq_overlap
 from fleetring.operators.admission import drop_repeats
 from fleetring.scale.joins import missing_rows
 from fleetring.scale.scratch import scratch_scope
-from fleetring.sources.catalog import Catalog, Transaction
+from fleetring.sources.catalog import Catalog, ConcurrentCommit, Transaction
 
 
 def start_batches(
@@ -33,16 +34,16 @@ def start_batches(
     def apply(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"stream:{query_id}"
-        change = catalog.begin()
-        if batch_id <= change.marks.get(progress, -1):
-            # Stateful operators upstream finish their batch only if its output is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope():
-            stage(change, batch)
-            if change.changes_tables:
-                change.marks[progress] = batch_id
-                change.commit()
+        while batch_id > (change := catalog.begin()).marks.get(progress, -1):
+            # If another job commits first, such as a registration, the batch is staged again.
+            with suppress(ConcurrentCommit), scratch_scope():
+                stage(change, batch)
+                if change.changes_tables:
+                    change.marks[progress] = batch_id
+                    change.commit()
+                return
+        # Stateful operators upstream finish a replayed batch only if its output is consumed.
+        batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).foreachBatch(apply).start()

@@ -44,16 +44,16 @@ def stream_cursors(
         live = change.base.read("live_cursors", LIVE_CURSORS)
         blocks = Blocks.measure(batch, ["devname"], ["seq"])
         verdicts = admission.judge_feed(undelivered(change, batch), rings.join(live, "devid", "left"), blocks)
-        caught_up = admission.admitted(verdicts).withColumns(
+        caught_up = verdicts.where(F.isnull("reason")).withColumns(
             {
                 "cursor_tick": F.coalesce("tick", "cursor_tick"),
                 "cursor_time": F.coalesce("updatetime", "cursor_time"),
             }
         )
-        placed = materialize(placement.assign_slots_as_delivered(caught_up, blocks))
-        moves = placement.next_cursors(placed.where("NOT is_late"))
+        placed = materialize(placement.assign_slots(caught_up, ["seq"], blocks))
+        moves = placement.next_cursors(placed.where("NOT overtaken"))
         change.upsert("live_cursors", moves.select(*live.columns), ["devid"])
-        change.append("placements", fit_schema(placed, PLACEMENTS))
+        change.append("placements", fit_schema(placed.withColumnRenamed("overtaken", "is_late"), PLACEMENTS))
 
     feed = read_landing(output.spark, landing, FEED)
     return start_batches(feed, output, checkpoint, stage, **trigger)

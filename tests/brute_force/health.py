@@ -8,7 +8,7 @@ from statistics import linear_regression, median
 from tests.brute_force import basics
 from tests.brute_force.basics import DAY, SECOND, day_of, grouped, measurements_of
 from tests.brute_force.states import by_device, by_device_state, split_where
-from tests.brute_force.store import Store, loaded
+from tests.brute_force.store import Store, apply_retention, loaded
 
 
 def silent_devices(fleet):
@@ -31,6 +31,14 @@ def daily_completeness(fleet):
             yield ring.devid, day, len(times), expected, covered, covered / expected, typical
 
 
+def ring_fidelity(fleet):
+    store, retained = Store(fleet), grouped(apply_retention(fleet), lambda row: row[1])
+    for devid, rows in grouped(store.load(fleet.feed), lambda placed: placed.devid).items():
+        n_ticks, kept = len({row.tick for row in rows}), retained[devid]
+        counts = len(rows), len(rows) - n_ticks, n_ticks - len(kept), len(kept)
+        yield devid, store.rings[devid].devname, *counts, max(abs(row[5] - row[4]) for row in kept) / SECOND
+
+
 def late_arrival_report(fleet):
     n_rows = Counter(row["devname"] for row in fleet.table("feed"))
     for name, rows in grouped(fleet.feed, lambda row: row["devname"]).items():

@@ -8,7 +8,8 @@ def frame_records(fleet):
     names = {capture["capture_id"]: capture["devname"] for capture in fleet.table("captures")}
     for row in store.framed(fleet):
         (capture_id, number), text = row["seq"], row["datastring"]
-        yield capture_id, row["arrival_ts"], names[capture_id], number, text, len(text.encode()), row["outcome"]
+        capture = capture_id, row["arrival_ts"], names[capture_id]
+        yield *capture, number, text, len(text.encode()), row["outcome"]
 
 
 def tag_device(fleet):
@@ -24,7 +25,8 @@ def write_feed(fleet):
 
 
 def read_feed(fleet):
-    return [(r["line_id"], r["landed_ts"], *basics.split_line(r["raw_line"])) for r in fleet.table("feed_lines")]
+    for line in fleet.table("feed_lines"):
+        yield line["line_id"], line["landed_ts"], *basics.split_line(line["raw_line"])
 
 
 def retention_capacity(fleet):
@@ -80,11 +82,13 @@ def next_cursors(fleet):
     for devid, rows in grouped(rings.load(fleet.feed), lambda placed: placed.devid).items():
         ring, swept_from = rings.rings[devid], rows[0].tick - max(rows[0].step - 1, 0)
         position = ring.rrid, ring.time, ring.tick, swept_from
-        yield devid, ring.rrcid, ring.numrows, ring.interval_s, *position, len(rows), sum(r.step for r in rows)
+        advanced = sum(row.step for row in rows)
+        yield devid, ring.rrcid, ring.numrows, ring.interval_s, *position, len(rows), advanced
 
 
 def clear_gaps(fleet):
-    touched = {(devid, rrid) for devid, ring in store.loaded(fleet).rings.items() for rrid in ring.first_touch}
+    rings = store.loaded(fleet).rings.values()
+    touched = {(ring.devid, rrid) for ring in rings for rrid in ring.first_touch}
     for slot in fleet.table("ring_slots"):
         swept = (slot["devid"], slot["rrid"]) in touched
         yield slot["rrid"], slot["devid"], None if swept else slot["datastring"], swept
@@ -111,7 +115,8 @@ def slot_time(fleet):
 def explode_sensors(fleet):
     for ts, text, name in store.unroll_ring(fleet):
         for sensor in basics.sensors_of(parse(text)):
-            yield name, ts, basics.as_text(basics.field(sensor, "sensor")), len(basics.list_field(sensor, "data"))
+            data = basics.list_field(sensor, "data")
+            yield name, ts, basics.as_text(basics.field(sensor, "sensor")), len(data)
 
 
 def type_metrics(fleet):
@@ -131,7 +136,8 @@ def with_status_masks(fleet):
 
 
 def explode_masks(fleet):
-    return [(f.ts, f.devname, f.status, f.state, f.mask) for f in store.history_flags(store.unroll_ring(fleet))]
+    for flag in store.history_flags(store.unroll_ring(fleet)):
+        yield flag.ts, flag.devname, flag.status, flag.state, flag.mask
 
 
 def split_edges(fleet):

@@ -235,6 +235,16 @@ def status_events_legacy(fleet):
     return event_view(edges_of(history_flags(unroll_legacy_ring(fleet)), lambda flag: flag.state))
 
 
+def legacy_event_differences(fleet):
+    old, new = (
+        {(name, state, start, word): end for state, start, end, word, name in events if name is not None}
+        for events in (status_events_legacy(fleet), history_events(unroll_legacy_ring(fleet)))
+    )
+    for key in {key for key, _ in old.items() ^ new.items()}:
+        difference = "spurious" if key not in new else "missed" if key not in old else "wrong_end"
+        yield *key, difference, old.get(key), new.get(key)
+
+
 def store_audit(fleet):
     store, found = Store(fleet), Counter()
     names = Counter(device["devname"] for device in store.devices if device["devname"] is not None)

@@ -4,6 +4,7 @@ import math
 
 import pyarrow as pa
 
+POINTS = "devname string, sensorname string, metric string, unit string, ts timestamp, value double"
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -16,7 +17,8 @@ ARROW_TYPES = {
 def arrow_table(rows, schema):
     """Tuples as a table of flat columns. Times are given in microseconds since the epoch."""
     fields = enumerate(column.split() for column in schema.split(", "))
-    return pa.table({name: pa.array([row[at] for row in rows], ARROW_TYPES[kind]) for at, (name, kind) in fields})
+    columns = {name: pa.array([row[at] for row in rows], ARROW_TYPES[kind]) for at, (name, kind) in fields}
+    return pa.table(columns)
 
 
 def frame(spark, rows, schema):

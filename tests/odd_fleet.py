@@ -20,7 +20,7 @@ DEVICES = [
     ("attic", "s2", 6, 600, [2]),
     ("Attic ", "s2", 30, 7, [45, 3]),
     ("café", "s3", 100, 3600, [-4]),
-    ("café", "s3", 1, 60, [1]),
+    ("cafe\u0301", "s3", 1, 60, [1]),
     ("", "", 900, 300, [900]),
     (None, "", 8, 600, [1]),
     ("o'hare", None, 0, 60, [1]),
@@ -180,7 +180,7 @@ def _lines(rng, feed):
 
 def _captures(rng, feed):
     longest = '"' + "µ" * 5118 + 'x"'
-    texts = [None, "", "\n\r\n", " \n", f"{longest}\n{longest} \n", f"{longest}  ", "{} \x85\x0b\n"]
+    texts = [None, "", "\n\r\n", " \n", f"{longest}\n{longest} \n", f"{longest}  ", "{}\u2028\x85\x0b\n"]
     for _, _, text, ts in rng.sample(feed, 120):
         second = rng.choice(["", _payload(rng, ts) or ""]) + rng.choice(["", "\n"])
         texts.append((text or "") + rng.choice(["\n", "\r", "\r\n"]) + second)

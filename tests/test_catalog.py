@@ -38,7 +38,7 @@ def test_a_failed_write_commits_nothing(spark, catalog):
 def test_the_second_of_two_writers_fails(spark, catalog):
     first, second = (catalog.begin().replace("a", spark.range(n)) for n in (1, 2))
     first.commit()
-    with pytest.raises(FileExistsError):
+    with pytest.raises(catalog_module.ConcurrentCommit):
         second.commit()
     assert catalog.read("a").count() == 1
 
@@ -51,6 +51,14 @@ def test_the_newest_version_is_found_and_work_is_claimed_once(catalog):
         assert catalog.snapshot().version == version
 
 
+def test_consolidating_keeps_the_rows(spark, catalog):
+    for n_rows in (1, 2):
+        catalog.begin().append("a", spark.range(n_rows)).commit()
+    catalog.consolidate("a")
+    assert len(catalog.snapshot().paths("a")) == 1
+    assert_same_rows(catalog.read("a"), [(0,), (0,), (1,)])
+
+
 def test_rows_of_another_schema_are_refused(spark, catalog):
     catalog.save("a", spark.range(1))
     with pytest.raises(ValueError, match="bigint"):

@@ -15,16 +15,15 @@ from fleetring.models import forecast, offsets, onset, outages
 from fleetring.operators.metrics import wide_readings
 from fleetring.operators.readings import ReadingLog
 from fleetring.plans import inputs, learning, series, states
+from fleetring.scale.blocks import BLOCK_ROWS_SETTING
 from fleetring.schemas import SERIES
 from fleetring.sources.catalog import Catalog
 from tests.brute_force import series as brute_force
 from tests.brute_force import states as brute_force_states
 from tests.brute_force.basics import DAY, HOUR, SECOND, Fleet, day_of, grouped
-from tests.comparing import assert_same_rows, frame, rows_of
+from tests.comparing import POINTS, assert_same_rows, frame, rows_of
 from tests.odd_fleet import START
 
-POINTS = "devname string, sensorname string, metric string, unit string, ts timestamp, value double"
-
 
 @pytest.fixture(scope="module")
 def fleet(data_root):
@@ -36,8 +35,8 @@ def table_of(result):
 
 
 def area_under_roc(labels, scores):
-    positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (labels == 0).sum()
+    ranks = scores.rank()[labels == 1]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (labels == 0).sum()
 
 
 def test_quantiles_are_within_their_rank_error(spark, fleet):
@@ -69,7 +68,8 @@ def test_device_counts_are_within_their_error(spark, make_fleet):
         assert estimate == pytest.approx(len(set(senders[tuple(key)])), rel=0.05)
 
 
-def test_compression_keeps_the_shape_with_few_points(either_spark, fleet):
+@pytest.mark.parametrize("block_rows", [1000, 100_000])
+def test_compression_keeps_the_shape_with_few_points(spark, fleet, block_rows):
     def n_needed(times, values, allowed):
         error = abs(values - np.interp(times, times[[0, -1]], values[[0, -1]]))
         if error.max() <= allowed:
@@ -77,9 +77,8 @@ def test_compression_keeps_the_shape_with_few_points(either_spark, fleet):
         halves = (slice(error.argmax() + 1), slice(error.argmax(), None))
         return sum(n_needed(times[half], values[half], allowed) for half in halves) - 1
 
-    session = either_spark.newSession()
-    if either_spark.conf.get("spark.fleetring.blockRows", None):
-        session.conf.set("spark.fleetring.blockRows", 1000)
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, block_rows)
     rows = sorted(rows_of(series.compress_series(session, fleet.path)))
     kept, yardstick = grouped(rows, lambda row: row[:4]), 0
     for name, points in fleet.series.items():
@@ -103,7 +102,8 @@ def test_the_iterative_solver_finds_the_same_offsets(spark):
         for device in range(n_devices)
     }
     points = frame(spark, brute_force.metric_points(fleet), POINTS)
-    assert_same_rows(offsets.sensor_offsets(points, max_direct_hours=0), brute_force.sensor_offsets(fleet), 1e-7)
+    solved = offsets.sensor_offsets(points, max_direct_hours=0)
+    assert_same_rows(solved, brute_force.sensor_offsets(fleet), 1e-7)
 
 
 def test_forecasts_beat_the_previous_hour_and_are_repeatable(spark, fleet, tmp_path):
@@ -117,7 +117,8 @@ def test_forecasts_beat_the_previous_hour_and_are_repeatable(spark, fleet, tmp_p
     assert_same_rows(result.drop("predicted"), expected)
 
     groups = [group for _, group in table_of(result).groupby(["metric", "unit"]) if len(group) >= 200]
-    assert np.mean([abs(g.predicted - g.actual).sum() / abs(g.previous - g.actual).sum() for g in groups]) < 0.85
+    ratios = [abs(g.predicted - g.actual).sum() / abs(g.previous - g.actual).sum() for g in groups]
+    assert np.mean(ratios) < 0.85
     assert_same_rows(learning.forecast_hourly_means(spark, fleet.path), result)
     assert not Catalog(spark, tmp_path).read("forecast_model").isEmpty()
 
@@ -131,11 +132,12 @@ def test_onset_risks_beat_the_base_rates(spark, fleet, tmp_path):
         if flag.active == 0 and then.active is not None
     ]
     result = learning.predict_state_onset(spark, fleet.path, tmp_path)
-    held_out = [(flag.devname, flag.state, flag.ts, then.active) for flag, then in examples if flag.ts >= cutoff]
+    held_out = [(now.devname, now.state, now.ts, then.active) for now, then in examples if now.ts >= cutoff]
     assert_same_rows(result.drop("risk"), held_out)
 
     scored = table_of(result)
-    base_rates = pd.DataFrame([then for _, then in examples if then.ts < cutoff]).groupby("state").active.mean()
+    training_labels = pd.DataFrame([then for _, then in examples if then.ts < cutoff])
+    base_rates = training_labels.groupby("state").active.mean()
     baseline = area_under_roc(scored.label, scored.state.map(base_rates).fillna(0))
     assert scored.risk.between(0, 1).all()
     assert area_under_roc(scored.label, scored.risk) > baseline + 0.05
@@ -161,7 +163,8 @@ def test_profiles_fall_into_tight_repeatable_clusters(spark, fleet, tmp_path):
     for devname, ts, temp, *_ in brute_force.wide_readings(fleet):
         if temp is not None:
             blocks[devname][ts % DAY // (4 * HOUR)].append(temp)
-    means = {name: np.array([np.mean(own[n]) for n in range(6)]) for name, own in blocks.items() if len(own) == 6}
+    complete = {name: own for name, own in blocks.items() if len(own) == 6}
+    means = {name: np.array([np.mean(own[n]) for n in range(6)]) for name, own in complete.items()}
 
     result = learning.cluster_daily_profiles(spark, fleet.path, tmp_path)
     devices = table_of(result)
@@ -181,13 +184,15 @@ def test_hidden_hours_are_filled_better_than_by_a_straight_line(spark, fleet):
     for name, points in fleet.series.items():
         start = (points[0][0] // HOUR + rng.randrange(10, 40)) * HOUR
         hidden = [p for p in points if start <= p[0] < start + 8 * HOUR and name[2] in ("temp", "rh", "co2")]
-        shown = points if len(points) - len(hidden) < 48 or rng.random() < 0.5 else sorted({*points} - {*hidden})
+        left_whole = len(points) - len(hidden) < 48 or rng.random() < 0.5
+        shown = points if left_whole else sorted({*points} - {*hidden})
         visible += [(*name, *point) for point in shown]
         for hour, values in brute_force.values_by({*points} - {*shown}, lambda ts: ts - ts % HOUR).items():
             truth[*name, hour] = np.median(values)
             straight[*name, hour] = np.interp(hour + HOUR // 2, *zip(*shown))
 
-    filled = table_of(outages.fill_long_outages(frame(spark, visible, POINTS))).set_index([*SERIES, "hour_start"])
+    filled = table_of(outages.fill_long_outages(frame(spark, visible, POINTS)))
+    filled = filled.set_index([*SERIES, "hour_start"])
     filled = filled.assign(truth=pd.Series(truth), straight=pd.Series(straight)).dropna()
     assert len(filled) > 300
     for _, hours in filled.groupby("metric"):
@@ -203,7 +208,7 @@ def test_a_frozen_spell_is_replaced(spark):
         return wave(device, 30 * HOUR if device == 0 and 30 * HOUR <= ts < 40 * HOUR else ts)
 
     times = range(HOUR // 2, 3 * DAY, HOUR)
-    points = [(str(device), "env", "temp", "C", ts, reported(device, ts)) for device in range(6) for ts in times]
+    points = [(str(n), "env", "temp", "C", ts, reported(n, ts)) for n in range(6) for ts in times]
     filled = table_of(outages.fill_long_outages(frame(spark, points, POINTS)))
     assert set(zip(filled.devname, filled.cause)) == {("0", "frozen")} and len(filled) == 9
     truth = np.array([wave(0, hour + HOUR // 2) for hour in filled.hour_start])
@@ -217,7 +222,8 @@ def test_planted_causes_rank_first(spark, make_fleet):
         hot, restart, upgrade = (15 + 100 * kind + 7 * device for kind in range(3))
         for n in range(340):
             status = (n == hot + 1) + 2 * (n == restart + 1) + 4 * (n == upgrade + 1) + 8 * (n == 330)
-            masks = {"overheat": 1, "warming_up": 2, "fault": 4, "link_down": 8, "spare": 16 << (n >= upgrade)}
+            masks = {"overheat": 1, "warming_up": 2, "fault": 4, "link_down": 8}
+            masks["spare"] = 16 << (n >= upgrade)
             uptime = (n - restart * (n >= restart)) * 900_000
             data = [{"name": "temp", "value": rng.gauss(20, 0.1) + 30 * (n == hot), "timemillis": uptime}]
             payload = {"status": status, "status masks": masks, "output": [{"sensor": "env", "data": data}]}
@@ -233,5 +239,6 @@ def test_planted_causes_rank_first(spark, make_fleet):
 
 
 def test_every_incident_gets_an_answer(spark, odd_fleet):
-    explained = learning.explain_incidents(spark, odd_fleet.path).where("rank = 1").select("devname", "start_time")
-    assert_same_rows(explained, [incident[:2] for incident in brute_force_states.device_incidents(odd_fleet)])
+    explained = learning.explain_incidents(spark, odd_fleet.path).where("rank = 1")
+    incidents = [incident[:2] for incident in brute_force_states.device_incidents(odd_fleet)]
+    assert_same_rows(explained.select("devname", "start_time"), incidents)

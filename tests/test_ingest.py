@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetring.jobs import ingest, logbook, maintenance, onboarding
+from fleetring.jobs import backlog, ingest, logbook, maintenance, onboarding
 from fleetring.operators.history import unroll_ring
 from fleetring.plans import inputs, loading
 from fleetring.schemas import FEED
@@ -75,18 +75,26 @@ def test_batches_equal_one_load_and_a_repeated_one_changes_nothing(store, feed,
     assert not ingest.load_feed(store, feed.where(early).repartition(3))
     assert store.snapshot().version == version
     assert_same_rows(unroll_ring(store.tables()), brute_force.loaded(odd_fleet).history())
-    assert_same_rows(store.read("quarantine").drop("source", "record_no"), brute_force.ingest_rejects(odd_fleet))
+    quarantined = store.read("quarantine").drop("source", "record_no")
+    assert_same_rows(quarantined, brute_force.ingest_rejects(odd_fleet))
 
 
 def test_an_unfinished_load_is_invisible_and_is_redone(store, feed, odd_fleet):
-    days = ingest.backlog_days(feed)
-    ingest.load_backlog(store, feed, days[:-2])
+    days = backlog.backlog_days(feed)
+    backlog.load_backlog(store, feed, days[:-2])
     before = rows_of(unroll_ring(store.tables()))
-    assert ingest.stage_day(store, feed, days[-2]) is not None
+    assert backlog.stage_day(store, feed, days[-2]) is not None
     assert_same_rows(unroll_ring(store.tables()), before)
-    ingest.load_backlog(store, feed)
+    backlog.load_backlog(store, feed)
     assert_same_rows(unroll_ring(store.tables()), brute_force.loaded(odd_fleet).history())
-    assert_same_rows(store.read("quarantine").drop("source", "record_no"), brute_force.ingest_rejects(odd_fleet))
+    quarantined = store.read("quarantine").drop("source", "record_no")
+    assert_same_rows(quarantined, brute_force.ingest_rejects(odd_fleet))
+
+
+def test_a_second_backlog_for_the_same_day_is_not_skipped(spark, store):
+    for seq in (1, 2):
+        receipts = backlog.load_backlog(store, frame(spark, [(seq, "attic", "{}", START + DAY + seq)], FEED))
+    assert receipts.count() == 2
 
 
 def test_compaction_drops_only_what_no_ring_shows(store, feed, odd_fleet):
@@ -121,7 +129,8 @@ def test_captures_refused_at_either_step_are_quarantined(spark, store, odd_fleet
         (*row["seq"], rules.refusal(row) if row["outcome"] == "ok" else row["outcome"])
         for row in brute_force.framed(odd_fleet)
     ]
-    assert_same_rows(store.read("quarantine").select("seq", "record_no", "reason"), [r for r in reasons if r[2]])
+    quarantined = store.read("quarantine").select("seq", "record_no", "reason")
+    assert_same_rows(quarantined, [row for row in reasons if row[2]])
 
 
 def test_replayed_rows_leave_the_quarantine_for_their_rings(spark, store, feed, odd_fleet):

@@ -33,12 +33,13 @@ def payloads(spark, texts):
 
 
 def normalize(spark, texts):
-    return [text for _, text in sorted(rows_of(validate_payloads(payloads(spark, texts)).select("seq", "normalized")))]
+    checked = validate_payloads(payloads(spark, texts))
+    return [text for _, text in sorted(rows_of(checked.select("seq", "normalized")))]
 
 
 def damaged_payloads():
     rng = random.Random(6)
-    texts = [REGULAR[:cut] for cut in range(len(REGULAR) + 1)] + [REGULAR[cut:] for cut in range(len(REGULAR))]
+    texts = [piece for cut in range(len(REGULAR) + 1) for piece in (REGULAR[:cut], REGULAR[cut:])]
     for _ in range(6000):
         at = rng.randrange(len(REGULAR) + 1)
         insert = rng.choice([*"{}[]\",:\\ \t\n\x00-+7/'", "", "null", "NaN", "/**/", "\ufeff"])
@@ -110,7 +111,7 @@ def test_equal_values_get_equal_text_and_others_do_not(spark):
     assert len(set().union(*groups)) == len(groups)
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(json_values, min_size=60, max_size=60))
 def test_normalising_keeps_the_value_and_is_idempotent(spark, values):
     texts = [json.dumps(value, indent=1) for value in values]

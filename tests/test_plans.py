@@ -51,7 +51,8 @@ def results(request, scenarios):
 def test_plan_equals_brute_force(results, scenarios, scenario, name):
     rows = results[scenario, name].result()
     if at := JSON_COLUMN.get(name):
-        rows = [(*row[:at], row[at] and basics.canonical(basics.parse(row[at])), *row[at + 1 :]) for row in rows]
+        values = [row[at] and basics.canonical(basics.parse(row[at])) for row in rows]
+        rows = [(*row[:at], value, *row[at + 1 :]) for row, value in zip(rows, values)]
     assert_same_rows(rows, list(BRUTE_FORCE[name](scenarios[scenario][1])), TOLERANCE.get(name, 1e-9))
 
 

@@ -40,7 +40,8 @@ def test_ordinary_devices_need_one_shuffle_and_no_python(spark, odd_fleet, plan)
     "plan", [store.status_events, series.panel_series, states.state_follow_ups, health.daily_completeness]
 )
 def test_no_plan_pairs_all_rows(crowded_spark, odd_fleet, plan):
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan(crowded_spark, odd_fleet.path)))
+    found = operators(plan(crowded_spark, odd_fleet.path))
+    assert "CartesianProduct" not in found and "BroadcastNestedLoopJoin" not in found
 
 
 def test_a_device_filter_reaches_the_scan(spark, odd_fleet):

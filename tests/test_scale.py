@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetring.operators.baselines import clipped_baselines
 from fleetring.scale import intervals, scans
 from fleetring.scale.blocks import MAX_BLOCK_ROWS, MAX_BROADCAST_CUTS, Blocks, block_limit
 from fleetring.scale.components import lowest_connected
@@ -14,7 +15,7 @@ from fleetring.scale.joins import as_of, lookup
 from fleetring.scale.medians import describe
 from fleetring.scale.numbering import number_rows
 from tests.brute_force.basics import grouped
-from tests.comparing import assert_same_rows, frame, rows_of
+from tests.comparing import POINTS, assert_same_rows, frame, rows_of
 from tests.conftest import TINY_BLOCK_ROWS
 
 SCHEMA = "key string, at bigint, id bigint, value bigint"
@@ -71,20 +72,22 @@ def test_scan_equals_a_plain_window(either_spark, skewed):
     blocks = Blocks.measure(rows, ["key"], ["at", "id"])
     # Cuts that were measured on other rows must do too.
     rows = rows.union(rows.where("id % 5 = 0").selectExpr("key", "at + id % 3 - 1", "-id - 1", "value"))
-    actual = scans.scan(rows, ["key"], ["at", "id"], blocks, **{name: case[0] for name, case in cases.items()})
-    assert_same_rows(actual, rows.withColumns({name: case[1] for name, case in cases.items()}))
+    scanned, plain = ({name: case[side] for name, case in cases.items()} for side in (0, 1))
+    assert_same_rows(scans.scan(rows, ["key"], ["at", "id"], blocks, **scanned), rows.withColumns(plain))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(crowded_spark, skewed, how):
     rows = frame(crowded_spark, skewed, SCHEMA)
-    table = frame(crowded_spark, [("steady", 1), ("steady", 2), ("small 3", 3), (None, 4)], "key string, n int")
+    entries = [("steady", 1), ("steady", 2), ("small 3", 3), (None, 4)]
+    table = frame(crowded_spark, entries, "key string, n int")
     assert_same_rows(lookup(rows, table, ["key"], how, salt_by="id"), rows.join(table, "key", how))
 
 
 def test_as_of_finds_the_neighbouring_marks(either_spark, skewed):
     marks = sorted({row[:2] for row in skewed[::7] if row[0]})
-    found = as_of(frame(either_spark, skewed, SCHEMA), frame(either_spark, marks, "key string, at bigint"), ["key"], "at")
+    rows = frame(either_spark, skewed, SCHEMA)
+    found = as_of(rows, frame(either_spark, marks, "key string, at bigint"), ["key"], "at")
     expected = [
         (
             number,
@@ -118,7 +121,20 @@ def test_medians_are_exact(either_spark, skewed):
     actual = describe(frame(either_spark, skewed, SCHEMA), ["key"], F.col("value") / 4)
     groups = grouped((row for row in skewed if row[3] is not None), lambda row: row[0])
     values = {key: [row[3] / 4 for row in rows] for key, rows in groups.items()}
-    assert_same_rows(actual, [(key, len(v), min(v), max(v), fmean(v), median(v)) for key, v in values.items()])
+    expected = [(key, len(v), min(v), max(v), fmean(v), median(v)) for key, v in values.items()]
+    assert_same_rows(actual, expected)
+
+
+def test_a_series_with_too_many_values_for_one_task_is_clipped_alike(spark, crowded_spark):
+    rng = random.Random(12)
+    points = [(name, "env", "temp", "C", ts, rng.paretovariate(2)) for name in "ab" for ts in range(300)]
+    points += [("few values", "env", "temp", "C", ts, float(ts % 7 + 99 * (ts == 5))) for ts in range(300)]
+    whole, in_passes = (
+        rows_of(clipped_baselines(rows, Blocks.measure(rows, ["devname"], ["ts"])))
+        for rows in (frame(session, points, POINTS) for session in (spark, crowded_spark))
+    )
+    assert_same_rows(in_passes, whole)
+    assert max(row[6] for row in whole) > 3
 
 
 def test_rows_are_numbered_across_partitions(spark):

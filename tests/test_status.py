@@ -13,8 +13,10 @@ FAN = {"fan": 1}
 
 
 def readings(statuses, masks, name="a", start=0):
-    payloads = (s if isinstance(s, str) else json.dumps({"status": s, "status masks": masks}) for s in statuses)
-    return [(start + 10 * n, payload, name) for n, payload in enumerate(payloads)]
+    def payload(status):
+        return status if isinstance(status, str) else json.dumps({"status": status, "status masks": masks})
+
+    return [(start + 10 * n, payload(status), name) for n, status in enumerate(statuses)]
 
 
 @pytest.mark.parametrize(

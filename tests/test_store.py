@@ -33,7 +33,8 @@ def requests(spark, odd_fleet):
 def test_creating_a_store_again_changes_nothing(spark, odd_fleet, tmp_path):
     assert creation.open_store(spark, tmp_path).read("ring_slots").columns == ["rrid", "devid", "datastring"]
     for _ in range(2):
-        assert_same_rows(plans.create_store(spark, odd_fleet.path, tmp_path), brute_force.create_store(odd_fleet))
+        summary = plans.create_store(spark, odd_fleet.path, tmp_path)
+        assert_same_rows(summary, brute_force.create_store(odd_fleet))
         assert RingStore(spark, tmp_path).snapshot().version == 2
 
 
@@ -48,7 +49,8 @@ def test_creating_a_store_again_changes_nothing(spark, odd_fleet, tmp_path):
 )
 def test_input_that_breaks_a_rule_is_refused(spark, tmp_path, name, rows, schema, complaint):
     store = creation.open_store(spark, tmp_path)
-    creation.import_tables(store, {"devices": frame(spark, [(1, "s", "a")], STORE_TABLES["devices"])}, "first")
+    devices = frame(spark, [(1, "s", "a")], STORE_TABLES["devices"])
+    creation.import_tables(store, {"devices": devices}, "first")
     with pytest.raises(creation.RefusedInput, match=complaint):
         creation.import_tables(store, {name: frame(spark, rows, schema)}, "second")
     assert store.snapshot().version == 2

@@ -11,8 +11,9 @@ from fleetring.operators.history import unroll_ring
 from fleetring.plans import inputs
 from fleetring.schemas import FEED, FEED_LINES
 from fleetring.sources.catalog import Catalog
+from fleetring.sources.landing import read_landing
 from fleetring.streaming import delivery, metrics, rings, status
-from fleetring.streaming.batches import drain_and_stop
+from fleetring.streaming.batches import drain_and_stop, start_batches
 from tests.brute_force import live as brute_force
 from tests.brute_force.basics import HOUR, SECOND
 from tests.comparing import arrow_table, assert_same_rows, rows_of
@@ -45,7 +46,8 @@ def deliver(landing, tmp_path):
 
     def run(start, catalog, rows, **lookups):
         landing.drop(rows)
-        start(landing.path, catalog, str(tmp_path / "checkpoint"), availableNow=True, **lookups).awaitTermination()
+        query = start(landing.path, catalog, str(tmp_path / "checkpoint"), availableNow=True, **lookups)
+        query.awaitTermination()
 
     return run
 
@@ -96,6 +98,19 @@ def test_a_batch_that_fails_after_its_commit_is_not_counted_again(output, delive
     assert output.snapshot().version == 2
 
 
+def test_a_batch_is_staged_again_if_another_job_commits_first(spark, output, deliver):
+    def stage(change, batch):
+        if change.version == 1:
+            output.save("other", spark.range(1))
+        change.append("seqs", batch.select("seq"))
+
+    def start(landing, catalog, checkpoint, **trigger):
+        return start_batches(read_landing(spark, landing, FEED), catalog, checkpoint, stage, **trigger)
+
+    deliver(start, output, [(7, "a", None, 0)])
+    assert [rows_of(output.read(name)) for name in ("other", "seqs")] == [[(0,)], [(7,)]]
+
+
 def test_a_late_row_joins_two_sessions(output, deliver):
     deliver(delivery.stream_reporting_sessions, output, [(1, "a", None, 0), (3, "a", None, 4 * HOUR)])
     assert output.read("sessions").count() == 2
@@ -119,8 +134,9 @@ def test_a_line_is_matched_however_late_the_feed_comes(landing, output, tmp_path
     lines = Landing(tmp_path / "lines", FEED_LINES)
     lines.drop([(1, 10 * SECOND, "{}\ta")])
     query = delivery.stream_reconcile_lines(lines.path, landing.path, output, str(tmp_path / "checkpoint"))
+    match_after = {10**7: (None, None), 15: (1, -5.0), 5: (1, -5.0), 9: (3, 1.0)}
     try:
-        for seq, (second, match) in enumerate([(10**7, (None, None)), (15, (1, -5.0)), (5, (1, -5.0)), (9, (3, 1.0))]):
+        for seq, (second, match) in enumerate(match_after.items()):
             landing.drop([(seq, "a", "{}", second * SECOND)])
             query.processAllAvailable()
             assert rows_of(output.read("reconciled_lines").select("seq", "lag_s")) == [match]

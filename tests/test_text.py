@@ -20,7 +20,8 @@ def write_file(path, content, second):
 
 
 def test_feed_lines_read_back_unchanged(spark, tmp_path):
-    records = [('{"a":\t"\\"q\\" C:\\\\t"}', "café "), (None, "a"), ("{}", None), ("", ""), (" µ\u2028 ", "'b'")]
+    records = [('{"a":\t"\\"q\\" C:\\\\t"}', "café "), (" µ\u2028 ", "'b'")]
+    records += [(None, "a"), ("{}", None), ("", "")]
     text.write_feed(frame(spark, records, "datastring string, devname string"), str(tmp_path / "lines"))
     lines = framing.split_lines(text.read_feed(spark, str(tmp_path / "lines")))
     assert_same_rows(lines.select("datastring", "devname"), records)
@@ -41,7 +42,8 @@ def test_a_folder_of_lines_is_staged_in_order(spark, odd_fleet, tmp_path):
     write_file(tmp_path / "spool/b.txt", "{}\tattic\n\nno tab\n", second=1)
     write_file(tmp_path / "spool/a.txt", "{\tattic\n\\N\tattic\n{}\tstranger", second=2)
     staging = Catalog(spark, tmp_path / "staging")
-    lines = collection.stage_lines(str(tmp_path / "spool"), read_table(spark, odd_fleet.path, "devices"), staging)
+    devices = read_table(spark, odd_fleet.path, "devices")
+    lines = collection.stage_lines(str(tmp_path / "spool"), devices, staging)
     outcomes = ["staged", "empty", "malformed", "invalid_json", "null_payload", "unknown_device"]
     expected = [(n + 1, (n // 3 + 1) * SECOND, outcome) for n, outcome in enumerate(outcomes)]
     assert_same_rows(lines.select("line_id", "arrival_ts", "outcome"), expected)
