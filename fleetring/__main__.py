@@ -5,7 +5,8 @@ import inspect
 from collections.abc import Sequence
 
 from fleetring.plans import TOPICS, all_plans, plans_about
-from fleetring.session import build_session
+from fleetring.session import build_session, size_shuffles
+from fleetring.sources.files import Folder
 
 
 def describe_plans() -> str:
@@ -30,7 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     plan = plans[args.plan]
     if args.out_dir and "out_dir" not in inspect.signature(plan).parameters:
         parser.error(f"{args.plan} keeps no tables; use --result to save what it returns")
-    result = plan(build_session(), args.data_dir, *([args.out_dir] if args.out_dir else []))
+    spark = build_session()
+    size_shuffles(spark, Folder(spark, args.data_dir).n_bytes())
+    result = plan(spark, args.data_dir, *([args.out_dir] if args.out_dir else []))
     if args.result:
         result.write.parquet(args.result)
     else:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions.times import utc_day
-from fleetring.jobs.ingest import fingerprint, stage_load
+from fleetring.jobs.ingest import stage_load
+from fleetring.jobs.repeats import fingerprint
 from fleetring.operators.rings import attach_device_context
 from fleetring.scale.scratch import scratch_scope
 from fleetring.sources.catalog import Transaction

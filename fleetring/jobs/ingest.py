@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetring.jobs.repeats import fingerprint, id_overlap
 from fleetring.operators import admission, framing, placement
 from fleetring.operators.rings import StoreTables
 from fleetring.scale.joins import missing_rows
@@ -133,23 +134,6 @@ def replay_quarantine(store: RingStore, source: str = "feed") -> DataFrame:
     return judged.select("seq", "record_no", "devname", "devid", outcome, "rrid")
 
 
-def seq_overlap(change: Transaction, batch: DataFrame, name: str) -> Column | None:
-    """The range of ``seq`` that a batch may share with those noted under ``name`` before, if any."""
-    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-    mark = f"highest seq in {name}"
-    before = change.base.marks.get(mark)
-    if highest is not None:
-        change.marks[mark] = max(highest, change.marks.get(mark, highest))
-    overlaps = None not in (lowest, before) and lowest <= before
-    return F.col("seq").between(lowest, highest) if overlaps else None
-
-
-def fingerprint(id_column: str = "seq", ts: str = "arrival_ts") -> Column:
-    """An aggregate that tells batches apart, whatever the order of their rows."""
-    hashes = F.xxhash64(id_column, ts, "devname").cast("decimal(20,0)")
-    return F.format_string("%d rows, hash %s", F.count("*"), F.sum(hashes).cast("string"))
-
-
 def _stage_placement(change: Transaction, feed: DataFrame, as_delivered: bool = False) -> DataFrame:
     """Move the cursors past a feed and keep a receipt. Returns every row's verdict and slot."""
     stored = StoreState(change.base).stored
@@ -172,7 +156,7 @@ def _stage_readings(change: Transaction, readings: DataFrame) -> None:
 def _stage_quarantine(change: Transaction, rows: DataFrame, source: str, batch: DataFrame) -> None:
     """Quarantine rows once. Earlier ones are searched only if the batch's numbers reach back to theirs."""
     labelled = conform("quarantine", rows.withColumn("source", F.lit(source)))
-    if (overlap := seq_overlap(change, batch, f"quarantine of {source}")) is not None:
+    if (overlap := id_overlap(change, batch, "seq", f"quarantine of {source}")) is not None:
         known = StoreState(change.base).read("quarantine").where(overlap)
         labelled = missing_rows(known, labelled, QUARANTINE_KEY)
     change.append("quarantine", labelled)

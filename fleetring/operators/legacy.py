@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions.integers import as_long, floor_div
-from fleetring.functions.slots import elapsed_steps
+from fleetring.functions.slots import MAX_SLOTS, elapsed_steps
 from fleetring.functions.times import add_seconds
 from fleetring.operators import status
 from fleetring.operators.admission import judge_feed, with_payloads
@@ -99,7 +99,7 @@ def legacy_cursors(cursors: DataFrame, landings: DataFrame) -> DataFrame:
     """The cursor table after these landings. A cursor may end up outside its ring."""
     return cursors.join(_journeys(landings).drop("devid"), "rrcid", "left").select(
         "rrcid",
-        F.coalesce(F.col("last_rrid").cast("int"), "rrid").alias("rrid"),
+        F.least(F.coalesce("last_rrid", "rrid"), F.lit(MAX_SLOTS)).cast("int").alias("rrid"),
         "devid",
         F.coalesce("last_time", "updatetime").alias("updatetime"),
     )

@@ -1,7 +1,5 @@
 """Statistics of points, for which their order doesn't matter."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,17 +28,20 @@ def metric_rollups(points: DataFrame, blocks: Blocks) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), floor_time("ts", seconds).alias("bucket_start"))
         for grain, seconds in GRAINS.items()
     ]
-    bucketed = materialize(points).select("*", F.inline(F.array(*buckets)))
-    bucket, value = [*QUANTITY, "bucket_start", "grain"], F.col("value")
-    scopes = {
-        "device": describe(bucketed, ["devname", *bucket], value, not blocks.crowded),
-        "fleet": describe(bucketed, bucket, value).withColumn("devname", F.lit(FLEET_NAME)),
-    }
-    labelled = (rows.withColumn("scope", F.lit(scope)) for scope, rows in scopes.items())
-    statistics = ["n_points", "min_value", "max_value", "mean_value", "median_value"]
-    return reduce(DataFrame.unionByName, labelled).select(
-        "grain", "scope", *SERIES, "bucket_start", *statistics
+    in_buckets, value = F.inline(F.array(*buckets)), F.col("value")
+    bucket = [*QUANTITY, "bucket_start", "grain"]
+    points = materialize(points)
+
+    histograms = points.groupBy(*QUANTITY, floor_time("ts", HOUR_S).alias("ts"), "value").count()
+    rollups = describe(histograms.select("*", in_buckets), bucket, value, repeats="count").withColumns(
+        {"scope": F.lit("fleet"), "devname": F.lit(FLEET_NAME)}
     )
+    for part, cuts in blocks.separate(points, SERIES):
+        bucketed = cuts.gather(part, "devname").select("*", in_buckets)
+        per_series = describe(bucketed, ["devname", *bucket], value, fits_task=not cuts.crowded)
+        rollups = rollups.unionByName(per_series.withColumn("scope", F.lit("device")))
+    statistics = ["n_points", "min_value", "max_value", "mean_value", "median_value"]
+    return rollups.select("grain", "scope", *SERIES, "bucket_start", *statistics)
 
 
 def top_devices(points: DataFrame, n_places: int = 10, min_points: int = 12) -> DataFrame:

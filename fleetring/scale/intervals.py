@@ -19,6 +19,7 @@ from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
 from fleetring.scale.scans import last_seen, previous, running, scan
 from fleetring.scale.scratch import materialize
+from fleetring.sources.tables import spread
 
 FAN_OUT_BITS = 5
 
@@ -116,18 +117,16 @@ def _descend(
     settles: Column | None = None,
 ) -> DataFrame:
     """Join ranges down the tree, down to the items or to the first node that ``settles``."""
-    crowded = Blocks.measure(ranges, on).crowded
+    blocks = Blocks.measure(ranges, on)
     carried = [*ranges.columns, *(name for name in group if name not in on)]
 
     def meet(frontier: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if crowded:
-            seeded = frontier.withColumn("_seed", F.xxhash64(*ranges.columns))
-            pairs = lookup(materialize(seeded), nodes, keys, salt_by="_seed").drop("_seed")
-        else:
-            pairs = frontier.join(nodes, list(keys))
-        return pairs.where("item_from < range_to AND item_to > range_from")
-
-    found, pairs = [], meet(ranges, levels[0], on)
+        frontier = blocks.share(frontier).withColumn("_seed", F.xxhash64(*ranges.columns))
+        pairs = lookup(frontier, nodes, keys, salt_by="_seed", blocks=blocks.recut(frontier, keys))
+        return pairs.drop("_seed").where("item_from < range_to AND item_to > range_from")
+
+    # However few the ranges are, each may meet very many items.
+    found, pairs = [], meet(spread(ranges, min_bytes=0), levels[0], on)
     for nodes in levels[1:]:
         if settles is not None:
             found.append(pairs.where(settles))

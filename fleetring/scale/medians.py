@@ -5,28 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetring.functions.integers import Operand, as_long
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scans import overall, running, scan
 from fleetring.scale.scratch import materialize
 
 
 def describe(
-    rows: DataFrame, keys: Sequence[str], value: Column, fits_task: bool = False
+    rows: DataFrame, keys: Sequence[str], value: Column, fits_task: bool = False, repeats: Operand = 1
 ) -> DataFrame:
     """Per group, ``n_points`` and the minimum, maximum, mean and median of the non-null values.
 
-    Spark's own median keeps a whole group in one task's memory. It is used only if the caller
-    knows that every group ``fits_task``, or if the distinct values turn out to. Otherwise the
-    middle values are picked by their rank, which a scan computes in blocks.
+    A row stands for ``repeats`` equal values. Spark's own median keeps a group's distinct values in
+    one task's memory. It is used only if the caller knows that every group ``fits_task``, or if
+    they turn out to. Otherwise the middle values are picked by a rank that is computed in blocks.
     """
-    values = rows.select(*keys, value.alias("_value")).where(F.isnotnull("_value"))
+    values = rows.select(*keys, value.alias("_value"), as_long(repeats).alias("_n")).dropna(subset="_value")
+    built_in_median = F.percentile("_value", 0.5, F.col("_n"))
     if fits_task:
-        return _summaries(values.withColumn("_n", F.lit(1)), keys, F.median("_value"))
+        return _summaries(values, keys, built_in_median)
 
-    counts = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_n")))
+    counts = materialize(values.groupBy(*keys, "_value").agg(F.sum("_n").alias("_n")))
     blocks = Blocks.measure(counts, keys, ["_value"])
     if not blocks.crowded:
-        return _summaries(counts, keys, F.percentile("_value", 0.5, F.col("_n")))
+        return _summaries(counts, keys, built_in_median)
 
     ranked = scan(
         counts, keys, ["_value"], blocks.lazy(), _upto=running(F.sum, "_n"), _all=overall(F.sum, "_n")

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Payloads shrink about tenfold in Parquet, so this much of it fills a task with some 300 MB.
+PARQUET_BYTES_PER_PARTITION = 32 << 20
+MAX_SHUFFLE_PARTITIONS = 400_000
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -24,3 +28,10 @@ def build_session(
     """Get or create a session. The settings affect speed only; any session gives equal results."""
     builder = SparkSession.builder.appName("fleetring").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless it has been set."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(needed, spark.sparkContext.defaultParallelism))

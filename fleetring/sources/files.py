@@ -23,6 +23,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._entry(name))
 
+    def n_bytes(self) -> int:
+        return self._fs.getContentSummary(self._entry("")).getLength()
+
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._entry(name))
 

@@ -58,8 +58,8 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
 
 
-def spread(scanned: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large inputs stay as they are."""
+def spread(scanned: DataFrame, *keys: str, min_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """Give every core a share of a scan that has too few splits. Tiny and large inputs stay as they are."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    few_splits = SMALL_INPUT_BYTES < input_bytes(scanned) < cores * MIN_SPLIT_BYTES / 2
+    few_splits = min_bytes < input_bytes(scanned) < cores * MIN_SPLIT_BYTES / 2
     return scanned.repartition(cores, *keys) if few_splits else scanned

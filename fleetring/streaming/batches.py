@@ -11,9 +11,6 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetring.jobs.ingest import seq_overlap
-from fleetring.operators.admission import drop_repeats
-from fleetring.scale.joins import missing_rows
 from fleetring.scale.scratch import scratch_scope
 from fleetring.sources.catalog import Catalog, ConcurrentCommit, Transaction
 
@@ -55,15 +52,3 @@ def drain_and_stop(query: StreamingQuery) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
-
-
-def undelivered(change: Transaction, batch: DataFrame) -> DataFrame:
-    """The rows of a batch whose ``seq`` was in no earlier batch, however long ago.
-
-    A watermark would forget old numbers. They are kept in a narrow table instead, which is read
-    only for a batch that reaches back below the highest number so far.
-    """
-    if (overlap := seq_overlap(change, batch, "deliveries")) is not None:
-        batch = missing_rows(change.base.read("delivered").where(overlap), drop_repeats(batch), ["seq"])
-    change.append("delivered", batch.select("seq").distinct())
-    return batch

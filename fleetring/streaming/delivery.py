@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetring.jobs.repeats import undelivered
 from fleetring.operators import delivery
 from fleetring.operators.framing import split_lines
 from fleetring.scale.scratch import materialize
@@ -11,7 +12,7 @@ from fleetring.schemas import FEED, FEED_LINES
 from fleetring.sources.catalog import Catalog, Transaction
 from fleetring.sources.landing import read_landing
 from fleetring.sources.tables import time_span
-from fleetring.streaming.batches import start_batches, undelivered
+from fleetring.streaming.batches import start_batches
 
 SESSIONS = "devname string, first_ts timestamp, last_ts timestamp, n_rows bigint"
 RECONCILED_LINES = (

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetring.functions.payloads import VALUE_TYPE
 from fleetring.functions.times import HOUR_S, floor_time
+from fleetring.jobs.repeats import undelivered
 from fleetring.operators.admission import drop_repeats, judge_lines
 from fleetring.operators.decoding import decode_payloads
 from fleetring.operators.metrics import measurements, numeric_measurements
@@ -14,7 +15,7 @@ from fleetring.schemas import FEED, FEED_LINES, QUANTITY, SERIES
 from fleetring.sources.catalog import Catalog, Transaction
 from fleetring.sources.landing import read_landing
 from fleetring.sources.tables import fit_schema
-from fleetring.streaming.batches import start_batches, undelivered
+from fleetring.streaming.batches import start_batches
 
 MEASUREMENTS = (
     "line_id bigint, pos int, devid bigint, devname string, serialnum string, "
@@ -39,7 +40,7 @@ def stream_metrics(
     """Flatten landed feed lines into ``measurements``; the bad ones go to ``refused_lines``."""
 
     def stage(change: Transaction, batch: DataFrame) -> None:
-        judged = materialize(judge_lines(batch, devices))
+        judged = materialize(judge_lines(undelivered(change, batch, "line_id"), devices))
         staged = F.col("outcome") == "staged"
         flat = measurements(decode_payloads(judged.where(staged), "sensors"))
         change.append("measurements", fit_schema(flat, MEASUREMENTS))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetring.jobs.ingest import LoadOptions, stage_load
+from fleetring.jobs.repeats import undelivered
 from fleetring.operators import admission, placement
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scratch import materialize
@@ -13,7 +14,7 @@ from fleetring.sources.catalog import Catalog, Transaction
 from fleetring.sources.landing import read_landing
 from fleetring.sources.store import RingStore
 from fleetring.sources.tables import fit_schema
-from fleetring.streaming.batches import start_batches, undelivered
+from fleetring.streaming.batches import start_batches
 
 LIVE_CURSORS = "devid bigint, tick bigint, updatetime timestamp"
 PLACEMENTS = (

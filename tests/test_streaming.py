@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetring.operators.history import unroll_ring
-from fleetring.plans import inputs
+from fleetring.plans import inputs, live
 from fleetring.schemas import FEED, FEED_LINES
 from fleetring.sources.catalog import Catalog
 from fleetring.sources.landing import read_landing
@@ -16,6 +16,7 @@ from fleetring.streaming import delivery, metrics, rings, status
 from fleetring.streaming.batches import drain_and_stop, start_batches
 from tests.brute_force import live as brute_force
 from tests.brute_force.basics import HOUR, SECOND
+from tests.brute_force.store import load_feed_lines
 from tests.comparing import arrow_table, assert_same_rows, rows_of
 
 
@@ -86,6 +87,14 @@ def test_redelivery_and_restarts_change_nothing(spark, odd_fleet, output, delive
     assert_same_rows(output.read(table), getattr(brute_force, start.__name__)(odd_fleet))
 
 
+def test_lines_that_land_twice_are_flattened_or_refused_once(spark, odd_fleet, output):
+    for _ in range(2):
+        measurements = live.stream_metrics(spark, odd_fleet.path, output.folder.path)
+    assert_same_rows(measurements, brute_force.stream_metrics(odd_fleet))
+    refused = [(row[0], row[-1]) for row in load_feed_lines(odd_fleet) if row[-1] != "staged"]
+    assert_same_rows(output.read("refused_lines").select("line_id", "outcome"), refused)
+
+
 def test_a_batch_that_fails_after_its_commit_is_not_counted_again(output, deliver, monkeypatch):
     def lose_the_application():
         raise ConnectionError("made up for the test")
