@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetring.schemas import PRIMARY_KEYS, REQUIRED_COLUMNS, STORE_TABLES
 from fleetring.sources.files import Folder
-from fleetring.sources.store import STORED_SCHEMAS, RingStore, StoreState, conform
+from fleetring.sources.store import STORED_SCHEMAS, RingStore, StoreState
 from fleetring.sources.tables import column_types
 
 
@@ -46,7 +46,7 @@ def import_tables(store: RingStore, tables: Mapping[str, DataFrame], import_id:
     for name, rows in tables.items():
         if dict(rows.dtypes) != column_types(STORE_TABLES[name]):
             raise RefusedInput(f"{name} must be ({STORE_TABLES[name]}), not {rows.dtypes}")
-        change.append(name, conform(name, rows))
+        change.append(name, rows)
     staged = StoreState(change.preview())
     broken = reduce(DataFrame.union, (_violations(name, staged.read(name)) for name in PRIMARY_KEYS))
     if example := broken.first():

@@ -36,12 +36,12 @@ def publish_views(store: RingStore) -> None:
     They are renewed whenever this application changes the store. To see changes made by another
     application, publish again.
     """
-    slots = history.timed_slots(store.tables())
-    retained = slots.distinct()
-    blocks = status.history_blocks(slots).lazy()
+    tables = store.tables()
+    retained = history.unroll_ring(tables)
+    events = status.status_events(history.timed_slots(tables), history.history_blocks(tables).lazy())
     retained.createOrReplaceTempView("history")
     metrics.metrics(retained).createOrReplaceTempView("metrics")
-    status.status_events(slots, blocks).createOrReplaceTempView("status_events")
+    events.createOrReplaceTempView("status_events")
     store.follow(publish_views)
 
 

@@ -30,7 +30,8 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = N_CLUSTERS) -> DataF
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     fixed = vectors.repartition(n_partitions, "devname").sortWithinPartitions("devname").persist()
     try:
-        kmeans = KMeans(k=n_clusters, predictionCol="cluster_id")
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        kmeans = KMeans(k=n_clusters, predictionCol="cluster_id", solver="row")
         runs = [kmeans.setSeed(seed).fit(fixed) for seed in SEEDS]
     finally:
         fixed.unpersist()

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions import strict_json
-from fleetring.functions.slots import slot_time
+from fleetring.functions.slots import inside_ring, slot_age, slot_time
 from fleetring.operators.decoding import decode_payloads
 from fleetring.operators.framing import split_lines
 from fleetring.operators.rings import StoreTables, attach_device_context
+from fleetring.operators.status import status_events
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
 from fleetring.scale.scratch import materialize
@@ -32,6 +33,18 @@ def unroll_ring(tables: StoreTables, slot_seconds: int | None = None) -> DataFra
     return timed_slots(tables, slot_seconds).distinct()
 
 
+def history_blocks(tables: StoreTables) -> Blocks:
+    """How the history's crowded names are cut in time. Empty slots count too, so no payload is read."""
+    slots = tables.join_slots(tables.rings.where("ready AND devname IS NOT NULL")).where(inside_ring())
+    timed = slots.withColumn("updatetime", slot_time("cursor_time", slot_age("rrid", "cursor_rrid")))
+    return Blocks.measure(timed, ["devname"], ["updatetime"])
+
+
+def retained_events(tables: StoreTables) -> DataFrame:
+    """The status events of the retained history."""
+    return status_events(timed_slots(tables), history_blocks(tables))
+
+
 def sort_history(history: DataFrame) -> DataFrame:
     return history.orderBy(F.asc_nulls_last("devname"), F.asc_nulls_last("updatetime"))
 

@@ -79,16 +79,13 @@ def flag_events(flags: DataFrame, blocks: Blocks) -> DataFrame:
 
 
 def history_flags(history: DataFrame) -> DataFrame:
-    return decode_flags(decode_payloads(history.withColumnRenamed("updatetime", "ts"), *FLAG_FIELDS))
-
-
-def history_blocks(history: DataFrame) -> Blocks:
-    return Blocks.measure(history.where(F.isnotnull("devname")), ["devname"], ["updatetime"])
+    return decode_flags(_decoded(history))
 
 
 def history_edges(history: DataFrame, blocks: Blocks) -> DataFrame:
     """The edges in a history. Where a name has several payloads at one time, they go by status word."""
-    flags = history_flags(blocks.gather(history.where(F.isnotnull("devname")), "devname"))
+    named = blocks.spread(history.where(F.isnotnull("devname")), "devname")
+    flags = decode_flags(blocks.gather(_decoded(named), "devname"))
     if blocks.crowded:
         # Repeated flags make no edges, and cuts in time can't spread them.
         flags = flags.drop("mask").distinct()
@@ -97,10 +94,15 @@ def history_edges(history: DataFrame, blocks: Blocks) -> DataFrame:
 
 def status_events(history: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """The status events of a history, per device name and state."""
-    parts = (blocks or history_blocks(history)).separate(history, ["devname"])
+    blocks = blocks or Blocks.measure(history, ["devname"], ["updatetime"])
+    parts = blocks.separate(history, ["devname"])
     events = (pair_edges(history_edges(rows, cuts), cuts) for rows, cuts in parts)
     return reduce(DataFrame.union, events).select(*EVENT_VIEW_COLUMNS)
 
 
 def sort_status_events(events: DataFrame) -> DataFrame:
     return events.orderBy(*map(F.asc_nulls_last, ["devname", "start_time", "state", "status"]))
+
+
+def _decoded(history: DataFrame) -> DataFrame:
+    return decode_payloads(history.withColumnRenamed("updatetime", "ts"), *FLAG_FIELDS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetring.jobs import backlog, collection, ingest, logbook, maintenance, onboarding
-from fleetring.operators import history, metrics, rings, status
+from fleetring.operators import history, metrics, rings
 from fleetring.plans import inputs
 from fleetring.sources.landing import batch_number
 from fleetring.sources.store import RingStore
@@ -79,8 +79,7 @@ def ingest_to_status_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the feed, and return the status events of the updated rings."""
-    tables = _loaded_store(spark, data_dir, out_dir).tables()
-    return status.status_events(history.timed_slots(tables))
+    return history.retained_events(_loaded_store(spark, data_dir, out_dir).tables())
 
 
 def captures_to_metrics(

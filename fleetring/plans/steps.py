@@ -178,15 +178,15 @@ def falling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges in the retained history, each labelled as rising or falling."""
-    retained = history.timed_slots(inputs.store_tables(spark, data_dir))
-    return status.history_edges(retained, status.history_blocks(retained))
+    tables = inputs.store_tables(spark, data_dir)
+    return status.history_edges(history.timed_slots(tables), history.history_blocks(tables))
 
 
 def earliest_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rising edge in the retained history with the first falling edge after it."""
-    retained = history.timed_slots(inputs.store_tables(spark, data_dir))
-    blocks = status.history_blocks(retained)
-    return status.earliest_end(status.history_edges(retained, blocks), blocks)
+    tables = inputs.store_tables(spark, data_dir)
+    blocks = history.history_blocks(tables)
+    return status.earliest_end(status.history_edges(history.timed_slots(tables), blocks), blocks)
 
 
 def sort_status_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each named state started and ended on each device, in the retained history."""
-    return status.status_events(history.timed_slots(inputs.store_tables(spark, data_dir)))
+    return history.retained_events(inputs.store_tables(spark, data_dir))
 
 
 def publish_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

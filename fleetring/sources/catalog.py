@@ -140,14 +140,14 @@ class Transaction:
         return self.declare(name, _ddl(rows.schema)).append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> Transaction:
-        """Add rows, which must have the table's columns and types."""
+        """Add rows whose columns have the table's names and types. Those left out read as null."""
         table = self._tables.setdefault(name, {"schema": _ddl(rows.schema), "folders": []})
         declared = column_types(table["schema"])
-        if dict(rows.dtypes) != declared:
+        if not set(rows.dtypes) <= declared.items():
             raise ValueError(f"{name} is ({table['schema']}), not ({_ddl(rows.schema)})")
         folder = self.new_folder(name)
         table["folders"].append(folder)
-        self._unwritten[folder] = rows.select(*declared)
+        self._unwritten[folder] = rows.select(*(column for column in declared if column in rows.columns))
         return self
 
     def upsert(

@@ -133,6 +133,7 @@ def rewrite_rings(change: Transaction, slots: DataFrame, cursors: DataFrame) ->
     """Replace all slots and cursors. The slots must include the loaded readings, which go."""
     return (
         change.replace("ring_slots", conform("ring_slots", slots))
-        .replace("ring_cursors", conform("ring_cursors", cursors.drop("tick", "swept_from")))
+        .declare("ring_cursors", TRACKED_CURSORS)
+        .append("ring_cursors", fit_schema(cursors, STORE_TABLES["ring_cursors"]))
         .declare("readings", STORED_SCHEMAS["readings"])
     )

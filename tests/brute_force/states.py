@@ -70,7 +70,7 @@ def state_daily_duration(fleet):
         for midnight in range(start - start % DAY, until, DAY) if until > start else ():
             spans[devname, state, day_of(midnight)].append((max(start, midnight), min(until, midnight + DAY)))
     for key, own in spans.items():
-        covered = reached = 0
+        covered, reached = 0, -inf
         for start, end in sorted(own):
             covered, reached = covered + max(0, end - max(start, reached)), max(reached, end)
         yield *key, covered / SECOND, len(own)

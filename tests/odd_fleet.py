@@ -106,6 +106,22 @@ def odd_tables(seed):
     return tables
 
 
+def displaced(tables):
+    """The same rows before 1970, with ids near either end of their range."""
+    shifts = dict.fromkeys(["seq", "capture_id"], 2**63 - 2 * BIG)
+    shifts |= dict.fromkeys(["devid", "dmid", "rrcid", "line_id", "request_id", "write_id"], -(2**62))
+
+    def moved(value, column):
+        name, kind = column.split()
+        shift = -30_000 * DAY if kind == "timestamp" else shifts.get(name)
+        return value if None in (value, shift) else value + shift
+
+    return {
+        name: [tuple(map(moved, row, INPUT_TABLES[name].split(", "))) for row in rows]
+        for name, rows in tables.items()
+    }
+
+
 def _payload(rng, ts):
     if rng.random() < 0.12:
         return rng.choice(ODD_PAYLOADS)

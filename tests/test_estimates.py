@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetring.models import forecast, offsets, onset, outages
+from fleetring.models.profiles import cluster_profiles
 from fleetring.operators.metrics import wide_readings
 from fleetring.operators.readings import ReadingLog
 from fleetring.plans import inputs, learning, series, states
@@ -179,6 +180,11 @@ def test_profiles_fall_into_tight_repeatable_clusters(spark, fleet, tmp_path):
     assert Catalog(spark, tmp_path).read("cluster_centres").count() == 4
 
 
+def test_a_few_equal_profiles_share_one_cluster(spark):
+    equal = spark.range(3).selectExpr("string(id) AS devname", "array_repeat(0D, 6) AS profile")
+    assert cluster_profiles(equal).select("cluster_id").distinct().count() == 1
+
+
 def test_hidden_hours_are_filled_better_than_by_a_straight_line(spark, fleet):
     rng, visible, truth, straight = random.Random(10), [], {}, {}
     for name, points in fleet.series.items():

@@ -92,6 +92,14 @@ def test_values_keep_every_digit_and_bad_ones_become_null(spark):
     assert_same_rows(values, [(seq, value and Decimal(value)) for seq, value in enumerate(cases.values())])
 
 
+def test_long_and_deep_payloads_are_read_whole(spark):
+    tail = '"output":[{"sensor":"env","data":[{"name":"last","value":1e2}]}]}'
+    texts = ['{"log":"' + '\\"' * 200_000 + '",' + tail, '{"deep":' + "[" * 200 + "]" * 200 + "," + tail]
+    found = measurements(decode_payloads(payloads(spark, texts), "sensors")).select("metric", "value")
+    assert rows_of(found) == [("last", 100)] * 2
+    assert [parse(text) for text in normalize(spark, texts)] == [parse(text) for text in texts]
+
+
 def test_equal_values_get_equal_text_and_others_do_not(spark):
     spellings = [
         ['{"a":1,"b":[1,2]}', ' { "b" : [ 1 , 2 ] ,\n"a":0, "\\u0061":1.00 } ', '{"b":[1e0,0.2E1],"a":1}'],

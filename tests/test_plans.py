@@ -1,13 +1,15 @@
 """Every plan with an exact answer against its brute-force version."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
 from fleetring.plans import all_plans
 from tests.brute_force import basics, health, live, series, states, steps, store
 from tests.comparing import assert_same_rows, rows_of
-from tests.odd_fleet import write_tables
+from tests.odd_fleet import displaced, odd_tables, write_tables
 
 PLANS = all_plans()
 BRUTE_FORCE = {
@@ -23,21 +25,27 @@ TOLERANCE = {"sensor_offsets": 1e-6}
 
 @pytest.fixture(scope="module")
 def scenarios(spark, crowded_spark, odd_fleet, data_root, tmp_path_factory):
+    def fleet_of(tables):
+        return basics.Fleet(write_tables(tmp_path_factory.mktemp("fleet"), tables))
+
     return {
         "odd": (spark, odd_fleet),
-        "odd_in_blocks": (crowded_spark, odd_fleet),
+        "odd_in_blocks": (crowded_spark, fleet_of(displaced(odd_tables(seed=2)))),
         "sample": (spark, basics.Fleet(data_root / "sf0.001")),
-        "empty": (spark, basics.Fleet(write_tables(tmp_path_factory.mktemp("empty"), {}))),
+        "empty": (spark, fleet_of({})),
     }
 
 
 @pytest.fixture(scope="module")
 def results(request, scenarios):
     """The rows of each selected plan. Tiny jobs mostly wait, so several run side by side."""
+    publishing = Lock()
 
     def run(scenario, name):
         session, fleet = scenarios[scenario]
-        return rows_of(PLANS[name](session.newSession() if name == "publish_views" else session, fleet.path))
+        # Views are shared by a session, so scenarios take turns to publish them.
+        with publishing if name == "publish_views" else nullcontext():
+            return rows_of(PLANS[name](session, fleet.path))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(params["scenario"], params["name"]) for params in selected]
