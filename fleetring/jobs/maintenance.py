@@ -20,6 +20,14 @@ def compact_readings(store: RingStore) -> None:
         change.commit()
 
 
+def fold_readings(store: RingStore) -> None:
+    """Write the loaded readings into ``ring_slots``, so that the four tables alone hold the store."""
+    change = store.begin()
+    with scratch_scope():
+        tables = StoreState(change.base).tables
+        rewrite_rings(change, tables.slots, tables.cursors).commit()
+
+
 def restore_slots(store: RingStore, writes: DataFrame) -> DataFrame:
     """Overwrite existing slots with staged payloads. Returns all slots, with the winning writes."""
     change = store.begin()

@@ -44,6 +44,9 @@ def resolve_devices(
 def judge_feed(feed: DataFrame, rings: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """Each distinct feed row with its device's ring and a ``reason``, null if it is admitted.
 
+    The reason is the first that applies of ``null_payload``, ``invalid_json``, ``unknown_device``,
+    ``not_ready`` and ``late``, which means older than the stored cursor.
+
     Payloads are checked where they are read and left behind, so they aren't shuffled. Use
     ``with_payloads`` to get back those that are needed.
     """
@@ -70,6 +73,7 @@ def refused(verdicts: DataFrame) -> DataFrame:
 
 
 def with_payloads(rows: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add the ``datastring`` of the feed row that each of these rows came from."""
     key = delivery_key(feed)
     return rows.join(drop_repeats(feed.select(*key, "datastring")), key)
 

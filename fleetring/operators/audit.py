@@ -28,7 +28,11 @@ def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def store_audit(tables: StoreTables) -> DataFrame:
-    """One row per device and problem, with how often it occurs. A sound store gives none."""
+    """One row per device and problem, with how often it occurs. A sound store gives none.
+
+    Problems of a ring are reported only if its size is usable. Rows of an id that isn't a device
+    are only counted, as ``orphan_rows``.
+    """
     sizes = lowest_per_key(tables.metadata, "devid", "dmid")
     name_counts = tables.devices.groupBy("devname").agg(F.count("*").alias("n_named"))
     facts = (

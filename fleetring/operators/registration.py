@@ -13,7 +13,12 @@ from fleetring.scale.numbering import number_rows
 
 
 def judge_requests(requests: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add the requested ``numrows`` and an ``outcome``. The first sound request gets a new name."""
+    """Add the requested ``numrows`` and an ``outcome``.
+
+    A request with a null field is ``incomplete``, and one for an impossible ring has a
+    ``bad_capacity``. The first sound request for a new name is ``registered``; any other is a
+    ``duplicate``.
+    """
     incomplete = F.expr(
         "serialnum IS NULL OR devname IS NULL OR interval_s IS NULL OR retention_h IS NULL"
     )

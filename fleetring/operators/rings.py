@@ -101,9 +101,9 @@ def slot_grid(sizes: DataFrame) -> DataFrame:
         "devid", "numrows", F.explode(F.sequence(F.lit(1), size, F.lit(GRID_CHUNK))).alias("first")
     )
     positions = F.sequence("first", F.least(F.col("first") + (GRID_CHUNK - 1), size))
-    return chunks.repartition("devid", "first").select(
-        "devid", F.explode(positions.cast("array<int>")).alias("rrid")
-    )
+    # A fixed number of partitions, as Spark would merge these tiny rows before they expand.
+    spread_out = chunks.repartition(sizes.sparkSession.sparkContext.defaultParallelism, "devid", "first")
+    return spread_out.select("devid", F.explode(positions.cast("array<int>")).alias("rrid"))
 
 
 def dense_rings(tables: StoreTables) -> DataFrame:

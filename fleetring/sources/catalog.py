@@ -63,6 +63,20 @@ class Catalog:
         if "key" not in change.base.tables[name]:
             change.replace(name, change.base.read(name)).commit()
 
+    def unused_folders(self) -> list[str]:
+        """Table folders that were replaced or never committed, for a clean-up job to remove.
+
+        Queries on older snapshots may still be reading them.
+        """
+        snapshot = self.snapshot()
+        return [
+            f"{self.folder.path}/{name}/{folder}"
+            for name, table in snapshot.tables.items()
+            if self.folder.exists(name)
+            for folder in self.folder.names(name)
+            if folder < f"{snapshot.version + 1:010d}" and f"{name}/{folder}" not in table["folders"]
+        ]
+
     def after_commit(self) -> None:
         """Called when a commit through this object has become visible."""
 

@@ -23,6 +23,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._entry(name))
 
+    def names(self, inside: str = "") -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._entry(inside))]
+
     def n_bytes(self) -> int:
         return self._fs.getContentSummary(self._entry("")).getLength()
 

@@ -59,6 +59,15 @@ def test_consolidating_keeps_the_rows(spark, catalog):
     assert_same_rows(catalog.read("a"), [(0,), (0,), (1,)])
 
 
+def test_only_replaced_and_abandoned_folders_are_unused(spark, catalog):
+    replaced = catalog.begin().replace("a", spark.range(1)).commit()
+    abandoned = catalog.begin().append("a", spark.range(2)).preview()
+    catalog.save("a", spark.range(3))
+    catalog.begin().append("a", spark.range(4)).write()
+    assert sorted(catalog.unused_folders()) == abandoned.paths("a")
+    assert replaced.read("a").count() == 1
+
+
 def test_rows_of_another_schema_are_refused(spark, catalog):
     catalog.save("a", spark.range(1))
     with pytest.raises(ValueError, match="bigint"):

@@ -108,10 +108,11 @@ def test_compaction_drops_only_what_no_ring_shows(store, feed, odd_fleet):
     assert_same_rows(unroll_ring(store.tables()), brute_force.loaded(odd_fleet).history())
 
 
-def test_loading_goes_on_after_the_rings_were_rewritten(spark, store, feed, odd_fleet):
+def test_loading_goes_on_after_the_rings_were_rewritten(store, feed, odd_fleet):
     early = F.unix_micros("arrival_ts") < START + 2 * DAY
     ingest.load_feed(store, feed.where(early))
-    maintenance.restore_slots(store, read_table(spark, odd_fleet.path, "slot_writes").limit(0))
+    maintenance.fold_readings(store)
+    assert store.read("readings").isEmpty()
     ingest.load_feed(store, feed.where(~early))
     assert_same_rows(unroll_ring(store.tables()), brute_force.loaded(odd_fleet).history())
 
