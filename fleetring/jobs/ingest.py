@@ -92,8 +92,8 @@ def quarantine_rejects(store: RingStore, feed: DataFrame, source: str = "feed")
         return
     feed = _with_record_no(feed)
     with scratch_scope():
-        rejects = admission.refused(admission.judge_feed(feed, StoreState(change.base).rings))
-        _stage_quarantine(change, admission.with_payloads(rejects, feed), source, feed)
+        rejects = admission.rejects(feed, StoreState(change.base).rings)
+        _stage_quarantine(change, rejects, source, feed)
         change.commit()
 
 

@@ -51,17 +51,14 @@ def judge_feed(feed: DataFrame, rings: DataFrame, blocks: Blocks | None = None)
     ``with_payloads`` to get back those that are needed.
     """
     blocks = blocks or Blocks.measure(feed, ["devname"])
-    checked = parse_payloads(blocks.spread(feed, "devname")).select(
-        *delivery_key(feed), "devname", "arrival_ts", _payload_fault(F.col("is_json")).alias("reason")
-    )
-    device_fault = (
-        F.when(F.isnull("devid"), "unknown_device")
-        .when(~F.col("ready"), "not_ready")
-        .when(F.col("arrival_ts") < F.col("cursor_time"), "late")
-    )
-    distinct = blocks.gather(checked, "devname").distinct()
-    resolved = resolve_devices(distinct, rings.drop("serialnum", "dmid", "swept_from"), blocks=blocks)
-    return resolved.withColumn("reason", F.coalesce("reason", device_fault))
+    narrow = _judge_payloads(feed, blocks).drop("datastring")
+    return _judge_devices(blocks.gather(narrow, "devname").distinct(), rings, blocks)
+
+
+def rejects(feed: DataFrame, rings: DataFrame) -> DataFrame:
+    """The rows that ``judge_feed`` refuses, with their payloads."""
+    blocks = Blocks.measure(feed, ["devname"])
+    return drop_repeats(refused(_judge_devices(_judge_payloads(feed, blocks), rings, blocks)))
 
 
 def admitted(verdicts: DataFrame) -> DataFrame:
@@ -98,5 +95,21 @@ def judge_lines(lines: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def _judge_payloads(feed: DataFrame, blocks: Blocks) -> DataFrame:
+    reason = _payload_fault(F.col("is_json")).alias("reason")
+    parsed = parse_payloads(blocks.spread(feed, "devname"))
+    return parsed.select(*delivery_key(feed), "devname", "datastring", "arrival_ts", reason)
+
+
+def _judge_devices(rows: DataFrame, rings: DataFrame, blocks: Blocks) -> DataFrame:
+    fault = (
+        F.when(F.isnull("devid"), "unknown_device")
+        .when(~F.col("ready"), "not_ready")
+        .when(F.col("arrival_ts") < F.col("cursor_time"), "late")
+    )
+    resolved = resolve_devices(rows, rings.drop("serialnum", "dmid", "swept_from"), blocks=blocks)
+    return resolved.withColumn("reason", F.coalesce("reason", fault))
+
+
 def _payload_fault(is_json: Column) -> Column:
     return F.when(F.isnull("datastring"), "null_payload").when(~is_json, "invalid_json")

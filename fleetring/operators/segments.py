@@ -14,6 +14,9 @@ from fleetring.schemas import SERIES
 
 # Added to the allowed error, so that rounding never keeps the points of a constant series.
 SLACK = 1e-6
+# A zigzag can lose one point per split. Beyond this depth, long stretches are split near their middle.
+MAX_FREE_SPLITS = 48
+LONG_STRETCH = 256
 
 
 def level_shifts(
@@ -102,14 +105,18 @@ def compress_series(points: DataFrame, blocks: Blocks, error_share: float = 0.05
 
         inner = np.flatnonzero(~kept)
         left, right = (ends - lengths)[owner[inner]], ends[owner[inner]] - 1
+        depth = 0
         while len(inner):
             share = (at[inner] - at[left]) / (at[right] - at[left])
             error = np.abs(value[inner] - value[left] - (value[right] - value[left]) * share)
             opens = np.diff(left, prepend=-1) != 0
             firsts, stretch = np.flatnonzero(opens), np.cumsum(opens) - 1
-            worst = np.maximum.reduceat(error, firsts)[stretch]
-            pivot = np.minimum.reduceat(np.where(error == worst, inner, len(at)), firsts)[stretch]
-            splits = worst > allowed.to_numpy()[owner[inner]]
+            splits = np.maximum.reduceat(error, firsts)[stretch] > allowed.to_numpy()[owner[inner]]
+            if (depth := depth + 1) > MAX_FREE_SPLITS:
+                off_centre = 2 * np.abs(2 * inner - left - right) > right - left
+                error[off_centre & (right - left > LONG_STRETCH)] = -1
+            is_worst = error == np.maximum.reduceat(error, firsts)[stretch]
+            pivot = np.minimum.reduceat(np.where(is_worst, inner, len(at)), firsts)[stretch]
             kept[pivot[splits]] = True
             left, right = np.where(inner > pivot, pivot, left), np.where(inner < pivot, pivot, right)
             undecided = splits & (inner != pivot)

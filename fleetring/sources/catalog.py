@@ -133,10 +133,6 @@ class Transaction:
         self._tables = copy.deepcopy(base.tables)
         self._unwritten: dict[str, DataFrame] = {}
 
-    @property
-    def changes_tables(self) -> bool:
-        return self._tables != self.base.tables
-
     def claim(self, work: str) -> bool:
         """Record that this transaction does ``work``; false if a committed one already did."""
         return self.marks.setdefault(work, self.version) == self.version

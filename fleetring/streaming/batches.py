@@ -20,30 +20,41 @@ def start_batches(
     catalog: Catalog,
     checkpoint: str,
     stage: Callable[[Transaction, DataFrame], None],
+    *,
+    stateful: bool = False,
     **trigger: bool | str,
 ) -> StreamingQuery:
     """Start a query that lets ``stage`` add each new batch to a transaction.
 
     A batch that Spark replays after its commit is recognised and skipped, so the query may be
-    stopped or lost at any moment. ``trigger`` is passed on, as in ``availableNow=True``.
+    stopped or lost at any moment. Empty batches are skipped and the others cached, unless the
+    stream is ``stateful``: then ``stage`` must read its batch exactly once. ``trigger`` is passed
+    on, as in ``availableNow=True``.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def commit_once(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"stream:{query_id}"
         while batch_id > (change := catalog.begin()).marks.get(progress, -1):
             # If another job commits first, such as a registration, the batch is staged again.
             with suppress(ConcurrentCommit), scratch_scope():
                 stage(change, batch)
-                if change.changes_tables:
-                    change.marks[progress] = batch_id
-                    change.commit()
+                change.marks[progress] = batch_id
+                change.commit()
                 return
         # Stateful operators upstream finish a replayed batch only if its output is consumed.
         batch.write.format("noop").mode("append").save()
 
+    def commit_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            if batch.persist().count():
+                commit_once(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).foreachBatch(apply).start()
+    writer = writer.trigger(**trigger) if trigger else writer
+    return writer.foreachBatch(commit_once if stateful else commit_cached).start()
 
 
 def drain_and_stop(query: StreamingQuery) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetring.functions.times import add_seconds
 from fleetring.jobs.repeats import undelivered
 from fleetring.operators import delivery
 from fleetring.operators.framing import split_lines
@@ -27,7 +28,7 @@ def stream_reporting_sessions(
     """Keep each name's stretches of reporting in ``sessions``. Late rows extend and join them."""
 
     def stage(change: Transaction, batch: DataFrame) -> None:
-        rows = undelivered(change, batch.drop("datastring")).distinct()
+        rows = undelivered(change, batch).distinct()
         earliest, latest = time_span(batch, "arrival_ts", margin_s=max_gap_s)
         nearby = change.base.read("sessions", SESSIONS).where(
             (F.col("last_ts") >= earliest) & (F.col("first_ts") <= latest)
@@ -41,7 +42,7 @@ def stream_reporting_sessions(
         joined = delivery.join_sessions(pieces, max_gap_s)
         change.upsert("sessions", joined, ["devname", "first_ts"], delete=pieces.where("stored"))
 
-    feed = read_landing(output.spark, landing, FEED)
+    feed = read_landing(output.spark, landing, FEED).drop("datastring")
     return start_batches(feed, output, checkpoint, stage, **trigger)
 
 
@@ -60,12 +61,12 @@ def stream_reconcile_lines(
     """
 
     def stage(change: Transaction, batch: DataFrame) -> None:
-        at = F.coalesce("landed_ts", "arrival_ts")
+        first, last = time_span(batch, F.coalesce("landed_ts", "arrival_ts"), tolerance_s)
         known = change.base.read("reconciled_lines", RECONCILED_LINES).where(
-            F.col("landed_ts").between(*time_span(batch, at, tolerance_s))
+            F.col("landed_ts").between(first, last)
         )
         earlier = change.base.read("deliveries", DELIVERIES).where(
-            F.col("arrival_ts").between(*time_span(batch, at, 2 * tolerance_s))
+            F.col("arrival_ts").between(add_seconds(first, -tolerance_s), add_seconds(last, tolerance_s))
         )
         delivered = batch.where(F.isnotnull("seq")).select(*earlier.columns).distinct()
         lines = (

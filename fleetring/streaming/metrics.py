@@ -103,7 +103,7 @@ def stream_latest_values(
     def stage(change: Transaction, changed: DataFrame) -> None:
         change.upsert("latest_values", changed, SERIES)
 
-    return start_batches(newest, output, checkpoint, stage, **trigger)
+    return start_batches(newest, output, checkpoint, stage, stateful=True, **trigger)
 
 
 def _values(feed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "100",
         # An odd zone shows up any job that relies on the session's being UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

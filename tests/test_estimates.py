@@ -15,8 +15,9 @@ from fleetring.models import forecast, offsets, onset, outages
 from fleetring.models.profiles import cluster_profiles
 from fleetring.operators.metrics import wide_readings
 from fleetring.operators.readings import ReadingLog
+from fleetring.operators.segments import compress_series
 from fleetring.plans import inputs, learning, series, states
-from fleetring.scale.blocks import BLOCK_ROWS_SETTING
+from fleetring.scale.blocks import BLOCK_ROWS_SETTING, Blocks
 from fleetring.schemas import SERIES
 from fleetring.sources.catalog import Catalog
 from tests.brute_force import series as brute_force
@@ -92,6 +93,18 @@ def test_compression_keeps_the_shape_with_few_points(spark, fleet, block_rows):
     assert len(set(rows)) == len(rows) <= 1.1 * yardstick
 
 
+def test_a_long_zigzag_is_thinned_without_quadratic_work(spark):
+    n_points, series_columns = 200_000, [f"'x' AS {name}" for name in SERIES]
+    zigzag = spark.range(n_points).selectExpr(
+        *series_columns, "timestamp_seconds(id) AS ts", "double(abs(id % 20 - 10)) AS value"
+    )
+    thinned = compress_series(zigzag, Blocks(n_keys=1, limit=n_points))
+    times, values = zip(*sorted(rows_of(thinned.select("ts", "value"))))
+    seconds = np.arange(n_points)
+    assert abs(np.interp(seconds * SECOND, times, values) - abs(seconds % 20 - 10)).max() <= 0.5 + 1e-6
+    assert len(times) <= 1.1 * n_points / 10
+
+
 def test_the_iterative_solver_finds_the_same_offsets(spark):
     rng = random.Random(9)
     fleet = Fleet("unused")
