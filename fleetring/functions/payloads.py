@@ -23,7 +23,6 @@ VALUE_TYPE = "decimal(38,12)"
 MEASUREMENT = f"struct<name:string,timemillis:bigint,value:{VALUE_TYPE},unit:string>"
 MEASUREMENT_AS_TEXT = "struct<name:string,timemillis:string,value:string,unit:string>"
 
-BARE_VALUE = r'"value"\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)'
 # Values that the typed parser mustn't see: it drops commas from quoted numbers, and a vast
 # exponent keeps it busy for minutes.
 UNUSUAL_VALUE = r'"value"\s*+:\s*+(?:"|[-\d.]++[eE])'
@@ -52,11 +51,6 @@ def has_unusual_value(text: Column) -> Column:
     return text.rlike(UNUSUAL_VALUE) | (text.contains("\\") & (first | second))
 
 
-def quote_values(text: Column) -> Column:
-    """Quote the values, so that the variant parser keeps every digit. Validity stays as it was."""
-    return F.regexp_replace(text, BARE_VALUE, '"value":"$1"')
-
-
 def to_long(text: Column) -> Column:
     return text.try_cast("long")
 

@@ -45,8 +45,6 @@ def slot_age(rrid: Operand, cursor_rrid: Operand, numrows: Operand = "numrows")
     return F.pmod(as_long(cursor_rrid) - as_long(rrid), as_long(numrows))
 
 
-def slot_time(
-    cursor_time: Column | str, age: Operand, interval_s: Operand = "interval_s"
-) -> Column:
+def slot_time(cursor_time: Column | str, age: Operand, interval_s: Operand = "interval_s") -> Column:
     """The time of a slot, counted back from the time of the cursor."""
     return add_seconds(cursor_time, -as_long(age) * as_long(interval_s))

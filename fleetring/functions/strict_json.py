@@ -16,6 +16,7 @@ SEAL = 2**62 + secrets.randbits(62)
 # Tokens of valid JSON text. Possessive quantifiers keep long strings off the regex stack.
 STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 NUMBER = r"[-\d][-+.\deE]*+"
+NON_INTEGER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)"
 
 # The variant type holds numbers of up to 38 digits exactly, unless they have an exponent.
 EXACT_DIGITS = 38
@@ -63,6 +64,15 @@ def member(envelope: Column, path: str, data_type: str) -> Column:
     return F.try_variant_get(envelope, f"$[0]{path}", data_type)
 
 
+def quote_non_integers(text: Column) -> Column:
+    """Quote the members that have a fraction or an exponent. Whether the text is valid doesn't change.
+
+    The variant parser would round some of them, and make others look like integers.
+    """
+    passed_over = rf'(?:[^":]++|{STRING}|:(?!\s*+{NON_INTEGER}))*+'
+    return F.regexp_replace(text, rf"\G({passed_over}:\s*+)({NON_INTEGER})", '$1"$2"')
+
+
 def root_type(valid_text: Column) -> Column:
     first = F.regexp_extract(valid_text, r"\S", 0)
     named = [F.when(first == start, name) for start, name in ROOT_TYPES.items()]

@@ -10,7 +10,7 @@ from fleetring.sources.catalog import Catalog
 
 STAGED_COLUMNS = ["line_id", "arrival_ts", "datastring", "devname", "devid"]
 STAGED_LINES = "line_id bigint, arrival_ts timestamp, datastring string, devname string, devid bigint"
-REFUSED_LINE_COLUMNS = ["line_id", "landed_ts", "raw_line", "outcome"]
+LINE_COLUMNS = ["line_id", "landed_ts", "raw_line"]
 
 
 def collect_captures(captures: DataFrame, output: Catalog) -> DataFrame:
@@ -33,32 +33,27 @@ def feed_lines_folder(output: Catalog) -> str:
 
 
 def stage_lines(lines: DataFrame | str, devices: DataFrame, staging: Catalog) -> DataFrame:
-    """Fill the tables ``staged_lines`` and ``refused_lines``, and return every line's outcome.
+    """Replace the table ``staged_lines``, add to ``refused_lines``, and return every line's outcome.
 
     ``lines`` is a table of feed lines or a folder of text files. A bad line never fails the load.
     """
     if isinstance(lines, str):
         lines = text.read_feed(staging.spark, lines)
     staged = F.col("outcome") == "staged"
-    judged = materialize(
-        admission.judge_lines(lines, devices).withColumn(
-            "raw_line", F.when(~staged, F.col("raw_line"))
-        )
-    )
+    refused_text = F.when(~staged, F.col("raw_line"))
+    judged = materialize(admission.judge_lines(lines, devices).withColumn("raw_line", refused_text))
     change = staging.begin().declare("staged_lines", STAGED_LINES)
     change.append("staged_lines", judged.where(staged).select(*STAGED_COLUMNS))
-    change.replace("refused_lines", judged.where(~staged).select(*REFUSED_LINE_COLUMNS)).commit()
+    refused = judged.where(~staged).select(*LINE_COLUMNS, "outcome")
+    change.upsert("refused_lines", refused, LINE_COLUMNS).commit()
     return judged.select(*STAGED_COLUMNS, "outcome")
 
 
 def screen_payloads(feed: DataFrame, output: Catalog) -> DataFrame:
     """Validate and normalise each distinct feed row. Bad ones go to ``refused_payloads`` as sent."""
     valid = F.col("verdict") == "valid"
-    checked = materialize(
-        admission.validate_payloads(admission.drop_repeats(feed)).withColumn(
-            "datastring", F.when(~valid, F.col("datastring"))
-        )
-    )
+    validated = admission.validate_payloads(admission.drop_repeats(feed))
+    checked = materialize(validated.withColumn("datastring", F.when(~valid, F.col("datastring"))))
     refused = checked.where(~valid).select(*feed.columns, "verdict")
     output.begin().upsert("refused_payloads", refused, admission.delivery_key(feed)).commit()
     return checked.drop("datastring")

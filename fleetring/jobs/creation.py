@@ -16,9 +16,7 @@ class RefusedInput(ValueError):
     """Rows that don't fit the schema or the constraints of a store table."""
 
 
-def open_store(
-    spark: SparkSession, root: str, adopt: Mapping[str, str] | None = None
-) -> RingStore:
+def open_store(spark: SparkSession, root: str, adopt: Mapping[str, str] | None = None) -> RingStore:
     """Open the store at ``root``, first creating the tables that are absent.
 
     A new table is empty, unless ``adopt`` names Parquet data for it. That data is used where it

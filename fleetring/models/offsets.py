@@ -27,8 +27,15 @@ RELATIVE_RESIDUAL = 1e-12
 
 def sensor_offsets(points: DataFrame, max_direct_hours: int = MAX_DIRECT_HOURS) -> DataFrame:
     """The ``bias`` of every series. Spans too long for a dense hour matrix are solved iteratively."""
-    hours = hourly_means(points).withColumn("n_hours", F.count("*").over(Window.partitionBy(*SERIES)))
-    hours = materialize(hours.withColumn("target", _less_shrunk(F.col("mean"))))
+    means = materialize(hourly_means(points))
+    # The levels absorb any shift of a whole hour. Removing one keeps large values from drowning the biases.
+    floors = materialize(means.groupBy(*FLEET_HOUR).agg(F.min("mean").alias("floor")))
+    hours = materialize(
+        means.join(floors, FLEET_HOUR)
+        .select(*SERIES, "hour", (F.col("mean") - F.col("floor")).alias("mean"))
+        .withColumn("n_hours", F.count("*").over(Window.partitionBy(*SERIES)))
+        .withColumn("target", _less_shrunk(F.col("mean")))
+    )
     equations = materialize(
         hours.groupBy(*FLEET_HOUR).agg(F.count("*").alias("n_series"), F.sum("target").alias("target"))
     )

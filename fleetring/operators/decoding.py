@@ -18,10 +18,9 @@ def parse_payloads(rows: DataFrame, *names: str) -> DataFrame:
     asked for. Only the rest go through the variant parser, which takes over twice as long.
     """
     fields = {name: payloads.FIELDS[name] for name in names}
-    text = regular_text = irregular_text = F.col("datastring")
-    if "sensors" in fields:
-        regular_text = F.when(~payloads.has_unusual_value(text), text)
-        irregular_text = payloads.quote_values(text)
+    text = F.col("datastring")
+    regular_text = F.when(~payloads.has_unusual_value(text), text) if "sensors" in fields else text
+    irregular_text = strict_json.quote_non_integers(text) if fields else text
 
     typed, regular = F.col("typed"), F.col("_regular")
     checks = (field.is_regular(typed[field.key]) for field in fields.values())

@@ -49,9 +49,7 @@ def state_daily_duration(bounded_events: DataFrame) -> DataFrame:
     """
     start, end, day = micros("start_time"), micros("until_time"), F.col("day_index")
     spells = (
-        bounded_events.withColumn(
-            "day_index", F.explode(F.when(end > start, times.days_touched(start, end)))
-        )
+        bounded_events.withColumn("day_index", F.explode(F.when(end > start, times.days_touched(start, end))))
         .groupBy(*DEVICE_STATE, day, "until_time")
         .agg(F.max(times.micros_on_day(start, end, day)).alias("covered"), F.count("*").alias("n"))
     )

@@ -19,9 +19,7 @@ def judge_requests(requests: DataFrame, devices: DataFrame) -> DataFrame:
     ``bad_capacity``. The first sound request for a new name is ``registered``; any other is a
     ``duplicate``.
     """
-    incomplete = F.expr(
-        "serialnum IS NULL OR devname IS NULL OR interval_s IS NULL OR retention_h IS NULL"
-    )
+    incomplete = F.expr("serialnum IS NULL OR devname IS NULL OR interval_s IS NULL OR retention_h IS NULL")
     fault = F.when(incomplete, "incomplete").when(F.isnull("numrows"), "bad_capacity")
     sized = requests.withColumn("numrows", retention_capacity("retention_h", "interval_s"))
     winners = (

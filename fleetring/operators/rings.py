@@ -167,9 +167,7 @@ def ring_gaps(tables: StoreTables) -> DataFrame:
     beyond_oldest = tables.rings.where("ready").select(*ring, as_long("numrows").alias("age"))
     ages = occupied.select(*ring, "age").unionByName(beyond_oldest)
     blocks = tables.blocks.recut(ages, ["devid"], ["age"])
-    paired = scan(
-        blocks.gather(ages, "devid").distinct(), ["devid"], ["age"], blocks, newer=previous("age")
-    )
+    paired = scan(blocks.gather(ages, "devid").distinct(), ["devid"], ["age"], blocks, newer=previous("age"))
     oldest, newest = F.col("age") - 1, F.coalesce(F.col("newer") + 1, F.lit(0))
     cursor_tick = as_long("cursor_rrid") - 1
     return paired.where(oldest >= newest).select(

@@ -26,9 +26,7 @@ def approx_metric_quantiles(points: DataFrame) -> DataFrame:
         .groupBy("period", *QUANTITY)
         .agg(F.sum("n").alias("n_points"), F.kll_merge_agg_double("sketch", KLL_K).alias("sketch"))
     )
-    estimates = {
-        name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in QUANTILES.items()
-    }
+    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in QUANTILES.items()}
     return merged.withColumns(estimates).drop("sketch")
 
 

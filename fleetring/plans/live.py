@@ -45,45 +45,35 @@ def stream_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return output.read("measurements", metrics.MEASUREMENTS)
 
 
-def stream_status_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_status_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a live table of status events."""
     output = inputs.output(spark, out_dir)
     _backfill(status.stream_status_events, data_dir, ["feed"], output)
     return output.read("status_events", status.STATUS_EVENTS)
 
 
-def stream_metric_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_metric_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep sliding one-hour fleet statistics of every metric."""
     output = inputs.output(spark, out_dir)
     _backfill(metrics.stream_metric_windows, data_dir, ["feed"], output)
     return output.read("metric_windows", metrics.METRIC_WINDOWS)
 
 
-def stream_latest_values(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_latest_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the newest value of every series."""
     output = inputs.output(spark, out_dir)
     _backfill(metrics.stream_latest_values, data_dir, ["feed"], output)
     return output.read("latest_values", metrics.LATEST_VALUES)
 
 
-def stream_reporting_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_reporting_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each device's stretches of continuous reporting."""
     output = inputs.output(spark, out_dir)
     _backfill(delivery.stream_reporting_sessions, data_dir, ["feed"], output)
     return output.read("sessions", delivery.SESSIONS)
 
 
-def stream_reconcile_lines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_reconcile_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match the standby collectors' lines against the main feed."""
     output = inputs.output(spark, out_dir)
     _backfill(delivery.stream_reconcile_lines, data_dir, ["feed_lines", "feed"], output)

@@ -66,25 +66,19 @@ def apply_retention(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def archive_evicted_slots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def archive_evicted_slots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the stored payloads that loading the feed overwrites or clears."""
     store = inputs.working_store(spark, data_dir, out_dir)
     ingest.archive_evictions(store, inputs.feed(spark, data_dir))
     return store.read("archive")
 
 
-def ingest_to_status_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def ingest_to_status_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed, and return the status events of the updated rings."""
     return history.retained_events(_loaded_store(spark, data_dir, out_dir).tables())
 
 
-def captures_to_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def captures_to_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Frame and load raw device output, and return the metrics of the updated rings."""
     store = inputs.working_store(spark, data_dir, out_dir)
     ingest.load_captures(store, read_table(spark, data_dir, "captures"))
@@ -111,9 +105,7 @@ def onboard_and_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest.replay_quarantine(store).drop("record_no")
 
 
-def ingest_legacy_rules(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def ingest_legacy_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the feed as the old loader would have, and return the occupied slots."""
     store = inputs.working_store(spark, data_dir, out_dir)
     maintenance.replay_under_legacy_rules(store, inputs.feed(spark, data_dir))

@@ -82,9 +82,7 @@ def state_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.state_follow_ups(inputs.reading_log(spark, data_dir).events())
 
 
-def approx_active_devices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def approx_active_devices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store hourly sketches of the devices in each state, and estimate their number from them."""
     hourly = sketches.hourly_device_sketches(decode_flags(spark, data_dir))
     return sketches.approx_active_devices(inputs.output(spark, out_dir).save("device_sketches", hourly))

@@ -25,9 +25,7 @@ def register_devices(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return onboarding.register_devices(store, read_table(spark, data_dir, "device_requests"))
 
 
-def repair_registrations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def repair_registrations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert the cursors and empty slots that half-registered devices lack."""
     return onboarding.repair_registrations(inputs.working_store(spark, data_dir, out_dir))
 
@@ -65,9 +63,7 @@ def publish_views(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return publishing.fleet_overview(spark)
 
 
-def export_sorted_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def export_sorted_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the metrics view as ordered files, with each row's rank."""
     rows = metrics_view(spark, data_dir)
     return publishing.export_sorted_metrics(rows, inputs.output(spark, out_dir))

@@ -41,7 +41,7 @@ def overlap_join(
     """
     timed = items.withColumn("_start", F.timestamp_micros("item_from"))
     leaves = scan(timed, group, ["_start"], blocks, _rank=running(F.sum, 1)).drop("_start")
-    return _descend(ranges, _tree(leaves, group, blocks, []), on, group).drop("_rank", "_parent")
+    return _descend(ranges, _tree(leaves, group, []), on, group).drop("_rank", "_parent")
 
 
 def range_statistics(
@@ -57,13 +57,11 @@ def range_statistics(
     ``undivided`` is a further condition on a part's span, for callers that cut ranges into
     buckets. Aggregate the parts with ``combined_statistics``.
     """
-    ranked = scan(
-        points, group, ["ts"], blocks, _rank=running(F.sum, 1), value_before=previous("value")
-    )
+    ranked = scan(points, group, ["ts"], blocks, _rank=running(F.sum, 1), value_before=previous("value"))
     alone = dict.fromkeys(("sum_value", "min_value", "max_value"), F.col("value"))
     leaves = with_instant(ranked, "ts").withColumns(alone | {"n_points": F.lit(1).cast("long")})
     folds = [F.sum("sum_value").alias("sum_value"), *combined_statistics()]
-    levels = _tree(leaves.drop("ts", "value"), group, blocks, folds)
+    levels = _tree(leaves.drop("ts", "value"), group, folds)
     covered = F.expr("item_from >= range_from AND item_to <= range_to")
     settles = covered if undivided is None else covered & undivided
     return _descend(ranges, [level.drop("mean_value") for level in levels], on, group, settles)
@@ -95,9 +93,7 @@ def chain_intervals(
     return chained.drop("_reached", "_opens")
 
 
-def _tree(
-    leaves: DataFrame, group: Sequence[str], blocks: Blocks, folds: Sequence[Column]
-) -> list[DataFrame]:
+def _tree(leaves: DataFrame, group: Sequence[str], folds: Sequence[Column]) -> list[DataFrame]:
     """The levels of the tree from the top down, over leaves whose ``_rank`` counts from 1."""
     parent = F.shiftright("_rank", FAN_OUT_BITS)
     span = [F.min("item_from").alias("item_from"), F.max("item_to").alias("item_to")]
@@ -105,7 +101,7 @@ def _tree(
     highest_rank = levels[0].agg(F.max("_rank")).first()[0] or 0
     while highest_rank >> (FAN_OUT_BITS * len(levels)):
         nodes = levels[0].groupBy(*group, parent.alias("_rank")).agg(*span, *folds)
-        levels.insert(0, blocks.share(nodes))
+        levels.insert(0, materialize(nodes))
     return [level.withColumn("_parent", parent) for level in levels]
 
 

@@ -61,7 +61,5 @@ def as_of(
         allowMissingColumns=True,
     )
     blocks = blocks or Blocks.measure(both, keys, [at])
-    found = scan(
-        both, keys, [at, "_is_mark"], blocks, before=last_seen("_mark"), after=next_seen("_mark")
-    )
+    found = scan(both, keys, [at, "_is_mark"], blocks, before=last_seen("_mark"), after=next_seen("_mark"))
     return found.where("_is_mark = 0").drop("_is_mark", "_mark")

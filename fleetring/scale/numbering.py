@@ -15,9 +15,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     partition. Writing fixes the ids even if an executor is lost later.
     """
     ids = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ordered = materialize(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(ids)
-    )
+    ordered = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(ids))
     # One row per shuffle partition, which bounds both the window and the broadcast.
     sizes = ordered.groupBy("_partition").agg(F.count("*").alias("_n"), F.max("_id").alias("_last"))
     offset = F.sum("_n").over(Window.orderBy("_partition")) - F.col("_last")

@@ -37,9 +37,7 @@ def previous(value: Operand) -> Scanned:
 
 def following(value: Operand) -> Scanned:
     """The value in the row after."""
-    return Scanned(
-        as_column(value), lambda name, rows: F.lead(name).over(rows), F.min_by, from_later=_lag
-    )
+    return Scanned(as_column(value), lambda name, rows: F.lead(name).over(rows), F.min_by, from_later=_lag)
 
 
 def last_seen(value: Operand, strictly: bool = False) -> Scanned:

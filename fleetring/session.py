@@ -22,9 +22,7 @@ PARQUET_BYTES_PER_PARTITION = 32 << 20
 MAX_SHUFFLE_PARTITIONS = 400_000
 
 
-def build_session(
-    master: str | None = None, settings: dict[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. The settings affect speed only; any session gives equal results."""
     builder = SparkSession.builder.appName("fleetring").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

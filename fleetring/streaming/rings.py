@@ -23,9 +23,7 @@ PLACEMENTS = (
 )
 
 
-def stream_ingest(
-    landing: str, store: RingStore, checkpoint: str, **trigger: bool | str
-) -> StreamingQuery:
+def stream_ingest(landing: str, store: RingStore, checkpoint: str, **trigger: bool | str) -> StreamingQuery:
     """Load the feed files that land in a folder. A row older than its device's newest is late."""
 
     def stage(change: Transaction, batch: DataFrame) -> None:

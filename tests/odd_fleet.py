@@ -69,6 +69,9 @@ ODD_PAYLOADS = [
     '{"status":-1,"status masks":{"panic":-9223372036854775808,"sensor_fault":"2","a\\"b":1}}',
     '{"status":"6","status masks":{"link_down":null,"sensor_fault":1,"sensor_fault":2}}',
     '{"status":9223372036854775808,"status masks":{"sensor_fault":2,"link_down":2.5}}',
+    '{"status":2.0,"status masks":{"sensor_fault":2,"link_down":4e0},"x":":1.5"}',
+    '{"output":[{"sensor":1.0,"data":[{"name":"t","timemillis":5.0,"value":5.0}]}]}',
+    "{1.5:2}",
     '{"note":"lid \\"B\\": 12, \\\\","a.b":{"":[[1,"2"],{}]},"a":{"b":\t-3},"\\u00b5":1000}',
 ]
 

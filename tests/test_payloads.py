@@ -42,7 +42,7 @@ def damaged_payloads():
     texts = [piece for cut in range(len(REGULAR) + 1) for piece in (REGULAR[:cut], REGULAR[cut:])]
     for _ in range(6000):
         at = rng.randrange(len(REGULAR) + 1)
-        insert = rng.choice([*"{}[]\",:\\ \t\n\x00-+7/'", "", "null", "NaN", "/**/", "\ufeff"])
+        insert = rng.choice([*"{}[]\",:\\ \t\n\x00-+.e07/'", "", "null", "NaN", "/**/", "\ufeff"])
         texts.append(REGULAR[:at] + insert + REGULAR[at + rng.randrange(3) :])
     return texts + ODD_PAYLOADS
 
