@@ -1,8 +1,10 @@
 """Table handling that the corpus operators share: name clashes, scratch tables and joins."""
 
+import pickle
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fleetring.scale.scratch import scratch_folder, scratch_scope
@@ -18,10 +20,10 @@ def set_aside(table: DataFrame, **inputs: Column) -> DataFrame:
 
 
 def restore(table: DataFrame, worked: DataFrame, *results: str) -> DataFrame:
-    """Undo ``set_aside``: the table's own columns, then the results, which replace their namesakes."""
-    replaced = {name.lower() for name in results}
-    held = [F.col(f"_held_{at}").alias(name) for at, name in enumerate(table.columns) if name.lower() not in replaced]
-    return worked.select(*held, *results)
+    """Undo ``set_aside``. A result takes the place of the table's column of that name, or else comes last."""
+    pending = {name.lower(): F.col(name) for name in results}
+    own = [pending.pop(name.lower(), F.col(f"_held_{at}").alias(name)) for at, name in enumerate(table.columns)]
+    return worked.select(*own, *pending.values())
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -33,6 +35,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouped(rows: DataFrame, key: str) -> GroupedData:
+    """Group rows that cost far more than their bytes suggest, so Spark mustn't merge their partitions."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key)
+
+
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
     before = spark.conf.get(SHUFFLE_CLEANUP)
@@ -60,3 +67,18 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; else it takes a shuffled join."""
     size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
+class _WithCode:
+    """Unpickles as the value that it wraps, with the code of that value's classes included."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size. A Python worker keeps its copy from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(value))

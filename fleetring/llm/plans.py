@@ -7,11 +7,14 @@ They read ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, tox
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetring.llm import mixing, quality, sharding, urls
+from fleetring.llm import mixing, near_duplicates, packing, quality, repeats, sharding, token_counts, toxicity, urls
 from fleetring.llm.columns import whole_text
 from fleetring.llm.frames import broadcast_if_small, stored
+from fleetring.llm.vocabulary import tokenizer_path
 from fleetring.sources.tables import table_path
 
+TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 N_SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 LISTED_URLS = {
@@ -73,3 +76,52 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter, chosen by id, is held out of training to measure accuracy."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = toxicity.fit_toxicity(_labelled(docs.where(~held_out), data_dir, "toxic"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """The documents' pieces with their ids and a checksum of them, placed in sequences of one context each."""
+    packed = packing.pack_documents(docs, tokenizer_path(TOKENIZER), packing.BestFit(tokens=CONTEXT_TOKENS))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack(read(spark, data_dir, "documents")).drop("ids")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs at a similarity of 0.8, and whether it is the one to keep."""
+    docs = read(spark, data_dir, "documents")
+    groups = near_duplicates.group_near_duplicates(docs, near_duplicates.MinHash(shingle_words=2))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 or more bytes of an earlier one, and a digest of the rest."""
+    return repeats.find_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds one context."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_prefix_tokens(docs, tokenizer_path(TOKENIZER)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
