@@ -152,7 +152,8 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         found = found.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         return found.withColumn("spans", _merged(F.col("spans")))
 
-    spans = broadcast_if_small(stored_result(spark, find), 48 + 32 * F.size("spans"))
+    # Most documents have a span, so this table grows with the corpus and is no case for a broadcast.
+    spans = stored_result(spark, find)
     none = F.array().cast("array<struct<start int, end int>>")
     return rows.join(spans, ["rank", "text_hash"], "left").withColumn("spans", F.coalesce("spans", none))
 
