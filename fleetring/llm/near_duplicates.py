@@ -21,6 +21,7 @@ from fleetring.llm.columns import document_key, whole_text
 from fleetring.llm.frames import broadcast_if_small, restore, set_aside, stored, stored_result
 from fleetring.llm.linking import spanning_edges
 from fleetring.llm.stars import star_components
+from fleetring.scale.joins import lookup
 
 KEY = "key struct<doc_id long, text_hash long>"
 # Signatures may fall this many standard errors short of the threshold and still be checked in full.
@@ -153,12 +154,12 @@ def _leaders(docs: DataFrame, scheme: MinHash) -> DataFrame:
         members = suspects.select("group", "node", "weight")
         stars = star_components(spanning_edges(members, payloads, scheme.sets_overlap, scheme.block_bytes))
 
-        linked = suspects.join(_with_roots(stars), "node")
-        eldest = linked.groupBy("root").agg(F.min("first").alias("eldest"))
-        led = sets.join(linked.join(eldest, "root").select("digest", "eldest"), "digest", "left")
+        linked = stored(suspects.join(_with_roots(stars), "node"))
+        eldest = stored(linked.groupBy("root").agg(F.min("first").alias("eldest")))
+        led = sets.join(lookup(linked, eldest, ["root"], salt_by="node").select("digest", "eldest"), "digest", "left")
         led = stored(led.select("digest", F.coalesce("eldest.key", "first.key").alias("leader")))
         documents = signed.groupBy("key", "n_shingles", "digest").agg(F.count("*").alias("n_rows"))
-        documents = documents.join(led, "digest", "left")
+        documents = lookup(stored(documents), led, ["digest"], "left", salt_by="key")
         return documents.select("key", "n_rows", "n_shingles", F.coalesce("leader", "key").alias("leader"))
 
     return stored_result(docs.sparkSession, find)

@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is a minimum
-per node and a join, so the neighbours of a hub are never gathered in one place.
+per node and a salted join, so the neighbours of a hub are never gathered in one place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.llm.frames import stored
+from fleetring.scale.joins import lookup
 
 
 def star_components(edges: DataFrame) -> DataFrame:
@@ -18,24 +19,25 @@ def star_components(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
     links = stored(ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low").distinct())
     while not _are_stars(links):
-        links = stored(_small_star(_large_star(links)))
+        links = stored(_small_star(stored(_large_star(links))))
     return links.toDF("node", "root")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+    return stored(links.groupBy("high").agg(F.min("low").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the least of itself and its neighbours."""
     least = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return lookup(links, least, ["low"], "left", salt_by="high").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_least_neighbours(links), "high").select(moved, "least").toDF("high", "low").distinct()
+    joined = lookup(links, _least_neighbours(links), ["high"], salt_by="low")
+    return joined.select(moved, "least").toDF("high", "low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
