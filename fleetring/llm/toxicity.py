@@ -26,12 +26,14 @@ STATE = "feature int, z float, root_n float"
 class Features:
     """The words of a text, and its word pairs up to ``max_skip`` words apart, hashed to ``bits`` bits.
 
+    A word counts both whole and cut to ``stem_chars``, so that its inflections share their evidence.
     Words take the lower half of the table and pairs the upper. Pairs far outnumber words and are
     mostly noise, so a word that is present has value 1 and a pair ``pair_value``.
     """
 
     bits: int = 22
     max_skip: int = 2
+    stem_chars: int = 4
     pair_value: float = 0.3
 
     def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -43,13 +45,14 @@ class Features:
             words = batches.split_words(batches.binary_array(blanked[data], offsets).cast(pa.string()))
             bare = pc.utf8_lower(pc.utf8_trim(words.vocabulary, "¡«»¿–—‘’‚“”„…"))
             hashes = batches.hash_strings(bare)[words.codes]
+            stems = ~batches.hash_strings(pc.utf8_slice_codeunits(bare, 0, self.stem_chars))[words.codes]
             for start, end in zip(words.offsets, words.offsets[1:]):
-                yield self._hashed(hashes[start:end])
+                yield self._hashed(hashes[start:end], stems[start:end])
 
-    def _hashed(self, words: np.ndarray) -> np.ndarray:
+    def _hashed(self, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
         pairs = [words[:-gap] * np.uint64(2 * gap + 1) + words[gap:] for gap in range(1, self.max_skip + 2)]
-        slots = (np.concatenate([words, *pairs]) >> np.uint64(65 - self.bits)).astype(np.int32)
-        slots[len(words) :] += 1 << (self.bits - 1)
+        slots = (np.concatenate([words, stems, *pairs]) >> np.uint64(65 - self.bits)).astype(np.int32)
+        slots[2 * len(words) :] += 1 << (self.bits - 1)
         slots = np.sort(np.append(slots, np.int32(BIAS)))
         return slots[batches.run_starts(slots)]
 

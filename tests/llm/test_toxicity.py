@@ -38,9 +38,9 @@ def test_updates_equal_the_published_rule():
     assert state[0] == pytest.approx(z, abs=1e-4) and state[1] ** 2 == pytest.approx(n, abs=1e-4)
 
 
-def test_features_are_words_and_near_pairs_without_case_or_punctuation():
+def test_features_are_words_stems_and_near_pairs_without_case_or_punctuation():
     plain, dressed, empty = Features().of(pa.array(["a b c d é", " A, b «C» (d)\nÉ! ", ""]))
-    assert plain.tolist() == dressed.tolist() and len(plain) == 1 + 5 + 4 + 3 + 2
+    assert plain.tolist() == dressed.tolist() and len(plain) == 1 + 2 * 5 + 4 + 3 + 2
     assert empty.tolist() == [0]
 
 
