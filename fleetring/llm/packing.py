@@ -20,6 +20,7 @@ from fleetring.llm.columns import whole_text
 from fleetring.llm.frames import restore, set_aside, share, stored
 from fleetring.llm.vocabulary import Vocabulary
 
+SLICE_BYTES = 4 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -107,7 +108,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
     vocabulary = share(docs.sparkSession, Vocabulary(tokenizer_file))
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.slices(chunks, "text"):
+        for batch in batches.slices(chunks, "text", SLICE_BYTES):
             ids, offsets = vocabulary.value.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             first_pieces = batches.offsets_of(-(-sizes // max_tokens))

@@ -9,8 +9,7 @@ import json
 import unicodedata
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import cache, cached_property, lru_cache
-from itertools import accumulate
+from functools import cached_property, lru_cache
 from operator import sub
 
 import numpy as np
@@ -25,7 +24,8 @@ from fleetring.llm.frames import restore, set_aside, share
 from fleetring.llm.vocabulary import Vocabulary, WordMemo
 
 REMEMBERED_PAIRS = 1 << 17
-SLICE_BYTES = 1 << 20
+# How byte-level vocabularies spell the bytes 0x80 to 0xBF, which continue a UTF-8 character.
+INSIDE_A_CHARACTER = frozenset(map(chr, [*range(0xA1, 0xC0), *range(0x122, 0x144)]))
 
 
 def _pair_test(model: BPE, tokens: dict[str, int], mark: str):
@@ -41,11 +41,8 @@ def _pair_test(model: BPE, tokens: dict[str, int], mark: str):
 class _PieceTable:
     """The table for one piece of a word. It keeps the rows that the next piece has in common with it."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        model = json.loads(vocabulary.tokenizer.to_str())["model"]
-        unmarked = BPE(model["vocab"], [tuple(pair) for pair in model["merges"]])
-        self._inner = _pair_test(unmarked, model["vocab"], "")
-        self._final = _pair_test(vocabulary.tokenizer.model, model["vocab"], vocabulary.word_end)
+    def __init__(self, inner, final):
+        self._inner, self._final = inner, final
         self._symbols = ""
         # Per prefix: its last token and count if the word goes on, and its count if the word ends there.
         self._last, self._going_on, self._ended = [""], [0], [0]
@@ -85,12 +82,13 @@ class PrefixCounter:
         self._memo = WordMemo()
 
     @cached_property
-    def _tools(self):
+    def _piece_tables(self) -> tuple[_PieceTable, _PieceTable]:
+        """One for the first pieces of words, which come in alphabetical order, and one for the others."""
         tokenizer = self._vocabulary.tokenizer
-        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        # Cut short, a contraction or a special token splits in another way than it does whole.
-        unstable = ["'", *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
-        return _PieceTable(self._vocabulary), normalize, cache(normalize), tokenizer.pre_tokenizer, unstable
+        model = json.loads(tokenizer.to_str())["model"]
+        inner = _pair_test(BPE(model["vocab"], [tuple(pair) for pair in model["merges"]]), model["vocab"], "")
+        final = _pair_test(tokenizer.model, model["vocab"], self._vocabulary.word_end)
+        return _PieceTable(inner, final), _PieceTable(inner, final)
 
     def tables(self, texts: pa.Array) -> pa.Array:
         """For each text, the counts of its prefixes of 0, 1, 2, ... code points."""
@@ -99,29 +97,40 @@ class PrefixCounter:
         chars, offsets = data[leads], np.searchsorted(leads, offsets)
         steps = np.zeros(len(chars), np.int32)
         in_word = (chars != 0x20) & ((chars < 0x09) | (chars > 0x0D))
-        steps[in_word] = self._memo.expand(batches.split_words(texts), lambda new: map(self._steps, new))[0]
+        steps[in_word] = self._memo.expand(batches.split_words(texts), self._steps)[0]
         counts = np.cumsum(np.insert(steps, offsets[:-1], 0), dtype=np.int32)
         offsets += np.arange(len(offsets))
         counts -= np.repeat(counts[offsets[:-1]], np.diff(offsets))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), counts)
 
-    def _steps(self, word: str) -> Iterator[int]:
+    def _steps(self, word: str) -> list[int]:
         """By how much each character of a word changes the count."""
-        table, normalize, normalize_char, splitter, unstable = self._tools
-        normal = "".join(map(normalize_char, word))
-        composes = not word.isascii() and (len(normal) != len(word) or normal != normalize(word))
-        if composes or any(map(word.__contains__, unstable)):
+        if (pieces := self._pieces(word)) is None:
             counts = self._recounted(word)
-        else:
-            counts = [0]
-            for symbols, (start, end) in splitter.pre_tokenize_str(normal):
-                before, by_byte = counts[-1], table.counts(symbols)
-                ends = range(1, len(symbols) + 1)
-                if len(symbols) > end - start:
-                    ends = accumulate(len(char.encode()) for char in normal[start:end])
-                counts += [before] * (start + 1 - len(counts)) + [before + by_byte[at] for at in ends]
-            counts += counts[-1:] * (len(word) + 1 - len(counts))
-        return map(sub, counts[1:], counts)
+            return [*map(sub, counts[1:], counts)]
+        steps, (table, other_table) = [], self._piece_tables
+        for symbols in pieces:
+            counts, table = table.counts(symbols), other_table
+            if not symbols.isascii():
+                counts = [count for count, symbol in zip(counts, symbols + " ") if symbol not in INSIDE_A_CHARACTER]
+            steps += map(sub, counts[1:], counts)
+        return steps
+
+    def _pieces(self, word: str) -> list[str] | None:
+        """The byte symbols of a word's pieces; None unless each prefix has just these pieces, cut short.
+
+        That fails inside a contraction or a special token, and where characters compose or vanish.
+        """
+        vocabulary = self._vocabulary
+        if "'" in word or not word.isprintable():
+            return None
+        if (pieces := vocabulary.plain_pieces(word)) is not None:
+            return pieces
+        normalize = vocabulary.tokenizer.normalizer.normalize_str if vocabulary.tokenizer.normalizer else str
+        normal = normalize(word)
+        if [*normal] != [*map(normalize, word)] or any(token in word for token in vocabulary.special_tokens):
+            return None
+        return [symbols for symbols, _ in vocabulary.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def _recounted(self, word: str) -> list[int]:
         """The table of a word whose prefixes normalize or split differently from the word itself.
@@ -154,7 +163,7 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     counter = share(docs.sparkSession, PrefixCounter(Vocabulary(tokenizer_file)))
 
     def tabulate(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.slices(chunks, "text", SLICE_BYTES):
+        for batch in batches.slices(chunks, "text"):
             yield batch.append_column("prefix_tokens", counter.value.tables(batch["text"])).drop_columns("text")
 
     rows = set_aside(docs, text=whole_text())

@@ -2,21 +2,23 @@
 
 import json
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+import re
+from collections.abc import Callable
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetring.llm import batches
 
-MEMO_BYTES = 96 << 20
-MEMO_ENTRY_BYTES = 130
-# The library's result objects are large, so words are encoded this many at a time.
-WORDS_PER_CALL = 4096
+MEMO_BYTES = 48 << 20
+# Below this code point there are no combining marks, so each character normalizes by itself.
+PLAIN_CHARS = 0x300
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,27 +27,33 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Remembers a list of integers for each word, in bounded memory."""
+    """Remembers a list of integers for each word, in Arrow arrays of bounded size."""
 
     def __init__(self):
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
-
-    def expand(
-        self, words: batches.Words, compute: Callable[[list[str]], Iterable[Sequence[int]]]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The lists of all the words, end to end, and each text's offset. New words go to ``compute``."""
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = sorted((word for word in vocabulary if word not in self._known), key=str.lower)
-        computed = [array("i", numbers).tobytes() for numbers in compute(new)]
-        self._known.update(zip(new, computed))
-        self._bytes += sum(map(len, new)) + sum(map(len, computed)) + MEMO_ENTRY_BYTES * len(new)
-
-        data, offsets = batches.bytes_of(pa.array([self._known[word] for word in vocabulary], pa.large_binary()))
-        starts, lengths = (offsets // 4)[words.codes], (np.diff(offsets) // 4)[words.codes]
-        return data.view(np.int32)[batches.ranges(starts, lengths)], batches.offsets_of(lengths)[words.offsets]
+        self._words, self._lists = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.int32()))
+
+    def expand(self, words: batches.Words, compute: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of all the words, end to end, and each text's offset.
+
+        New words go to ``compute`` in alphabetical order, so that neighbours share their prefixes.
+        """
+        if self._words.nbytes + self._lists.nbytes > MEMO_BYTES:
+            # Common words are met early, so the older half is the one to keep.
+            self._words, self._lists = self._words[: len(self._words) // 2], self._lists[: len(self._words) // 2]
+        vocabulary = words.vocabulary.cast(pa.large_string())
+        entry = np.full(len(vocabulary) + 1, -1)
+        entry[pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()] = np.arange(len(self._words))
+        new = np.flatnonzero(entry[:-1] < 0)
+        new = new[pc.sort_indices(pc.ascii_lower(vocabulary.take(new))).to_numpy()]
+        entry[new] = len(self._words) + np.arange(len(new))
+        computed = pa.array(map(compute, vocabulary.take(new).to_numpy(zero_copy_only=False)), self._lists.type)
+        self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
+        self._lists = pa.concat_arrays([self._lists, computed])
+
+        offsets = self._lists.offsets.to_numpy()
+        starts, lengths = offsets[entry].take(words.codes), (offsets[entry + 1] - offsets[entry]).take(words.codes)
+        values = self._lists.values.to_numpy().take(batches.ranges(starts, lengths))
+        return values, batches.offsets_of(lengths)[words.offsets]
 
 
 class Vocabulary:
@@ -63,6 +71,37 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def special_tokens(self) -> list[str]:
+        return [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _plain_rules(self) -> tuple[Callable, Callable, list[str], list[str]]:
+        """The file's own split pattern, and the normal form and byte symbols of each plain character."""
+        tokenizer, chars = self.tokenizer, [*map(chr, range(PLAIN_CHARS))]
+        normal = [tokenizer.normalizer.normalize_str(char) if tokenizer.normalizer else char for char in chars]
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        symbols = [spelling.pre_tokenize_str(char)[0][0] for char in chars]
+        opens_special = {token[0] for token in self.special_tokens}
+        plain = "".join(char for char, form in zip(chars, normal) if form in chars and char not in opens_special)
+        match json.loads(self.definition)["pre_tokenizer"]:
+            case {
+                "pretokenizers": [
+                    {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            }:
+                return re.compile(f"[{re.escape(plain)}]*").fullmatch, regex.compile(pattern).findall, normal, symbols
+        return lambda word: False, None, normal, symbols
+
+    def plain_pieces(self, word: str) -> list[str] | None:
+        """The byte symbols of the pieces that a word is encoded in; None unless its characters are plain.
+
+        The library takes three times as long to split a word as to encode the pieces.
+        """
+        is_plain, split, normal, symbols = self._plain_rules
+        return [piece.translate(symbols) for piece in split(word.translate(normal))] if is_plain(word) else None
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end and without special tokens, and each text's offset.
 
@@ -70,13 +109,13 @@ class Vocabulary:
         each distinct word is encoded only once.
         """
         if self.word_end:
-            return self._memo.expand(batches.split_words(texts), self._ids)
-        lists = pa.array(self._ids(texts.to_pylist()), pa.large_list(pa.int32()))
+            return self._memo.expand(batches.split_words(texts), partial(self._word_ids, self.tokenizer.model.tokenize))
+        lists = pa.array(map(self._ids, texts.to_pylist()), pa.large_list(pa.int32()))
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()
 
-    def _ids(self, texts: list[str]) -> Iterable[list[int]]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for at in range(0, len(texts), WORDS_PER_CALL):
-            for encoding in self.tokenizer.encode_batch_fast(texts[at : at + WORDS_PER_CALL], add_special_tokens=False):
-                yield encoding.ids
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, tokenize: Callable, word: str) -> list[int]:
+        pieces = self.plain_pieces(word)
+        return self._ids(word) if pieces is None else [token.id for piece in pieces for token in tokenize(piece)]

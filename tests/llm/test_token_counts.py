@@ -31,6 +31,20 @@ def test_every_prefix_counts_as_if_it_were_encoded_alone(counter, vocabulary, en
     assert vocabulary.encode(pa.array(texts))[0].tolist() == [token for text in texts for token in encode(text)]
 
 
+def test_every_latin_character_is_split_as_the_library_splits_it(counter, vocabulary, encode):
+    texts = [f"a{char}b!{char}{char}1" for char in map(chr, range(0x380))]
+    wanted = [[len(encode(text[:end])) for end in range(len(text) + 1)] for text in texts]
+    assert counter.tables(pa.array(texts)).to_pylist() == wanted
+    assert vocabulary.encode(pa.array(texts))[0].tolist() == [token for text in texts for token in encode(text)]
+
+
+def test_words_that_the_memo_has_forgotten_are_encoded_again(encode, monkeypatch):
+    monkeypatch.setattr("fleetring.llm.vocabulary.MEMO_BYTES", 1000)
+    vocabulary = Vocabulary(tokenizer_path(TOKENIZER))
+    for _, text, _ in odd_rows():
+        assert vocabulary.encode(pa.array([text or ""]))[0].tolist() == encode(text)
+
+
 def test_whole_texts_count_as_the_library_counts_them(odd_docs, encode):
     counted = count_prefix_tokens(odd_docs, tokenizer_path(TOKENIZER)).collect()
     assert len(counted) == len(odd_rows())
