@@ -15,8 +15,8 @@ def whole_text() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of characters other than ASCII white space. Splitting is far cheaper than matching ``WORD``."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def document_key() -> Column:
@@ -34,10 +34,17 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def unit_hashes(units: Column) -> Column:
+    return F.transform(units, lambda unit: F.xxhash64(unit))
+
+
+def window_hash(hashes: Column, at: Column, width: int) -> Column:
+    """One hash for ``width`` neighbours in an array that is cheap to evaluate."""
+    return F.xxhash64(hashes[at], *(hashes[at + by] for by in range(1, width)))
+
+
 def window_hashes(hashes: Column, width: int) -> Column:
-    """One hash for each run of ``width`` neighbours in an array that is cheap to evaluate."""
-    starts = indexes(F.size(hashes) - (width - 1))
-    return F.transform(starts, lambda at: F.xxhash64(hashes[at], *(hashes[at + by] for by in range(1, width))))
+    return F.transform(indexes(F.size(hashes) - (width - 1)), lambda at: window_hash(hashes, at, width))
 
 
 def total(numbers: Column) -> Column:

@@ -6,49 +6,51 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.llm.columns import WORD, constant_array, let, total, whole_text, window_hashes, words_of
-from fleetring.llm.frames import restore, set_aside, with_fields
+from fleetring.llm.columns import WORD, constant_array, let, total, unit_hashes, whole_text, window_hashes, words_of
+from fleetring.llm.frames import broadcast_if_small, restore, set_aside, stored, with_fields
 
 SYMBOL = "[#*$%&|<>]"
-# Punctuation stands apart from words, so that markup counts alike in every language.
-TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 REPEAT_WINDOW = 5
 # Log ratios are whole thousandths of a nat, so a score doesn't depend on the order of a sum.
 UNITS_PER_NAT = 1000
+GRAMS = ("single", "pair", "ending")
+KEY = ["row_hash", "text_hash"]
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """For each hash bucket of tokens and token pairs, log P(bucket | trusted) - log P(bucket | raw)."""
+    """For each hash bucket of n-grams, log P(bucket | trusted) - log P(bucket | raw)."""
 
     log_ratios: list[int]
 
-    def score(self, text: Column) -> Column:
-        """The mean log ratio of the text's n-grams, in nats; 0 if it has none."""
+    def scores(self, texts: DataFrame) -> DataFrame:
+        """The mean log ratio of each text's n-grams in nats, as ``score`` by ``KEY``; no row without any."""
         ratios = constant_array(self.log_ratios, "int")
+        summed = F.sum(ratios[F.col("single")] + ratios[F.col("pair")] + ratios[F.col("ending")])
+        grams = _ngrams(texts.select(*KEY, "text"), len(self.log_ratios))
+        return grams.groupBy(*KEY).agg((summed / (UNITS_PER_NAT * len(GRAMS) * F.count("*"))).alias("score"))
 
-        def mean(grams: Column) -> Column:
-            summed = F.aggregate(
-                grams, F.lit(0).cast("long"), lambda so_far, gram: so_far + ratios[_bucket(gram, len(self.log_ratios))]
-            )
-            return summed / UNITS_PER_NAT / F.greatest(F.size(grams), F.lit(1))
 
-        return let(_ngrams(text), mean)
+def _ngrams(texts: DataFrame, n_buckets: int) -> DataFrame:
+    """A row per word with the buckets of its ``GRAMS``: itself, it and the next, and its last three characters.
 
-
-def _ngrams(text: Column) -> Column:
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda token: F.xxhash64(token))
-    return let(tokens, lambda hashes: F.concat(hashes, window_hashes(hashes, 2)))
-
-
-def _bucket(gram: Column, n_buckets: int) -> Column:
-    return F.pmod(gram, F.lit(n_buckets))
+    Endings show markup alike in every language. These are rows rather than arrays, since Spark
+    compiles this but interprets lambdas. They are summed where they arise and never shuffled.
+    """
+    listed = with_fields(texts, F.struct(words_of(F.col("text")).alias("words")))
+    hashes = (
+        F.hash("word"),
+        F.hash("word", F.lit(1), F.get("words", F.col("at") + 1)),
+        F.hash(F.lit(2), F.substring("word", -3, 3)),
+    )
+    buckets = {name: F.pmod(hashed, F.lit(n_buckets)) for name, hashed in zip(GRAMS, hashes)}
+    return listed.select("*", F.posexplode("words").alias("at", "word")).withColumns(buckets)
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> dict[int, int]:
-    grams = docs.select(F.explode(_ngrams(whole_text())).alias("gram"))
-    return dict(grams.groupBy(_bucket(F.col("gram"), n_buckets)).count().collect())
+    buckets = _ngrams(docs.select("text"), n_buckets).select(F.explode(F.array(*GRAMS)).alias("bucket"))
+    return dict(buckets.groupBy("bucket").count().collect())
 
 
 def fit_likelihood_ratio(
@@ -97,38 +99,52 @@ def text_statistics(text: Column) -> Column:
     """
 
     def measure(words: Column) -> Column:
-        hashes = F.transform(words, lambda word: F.xxhash64(word))
         counts = (
             F.size(words),
             F.length(F.array_join(words, "")),
             F.regexp_count(text, F.lit(SYMBOL)),
             let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _n_repeated),
-            let(let(hashes, lambda bound: window_hashes(bound, REPEAT_WINDOW)), _n_repeat_words),
+            let(let(unit_hashes(words), lambda hashes: window_hashes(hashes, REPEAT_WINDOW)), _n_repeat_words),
         )
         return F.struct(*(count.cast("long").alias(name) for name, count in zip(STATISTICS, counts)))
 
     return let(words_of(text), measure)
 
 
-def judge_quality(
-    docs: DataFrame, model: LikelihoodRatio, min_score: float = -0.25, min_words: int = 10, max_repeat_percent: int = 20
-) -> DataFrame:
-    """Add the ``STATISTICS``, ``base_failed``, ``kept`` and ``score``, without a shuffle.
+@dataclass(frozen=True)
+class QualityRules:
+    """A text fails the base rules with too few words or too many in repeats; else its score decides."""
+
+    min_score: float = -0.25
+    min_words: int = 10
+    max_repeat_percent: int = 20
+
+    def with_base_verdict(self, texts: DataFrame) -> DataFrame:
+        n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
+        failed = (n_words < self.min_words) | (100 * repeated > self.max_repeat_percent * n_words)
+        return with_fields(texts, text_statistics(F.col("text"))).withColumn("base_failed", failed)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    # The id keeps a mass of equal texts from meeting under one key.
+    return set_aside(docs, text=whole_text(), row_hash=F.xxhash64("doc_id", "text"), text_hash=F.hash("text"))
+
+
+def judge_quality(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Add the ``STATISTICS``, ``base_failed``, ``kept`` and ``score`` of each whole text.
 
-    A document fails the base rules if it has too few words or too many of them lie in repeats.
-    Otherwise it is kept if its score reaches ``min_score``. A null text counts as empty: all its
-    counts and its score are 0, and it fails. Texts are read whole. Only the text matters, so
-    repeated rows and null ids need no rule, and an empty table gives no rows.
+    A null text counts as empty: all its counts and its score are 0, and it fails. Only the text
+    decides, so repeated rows and null ids need no rule. An empty table gives no rows.
     """
-    text = F.col("text")
-    rows = with_fields(set_aside(docs, text=whole_text()), text_statistics(text))
-    rows = with_fields(rows, F.struct(model.score(text).alias("score")))
-    n_words = F.col("n_words")
-    failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    rows = rows.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)})
+    texts = _keyed(docs)
+    rows = rules.with_base_verdict(texts).join(model.scores(texts), KEY, "left").fillna({"score": 0.0})
+    rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= rules.min_score))
     return restore(docs, rows, *STATISTICS, "base_failed", "kept", "score")
 
 
-def drop_low_quality(docs: DataFrame, model: LikelihoodRatio, **rules: float) -> DataFrame:
-    """The rows, unchanged, that ``judge_quality`` keeps."""
-    return restore(docs, judge_quality(set_aside(docs, text=F.col("text")), model, **rules).where("kept"))
+def drop_low_quality(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows, unchanged, that ``judge_quality`` keeps. Texts move only if the rejects are too many to broadcast."""
+    texts = _keyed(docs)
+    judged = judge_quality(texts.select(*KEY, "text", F.col("row_hash").alias("doc_id")), model, rules)
+    rejected = broadcast_if_small(stored(judged.where(~F.col("kept")).select(*KEY)), 32)
+    return restore(docs, texts.join(rejected, KEY, "left_anti"))

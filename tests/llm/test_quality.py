@@ -37,8 +37,8 @@ def test_scores_are_mean_log_ratios_of_the_two_multinomials(table):
     docs = table([(at, text, "s") for at, text in enumerate(texts)])
 
     def grams(text):
-        tokens = re.findall(r"\w+|[^\w\s]+", text)
-        return [*tokens, *zip(tokens, tokens[1:])]
+        found = words(text)
+        return [*found, *zip(found, [*found[1:], None]), *((word[-3:],) for word in found)]
 
     raw, trusted = (Counter(gram for text in chosen for gram in grams(text)) for chosen in (texts, texts[:2]))
     scale = trusted.total() / raw.total()
