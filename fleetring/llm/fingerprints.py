@@ -1,9 +1,9 @@
 """Document fingerprints made of closed syncmers.
 
-A k-mer is a run of ``k`` UTF-8 bytes. It is a closed syncmer if, of its substrings of ``s`` bytes,
-the one with the least hash is its first or its last. That depends on the k-mer alone, so a passage
-has the same anchors wherever it stands. About 2 in ``k - s + 1`` k-mers are chosen, and two texts
-that share ``2k - s - 1`` bytes always share an anchor.
+A k-mer is a run of ``k`` units of text, by default words. It is a closed syncmer if, of its
+substrings of ``s`` units, the one with the least hash is its first or its last. That depends on the
+k-mer alone, so a passage has the same anchors wherever it stands. About 2 in ``k - s + 1`` k-mers
+are chosen, and two texts that share ``2k - s - 1`` units always share an anchor.
 """
 
 from dataclasses import dataclass
@@ -11,49 +11,53 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.llm.columns import indexes, let, whole_text
+from fleetring.llm.columns import indexes, let, unit_hashes, whole_text, window_hash, window_hashes
 from fleetring.llm.frames import restore, set_aside, with_fields
 
+# Words, cut if very long. From Thai to Hangul, where spaces are rare, each character is a unit.
+WORDS = r"[^\s\u0E00-\uD7FF]{1,32}|\S"
+CHARACTERS = r"(?s)."
+
 
 @dataclass(frozen=True)
 class Syncmers:
-    k: int = 20
-    s: int = 5
+    k: int = 5
+    s: int = 2
+    unit: str = WORDS
 
     def __post_init__(self):
         if not 0 < self.s < self.k:
             raise ValueError("s must be positive and less than k")
 
     def of(self, text: Column) -> Column:
-        """The fingerprint of a text that isn't null: its anchors' byte ``positions`` and ``hashes``.
+        """The fingerprint of a text that isn't null: its anchors' ``positions`` in units, and ``hashes``.
 
         A text too short to have a syncmer gets one anchor, for all of it.
         """
 
-        def anchored(data: Column, starts: Column) -> Column:
-            hashes = F.transform(starts, lambda at: F.xxhash64(F.substring(data, at + 1, self.k)))
+        def anchored(units: Column, starts: Column) -> Column:
+            hashes = F.transform(starts, lambda at: window_hash(units, at, self.k))
             return F.when(F.size(starts) > 0, _fingerprint(starts, hashes)).otherwise(
-                _fingerprint(F.array(F.lit(0)), F.array(F.xxhash64(data)))
+                _fingerprint(F.array(F.lit(0)), F.array(F.xxhash64(units)))
             )
 
-        return let(text.cast("binary"), lambda data: let(self._starts(data), lambda starts: anchored(data, starts)))
+        def of_units(units: Column) -> Column:
+            return let(let(window_hashes(units, self.s), self._starts), lambda starts: anchored(units, starts))
+
+        return let(unit_hashes(F.regexp_extract_all(text, F.lit(self.unit), 0)), of_units)
 
-    def _starts(self, data: Column) -> Column:
+    def _starts(self, inner: Column) -> Column:
+        """The k-mers that are closed syncmers, given the hash of the substring at every position."""
         last = self.k - self.s
 
-        def at_an_edge(inner: Column) -> Column:
-            marked = F.transform(
-                _sliding_minima(inner, last + 1),
-                lambda least, at: F.when((least == inner[at]) | (least == inner[at + last]), at).otherwise(-1),
-            )
-            return F.array_remove(marked, -1)
+        def is_closed(at: Column) -> Column:
+            middle = F.array_min(F.array(*(inner[at + by] for by in range(1, last))))
+            return F.least(inner[at], inner[at + last]) <= middle if last > 1 else F.lit(True)
 
-        places = F.sequence(F.lit(1), F.length(data) - (self.s - 1))
-        inner = F.transform(places, lambda at: F.hash(F.substring(data, at, self.s)))
-        return F.when(F.length(data) >= self.k, let(inner, at_an_edge)).otherwise(indexes(F.lit(0)))
+        return F.filter(indexes(F.size(inner) - last), is_closed)
 
     def shared_passages(self, left: Column, right: Column) -> Column:
-        """Where two fingerprinted texts agree: structs of ``left_start``, ``right_start`` and ``length`` in bytes.
+        """Where two fingerprinted texts agree: structs of ``left_start``, ``right_start`` and ``length`` in units.
 
         Anchors that occur once in each text are paired, and overlapping pairs at one displacement
         make a passage. A text without a syncmer matches only its equal, with length ``k``.
@@ -82,20 +86,6 @@ def _fingerprint(positions: Column, hashes: Column) -> Column:
     return F.struct(positions.alias("positions"), hashes.alias("hashes"))
 
 
-def _sliding_minima(values: Column, width: int) -> Column:
-    """The least of each run of ``width`` values, from four shorter runs that cover it."""
-    if width == 1:
-        return values
-    part = (width + 3) // 4
-    offsets = sorted({min(step * part, width - part) for step in (1, 2, 3)})
-
-    def widened(minima: Column) -> Column:
-        firsts = F.slice(minima, 1, F.size(minima) - (width - part))
-        return F.transform(firsts, lambda first, at: F.least(first, *(minima[at + by] for by in offsets)))
-
-    return let(_sliding_minima(values, part), widened)
-
-
 def _sided(fingerprint: Column, side: int) -> Column:
     return F.zip_with(
         fingerprint["hashes"],

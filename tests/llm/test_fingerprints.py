@@ -1,31 +1,32 @@
 import random
+import re
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fleetring.llm.fingerprints import Syncmers, digest, fingerprint_documents, likeness
+from fleetring.llm.fingerprints import CHARACTERS, Syncmers, digest, fingerprint_documents, likeness
 from tests.llm.corpora import odd_rows, prose
 
 
-def spark_xxhash(data):
-    return int.from_bytes(xxhash.xxh64_digest(data, 42), signed=True)
+def spark_xxhash(units):
+    seed = 42
+    for unit in units:
+        seed = xxhash.xxh64_intdigest(xxhash.xxh64_intdigest(unit.encode(), 42).to_bytes(8, "little"), seed)
+    return seed - (seed >> 63 << 64)
 
 
-@pytest.mark.parametrize("scheme", [Syncmers(), Syncmers(k=9, s=3), Syncmers(k=4, s=3)])
-def test_anchors_are_the_closed_syncmers(spark, odd_docs, scheme):
+@pytest.mark.parametrize("scheme", [Syncmers(), Syncmers(12, 3, CHARACTERS), Syncmers(k=4, s=3)])
+def test_anchors_are_the_closed_syncmers(odd_docs, scheme):
     k, s = scheme.k, scheme.s
-    texts = [(text or "").encode() for _, text, _ in odd_rows()]
-    inner = {(data[at : at + s],) for data in texts for at in range(len(data) - s + 1)}
-    order = dict(spark.createDataFrame(list(inner), "inner binary").select("inner", F.hash("inner")).collect())
     found = fingerprint_documents(odd_docs, scheme).collect()
-    assert len(found) == len(texts)
+    assert len(found) == len(odd_rows())
     for row in found:
-        data = (row.text or "").encode()
-        ranks = [order[data[at : at + s]] for at in range(len(data) - s + 1)]
-        starts = [at for at in range(len(data) - k + 1) if min(ranks[at : at + k - s + 1]) in (ranks[at], ranks[at + k - s])]
-        hashes = [spark_xxhash(data[at : at + k]) for at in starts]
-        assert tuple(row.fingerprint) == ((starts, hashes) if starts else ([0], [spark_xxhash(data)]))
+        units = re.findall(scheme.unit, row.text or "", re.ASCII)
+        ranks = [spark_xxhash(units[at : at + s]) for at in range(len(units) - s + 1)]
+        starts = [at for at in range(len(units) - k + 1) if min(ranks[at : at + k - s + 1]) in (ranks[at], ranks[at + k - s])]
+        hashes = [spark_xxhash(units[at : at + k]) for at in starts]
+        assert tuple(row.fingerprint) == ((starts, hashes) if starts else ([0], [spark_xxhash(units)]))
 
 
 def compared(table, pairs):
@@ -49,7 +50,7 @@ def test_likeness_follows_the_share_of_common_text(table):
 def test_a_moved_passage_is_located_in_both_texts(table):
     rng = random.Random(5)
     passage = prose(rng, 80)
-    left, right = (f"{prose(rng, before)}|{passage}|{prose(rng, 40)}".encode() for before in (10, 90))
-    [(left_start, right_start, length)] = compared(table, [(left.decode(), right.decode())])[0][2]
-    assert left[left_start : left_start + length] == right[right_start : right_start + length]
-    assert length >= len(passage.encode()) - 30
+    left, right = (f"{prose(rng, before)} {passage} {prose(rng, 40)}" for before in (10, 90))
+    [(left_start, right_start, length)] = compared(table, [(left, right)])[0][2]
+    assert left.split()[left_start : left_start + length] == right.split()[right_start : right_start + length]
+    assert right_start - left_start == 80 and length >= 76
