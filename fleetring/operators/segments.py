@@ -1,5 +1,7 @@
 """Describing a series by few pieces: constant levels, or straight lines."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,9 +16,10 @@ from fleetring.schemas import SERIES
 
 # Added to the allowed error, so that rounding never keeps the points of a constant series.
 SLACK = 1e-6
-# A zigzag can lose one point per split. Beyond this depth, long stretches are split near their middle.
-MAX_FREE_SPLITS = 48
-LONG_STRETCH = 256
+# A point's error counts up to a fifth more near the middle of its stretch. That is too little to
+# pass over a corner, but it halves a long zigzag, which would otherwise lose one point per split.
+CENTRE_BONUS = 0.8
+STRETCH = [*SERIES, "left", "right", "allowed"]
 
 
 def level_shifts(
@@ -88,10 +91,54 @@ def level_shifts(
 def compress_series(points: DataFrame, blocks: Blocks, error_share: float = 0.05) -> DataFrame:
     """Thin each series so that lines between the kept points miss no dropped one by much.
 
-    The allowed error is a share of the whole series' range. Points are chosen by the method of
-    Ramer, Douglas and Peucker, block by block, so a long series costs two extra points per block.
+    The allowed error is a share of the whole series' range. As in the method of Ramer, Douglas and
+    Peucker, a stretch is split at its worst point until none is too far off. A crowded series is
+    split by aggregations until its stretches fit a task, and keeps the very same points.
     """
+    points = points.select(*SERIES, F.struct(micros("ts").alias("at"), "value").alias("point"))
+    allowed = (error_share * (F.max("point.value") - F.min("point.value")) + SLACK).alias("allowed")
+    if blocks.crowded:
+        kept = _thin_crowded(materialize(points), blocks, allowed)
+    else:
+        kept = _thin_pieces(points.groupBy(*SERIES).agg(F.collect_list("point").alias("piece"), allowed))
+    return kept.select(*SERIES, F.timestamp_micros("point.at").alias("ts"), "point.value")
+
+
+def _error_and_urgency(point, left, right):
+    """Of (time, value) pairs. Columns and NumPy arrays take the same steps, so they round alike."""
+    share = (point[0] - left[0]) / (right[0] - left[0])
+    offset = point[1] - left[1] - (right[1] - left[1]) * share
+    error = F.abs(offset) if isinstance(offset, Column) else np.abs(offset)
+    return error, error * (1 + CENTRE_BONUS * share * (1 - share))
+
+
+def _thin_crowded(points: DataFrame, blocks: Blocks, allowed: Column) -> DataFrame:
+    ends = F.min("point").alias("left"), F.max("point").alias("right")
+    wholes = materialize(points.groupBy(*SERIES).agg(*ends, allowed))
+    kept = wholes.select(*SERIES, F.explode(F.array("left", "right")).alias("point"))
+    inner = lookup(points, wholes, SERIES, salt_by="point", blocks=blocks)
+
+    at = F.col("point.at")
+    error, urgency = _error_and_urgency(*((F.col(f"{n}.at"), F.col(f"{n}.value")) for n in ("point", "left", "right")))
+    pivot = F.max_by("point", F.when(error > F.col("allowed"), F.struct(urgency, -at))).alias("pivot")
+    halves = {
+        "left": F.when(at > F.col("pivot.at"), F.col("pivot")).otherwise(F.col("left")),
+        "right": F.when(at > F.col("pivot.at"), F.col("right")).otherwise(F.col("pivot")),
+    }
+    fits, short = F.col("n_inner") <= blocks.limit, []
+    while True:
+        inner = materialize(inner.where("left.at < point.at AND point.at < right.at").select(*STRETCH, "point"))
+        splits = materialize(inner.groupBy(*STRETCH).agg(pivot, F.count("*").alias("n_inner")).dropna(subset="pivot"))
+        short.append(lookup(inner, splits.where(fits), STRETCH, salt_by="point", blocks=blocks.lazy()))
+        if splits.where(~fits).isEmpty():
+            break
+        inner = lookup(inner, splits.where(~fits), STRETCH, salt_by="point", blocks=blocks.lazy()).withColumns(halves)
+        kept = kept.union(splits.where(~fits).select(*SERIES, "pivot"))
+    piece = F.concat(F.collect_list("point"), F.array("left", "right")).alias("piece")
+    return kept.union(_thin_pieces(reduce(DataFrame.union, short).groupBy(*STRETCH).agg(piece))).distinct()
 
+
+def _thin_pieces(pieces: DataFrame) -> DataFrame:
     @F.arrow_udf("array<struct<at:bigint,value:double>>")
     def thin(pieces: pa.Array, allowed: pa.Array) -> pa.Array:
         """Thin all the pieces of a batch side by side, splitting every open stretch at once."""
@@ -105,18 +152,14 @@ def compress_series(points: DataFrame, blocks: Blocks, error_share: float = 0.05
 
         inner = np.flatnonzero(~kept)
         left, right = (ends - lengths)[owner[inner]], ends[owner[inner]] - 1
-        depth = 0
         while len(inner):
-            share = (at[inner] - at[left]) / (at[right] - at[left])
-            error = np.abs(value[inner] - value[left] - (value[right] - value[left]) * share)
+            error, urgency = _error_and_urgency(*((at[rows], value[rows]) for rows in (inner, left, right)))
+            urgency[error <= allowed.to_numpy()[owner[inner]]] = -1
             opens = np.diff(left, prepend=-1) != 0
             firsts, stretch = np.flatnonzero(opens), np.cumsum(opens) - 1
-            splits = np.maximum.reduceat(error, firsts)[stretch] > allowed.to_numpy()[owner[inner]]
-            if (depth := depth + 1) > MAX_FREE_SPLITS:
-                off_centre = 2 * np.abs(2 * inner - left - right) > right - left
-                error[off_centre & (right - left > LONG_STRETCH)] = -1
-            is_worst = error == np.maximum.reduceat(error, firsts)[stretch]
-            pivot = np.minimum.reduceat(np.where(is_worst, inner, len(at)), firsts)[stretch]
+            greatest = np.maximum.reduceat(urgency, firsts)[stretch]
+            splits = greatest >= 0
+            pivot = np.minimum.reduceat(np.where(urgency == greatest, inner, len(at)), firsts)[stretch]
             kept[pivot[splits]] = True
             left, right = np.where(inner > pivot, pivot, left), np.where(inner < pivot, pivot, right)
             undecided = splits & (inner != pivot)
@@ -124,19 +167,4 @@ def compress_series(points: DataFrame, blocks: Blocks, error_share: float = 0.05
         offsets = np.concatenate(([0], np.cumsum(kept)[ends - 1])).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, flat.filter(kept))
 
-    pieces = (
-        blocks.assign(points, SERIES, ["ts"])
-        .groupBy(*SERIES, *blocks.columns)
-        .agg(
-            F.collect_list(F.struct(micros("ts").alias("at"), "value")).alias("piece"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-    )
-    if blocks.crowded:
-        pieces = materialize(pieces)
-        ranges = pieces.groupBy(*SERIES).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        pieces = lookup(pieces.drop("low", "high"), ranges, SERIES, salt_by=blocks.columns[0], blocks=blocks)
-    allowed_error = error_share * (F.col("high") - F.col("low")) + SLACK
-    thinned = pieces.select(*SERIES, F.inline(thin("piece", allowed_error)))
-    return thinned.select(*SERIES, F.timestamp_micros("at").alias("ts"), "value")
+    return pieces.select(*SERIES, F.explode(thin("piece", "allowed")).alias("point"))
