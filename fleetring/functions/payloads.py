@@ -17,15 +17,15 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetring.functions.strict_json import member
+from fleetring.functions.strict_json import as_written, member
 
 VALUE_TYPE = "decimal(38,12)"
 MEASUREMENT = f"struct<name:string,timemillis:bigint,value:{VALUE_TYPE},unit:string>"
 MEASUREMENT_AS_TEXT = "struct<name:string,timemillis:string,value:string,unit:string>"
 
-# Values that the typed parser mustn't see: it drops commas from quoted numbers, and a vast
-# exponent keeps it busy for minutes.
-UNUSUAL_VALUE = r'"value"\s*+:\s*+(?:"|[-\d.]++[eE])'
+# Values that the typed parser mustn't see: it drops commas from quoted numbers, a vast exponent
+# keeps it busy for minutes, and it prints labels that aren't strings in a way of its own.
+UNUSUAL_VALUE = r'"(?:value"\s*+:\s*+(?:"|[-\d.]++[eE])|(?:name|unit|sensor)"\s*+:\s*+[^"n])'
 ESCAPED_LETTER = (r"\u006", r"\u007")
 # Zero with any exponent, which the decimal cast refuses, or any number with a vast negative one.
 VANISHING = r"^\s*[-+]?(?:0+\.?0*[eE][-+]?\d+|(?:\d+\.?\d*|\.\d+)[eE]-0*[1-9]\d{4,})\s*$"
@@ -46,18 +46,21 @@ def is_active(mask: Column, status: Column) -> Column:
 
 
 def has_unusual_value(text: Column) -> Column:
-    """Whether a value is quoted or has an exponent, or its key might be disguised by escapes."""
+    """Whether a value is quoted or has an exponent, a label is no string, or a key might be disguised by escapes."""
     first, second = (text.contains(escape) for escape in ESCAPED_LETTER)
     return text.rlike(UNUSUAL_VALUE) | (text.contains("\\") & (first | second))
 
 
 def to_long(text: Column) -> Column:
-    return text.try_cast("long")
+    return as_written(text).try_cast("long")
 
 
 def to_value(text: Column) -> Column:
     """A measured value, rounded half away from zero to 12 decimals; null if not a number."""
-    return F.when(text.rlike(VANISHING), "0").otherwise(text).try_cast(VALUE_TYPE)
+    text = as_written(text)
+    # The cast would also take the digits of other scripts.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(text.rlike(VANISHING), "0").when(is_ascii, text).try_cast(VALUE_TYPE)
 
 
 def as_list(value: Column, element_type: str) -> Column:
@@ -78,15 +81,15 @@ def _status_masks(envelope: Column) -> Column:
 def _sensors(envelope: Column) -> Column:
     def measurement(item: Column) -> Column:
         return F.struct(
-            item["name"].alias("name"),
+            as_written(item["name"]).alias("name"),
             to_long(item["timemillis"]).alias("timemillis"),
             to_value(item["value"]).alias("value"),
-            item["unit"].alias("unit"),
+            as_written(item["unit"]).alias("unit"),
         )
 
     def sensor(entry: Column) -> Column:
         data = F.transform(as_list(entry["data"], MEASUREMENT_AS_TEXT), measurement)
-        return F.struct(entry["sensor"].alias("sensor"), data.alias("data"))
+        return F.struct(as_written(entry["sensor"]).alias("sensor"), data.alias("data"))
 
     roots = as_list(member(envelope, "", "variant"), "struct<output:variant>")
     listed = F.transform(roots, lambda root: as_list(root["output"], "struct<sensor:string,data:variant>"))

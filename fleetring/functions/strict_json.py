@@ -3,10 +3,14 @@
 They stop after the first value and ignore what follows. So a text is parsed inside an *envelope*,
 a list that also holds a seal, a number that no payload can guess. The seal comes out in its place
 only if the text is exactly one value.
+
+They also refuse very deep nesting, very long keys and very long numbers, and can't hold half of a
+surrogate pair. Such parts are swapped for sealed stand-ins before parsing, and back on printing.
 """
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,15 @@ NON_INTEGER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)"
 EXACT_DIGITS = 38
 INEXACT_NUMBER = rf"\d(?:[eE]|[\d.]{{{EXACT_DIGITS}}})"
 
+# What the parsers take is about 1,000 levels, 1,000 digits, and 50,000 characters in a key.
+SHORT_TEXT_CHARS = 990
+LEVELS_PER_LAYER = 400
+LONG_NUMBER = r"(?=[-+.\deE]{400})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?![-+.\deE]|\s*+:)"
+LONG_KEY_CHARS = 40_000
+SOUND_KEY = r'^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"[ \t\n\r]*+:\z'
+SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
+
 ROOT_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -53,12 +66,91 @@ def with_envelope(rows: DataFrame, text: Column) -> DataFrame:
     Switches the session's variant parser to let the last of repeated keys win.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{SEAL}]"))
     intact = F.try_variant_get("envelope", "$[1]", "bigint") == SEAL
-    parsed = with_fixed_column(rows, "envelope", F.try_parse_json(wrapped))
+    parsed = with_fixed_column(rows.withColumn("envelope", text), "envelope", _parsed_envelope())
     return parsed.withColumn("envelope", F.when(intact, F.col("envelope")))
 
 
+@cache
+def _parsed_envelope() -> Column:
+    """The outermost layer, the seal, and then any deeper layers. Cached, as building it takes many JVM calls."""
+    text = F.col("envelope")
+    passed_over = rf'(?:[^-"\d]++|{STRING}|(?!{LONG_NUMBER}){NUMBER})*+'
+    shortened = F.regexp_replace(_hide_long_keys(text), rf"\G({passed_over})({LONG_NUMBER})", f'$1"{SEAL}$2"')
+    layered = F.array_join(F.array_insert(F.reverse(_layers(shortened)), 2, str(SEAL)), ",")
+    content = F.when(F.length(text) < SHORT_TEXT_CHARS, F.concat(text, F.lit(f",{SEAL}"))).otherwise(layered)
+    return F.try_parse_json(F.concat(F.lit("["), content, F.lit("]")))
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once."""
+    return F.transform(F.array(value), lambda once: body(once))[0]
+
+
+def _layers(text: Column) -> Column:
+    """The text cut into values of bounded depth, the outermost last; null if a cut one is never closed.
+
+    A value that was cut out leaves the string ``<seal>@<its index>`` in its place.
+    """
+
+    def cut(pieces: Column) -> Column:
+        # A piece starts at a bracket, so its depth follows from how many of its kind come before it.
+        def crossings(brackets: str, depth: Callable[[Column, Column], Column]) -> Column:
+            places = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda at: pieces[at].rlike(brackets))
+            return F.filter(places, lambda at, nth: (depth(at, nth) > 0) & (depth(at, nth) % LEVELS_PER_LAYER == 0))
+
+        def step(state: Column, end: Column) -> Column:
+            part = F.array_join(F.slice(pieces, state["at"] + 1, end - state["at"]), "")
+            opened, done = state["opened"], state["done"]
+            stand_in = F.format_string(f'"{SEAL}@%d"', F.size(done))
+            resumed = F.array(F.concat(F.get(opened, 1), stand_in, F.substr(part, F.lit(2))))
+            closed = F.concat(done, F.array(F.concat(opened[0], F.left(part, F.lit(1)))))
+            return F.when(
+                part.rlike(r"^[\]}]"), progress(end, F.concat(resumed, F.slice(opened, 3, F.size(opened))), closed)
+            ).otherwise(progress(end, F.concat(F.array(part), opened), done))
+
+        def progress(at: Column, opened: Column, done: Column) -> Column:
+            return F.struct(at.alias("at"), opened.alias("opened"), done.alias("done"))
+
+        ends = F.concat(
+            crossings(r"^[\[{]", lambda at, nth: 2 * nth + 2 - at),
+            crossings(r"^[\]}]", lambda at, nth: at - 1 - 2 * nth),
+            F.array(F.size(pieces)),
+        )
+        none = F.array().cast("array<string>")
+        return F.aggregate(
+            F.sort_array(ends),
+            progress(F.lit(0), none, none),
+            step,
+            lambda state: F.when(F.size(state["opened"]) == 1, F.concat(state["done"], state["opened"])),
+        )
+
+    pieces = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(rf"(?s).(?:{STRING}|[^\[\]{{}}])*+"), 0)
+    shallow = F.regexp_count(text, F.lit(r"[\[{]")) < LEVELS_PER_LAYER
+    return F.when(shallow, F.array(text)).otherwise(_bound(pieces, cut))
+
+
+def _keys_and_rest(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf'(?s){STRING}(?:\s*+:)?|.[^"]*+'), 0)
+
+
+def _is_long_key(token: Column) -> Column:
+    return (F.length(token) > LONG_KEY_CHARS) & token.rlike(SOUND_KEY)
+
+
+def _compact_key(token: Column) -> Column:
+    return F.regexp_replace(token, r'"\s*+:\z', '":')
+
+
+def _key_stand_in(token: Column) -> Column:
+    return F.format_string(f'"{SEAL}#%s":', F.sha2(_compact_key(token), 256))
+
+
+def _hide_long_keys(text: Column) -> Column:
+    hidden = F.transform(_keys_and_rest(text), lambda token: F.when(_is_long_key(token), _key_stand_in(token)).otherwise(token))
+    return F.when(F.length(text) > LONG_KEY_CHARS, F.array_join(hidden, "")).otherwise(text)
+
+
 def member(envelope: Column, path: str, data_type: str) -> Column:
     """What lies at ``path`` below the root (``""`` is the root), or null if it has another type."""
     return F.try_variant_get(envelope, f"$[0]{path}", data_type)
@@ -67,10 +159,16 @@ def member(envelope: Column, path: str, data_type: str) -> Column:
 def quote_non_integers(text: Column) -> Column:
     """Quote the members that have a fraction or an exponent. Whether the text is valid doesn't change.
 
-    The variant parser would round some of them, and make others look like integers.
+    The variant parser would round some of them, and make others look like integers. ``as_written``
+    undoes it.
     """
     passed_over = rf'(?:[^":]++|{STRING}|:(?!\s*+{NON_INTEGER}))*+'
-    return F.regexp_replace(text, rf"\G({passed_over}:\s*+)({NON_INTEGER})", '$1"$2"')
+    return F.regexp_replace(text, rf"\G({passed_over}:\s*+)({NON_INTEGER})", f'$1"{SEAL}$2"')
+
+
+def as_written(printed: Column) -> Column:
+    """A member that was read as text, with the numbers that were quoted for the parser bare again."""
+    return F.regexp_replace(printed, f'"?{SEAL}([-+.0-9eE]++)"?', "$1")
 
 
 def root_type(valid_text: Column) -> Column:
@@ -85,15 +183,42 @@ def skeleton(valid_text: Column) -> Column:
     return F.regexp_replace(blank, rf'\G(?<kept>(?:[^-"\d]++|{STRING})*+){NUMBER}', "${kept}0")
 
 
-def normalized(text: Column, envelope: Column) -> Column:
-    """One spelling per JSON value: compact, with sorted keys and numbers written by value."""
+@cache
+def normalized(text_column: str) -> Column:
+    """One spelling per JSON value: compact, with sorted keys and numbers written by value.
+
+    Null where the row has no ``envelope``.
+    """
+    text, envelope = F.col(text_column), F.col("envelope")
     printed = F.to_json(member(envelope, "", "variant"))
-    exact = F.when(text.rlike(INEXACT_NUMBER), _normalized_exactly(text)).otherwise(printed)
-    return F.when(envelope.isNotNull(), exact)
+    delicate = text.rlike(rf"{INEXACT_NUMBER}|\\{SURROGATE}")
+    plain = _bound(F.when(~delicate, printed), lambda once: F.when(~once.contains(str(SEAL)), once))
+    return F.when(envelope.isNotNull(), F.coalesce(plain, _normalized_exactly(text)))
 
 
 def _normalized_exactly(valid_text: Column) -> Column:
-    """Normalise without letting the parser see the numbers, which it might round.
+    """Normalise layer by layer, with stand-ins for all that the parser would refuse or change."""
+
+    def rejoined(layers: Column) -> Column:
+        inward = F.sequence(F.size(layers) - 1, F.lit(0))
+        return F.aggregate(
+            inward,
+            F.element_at(layers, -1),
+            lambda text, at: F.replace(text, F.format_string(f'"{SEAL}@%d"', at), layers[at]),
+        )
+
+    passed_over = rf"(?:[^\\]++|{SURROGATE_PAIR}|\\(?!{SURROGATE}).)*+"
+    hidden = F.regexp_replace(_hide_long_keys(valid_text), rf"\G({passed_over})\\({SURROGATE})", f"$1~{SEAL}~$2")
+    printed = _bound(F.transform(_layers(hidden), lambda layer: _reprinted(layer)), rejoined)
+    return F.aggregate(
+        F.filter(_keys_and_rest(valid_text), lambda token: _is_long_key(token)),
+        F.replace(printed, F.lit(f"~{SEAL}~"), F.lit("\\")),
+        lambda text, key: F.replace(text, _key_stand_in(key), _compact_key(key)),
+    )
+
+
+def _reprinted(valid_text: Column) -> Column:
+    """Parse and print without letting the parser see the numbers, which it might round.
 
     Each number is swapped for its position among the tokens, and back again after printing.
     """
@@ -110,7 +235,7 @@ def _normalized_exactly(valid_text: Column) -> Column:
         restored = F.transform(printed, lambda at: swap(at, F.get(original, at.try_cast("int"))))
         return F.array_join(F.transform(restored, lambda token: swap(token, _by_value(token))), "")
 
-    return F.transform(F.array(tokens(valid_text)), reprint)[0]
+    return _bound(tokens(valid_text), reprint)
 
 
 def _by_value(number: Column) -> Column:

@@ -1,13 +1,14 @@
 """What payloads reveal about devices: their sensors, fields, masks, stray bits and restarts."""
 
 import json
+import re
 from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.functions.strict_json import skeleton
+from fleetring.functions.strict_json import STRING, skeleton
 from fleetring.functions.times import micros, seconds_between
 from fleetring.operators.metrics import explode_sensors, measurements, type_metrics
 from fleetring.operators.status import DEVICE_STATE, with_status_masks
@@ -46,7 +47,7 @@ def payload_schema_profile(readings: DataFrame) -> DataFrame:
         names = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
 
         def walk(text: str) -> list[dict]:
-            found, pending = Counter(), [("$", json.loads(text))]
+            found, pending = Counter(), [("$", _read_skeleton(text))]
             while pending:
                 path, value = pending.pop()
                 found[path.encode(errors="replace").decode(), names.get(type(value), "null")] += 1
@@ -70,6 +71,23 @@ def payload_schema_profile(readings: DataFrame) -> DataFrame:
     )
 
 
+def _read_skeleton(text: str) -> object:
+    """As ``json.loads``, but without recursion, since payloads may nest to any depth."""
+    opened = [[]]
+    for key, token in re.findall(rf"(?:({STRING})\s*:\s*)?({STRING}|[\[\]{{}}]|\w+)", text):
+        if token in "]}":
+            opened.pop()
+            continue
+        value = json.loads({"[": "[]", "{": "{}"}.get(token, token))
+        if key:
+            opened[-1][json.loads(key)] = value
+        else:
+            opened[-1].append(value)
+        if token in "[{":
+            opened.append(value)
+    return opened[0][0]
+
+
 def mask_history(flags: DataFrame, blocks: Blocks) -> DataFrame:
     """The periods in which a device used one mask for a state; the last one has no end."""
     timeline = (DEVICE_STATE, ["ts"], blocks)

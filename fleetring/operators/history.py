@@ -67,7 +67,7 @@ def merge_histories(feed: DataFrame, lines: DataFrame) -> DataFrame:
     text = F.col("datastring")
     return (
         strict_json.with_envelope(marked, F.when(F.isnotnull("count"), text))
-        .withColumn("datastring", F.coalesce(strict_json.normalized(text, F.col("envelope")), text))
+        .withColumn("datastring", F.coalesce(strict_json.normalized("datastring"), text))
         .groupBy(*instant, "datastring")
         .agg(F.min("seq").alias("first_seq"), F.min("line_id").alias("first_line_id"))
     )

@@ -113,11 +113,11 @@ def _last_per_series() -> Column:
         return F.array(entry["sensor"], item["name"], F.coalesce(item["unit"], F.lit("")))
 
     def last_ones(entries: Column) -> Column:
-        def is_last(entry: Column, at: Column) -> Column:
-            later = F.slice(entries, at + 2, F.size(entries))
-            return ~F.exists(later, lambda other: series(other) == series(entry))
+        def lasts(ranked: Column) -> Column:
+            return F.filter(ranked, lambda one, at: ~one["series"].eqNullSafe(F.get(ranked, at + 1)["series"]))["at"]
 
-        return F.filter(entries, is_last)
+        keyed = F.transform(entries, lambda entry, at: F.struct(series(entry).alias("series"), at.alias("at")))
+        return F.transform(F.transform(F.array(F.sort_array(keyed)), lasts)[0], lambda at: entries[at])
 
     suspect = repeats(sensors["sensor"]) | F.exists(sensors, lambda entry: repeats(entry["data"]["name"]))
     entries = F.flatten(F.transform(sensors, valued_singly))

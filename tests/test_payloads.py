@@ -83,6 +83,7 @@ def test_values_keep_every_digit_and_bad_ones_become_null(spark):
         "1e999999999": None,
         "100000000000000000000000000": None,
         '"1,000"': None,
+        '"١٢"': None,
         '"Infinity"': None,
         '""': None,
         "[1]": None,
@@ -100,6 +101,28 @@ def test_long_and_deep_payloads_are_read_whole(spark):
     assert [parse(text) for text in normalize(spark, texts)] == [parse(text) for text in texts]
 
 
+def test_json_beyond_the_parsers_limits_is_judged_and_read_like_any_other(spark):
+    sound = ["[" * 1000 + "]" * 1000, '{"k":[' * 2500 + "1" + "]}" * 2500, "1" * 1100, '{"' + "k" * 60_000 + '":1}']
+    sound += ["[" + ",".join(["[" * 900 + '"]"' + "]" * 900] * 3) + "]", r'["\ud800","\\ud800","\udc00x"]']
+    broken = ["[" * 1000 + "]" * 999, "[" * 1000 + "1,]" + "]" * 999, "[" * 1000 + "]" * 600 + "}" + "]" * 399]
+    broken += ["0" + "1" * 1100, "{" + "1" * 1100 + ":1}", '{"' + "k" * 60_000 + '\\q":1}', "[" * 900 + "]" * 900 + "[]"]
+    texts = [f'{{"log":{part},"output":[{{"data":[{{"value":7}}]}}]}}' for part in sound + broken] + sound + broken
+    valid = ([True] * len(sound) + [False] * len(broken)) * 2
+    for fields in [(), ("sensors",)]:
+        assert_same_rows(parse_payloads(payloads(spark, texts), *fields).select("seq", "is_json"), enumerate(valid))
+    found = measurements(decode_payloads(payloads(spark, texts), "sensors")).select("seq", "value")
+    assert_same_rows(found, [(seq, 7) for seq in range(len(sound))])
+    expected = [text.replace("1" * 1100, "1" * 1100 + "e0") if ok else None for text, ok in zip(texts, valid)]
+    assert normalize(spark, [text.replace(":", " : ") for text in texts]) == expected
+
+
+def test_labels_that_are_not_strings_read_alike_whatever_the_value(spark):
+    items = [f'{{"name":1.50,"unit":{{"z":"1.5","k":1.5}},"value":{value}}}' for value in ("2", '"2"')]
+    texts = [f'{{"output":[{{"sensor":[0.5],"data":[{item}]}}]}}' for item in items]
+    found = measurements(decode_payloads(payloads(spark, texts), "sensors")).select("sensorname", "metric", "unit")
+    assert rows_of(found) == [("[0.5]", "1.50", '{"k":1.5,"z":"1.5"}')] * 2
+
+
 def test_equal_values_get_equal_text_and_others_do_not(spark):
     spellings = [
         ['{"a":1,"b":[1,2]}', ' { "b" : [ 1 , 2 ] ,\n"a":0, "\\u0061":1.00 } ', '{"b":[1e0,0.2E1],"a":1}'],
