@@ -5,6 +5,9 @@ in the hour before an incident is a candidate. Its *lift* is how much more often
 incidents of that kind, across the fleet, than it precedes ordinary moments. Candidates are scored
 by the share of their occurrences that chance doesn't account for, fading with their age.
 
+A signal rests only on what was known by then: levels are compared with their own past, and a fleet
+event must have been started by other devices.
+
 This finds associations, not proof. Signals are reduced to one row per device and quarter of an
 hour, so a device's reporting rate doesn't multiply the candidates.
 """
@@ -14,14 +17,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetring.functions.times import HOUR_S, period_index, seconds_between
+from fleetring.functions.times import HOUR_S, micros, period_index, seconds_between
 from fleetring.operators.diagnostics import uptimes
 from fleetring.operators.events import chain_events
 from fleetring.operators.readings import ReadingLog
 from fleetring.operators.status import DEVICE_STATE
 from fleetring.scale.blocks import Blocks
-from fleetring.scale.joins import lookup
-from fleetring.scale.scans import previous, scan
+from fleetring.scale.joins import broadcast_if_few, lookup
+from fleetring.scale.scans import previous, running, scan
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import SERIES
 
@@ -31,41 +34,46 @@ SIGNAL = ["cause", "subject"]
 INCIDENT = ["devname", "start_time"]
 # A jump is this many times a series' mean step; a level is unusual this many deviations out.
 JUMP_STEPS = 5
-UNUSUAL_SIGMAS = 1
+UNUSUAL_SIGMAS = 2
+MIN_BASELINE_POINTS = 8
 # A fleet event has this many devices entering a state together, well above the usual number.
 MIN_FLEET_DEVICES = 3
 FLEET_SIGMAS = 3
 # Added to both the observed and the expected count, so that rare coincidences get little lift.
 PRIOR_COUNT = 2
+# A signal explains nothing unless it precedes incidents this many deviations more often than by chance.
+MIN_EXCESS_SIGMAS = 3
 
 
 def explain_incidents(log: ReadingLog) -> DataFrame:
     """One row per incident and likely cause, by ``rank``; without any, one that says ``unexplained``."""
     events = materialize(log.events())
+    chains = (chain_events(*part) for part in log.blocks.separate(events, ["devname"]))
     incidents = materialize(
-        chain_events(events, log.blocks)
+        reduce(DataFrame.unionByName, chains)
         .groupBy("devname", F.col("chain").alias("start_time"))
         .agg(F.min(F.struct("start_time", "state"))["state"].alias("first_state"))
         .withColumn("cell", _cell("start_time"))
     )
     moments = materialize(log.readings().select("devname", _cell("ts").alias("cell")).distinct())
-    scopes = [(_device_signals(log), ["devname", "cell"]), (_fleet_signals(events, moments), ["cell"])]
+    scopes = [(log.per_device(_device_signals), ["devname", "cell"]), (_fleet_signals(events, moments), ["cell"])]
     candidates = materialize(
         reduce(DataFrame.unionByName, (_candidates(incidents, moments, *scope) for scope in scopes))
     )
 
     n_incidents = incidents.groupBy("first_state").agg(F.count("*").alias("n_incidents"))
-    lift = (F.col("count") + PRIOR_COUNT) / (F.col("n_incidents") * F.col("usual_share") + PRIOR_COUNT)
+    observed, expected = F.col("count") + PRIOR_COUNT, F.col("n_incidents") * F.col("usual_share") + PRIOR_COUNT
     lifts = materialize(
         candidates.groupBy("first_state", *SIGNAL, "usual_share")
         .count()
         .join(n_incidents, "first_state")
-        .select("first_state", *SIGNAL, lift.alias("lift"))
+        .where(observed > expected + MIN_EXCESS_SIGMAS * F.sqrt(expected))
+        .select("first_state", *SIGNAL, (observed / expected).alias("lift"))
     )
     score = (1 - 1 / F.col("lift")) * F.pow(0.5, seconds_between("seen_at", "start_time") / HOUR_S)
     by_score = Window.partitionBy(*INCIDENT).orderBy(F.desc("score"), *SIGNAL)
     ranked = (
-        candidates.join(lifts.where("lift > 1"), ["first_state", *SIGNAL])
+        candidates.join(broadcast_if_few(lifts), ["first_state", *SIGNAL])
         .select(*INCIDENT, *SIGNAL, "seen_at", "lift", score.alias("score"))
         .join(incidents, INCIDENT, "right")
         .withColumn("rank", F.row_number().over(by_score))
@@ -76,11 +84,14 @@ def explain_incidents(log: ReadingLog) -> DataFrame:
 
 
 def _candidates(incidents: DataFrame, moments: DataFrame, signals: DataFrame, on: list[str]) -> DataFrame:
-    """Each incident's preceding signals, with the ``usual_share`` of moments that they precede."""
-    cell, last_ts = F.col("cell"), F.col("last_ts")
+    """Each incident's preceding signals, with the ``usual_share`` of moments that they precede.
+
+    A signal is seen at ``ts``, and may explain the incidents that start at ``counts_from`` or later.
+    """
+    cell, sighting = F.col("cell"), F.struct("counts_from", "ts")
     lingering = materialize(
         signals.groupBy(*on, *SIGNAL)
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
         .withColumn("cell", F.explode(F.sequence(cell, cell + LOOK_BACK_CELLS)))
     )
     usual = materialize(
@@ -90,55 +101,70 @@ def _candidates(incidents: DataFrame, moments: DataFrame, signals: DataFrame, on
         .groupBy(*SIGNAL)
         .agg((F.sum("count") / moments.count()).alias("usual_share"))
     )
-    seen_at = F.when(last_ts <= F.col("start_time"), last_ts).otherwise(F.col("first_ts"))
+    seen_at = F.expr("if(last.counts_from <= start_time, last.ts, first.ts)")
     return (
         lookup(incidents, lingering, on, salt_by="start_time")
-        .where("first_ts <= start_time")
+        .where("first.counts_from <= start_time")
         .groupBy(*INCIDENT, "first_state", *SIGNAL)
         .agg(F.max(seen_at).alias("seen_at"))
-        .join(usual, SIGNAL)
+        .join(broadcast_if_few(usual), SIGNAL)
     )
 
 
 def _device_signals(log: ReadingLog) -> DataFrame:
+    """A restart or an upgrade came before the reading that shows it. A measured value did not."""
     restarts = uptimes(log.readings("sensors"), log.blocks).where("restarted")
     masks = scan(log.flags().dropna(subset="mask"), DEVICE_STATE, ["ts"], log.blocks, was=previous("mask"))
-    signals = (
-        _metric_signals(log.points(), log.blocks)
-        .union(restarts.select("devname", "ts", F.lit("restart"), F.lit("uptime")))
-        .union(masks.where("mask <> was").select("devname", "ts", F.lit("firmware_change"), F.lit("masks")))
+    changes = restarts.select("devname", "ts", F.lit("restart"), F.lit("uptime")).union(
+        masks.where("mask <> was").select("devname", "ts", F.lit("firmware_change"), F.lit("masks"))
     )
-    return signals.withColumn("cell", _cell("ts"))
+    measured = _metric_signals(log.points(), log.blocks).withColumn("counts_from", F.timestamp_micros(micros("ts") + 1))
+    return measured.union(changes.withColumn("counts_from", F.col("ts"))).withColumn("cell", _cell("ts"))
 
 
 def _metric_signals(points: DataFrame, blocks: Blocks) -> DataFrame:
-    paired = materialize(scan(points, SERIES, ["ts"], blocks, was=previous("value")))
-    step, offset = F.expr("value - was"), F.expr("value - level")
-    usual = paired.groupBy(*SERIES).agg(
-        F.avg("value").alias("level"),
-        (F.stddev_pop("value") * UNUSUAL_SIGMAS).alias("band"),
-        (F.avg(F.abs(step)) * JUMP_STEPS).alias("jump"),
-    )
+    """The jumps of each series, and the points at which it leaves the range of its past."""
+    step = F.expr("value - was")
+    past = {"n": F.lit(1), "total": F.col("value"), "squares": F.col("value") ** 2, "travel": F.abs(step)}
+    paired = scan(points, SERIES, ["ts"], blocks, was=previous("value"))
+    summed = scan(paired, SERIES, ["ts"], blocks, **{n: running(F.sum, v, strictly=True) for n, v in past.items()})
+    level = F.expr("total / n")
+    band = UNUSUAL_SIGMAS * F.sqrt(F.greatest(F.expr("squares / n") - level**2, F.lit(0.0)))
+    offset, offset_before = F.col("value") - level, F.col("was") - level
     cause = (
-        F.when(F.abs(step) > F.col("jump"), F.when(step > 0, "metric_jump").otherwise("metric_drop"))
-        .when(offset > F.col("band"), "metric_high")
-        .when(offset < -F.col("band"), "metric_low")
+        F.when(F.abs(step) > JUMP_STEPS * F.expr("travel / n"), F.when(step > 0, "metric_jump").otherwise("metric_drop"))
+        .when((offset > band) & (offset_before <= band), "metric_high")
+        .when((offset < -band) & (offset_before >= -band), "metric_low")
     )
-    judged = lookup(paired, usual.where("jump > 0"), SERIES, salt_by="ts", blocks=blocks)
     subject = F.concat_ws(".", "sensorname", "metric")
+    judged = summed.where(F.col("n") >= MIN_BASELINE_POINTS)
     return judged.select("devname", "ts", cause.alias("cause"), subject.alias("subject")).dropna()
 
 
 def _fleet_signals(events: DataFrame, moments: DataFrame) -> DataFrame:
-    """The cells in which far more devices entered a state than independent onsets would explain."""
-    onsets = events.groupBy(F.col("state").alias("subject"), _cell("start_time").alias("cell")).agg(
-        F.count_distinct("devname").alias("n_devices"), F.min("start_time").alias("ts")
-    )
-    n_cells = moments.select("cell").distinct().count()
-    usual = onsets.groupBy("subject").agg((F.sum("n_devices") / n_cells).alias("mean"))
-    surge = F.greatest(F.col("mean") + FLEET_SIGMAS * F.sqrt("mean"), F.lit(MIN_FLEET_DEVICES))
-    surges = onsets.join(usual, "subject").where(F.col("n_devices") >= surge)
-    return surges.withColumn("cause", F.lit("fleet_event"))
+    """The cells in which far more devices entered a state than in the cells before.
+
+    A surge is seen at the onset that completes it, and counts from the next device's. By then it is
+    a surge even without any one device, so none is explained by its own onset.
+    """
+    group = ["subject", "cell"]
+    onsets = events.groupBy(F.col("state").alias("subject"), _cell("start_time").alias("cell"), "devname")
+    onsets = materialize(onsets.agg(F.min("start_time").alias("ts")))
+    instants = materialize(onsets.groupBy(*group, "ts").count())
+    # One row per state and quarter of an hour, so the calendar bounds this window.
+    earlier = F.sum("count").over(Window.partitionBy("subject").orderBy("cell")) - F.col("count")
+    mean = earlier / F.greatest(F.col("cell") - moments.agg(F.min("cell")).scalar(), F.lit(1))
+    needed = F.greatest(F.ceil(mean + FLEET_SIGMAS * F.sqrt(mean)), F.lit(MIN_FLEET_DEVICES))
+    thresholds = onsets.groupBy(*group).count().select(*group, needed.alias("needed"))
+
+    blocks = Blocks.measure(instants, group, ["ts"]).lazy()
+    counted = scan(instants, group, ["ts"], blocks, so_far=running(F.sum, "count"))
+    surges = lookup(counted, materialize(thresholds), group, salt_by="ts", blocks=blocks).groupBy(*group)
+    return surges.agg(
+        F.expr("min(ts) FILTER (WHERE so_far >= needed) AS ts"),
+        F.expr("min(ts) FILTER (WHERE so_far > needed) AS counts_from"),
+        F.lit("fleet_event").alias("cause"),
+    ).dropna()
 
 
 def _cell(ts: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetring.functions.times import HOUR_S, period_index, period_start
 from fleetring.models.regression import Loss, clamp, fit_by_group, linear_score
+from fleetring.scale.joins import broadcast_if_few
 from fleetring.schemas import SERIES
 
 MODEL_KEY = ["metric", "unit"]
@@ -61,7 +62,7 @@ def fit_forecast(inputs: DataFrame) -> DataFrame:
 def forecast(inputs: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted``. A metric that the model hasn't seen is expected to stay as it is."""
     predicted = F.col("previous") + F.coalesce(linear_score(_features()), F.lit(0.0))
-    return inputs.join(model, MODEL_KEY, "left").select(
+    return inputs.join(broadcast_if_few(model), MODEL_KEY, "left").select(
         *SERIES, "hour_start", "actual", "previous", predicted.alias("predicted")
     )
 

@@ -10,6 +10,7 @@ where ``shrunk(x)`` is the sum of ``x`` over a series' hours, divided by ``n_hou
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ def sensor_offsets(points: DataFrame, max_direct_hours: int = MAX_DIRECT_HOURS)
         hours.groupBy(*FLEET_HOUR).agg(F.count("*").alias("n_series"), F.sum("target").alias("target"))
     )
     longest = equations.groupBy(*QUANTITY).count().agg(F.max("count")).first()[0] or 0
-    solve = _solve_directly if longest <= max_direct_hours else _solve_iteratively
+    solve = _solve_directly if longest <= max_direct_hours else partial(_solve_iteratively, n_unknowns=longest)
     fitted = hours.join(materialize(solve(hours, equations)), FLEET_HOUR)
     bias = F.sum(F.col("mean") - F.col("level")) / (F.col("n_hours") + 1)
     return fitted.groupBy(*SERIES, "n_hours").agg(bias.alias("bias"))
@@ -86,7 +87,7 @@ def _solve_directly(hours: DataFrame, equations: DataFrame) -> DataFrame:
     )
 
 
-def _solve_iteratively(hours: DataFrame, equations: DataFrame) -> DataFrame:
+def _solve_iteratively(hours: DataFrame, equations: DataFrame, n_unknowns: int) -> DataFrame:
     """Preconditioned conjugate gradients for all quantities at once, one pass over the data a step."""
 
     def total(expression: str) -> Column:
@@ -99,7 +100,10 @@ def _solve_iteratively(hours: DataFrame, equations: DataFrame) -> DataFrame:
         .withColumns({"direction": F.expr("residual / n_series"), "energy": energy})
         .withColumn("goal", F.col("energy") * RELATIVE_RESIDUAL**2)
     )
-    while not (state := materialize(state)).where(unsolved).isEmpty():
+    # Exact arithmetic would need one step per unknown; far more than that means rounding has stalled it.
+    for _ in range(4 * n_unknowns + 20):
+        if (state := materialize(state)).where(unsolved).isEmpty():
+            return state.select(*FLEET_HOUR, "level")
         images = (
             hours.join(state.where(unsolved).select(*FLEET_HOUR, "direction"), FLEET_HOUR)
             .withColumn("image", _less_shrunk(F.col("direction")))
@@ -115,4 +119,4 @@ def _solve_iteratively(hours: DataFrame, equations: DataFrame) -> DataFrame:
             .withColumn("direction", F.expr("residual / n_series + turn * direction"))
         )
         state = state.where(~unsolved).union(stepped.select(*state.columns))
-    return state.select(*FLEET_HOUR, "level")
+    raise ArithmeticError("the fleet's hourly levels don't converge")

@@ -11,6 +11,7 @@ from fleetring.functions.times import HOUR_S, seconds_between
 from fleetring.models.regression import Loss, clamp, fit_by_group, linear_score
 from fleetring.operators.status import DEVICE_STATE
 from fleetring.scale.blocks import Blocks
+from fleetring.scale.joins import broadcast_if_few
 from fleetring.scale.scans import following, last_seen, previous, running, scan
 
 CONDITIONS = ["temp_c", "rh", "pm25", "co2", "vbat"]
@@ -68,7 +69,7 @@ def fit_onset(examples: DataFrame) -> DataFrame:
 def score_onset(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``risk``. For a state that the model hasn't seen it is the device's own onset rate."""
     risk = F.coalesce(_risk(linear_score(_features())), "own_rate")
-    return examples.join(model, "state", "left").select(*DEVICE_STATE, "ts", "label", risk.alias("risk"))
+    return examples.join(broadcast_if_few(model), "state", "left").select(*DEVICE_STATE, "ts", "label", risk.alias("risk"))
 
 
 def _risk(score: Column) -> Column:

@@ -6,17 +6,26 @@ the steps of its peers and of the whole fleet in that very hour. Peers measure t
 and have their daily peak at a similar time.
 
 The predicted steps trace a path through each gap. That path is then tied to the observed values at
-both edges, like a Brownian bridge, whose spread gives the band. Everything here runs on hourly
-rows, so the calendar bounds every window.
+both edges, like a Brownian bridge, whose spread gives the band.
+
+Observed hours are also bridged as if they were gaps. For each quantity, those trials decide how to
+blend a straight line with that path, with the nearer edge's drift (for a quantity that moves in
+jumps) and with the series' usual level (for a noisy one). They also give the band's width.
+Everything here runs on hourly rows, so the calendar bounds every window.
 """
 
 import math
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetring.functions.times import HOUR_S, period_index, period_start
 from fleetring.models.regression import Loss, clamp, fit_by_group, linear_score
+from fleetring.scale.blocks import Blocks
+from fleetring.scale.joins import broadcast_if_few
+from fleetring.scale.medians import describe
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import QUANTITY, SERIES
 
@@ -32,11 +41,29 @@ MAX_MOMENTUM = 0.8
 PRIOR_HOURS = 6
 # Half the width of a band that holds 90% of a normal distribution.
 BAND_SIGMAS = 1.645
+BAND_SHARE = 0.9
+# Trial gaps are this many hours from edge to edge, by series. Fewer trials leave the defaults in place.
+TRIAL_SPANS_H = range(5, 14)
+MIN_TRIALS = 50
+UNREST_SHARE = 0.5
+DETOURS = ["to_path", "to_drift", "to_usual"]
+BLENDS = list(product([0.0, 0.5, 1.0], [0.0, 1.0], [0.0, 0.3, 0.6]))
+# Bands are fitted apart for hours near an edge, further in, and deep inside a gap.
+DEPTHS_H = [1.5, 3.5]
+
 
+def fill_long_outages(observed: DataFrame, min_outage_h: int = 3) -> DataFrame:
+    """From ``observed_hours``: ``estimate``, ``low`` and ``high`` for each hour of an outage or frozen spell.
 
-def fill_long_outages(points: DataFrame, min_outage_h: int = 3) -> DataFrame:
-    """One row per series and hour of a long outage or a frozen spell: ``estimate``, ``low``, ``high``."""
-    own = materialize(_with_own_cycle(_timeline(_observed_hours(points), min_outage_h)))
+    A series that never returns is filled up to the last hour in which its quantity was observed. A
+    quantity that was never negative gets no negative estimate.
+    """
+    observed = materialize(observed)
+    bounds = observed.groupBy(*QUANTITY).agg(
+        F.max("hour").alias("last_hour"), F.when(F.min("value") >= 0, 0.0).alias("floor")
+    )
+    bounds = broadcast_if_few(materialize(bounds))
+    own = materialize(_with_own_cycle(_timeline(observed.join(bounds, QUANTITY), min_outage_h)))
     hours = materialize(_with_others(_with_others(own, own, PEER_GROUP, "peer"), own, QUANTITY, "fleet"))
     examples = hours.where(F.isnotnull("step"))
     features = {name: F.col(name) for name in PREDICTORS}
@@ -49,19 +76,34 @@ def fill_long_outages(points: DataFrame, min_outage_h: int = 3) -> DataFrame:
 
     def edge(outward_slope: Column) -> Column:
         slope = F.coalesce(outward_slope, F.lit(0.0)).alias("slope")
-        return F.when(F.isnotnull("z"), F.struct("hour", F.expr("z - path AS offset"), slope))
+        return F.when(F.isnotnull("z"), F.struct("hour", "z", F.expr("z - path AS offset"), slope))
 
+    def nearest(direction: str, value: str) -> Column:
+        return F.expr(f"{direction}({value}) IGNORE NULLS").over(by_hour)
+
+    def in_trial(aggregate: Column) -> Column:
+        """What a trial must not know: a real gap hides its own surprises from the noise estimate."""
+        return F.when(F.isnotnull("z"), aggregate.over(Window.partitionBy(*SERIES, "trial"))).otherwise(0)
+
+    # A real gap is bridged from the observed hours next to it, and a trial from the nearest piers.
+    draw = F.pmod(F.xxhash64(*SERIES), 1 << 30)
+    phase, span = F.col("hour") + F.shiftright(draw, 8), TRIAL_SPANS_H[0] + draw % len(TRIAL_SPANS_H)
     traced = materialize(
-        hours.join(model, PEER_GROUP, "left")
+        hours.join(broadcast_if_few(model), PEER_GROUP, "left")
         .withColumns({"path": F.sum(expected).over(by_hour), "surprise": F.col("step") - expected})
         .withColumns({"left": edge(surprise), "right": edge(-F.lead(surprise).over(by_hour))})
+        .withColumns({"is_pier": F.pmod(phase, span) == 0, "trial": F.ceil(phase / span)})
         .withColumns(
             {
-                "left": F.expr("lag(left) IGNORE NULLS").over(by_hour),
-                "right": F.expr("lead(right) IGNORE NULLS").over(by_hour),
+                "left": F.when(F.isnull("z"), nearest("lag", "left")).otherwise(nearest("lag", "if(is_pier, left, NULL)")),
+                "right": F.when(F.isnull("z"), nearest("lead", "right")).otherwise(
+                    nearest("lead", "if(is_pier, right, NULL)")
+                ),
+                "drift": F.coalesce(F.median("step").over(series), F.lit(0.0)),
+                "usual": F.median("z").over(series),
                 "last_surprise": F.lag(surprise).over(by_hour),
-                "own_squares": F.sum(surprise**2).over(series),
-                "n_steps": F.count(surprise).over(series),
+                "own_squares": F.sum(surprise**2).over(series) - in_trial(F.sum(surprise**2)),
+                "n_steps": F.count(surprise).over(series) - in_trial(F.count(surprise)),
             }
         )
     )
@@ -69,16 +111,52 @@ def fill_long_outages(points: DataFrame, min_outage_h: int = 3) -> DataFrame:
         F.avg(surprise**2).alias("usual_variance"),
         clamp(F.regr_slope(surprise, "last_surprise"), 0, MAX_MOMENTUM).alias("momentum"),
     )
-    gaps = traced.where(F.isnull("z")).join(materialize(noise), PEER_GROUP)
-    return _bridge(gaps.fillna({"usual_variance": MAX_STEP**2, "momentum": 0.0, "own_squares": 0.0}))
+    traced = traced.join(broadcast_if_few(materialize(noise)), PEER_GROUP)
+    bridged = _bridge(traced.fillna({"usual_variance": MAX_STEP**2, "momentum": 0.0, "own_squares": 0.0}))
+    trials = materialize(bridged.where("NOT is_pier").select(*QUANTITY, "value", "line", *DETOURS, "sigma", "depth").dropna())
+    gaps = bridged.where(F.isnull("z")).join(_calibration(trials), QUANTITY, "left").join(bounds, QUANTITY)
+    estimate = _blend(F.coalesce("blend", F.lit([1.0, 0.0, 0.0])))
+    margin = F.coalesce(F.col("sigmas")[F.col("depth")], F.lit(BAND_SIGMAS)) * F.col("sigma")
+    values = {"estimate": estimate, "low": estimate - margin, "high": estimate + margin}
+    return gaps.select(
+        *SERIES,
+        period_start("hour", HOUR_S).alias("hour_start"),
+        "cause",
+        *(F.greatest(value, "floor").alias(name) for name, value in values.items()),
+        "n_peers",
+    )
+
+
+def _blend(shares: Column | Sequence[float]) -> Column:
+    return sum((F.col(detour) * shares[at] for at, detour in enumerate(DETOURS)), F.col("line"))
+
 
+def _calibration(trials: DataFrame) -> DataFrame:
+    """Per quantity, the ``blend`` with the least absolute error, and the ``sigmas`` of its band by depth."""
 
-def _observed_hours(points: DataFrame) -> DataFrame:
+    def error(shares: Column | Sequence[float]) -> Column:
+        return F.abs(F.col("value") - _blend(shares))
+
+    tried = (F.struct(F.sum(error(shares)).alias("error"), F.lit(list(shares)).alias("blend")) for shares in BLENDS)
+    best = F.when(F.count("*") >= MIN_TRIALS, F.least(*tried)["blend"])
+    blends = materialize(trials.groupBy(*QUANTITY).agg(best.alias("blend")).dropna())
+    # In steps of 2%, so that the exact percentile has few distinct values to keep.
+    miss = F.exp(F.ceil(F.log(F.try_divide(error(F.col("blend")), "sigma") + 1e-3) * 50) / 50)
+
+    def needed(depth: int) -> Column:
+        own = F.when(F.col("depth") == depth, F.col("miss"))
+        overall = F.percentile("miss", BAND_SHARE)
+        return F.when(F.count(own) >= MIN_TRIALS, F.percentile(own, BAND_SHARE)).otherwise(overall)
+
+    judged = trials.join(broadcast_if_few(blends), QUANTITY).withColumn("miss", miss).groupBy(*QUANTITY, "blend")
+    return broadcast_if_few(materialize(judged.agg(F.array(*map(needed, range(len(DEPTHS_H) + 1))).alias("sigmas"))))
+
+
+def observed_hours(points: DataFrame, blocks: Blocks) -> DataFrame:
     """Each hour's median ``value``, which is null if the hour only repeats a stuck value."""
-    hours = points.groupBy(*SERIES, period_index("ts", HOUR_S).alias("hour")).agg(
-        F.percentile_approx("value", 0.5, 100).alias("value"),
-        F.count("*").alias("n_points"),
-        F.when(F.min("value") == F.max("value"), F.min("value")).alias("constant"),
+    timed = points.withColumn("hour", period_index("ts", HOUR_S))
+    hours = describe(timed, [*SERIES, "hour"], F.col("value"), fits_task=not blocks.crowded).withColumns(
+        {"value": F.col("median_value"), "constant": F.expr("if(min_value = max_value, min_value, NULL)")}
     )
     by_hour = Window.partitionBy(*SERIES).orderBy("hour")
     spell_size = F.sum("n_points").over(Window.partitionBy(*SERIES, "spell"))
@@ -91,8 +169,8 @@ def _observed_hours(points: DataFrame) -> DataFrame:
 
 
 def _timeline(observed: DataFrame, min_outage_h: int) -> DataFrame:
-    """The observed hours and those of the long outages between them, with the ``cause`` of a gap."""
-    last_silent = F.lead("hour").over(Window.partitionBy(*SERIES).orderBy("hour")) - 1
+    """The observed hours and those of the long outages after them, with the ``cause`` of a gap."""
+    last_silent = F.coalesce(F.lead("hour").over(Window.partitionBy(*SERIES).orderBy("hour")) - 1, "last_hour")
     until = F.when(last_silent - F.col("hour") >= min_outage_h, last_silent).otherwise(F.col("hour"))
     hours = observed.withColumn("until", until).select(
         *SERIES, "value", F.posexplode(F.sequence("hour", "until")).alias("silent_h", "hour")
@@ -155,7 +233,10 @@ def _mean_of_others(total: Column, count: Column) -> Column:
 
 
 def _bridge(gaps: DataFrame) -> DataFrame:
-    """Shift the path to meet both edges. A spell that lasts to the end has only its left one."""
+    """Add the straight ``line`` between the edges, the ``DETOURS`` from it, and the path's ``sigma``.
+
+    A gap that lasts to the end has only its left edge.
+    """
     momentum = F.col("momentum")
 
     def offset_from(edge: str) -> Column:
@@ -166,16 +247,21 @@ def _bridge(gaps: DataFrame) -> DataFrame:
     elapsed = F.expr("hour - left.hour")
     progress = F.coalesce(elapsed / F.expr("right.hour - left.hour"), F.lit(0.0))
     offset = (1 - progress) * offset_from("left") + progress * F.coalesce(offset_from("right"), F.lit(0.0))
-    estimate = F.col("level") + F.col("scale") * (F.col("path") + offset)
+    straight = (1 - progress) * F.col("left.z") + progress * F.coalesce("right.z", F.lit(0.0))
     step_variance = F.expr(f"(own_squares + {PRIOR_HOURS} * usual_variance) / (n_steps + {PRIOR_HOURS})")
-    variance = step_variance * (1 + momentum) / (1 - momentum) * elapsed * (1 - progress)
-    margin = BAND_SIGMAS * F.col("scale") * F.sqrt(variance)
-    return gaps.select(
-        *SERIES,
-        period_start("hour", HOUR_S).alias("hour_start"),
-        "cause",
-        estimate.alias("estimate"),
-        (estimate - margin).alias("low"),
-        (estimate + margin).alias("high"),
-        "n_peers",
+    depth_h = elapsed * (1 - progress)
+    to_path = F.col("path") + offset - straight
+    # Errors grow with how much is going on, as in a smoke episode.
+    unrest = UNREST_SHARE * (F.abs(to_path) + F.abs(straight - F.col("usual")))
+    variance = step_variance * (1 + momentum) / (1 - momentum) * depth_h * (1 + unrest) ** 2
+    scale, nearer = F.col("scale"), F.when(progress > 0.5, F.col("right")).otherwise(F.col("left"))
+    return gaps.withColumns(
+        {
+            "line": F.col("level") + scale * straight,
+            "to_path": scale * to_path,
+            "to_drift": scale * (nearer["z"] + F.col("drift") * (F.col("hour") - nearer["hour"]) - straight),
+            "to_usual": scale * (F.col("usual") - straight),
+            "sigma": scale * F.sqrt(F.abs(variance)),
+            "depth": sum((depth_h > limit).cast("int") for limit in DEPTHS_H),
+        }
     )

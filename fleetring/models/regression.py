@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetring.scale.joins import broadcast_if_few
 from fleetring.scale.scratch import materialize
 
 
@@ -75,7 +76,7 @@ def fit_by_group(
     model = materialize(groups.withColumn("coefficients", F.struct(*map(F.lit(0.0).alias, names))))
     for _ in range(n_steps):
         model = materialize(
-            examples.join(model, list(keys))
+            examples.join(broadcast_if_few(model), list(keys))
             .withColumns(inputs)
             .withColumn("score", score)
             .withColumns({"_weight": loss.weight, "_pull": loss.pull})

@@ -59,6 +59,10 @@ class ReadingLog:
     def over_points(self, operator: DeviceOperator) -> DataFrame:
         return self.per_device(lambda log: operator(log.points(), log.blocks))
 
+    def points_by_device(self) -> DataFrame:
+        """The points with each ordinary device's in one task, so that sums per series shrink before a shuffle."""
+        return self.per_device(ReadingLog.points)
+
     def over_flags(self, operator: DeviceOperator) -> DataFrame:
         return self.per_device(lambda log: operator(log.flags(), log.blocks))
 

@@ -9,6 +9,7 @@ from fleetring.functions.payloads import is_active
 from fleetring.functions.times import DAY_S, HOUR_S, MICROS, micros, seconds_between
 from fleetring.operators.metrics import metric_points
 from fleetring.scale.blocks import Blocks
+from fleetring.scale.joins import broadcast_if_few
 from fleetring.scale.scans import following, last_seen, number_runs, previous, running, scan, trailing_sums
 from fleetring.schemas import SERIES
 
@@ -138,7 +139,7 @@ def threshold_alerts(rules: DataFrame, points: DataFrame, blocks: Blocks) -> Dat
     """Alerts that start above a rule's ``raise_above`` and last until below its ``clear_below``."""
     # NaN counts as the greatest number, so this also drops rules whose lower threshold is NaN.
     usable = rules.where("clear_below <= raise_above AND NOT isnan(raise_above)")
-    watched = points.join(usable.fillna("", subset=["unit"]), ["metric", "unit"])
+    watched = points.join(broadcast_if_few(usable.fillna("", subset=["unit"])), ["metric", "unit"])
     raises, clears = F.expr("value > raise_above"), F.expr("value < clear_below")
     tracked = scan(
         watched,

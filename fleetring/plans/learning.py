@@ -14,12 +14,13 @@ from fleetring.scale.scratch import materialize
 
 def sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each series lies above or below the fleet."""
-    return offsets.sensor_offsets(inputs.reading_log(spark, data_dir).points())
+    return offsets.sensor_offsets(inputs.reading_log(spark, data_dir).points_by_device())
 
 
 def forecast_hourly_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the forecast model, and forecast each hour of the last day."""
-    hours = materialize(forecast.forecast_inputs(inputs.reading_log(spark, data_dir).points()))
+    log = inputs.reading_log(spark, data_dir)
+    hours = materialize(log.per_device(lambda part: forecast.forecast_inputs(part.points())))
     held_out = F.col("hour_start") >= last_day_start(hours, period_start("hour", HOUR_S))
     fitted = forecast.fit_forecast(hours.where(~held_out))
     model = inputs.output(spark, out_dir).save("forecast_model", fitted)
@@ -29,7 +30,9 @@ def forecast_hourly_means(spark: SparkSession, data_dir: str, out_dir: str | Non
 def predict_state_onset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the onset model, and give the risk of each inactive flag of the last day."""
     log = inputs.reading_log(spark, data_dir).pin(*FLAG_FIELDS, "sensors")
-    examples = materialize(onset.onset_examples(log.flags(), wide_readings(log.points()), log.blocks))
+    examples = materialize(
+        log.per_device(lambda part: onset.onset_examples(part.flags(), wide_readings(part.points()), part.blocks))
+    )
     cutoff = last_day_start(log.flags())
     fitted = onset.fit_onset(examples.where(F.col("label_ts") < cutoff))
     model = inputs.output(spark, out_dir).save("onset_model", fitted)
@@ -64,7 +67,7 @@ def climate_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def fill_long_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly estimates, with a 90% band, through each series' outages and frozen spells."""
-    return outages.fill_long_outages(inputs.reading_log(spark, data_dir).points())
+    return outages.fill_long_outages(inputs.reading_log(spark, data_dir).over_points(outages.observed_hours))
 
 
 def explain_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten series with the highest mean, per day, metric and unit."""
-    return statistics.top_devices(metric_points(spark, data_dir))
+    return statistics.top_devices(inputs.reading_log(spark, data_dir).points_by_device())
 
 
 def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the series of each device correlate with one another."""
-    return statistics.metric_correlations(metric_points(spark, data_dir))
+    log = inputs.reading_log(spark, data_dir)
+    return log.per_device(lambda part: statistics.metric_correlations(part.points()))
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scans import last_seen, next_seen, scan
 
+MAX_BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its rows, spelled out, are measured to be small enough.
+
+    For joins on a handful of keys, such as states or metrics, which no shuffle could spread.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
 
 def lookup(
     rows: DataFrame,

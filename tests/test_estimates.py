@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from fleetring.sources.catalog import Catalog
 from tests.brute_force import series as brute_force
 from tests.brute_force import states as brute_force_states
 from tests.brute_force.basics import DAY, HOUR, SECOND, Fleet, day_of, grouped
-from tests.comparing import POINTS, assert_same_rows, frame, rows_of
+from tests.comparing import POINTS, assert_same_rows, frame, rows_of, with_plain_times
 from tests.odd_fleet import START
 
 
@@ -70,15 +71,16 @@ def test_device_counts_are_within_their_error(spark, make_fleet):
         assert estimate == pytest.approx(len(set(senders[tuple(key)])), rel=0.05)
 
 
+def n_needed(times, values, allowed):
+    error = abs(values - np.interp(times, times[[0, -1]], values[[0, -1]]))
+    if error.max() <= allowed:
+        return min(len(times), 2)
+    halves = (slice(error.argmax() + 1), slice(error.argmax(), None))
+    return sum(n_needed(times[half], values[half], allowed) for half in halves) - 1
+
+
 @pytest.mark.parametrize("block_rows", [1000, 100_000])
 def test_compression_keeps_the_shape_with_few_points(spark, fleet, block_rows):
-    def n_needed(times, values, allowed):
-        error = abs(values - np.interp(times, times[[0, -1]], values[[0, -1]]))
-        if error.max() <= allowed:
-            return min(len(times), 2)
-        halves = (slice(error.argmax() + 1), slice(error.argmax(), None))
-        return sum(n_needed(times[half], values[half], allowed) for half in halves) - 1
-
     session = spark.newSession()
     session.conf.set(BLOCK_ROWS_SETTING, block_rows)
     rows = sorted(rows_of(series.compress_series(session, fleet.path)))
@@ -93,6 +95,20 @@ def test_compression_keeps_the_shape_with_few_points(spark, fleet, block_rows):
     assert len(set(rows)) == len(rows) <= 1.1 * yardstick
 
 
+def test_a_long_smooth_series_keeps_the_same_points_cut_and_uncut(spark):
+    times = np.arange(30_000) * 7 * SECOND
+    values = np.sin(times / (0.2 * DAY)) + (times == 700 * SECOND)
+    points = frame(spark, [("default", "env", "temp", "C", *point) for point in zip(times.tolist(), values)], POINTS)
+    cut = Blocks.of_sizes(points, ["devname"], ["ts"], total=len(times), largest=len(times))
+    kept = rows_of(compress_series(points, cut))
+    assert cut.crowded and len(kept) <= 1.5 * n_needed(times, values, 0.05 * np.ptp(values))
+    assert_same_rows(compress_series(points, Blocks(n_keys=1, limit=len(times))), kept)
+
+
+def test_compression_is_the_same_in_tiny_blocks(spark, crowded_spark, odd_fleet):
+    assert_same_rows(*(series.compress_series(session, odd_fleet.path) for session in (spark, crowded_spark)))
+
+
 def test_a_long_zigzag_is_thinned_without_quadratic_work(spark):
     n_points, series_columns = 200_000, [f"'x' AS {name}" for name in SERIES]
     zigzag = spark.range(n_points).selectExpr(
@@ -198,25 +214,44 @@ def test_a_few_equal_profiles_share_one_cluster(spark):
     assert cluster_profiles(equal).select("cluster_id").distinct().count() == 1
 
 
-def test_hidden_hours_are_filled_better_than_by_a_straight_line(spark, fleet):
-    rng, visible, truth, straight = random.Random(10), [], {}, {}
-    for name, points in fleet.series.items():
-        start = (points[0][0] // HOUR + rng.randrange(10, 40)) * HOUR
-        hidden = [p for p in points if start <= p[0] < start + 8 * HOUR and name[2] in ("temp", "rh", "co2")]
-        left_whole = len(points) - len(hidden) < 48 or rng.random() < 0.5
-        shown = points if left_whole else sorted({*points} - {*hidden})
-        visible += [(*name, *point) for point in shown]
-        for hour, values in brute_force.values_by({*points} - {*shown}, lambda ts: ts - ts % HOUR).items():
-            truth[*name, hour] = np.median(values)
-            straight[*name, hour] = np.interp(hour + HOUR // 2, *zip(*shown))
-
-    filled = table_of(outages.fill_long_outages(frame(spark, visible, POINTS)))
-    filled = filled.set_index([*SERIES, "hour_start"])
-    filled = filled.assign(truth=pd.Series(truth), straight=pd.Series(straight)).dropna()
-    assert len(filled) > 300
-    for _, hours in filled.groupby("metric"):
-        assert abs(hours.estimate - hours.truth).mean() < 0.9 * abs(hours.straight - hours.truth).mean()
-    assert 0.8 < filled.truth.between(filled.low, filled.high).mean() < 0.99
+def filled_hours(points):
+    return table_of(outages.fill_long_outages(outages.observed_hours(points, Blocks(n_keys=1, limit=10**6))))
+
+
+def test_hidden_hours_are_filled_better_than_by_a_straight_line(spark, data_root):
+    rng, visible, hidden = random.Random(10), [], []
+    points = with_plain_times(series.metric_points(spark, data_root / "sf0.1").toArrow()).to_pandas()
+    for _, own in points.sort_values("ts").groupby(SERIES):
+        start = (own.ts.iloc[0] // HOUR + rng.randrange(10, 40)) * HOUR
+        gap = own.ts.between(start, start + 8 * HOUR - 1)
+        gap &= (~gap).sum() >= 48 and rng.random() < 0.5
+        visible.append(own[~gap])
+        hour = own.ts[gap] // HOUR * HOUR
+        straight = np.interp(hour + HOUR // 2, own.ts[~gap], own.value[~gap])
+        hidden.append(own[gap].assign(hour_start=hour, straight=straight))
+
+    shown = spark.createDataFrame(pa.table(pd.concat(visible, ignore_index=True)))
+    filled = filled_hours(shown.withColumn("ts", F.timestamp_micros("ts")))
+    assert filled[filled.metric.str.match("pm|bin")].low.min() >= 0
+    filled = filled.merge(pd.concat(hidden).groupby([*SERIES, "hour_start"], as_index=False).median())
+    assert set(filled.metric) == set(points.metric)
+    assert 0.85 < filled.value.between(filled.low, filled.high).mean() < 0.95
+    for metric, hours in filled.groupby(filled.metric.str.split("_").str[0]):
+        ratio = abs(hours.estimate - hours.value).mean() / abs(hours.straight - hours.value).mean()
+        # Only a few devices count particles by size, too few to learn from.
+        assert ratio < (1.1 if metric == "bin" else 0.9)
+        assert metric == "bin" or 0.75 < hours.value.between(hours.low, hours.high).mean() < 0.95
+
+
+def test_a_series_that_never_returns_is_filled_to_the_end(spark):
+    points = [
+        (str(device), "env", "temp", "C", hour * HOUR, 20 + 5 * math.sin(hour * math.pi / 12))
+        for device in range(6)
+        for hour in range(72 if device else 60)
+    ]
+    filled = filled_hours(frame(spark, points, POINTS)).sort_values("hour_start")
+    assert list(zip(filled.devname, filled.hour_start)) == [("0", hour * HOUR) for hour in range(60, 72)]
+    assert list(filled.estimate) == pytest.approx([point[-1] for point in points[-12:]], abs=1)
 
 
 def test_a_frozen_spell_is_replaced(spark):
@@ -228,7 +263,7 @@ def test_a_frozen_spell_is_replaced(spark):
 
     times = range(HOUR // 2, 3 * DAY, HOUR)
     points = [(str(n), "env", "temp", "C", ts, reported(n, ts)) for n in range(6) for ts in times]
-    filled = table_of(outages.fill_long_outages(frame(spark, points, POINTS)))
+    filled = filled_hours(frame(spark, points, POINTS))
     assert set(zip(filled.devname, filled.cause)) == {("0", "frozen")} and len(filled) == 9
     truth = np.array([wave(0, hour + HOUR // 2) for hour in filled.hour_start])
     assert abs(filled.estimate - truth).mean() < 0.2 * abs(wave(0, 30 * HOUR) - truth).mean()
@@ -257,6 +292,18 @@ def test_planted_causes_rank_first(spark, make_fleet):
     }
 
 
+def test_noise_and_an_incidents_own_reading_explain_nothing(spark, make_fleet):
+    rng, feed = random.Random(12), []
+    for device in range(20):
+        for n in range(300):
+            fault = rng.random() < 0.03
+            data = [{"name": "temp", "value": rng.gauss(20, 1)}, {"name": "rh", "value": 50 + 40 * fault}]
+            payload = {"status": int(fault), "status masks": {"fault": 1}, "output": [{"sensor": "env", "data": data}]}
+            feed.append((len(feed), str(device), json.dumps(payload), START + (n * 900 + device) * SECOND))
+    causes = table_of(learning.explain_incidents(spark, make_fleet(feed=feed).path).where("rank = 1"))
+    assert len(causes) > 100 and (causes.cause == "unexplained").mean() > 0.9
+
+
 def test_every_incident_gets_an_answer(spark, odd_fleet):
     explained = learning.explain_incidents(spark, odd_fleet.path).where("rank = 1")
     incidents = [incident[:2] for incident in brute_force_states.device_incidents(odd_fleet)]

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from fleetring.operators.metrics import metrics
-from fleetring.plans import health, inputs, series, states, store
+from fleetring.plans import health, inputs, learning, series, states, store
+from fleetring.scale.blocks import BLOCK_ROWS_SETTING, Blocks
 from fleetring.sources.tables import read_table
 
 
@@ -57,3 +58,24 @@ def test_payloads_are_neither_read_nor_shuffled_without_need(spark, odd_fleet):
 
 def test_leaders_are_picked_before_the_shuffle(spark, odd_fleet):
     assert operators(series.top_devices(spark, odd_fleet.path)).count("WindowGroupLimit") == 2
+
+
+def test_ordinary_devices_correlate_in_one_shuffle_beside_a_crowded_one(crowded_spark, odd_fleet):
+    tree = series.metric_correlations(crowded_spark, odd_fleet.path)._jdf.queryExecution().executedPlan().toString()
+    ordinary = [line for line in tree.splitlines() if line.startswith("   :")]
+    assert sum("Exchange hashpartitioning" in line for line in ordinary) == 1
+
+
+@pytest.mark.parametrize("plan", [learning.predict_state_onset, learning.explain_incidents])
+def test_models_copy_only_crowded_devices_for_their_windows(spark, odd_fleet, monkeypatch, plan):
+    def share(blocks, rows, original=Blocks.share):
+        shared = original(blocks, rows)
+        if shared is not rows and "devname" in rows.columns:
+            copied.update(name for (name,) in shared.select("devname").distinct().collect())
+        return shared
+
+    copied, session = set(), spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, 400)
+    monkeypatch.setattr(Blocks, "share", share)
+    plan(session, odd_fleet.path)
+    assert copied == {"default"}
