@@ -27,8 +27,8 @@ def usable_capacity() -> Column:
     return (F.col("numrows") >= 1) & (F.col("interval_s") >= 1)
 
 
-def inside_ring(rrid: str = "rrid") -> Column:
-    return F.col(rrid).between(1, F.col("numrows"))
+def inside_ring(rrid: str = "rrid", numrows: str = "numrows") -> Column:
+    return F.col(rrid).between(1, F.col(numrows))
 
 
 def elapsed_steps(since: Column | str, until: Column | str, interval_s: Operand) -> Column:

@@ -1,16 +1,16 @@
 """Loading a long feed day by day, so that a failure costs at most one day's work."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions.times import utc_day
-from fleetring.jobs.ingest import stage_load
+from fleetring.jobs.ingest import complete_feed, stage_load
 from fleetring.jobs.repeats import fingerprint
 from fleetring.operators.rings import attach_device_context
-from fleetring.scale.scratch import scratch_scope
+from fleetring.scale.scratch import scratch_folder, scratch_scope
 from fleetring.sources.catalog import Transaction
 from fleetring.sources.store import RingStore, StoreState
 
@@ -20,35 +20,40 @@ DAY_RECEIPTS = (
 
 
 class Day(NamedTuple):
-    """A UTC day of a feed, and the fingerprint by which its load is recognised."""
+    """A UTC day of a feed, the fingerprint by which its load is recognised, and its rows."""
 
     date: date
     load_id: str
+    feed: DataFrame
 
 
 def backlog_days(feed: DataFrame) -> list[Day]:
-    """The days on which a feed has rows, in order."""
-    return sorted(Day(*row) for row in feed.groupBy(utc_day("arrival_ts")).agg(fingerprint()).collect())
+    """Split a feed once, into scratch files by day, and return the days that have rows in order."""
+    path = f"{scratch_folder(feed.sparkSession)}/days"
+    dated = complete_feed(feed).withColumn("day", utc_day("arrival_ts"))
+    dated.write.partitionBy("day").parquet(path)
+    split = feed.sparkSession.read.schema(dated.schema).parquet(path)
+    days = sorted(split.groupBy("day").agg(fingerprint(split)).collect())
+    return [Day(day, load_id, split.where(F.col("day") == day)) for day, load_id in days]
 
 
-def stage_day(store: RingStore, feed: DataFrame, day: Day) -> Transaction | None:
+def stage_day(store: RingStore, day: Day) -> Transaction | None:
     """Write one day's readings and return the uncommitted load, or None if that day is done."""
     change = store.begin()
     if not change.claim(f"feed:{day.load_id}"):
         return None
-    midnight, arrival = datetime.combine(day.date, time(), UTC), F.col("arrival_ts")
     with scratch_scope():
-        stage_load(change, feed.where((arrival >= midnight) & (arrival < midnight + timedelta(days=1))))
+        stage_load(change, day.feed)
         return change.write()
 
 
-def load_backlog(store: RingStore, feed: DataFrame, days: list[Day] | None = None) -> DataFrame:
+def load_backlog(store: RingStore, days: list[Day]) -> DataFrame:
     """Load the days one by one, skipping finished ones, and return the receipts of all of them.
 
     After a failure, call it again: a day that wasn't committed has left nothing that is read.
     """
-    for day in backlog_days(feed) if days is None else days:
-        if change := stage_day(store, feed, day):
+    for day in days:
+        if change := stage_day(store, day):
             with scratch_scope():
                 change.append("day_receipts", _day_receipt(change, day)).commit()
     return store.read("day_receipts", DAY_RECEIPTS)
@@ -57,9 +62,9 @@ def load_backlog(store: RingStore, feed: DataFrame, days: list[Day] | None = Non
 def _day_receipt(change: Transaction, day: Day) -> DataFrame:
     """Each reporting device's new cursor, and how full its ring will be."""
     after = StoreState(change.preview())
-    slots = attach_device_context(after.tables)
-    occupancy = slots.groupBy("devid").agg(F.count_distinct("rrid").alias("n_occupied"))
     moved = after.read("receipts").where(F.col("version") == change.version)
+    slots = attach_device_context(after.tables, moved.select("devid"))
+    occupancy = slots.groupBy("devid").agg(F.count_distinct("rrid").alias("n_occupied"))
     return moved.join(occupancy, "devid").select(
         F.lit(day.date).alias("load_date"), "devid", "n_readings", "rrid", "updatetime", "n_occupied"
     )

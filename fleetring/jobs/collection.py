@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetring.jobs.repeats import fingerprint, origin
 from fleetring.operators import admission, framing
 from fleetring.scale.scratch import materialize
 from fleetring.sources import text
@@ -10,26 +11,36 @@ from fleetring.sources.catalog import Catalog
 
 STAGED_COLUMNS = ["line_id", "arrival_ts", "datastring", "devname", "devid"]
 STAGED_LINES = "line_id bigint, arrival_ts timestamp, datastring string, devname string, devid bigint"
+SPOOL = "feed_lines"
 LINE_COLUMNS = ["line_id", "landed_ts", "raw_line"]
 
 
 def collect_captures(captures: DataFrame, output: Catalog) -> DataFrame:
     """Write the sound records as feed lines and quarantine the rest. Returns all records.
 
-    Each run writes its lines to a new folder, which ``feed_lines_folder`` names once it is whole.
+    The lines of each batch of captures appear at once, in a new folder below ``spool_folder``.
+    Collecting the same captures again changes nothing.
     """
+    captures = captures.withColumn("origin", origin(captures, "capture_id", "received_ts", "raw_text"))
     records = framing.tag_device(framing.frame_records(captures))
     sound = F.col("outcome") == "ok"
     change = output.begin()
-    change.marks["feed_lines"] = change.new_folder("feed_lines")
-    text.write_feed(records.where(sound), f"{output.folder.path}/{change.marks['feed_lines']}")
-    change.upsert("refused_records", records.where(~sound), ["capture_id", "record_no"]).commit()
+    batch = f"{SPOOL}/{captures.agg(F.md5(fingerprint(captures))).first()[0]}"
+    if change.claim(batch):
+        # A run that stopped before its commit may have spooled the lines already.
+        if not output.folder.exists(batch):
+            draft = change.new_folder("_drafts")
+            text.write_feed(records.where(sound), change.base.path_of(draft))
+            output.folder.make(SPOOL)
+            output.folder.rename(draft, batch)
+        refused = records.where(~sound).drop("file")
+        change.upsert("refused_records", refused, ["origin", "capture_id", "record_no"]).commit()
     return records.withColumn("feed_line", F.when(sound, framing.feed_line()))
 
 
-def feed_lines_folder(output: Catalog) -> str:
-    """The text files of the last ``collect_captures`` into this location."""
-    return f"{output.folder.path}/{output.snapshot().marks['feed_lines']}"
+def spool_folder(output: Catalog) -> str:
+    """Where ``collect_captures`` puts its text files, for ``load_lines`` or ``stream_lines`` to read."""
+    return f"{output.folder.path}/{SPOOL}"
 
 
 def stage_lines(lines: DataFrame | str, devices: DataFrame, staging: Catalog) -> DataFrame:

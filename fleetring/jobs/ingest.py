@@ -5,18 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.jobs.repeats import fingerprint, id_overlap
+from fleetring.jobs.repeats import FeedOutline, IdRange, id_overlap, origin
 from fleetring.operators import admission, framing, placement
 from fleetring.operators.rings import StoreTables
 from fleetring.scale.joins import missing_rows
 from fleetring.scale.scratch import materialize, scratch_scope
+from fleetring.sources import text
 from fleetring.sources.catalog import Catalog, Transaction
-from fleetring.sources.store import RingStore, StoreState, conform
+from fleetring.sources.store import CURSOR_KEY, RingStore, StoreState, append_readings, conform
 
-MAX_UNCOMPACTED_LOADS = 32
-FEED_COLUMNS = ["seq", "record_no", "devname", "datastring", "arrival_ts"]
-STORED_COLUMNS = ["seq", "record_no", "devname", "arrival_ts", "devid", "tick", "reason"]
-QUARANTINE_KEY = ["source", "seq", "record_no", "arrival_ts"]
+FEED_COLUMNS = ["seq", "record_no", "devname", "datastring", "arrival_ts", "origin"]
+QUARANTINE_KEY = ["source", "seq", "record_no", "arrival_ts", "origin"]
 
 
 @dataclass(frozen=True)
@@ -32,6 +31,10 @@ class LoadOptions:
     as_delivered: bool = False
     keep_expired: bool = False
 
+    @property
+    def order(self) -> list[str]:
+        return ["seq", "record_no"] if self.as_delivered else ["arrival_ts", "seq", "record_no"]
+
 
 def load_feed(
     store: RingStore,
@@ -43,24 +46,51 @@ def load_feed(
 
     A batch is recognised by ``load_id`` or, without one, by a fingerprint of its rows.
     """
-    change = store.begin()
-    if not change.claim(f"{options.source}:{load_id or feed.agg(fingerprint()).first()[0]}"):
-        return False
+    change, feed = store.begin(), complete_feed(feed)
     with scratch_scope():
-        stage_load(change, feed, options)
+        outline = FeedOutline.of(feed, options.order[:2])
+        if not change.claim(f"{options.source}:{load_id or outline.fingerprint}"):
+            return False
+        _stage_outlined(change, feed, outline, options)
         change.commit()
     return True
 
 
+def load_captures(store: RingStore, captures: DataFrame) -> bool:
+    """Frame raw device output and load it. Records that fail either step are quarantined."""
+    framed = framing.tag_device(framing.frame_records(captures.withColumn("origin", origin(captures, "raw_text"))))
+    feed = framing.stamp_arrival(framed, F.col("received_ts")).withColumns(
+        {"seq": F.col("capture_id"), "defect": F.nullif("outcome", F.lit("ok"))}
+    )
+    return load_feed(store, feed, LoadOptions(source="captures"))
+
+
+def load_lines(store: RingStore, lines: DataFrame | str) -> bool:
+    """Load a table of feed lines, or a folder of text files, straight into the rings."""
+    if isinstance(lines, str):
+        with scratch_scope():
+            return load_lines(store, text.read_feed(store.spark, lines))
+    return load_feed(store, lines_as_feed(lines), LoadOptions(source="lines"))
+
+
+def lines_as_feed(lines: DataFrame) -> DataFrame:
+    """Feed lines as feed rows. One that can't be split has a ``defect``, and all its text as its payload."""
+    fields = framing.stamp_arrival(framing.split_lines(lines), F.col("landed_ts"))
+    payload = F.when(F.isnull("defect"), F.col("datastring")).otherwise(F.col("raw_line"))
+    return fields.withColumns({"seq": F.col("line_id"), "origin": origin(lines, "raw_line"), "datastring": payload})
+
+
+def complete_feed(feed: DataFrame) -> DataFrame:
+    """The feed's own columns, with those that only feeds made of captures or lines bring along."""
+    defaults = {"record_no": F.lit(1), "origin": F.lit(0).cast("long"), "defect": F.lit(None).cast("string")}
+    missing = {name: value for name, value in defaults.items() if name not in feed.columns}
+    return feed.withColumns(missing).select(*FEED_COLUMNS, "defect")
+
+
 def stage_load(change: Transaction, feed: DataFrame, options: LoadOptions = LoadOptions()) -> None:
     """Add a feed's readings, cursors, receipt and refused rows to a transaction."""
-    feed = _with_record_no(feed)
-    judged = _stage_placement(change, feed, options.as_delivered)
-    wanted = judged if options.keep_expired else judged.where("retained OR reason IS NOT NULL")
-    # The one step that moves payloads, shared by the rows that are kept and those refused.
-    filled = materialize(admission.with_payloads(wanted.select(*STORED_COLUMNS), feed))
-    _stage_readings(change, admission.admitted(filled))
-    _stage_quarantine(change, admission.refused(filled), options.source, feed)
+    feed = complete_feed(feed)
+    _stage_outlined(change, feed, FeedOutline.of(feed, options.order[:2]), options)
 
 
 def commit_cursors(output: Catalog, tables: StoreTables, feed: DataFrame) -> DataFrame:
@@ -87,32 +117,13 @@ def archive_evictions(store: RingStore, feed: DataFrame) -> None:
 
 def quarantine_rejects(store: RingStore, feed: DataFrame, source: str = "feed") -> None:
     """Quarantine the rows that a load would refuse, without loading the others."""
-    change = store.begin()
-    if not change.claim(f"rejects of {source}:{feed.agg(fingerprint()).first()[0]}"):
-        return
-    feed = _with_record_no(feed)
+    change, feed = store.begin(), complete_feed(feed)
     with scratch_scope():
-        rejects = admission.rejects(feed, StoreState(change.base).rings)
-        _stage_quarantine(change, rejects, source, feed)
-        change.commit()
-
-
-def load_captures(store: RingStore, captures: DataFrame) -> bool:
-    """Frame raw device output and load it. Records that fail either step are quarantined."""
-    options = LoadOptions(source="captures")
-    change = store.begin()
-    load_id = captures.agg(fingerprint("capture_id", "received_ts")).first()[0]
-    if not change.claim(f"{options.source}:{load_id}"):
-        return False
-    framed = framing.tag_device(framing.frame_records(captures))
-    records = framing.stamp_arrival(framed, F.col("received_ts")).withColumnsRenamed(
-        {"capture_id": "seq", "outcome": "reason"}
-    )
-    with scratch_scope():
-        stage_load(change, records.where("reason = 'ok'").select(*FEED_COLUMNS), options)
-        _stage_quarantine(change, records.where("reason <> 'ok'"), options.source, records)
-        change.commit()
-    return True
+        outline = FeedOutline.of(feed)
+        if change.claim(f"rejects of {source}:{outline.fingerprint}"):
+            rejects = admission.rejects(feed, StoreState(change.base).rings, outline.blocks)
+            stage_quarantine(change, rejects, source, outline.seqs)
+            change.commit()
 
 
 def replay_quarantine(store: RingStore, source: str = "feed") -> DataFrame:
@@ -124,44 +135,43 @@ def replay_quarantine(store: RingStore, source: str = "feed") -> DataFrame:
     quarantine = StoreState(change.base).read("quarantine")
     waiting = (F.col("source") == source) & (F.col("reason") == "unknown_device")
     feed = quarantine.where(waiting).select(*FEED_COLUMNS)
-    judged = _stage_placement(change, feed)
+    options = LoadOptions(source)
+    judged = _stage_readings(change, feed, FeedOutline.of(feed, options.order[:2]), options)
     if not judged.where(F.isnotnull("devid")).isEmpty():
-        _stage_readings(change, admission.with_payloads(judged.where("retained"), feed))
-        again = admission.with_payloads(admission.refused(judged), feed).withColumn("source", F.lit(source))
+        again = admission.refused(judged).withColumn("source", F.lit(source))
         change.replace("quarantine", quarantine.where(~waiting).union(conform("quarantine", again)))
         change.commit()
     outcome = F.coalesce("reason", F.lit("loaded")).alias("outcome")
     return judged.select("seq", "record_no", "devname", "devid", outcome, "rrid")
 
 
-def _stage_placement(change: Transaction, feed: DataFrame, as_delivered: bool = False) -> DataFrame:
-    """Move the cursors past a feed and keep a receipt. Returns every row's verdict and slot."""
-    stored = StoreState(change.base).stored
-    reason = F.when(F.col("overtaken"), "late").otherwise(F.col("reason"))
-    judged = materialize(placement.place_feed(feed, stored.rings, as_delivered).withColumn("reason", reason))
-    moves = placement.next_cursors(admission.admitted(judged))
-    change.replace("ring_cursors", conform("ring_cursors", placement.commit_cursors(stored.cursors, moves)))
-    change.append("receipts", conform("receipts", moves.withColumn("version", F.lit(change.version))))
-    return judged
-
-
-def _stage_readings(change: Transaction, readings: DataFrame) -> None:
-    """Append readings. Every so many loads, also drop the earlier ones that have expired."""
-    if len(change.base.paths("readings")) >= MAX_UNCOMPACTED_LOADS:
-        change.replace("readings", conform("readings", StoreState(change.base).retained_readings))
-    versioned = readings.withColumn("version", F.lit(change.version))
-    change.append("readings", conform("readings", versioned))
-
-
-def _stage_quarantine(change: Transaction, rows: DataFrame, source: str, batch: DataFrame) -> None:
-    """Quarantine rows once. Earlier ones are searched only if the batch's numbers reach back to theirs."""
+def stage_quarantine(change: Transaction, rows: DataFrame, source: str, seqs: IdRange) -> None:
+    """Quarantine rows once. Earlier ones are searched only if the batch's ``seqs`` reach back to theirs."""
     labelled = conform("quarantine", rows.withColumn("source", F.lit(source)))
-    if (overlap := id_overlap(change, batch, "seq", f"quarantine of {source}")) is not None:
+    if (overlap := id_overlap(change, seqs, "seq", f"quarantine of {source}")) is not None:
         known = StoreState(change.base).read("quarantine").where(overlap)
         labelled = missing_rows(known, labelled, QUARANTINE_KEY)
     change.append("quarantine", labelled)
 
 
-def _with_record_no(feed: DataFrame) -> DataFrame:
-    numbered = feed if "record_no" in feed.columns else feed.withColumn("record_no", F.lit(1))
-    return numbered.select(*FEED_COLUMNS)
+def _stage_outlined(change: Transaction, feed: DataFrame, outline: FeedOutline, options: LoadOptions) -> None:
+    judged = _stage_readings(change, feed, outline, options)
+    stage_quarantine(change, admission.refused(judged), options.source, outline.seqs)
+
+
+def _stage_readings(change: Transaction, feed: DataFrame, outline: FeedOutline, options: LoadOptions) -> DataFrame:
+    """Store a feed's readings, the cursors that they move and a receipt. Returns every row's verdict and slot."""
+    state = StoreState(change.base)
+    # A live load names few of the fleet's devices; a bulk load names most.
+    rings = state.rings_named(outline.names) if options.as_delivered else state.rings
+    reason = F.when(F.col("overtaken"), "late").otherwise(F.col("reason"))
+    stays = F.col("retained") | F.lit(options.keep_expired)
+    placed = placement.place_payloads(feed, rings, options.order, outline.blocks, stays | reason.isNotNull())
+    judged = materialize(placed.withColumn("reason", reason))
+
+    moves = placement.next_cursors(admission.admitted(judged), F.min("swept_from").alias("swept_before"))
+    cursors = moves.withColumn("swept_from", F.coalesce("swept_before", "swept_from"))
+    change.upsert("moved_cursors", conform("moved_cursors", cursors), CURSOR_KEY)
+    change.append("receipts", conform("receipts", moves.withColumn("version", F.lit(change.version))))
+    append_readings(change, admission.admitted(judged).where(stays))
+    return judged

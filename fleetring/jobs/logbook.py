@@ -1,4 +1,4 @@
-"""The stored reading log, which grows batch by batch and is never rewritten.
+"""The stored reading log, which grows batch by batch, in files by day of arrival.
 
 A late row with a higher ``seq`` supersedes the reading logged at its name and time. Rather than
 rewriting that reading's files, its ``seq`` is noted in a small table that readers subtract.
@@ -47,7 +47,7 @@ def log_readings(logbook: Catalog, feed: DataFrame) -> None:
         )
         refused = drop_repeats(checked.where(F.isnotnull("reason")))
         known = change.base.read("quarantine", UNLOGGED).where(in_span)
-        change.append("readings", news.drop("logged_seq"))
+        change.append("readings", news.drop("logged_seq"), by_day="arrival_ts")
         change.append("superseded", news.select(F.col("logged_seq").alias("seq")).dropna())
         change.append("quarantine", missing_rows(known, refused, ["seq"])).commit()
 

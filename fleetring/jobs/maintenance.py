@@ -1,11 +1,12 @@
-"""Jobs that rewrite what a store already holds."""
+"""Jobs that mend or rewrite what a store already holds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.operators import legacy, registration, rings
+from fleetring.jobs import ingest
+from fleetring.operators import admission, legacy, mending, registration, rings
 from fleetring.scale.scratch import materialize, scratch_scope
-from fleetring.sources.store import RingStore, StoreState, conform, rewrite_rings
+from fleetring.sources.store import RingStore, StoreState, append_readings, conform, rewrite_rings
 
 
 def compact_readings(store: RingStore) -> None:
@@ -15,7 +16,8 @@ def compact_readings(store: RingStore) -> None:
     if not folders or folders == change.marks.get("compacted"):
         return
     with scratch_scope():
-        change.replace("readings", conform("readings", StoreState(change.base).retained_readings))
+        retained = conform("readings", StoreState(change.base).retained_readings)
+        change.drop("readings").append("readings", retained, by_day="arrival_ts")
         change.marks["compacted"] = change.preview().paths("readings")
         change.commit()
 
@@ -55,11 +57,51 @@ def resize_rings(store: RingStore, requests: DataFrame) -> DataFrame:
     return resized
 
 
+def backfill_rings(store: RingStore, lines: DataFrame) -> DataFrame:
+    """Fill empty slots from standby lines, and return each sound line's ``mending.backfill_outcomes``.
+
+    The payloads are appended as readings, so no cursor moves and no stored slot is rewritten.
+    Lines that are unsound or name no device go to the quarantine, under the source ``standby``.
+    """
+    change = store.begin()
+    tables = StoreState(change.base).tables
+    judged, staged = materialize(admission.judge_lines(lines, tables.devices)), F.col("outcome") == "staged"
+    outcomes = materialize(mending.backfill_outcomes(tables, judged.where(staged)))
+    filled = outcomes.where("outcome = 'filled'").withColumns({"seq": F.col("line_id"), "record_no": F.lit(1)})
+    refused = ingest.lines_as_feed(judged.where(~staged)).withColumns({"reason": F.col("outcome"), "record_no": F.lit(1)})
+    ingest.stage_quarantine(change, refused, "standby", judged.agg(F.min("line_id"), F.max("line_id")).first())
+    append_readings(change, filled).commit()
+    return outcomes
+
+
+def clean_store(store: RingStore) -> DataFrame:
+    """Keep what ``mending.cleaning_actions`` keeps or wraps, and return the action of every row.
+
+    The other rows move, unchanged and with their action, to the table ``removed_rows``.
+    """
+    change = store.begin()
+    judged = materialize(mending.cleaning_actions(StoreState(change.base).tables))
+    stays = F.col("action").isin("kept", "wrapped")
+
+    def cleaned(name: str, key: str = "row_id") -> DataFrame:
+        return conform(name, judged.where(stays & (F.col("table_name") == name)).withColumnRenamed("row_id", key))
+
+    rewrite_rings(change, cleaned("ring_slots"), cleaned("ring_cursors", "rrcid"))
+    change.replace("device_metadata", cleaned("device_metadata", "dmid"))
+    change.append("removed_rows", judged.where(~stays)).commit()
+    return judged
+
+
 def replay_under_legacy_rules(store: RingStore, feed: DataFrame) -> None:
-    """Apply a feed as the old loader would have, to compare the result with the old store."""
+    """Apply a feed as the old loader would have, to compare the result with the old store.
+
+    A cursor that runs beyond what its column can hold is refused: the stored one stays as it is,
+    and the true position goes to the table ``refused_cursors``.
+    """
     change = store.begin()
     with scratch_scope():
         tables = StoreState(change.base).tables
         landings = materialize(legacy.legacy_landings(feed, tables.rings))
         slots = legacy.legacy_slots(tables, landings, feed)
+        change.append("refused_cursors", legacy.overflowed_cursors(landings))
         rewrite_rings(change, slots, legacy.legacy_cursors(tables.cursors, landings)).commit()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.operators import registration
-from fleetring.scale.joins import lookup, missing_rows
+from fleetring.scale.joins import missing_rows
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import PRIMARY_KEYS
 from fleetring.sources.catalog import Transaction
@@ -28,7 +28,7 @@ def register_devices(store: RingStore, requests: DataFrame) -> DataFrame:
     existing = {key: state.read(name) for name, key in PRIMARY_KEYS.items()}
     added = materialize(registration.new_registrations(judged, existing))
 
-    _set_aside_leftovers(change, added.select("devid"))
+    _set_aside_leftovers(change, *added.agg(F.min("devid"), F.max("devid")).first())
     for name, key in PRIMARY_KEYS.items():
         change.append(name, missing_rows(existing[key], conform(name, added), [key]))
     refused = judged.where("outcome <> 'registered'").drop("numrows")
@@ -52,21 +52,15 @@ def repair_registrations(store: RingStore) -> DataFrame:
     return inserted.select("table_name", "devid", "rrid", "rrcid", "updatetime")
 
 
-def _set_aside_leftovers(change: Transaction, new_ids: DataFrame) -> None:
+def _set_aside_leftovers(change: Transaction, first_id: int | None, last_id: int | None) -> None:
     """Keep new devices from inheriting the rows of deleted ones whose ids they are given.
 
-    Such rows move, unchanged, to ``<table>_leftovers``.
+    Such rows are copied to ``<table>_leftovers`` and hidden where they lie, so no table is rewritten.
     """
-    state = StoreState(change.base)
-    names = ("device_metadata", "ring_cursors", "ring_slots")
-    owners = reduce(DataFrame.union, (state.read(name).select("devid") for name in names))
-    reused = owners.distinct().join(new_ids, "devid")
-    if reused.isEmpty():
+    if first_id is None:
         return
-    for name in names:
-        rows = state.read(name)
-        leftovers, others = (
-            conform(name, lookup(rows, reused, ["devid"], how, salt_by=rows.columns[0]))
-            for how in ("left_semi", "left_anti")
-        )
-        change.append(f"{name}_leftovers", leftovers).replace(name, others)
+    state, reused = StoreState(change.base), f"devid BETWEEN {first_id} AND {last_id}"
+    leftovers = {name: state.read(name).where(reused) for name in ("device_metadata", "ring_cursors", "ring_slots")}
+    affected = reduce(DataFrame.union, (rows.select(F.lit(name)) for name, rows in leftovers.items()))
+    for (name,) in affected.distinct().collect():
+        change.append(f"{name}_leftovers", leftovers[name]).hide(name, reused)

@@ -1,11 +1,17 @@
 """Handing a store's content to its readers: SQL views and an ordered export."""
 
+from collections.abc import Callable
+from contextvars import Context
+from functools import wraps
+from inspect import unwrap
+from threading import RLock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetring.operators import history, metrics, status
 from fleetring.scale.scratch import scratch_scope
-from fleetring.sources.catalog import Catalog
-from fleetring.sources.store import RingStore
+from fleetring.sources.catalog import Catalog, Snapshot
+from fleetring.sources.store import RingStore, StoreState
 
 EXPORT_TABLE = "sorted_metrics"
 # Spark numbers its files with five digits; with more files, name order would not be row order.
@@ -30,19 +36,53 @@ FROM readings LEFT JOIN measured USING (devname) LEFT JOIN flagged USING (devnam
 """
 
 
-def publish_views(store: RingStore) -> None:
-    """Create or replace the session's views ``history``, ``metrics`` and ``status_events``.
+class LiveViews:
+    """The views ``history``, ``metrics`` and ``status_events`` of one store, in its session."""
+
+    def __init__(self, store: RingStore):
+        self._store = store
+        self._shown: Snapshot | None = None
+        self._lock = RLock()
+
+    def refresh(self) -> None:
+        """Point all three at the newest commit. While there is no new one, this costs one file lookup."""
+        with self._lock:
+            if self._shown is None or not self._shown.is_newest():
+                # In a context of its own, so that the views' scratch tables outlive the caller's scope.
+                Context().run(self._show, self._store.snapshot())
+
+    def before(self, query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        """The function with a refresh in front, so that all views in its query show one commit."""
+
+        @wraps(query)
+        def refreshed(*args, **options) -> DataFrame:
+            with self._lock:
+                self.refresh()
+                return query(*args, **options)
+
+        return refreshed
+
+    def _show(self, snapshot: Snapshot) -> None:
+        tables = StoreState(snapshot).tables
+        retained = history.unroll_ring(tables)
+        events = status.status_events(history.timed_slots(tables), history.history_blocks(tables).lazy())
+        retained.createOrReplaceTempView("history")
+        metrics.metrics(retained).createOrReplaceTempView("metrics")
+        events.createOrReplaceTempView("status_events")
+        self._shown = snapshot
+
+
+def publish_views(store: RingStore) -> LiveViews:
+    """Create or replace the session's views, and keep them current, whoever loads the store.
 
-    They are renewed whenever this application changes the store. To see changes made by another
-    application, publish again.
+    Spark fixes a view's files when it is defined. So this session object's ``sql`` and ``table``
+    are wrapped to look for a newer commit first. Loaders pay nothing for it. Code that reaches the
+    views in another way calls ``refresh`` on the result.
     """
-    tables = store.tables()
-    retained = history.unroll_ring(tables)
-    events = status.status_events(history.timed_slots(tables), history.history_blocks(tables).lazy())
-    retained.createOrReplaceTempView("history")
-    metrics.metrics(retained).createOrReplaceTempView("metrics")
-    events.createOrReplaceTempView("status_events")
-    store.follow(publish_views)
+    views, spark = LiveViews(store), store.spark
+    views.refresh()
+    spark.sql, spark.table = (views.before(unwrap(query)) for query in (spark.sql, spark.table))
+    return views
 
 
 def fleet_overview(spark: SparkSession) -> DataFrame:

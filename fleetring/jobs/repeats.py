@@ -1,21 +1,66 @@
 """Recognising batches, and single rows, that a job has been given before."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetring.scale.blocks import Blocks, extent
 from fleetring.scale.joins import missing_rows
+from fleetring.scale.scratch import materialize
 from fleetring.sources.catalog import Transaction
 
+IdRange = tuple[int | None, int | None]
+
+
+def origin(deliveries: DataFrame, *content: str) -> Column:
+    """A hash of a delivery's content and of its ``file``, if it has one.
+
+    Ids given to the rows of files start anew in every folder, so they alone tell nothing apart.
+    """
+    return F.xxhash64(*(name for name in ("file", *content) if name in deliveries.columns))
+
+
+def _hash_sum(feed: DataFrame) -> Column:
+    identity = (name for name in ("seq", "arrival_ts", "devname", "origin") if name in feed.columns)
+    return F.sum(F.xxhash64(*identity).cast("decimal(20,0)"))
+
+
+def _spelled(n_rows: Column, hash_sum: Column) -> Column:
+    return F.format_string("%d rows, hash %s", F.coalesce(n_rows, F.lit(0)), hash_sum.cast("string"))
+
+
+def fingerprint(feed: DataFrame) -> Column:
+    """An aggregate that tells feeds apart, whatever the order of their rows."""
+    return _spelled(F.count("*"), _hash_sum(feed))
+
+
+@dataclass(frozen=True)
+class FeedOutline:
+    """All that a load needs to know of a feed beforehand, from one pass that reads no payload."""
+
+    fingerprint: str
+    seqs: IdRange
+    names: DataFrame
+    blocks: Blocks
 
-def fingerprint(id_column: str = "seq", ts: str = "arrival_ts") -> Column:
-    """An aggregate that tells batches apart, whatever the order of their rows."""
-    hashes = F.xxhash64(id_column, ts, "devname").cast("decimal(20,0)")
-    return F.format_string("%d rows, hash %s", F.count("*"), F.sum(hashes).cast("string"))
+    @classmethod
+    def of(cls, feed: DataFrame, order: Sequence[str] = ()) -> FeedOutline:
+        ids = F.min("seq").alias("lowest"), F.max("seq").alias("highest")
+        names = materialize(feed.groupBy("devname").agg(*extent(order), *ids, _hash_sum(feed).alias("hashes")))
+        spelled, total, largest, *seqs = names.agg(
+            _spelled(F.sum("n_rows"), F.sum("hashes")), F.sum("n_rows"), F.max("n_rows"), F.min("lowest"), F.max("highest")
+        ).first()
+        blocks = Blocks.of_sizes(feed, ["devname"], order, total or 0, largest or 0, names)
+        return cls(spelled, tuple(seqs), names.select("devname"), blocks)
 
 
-def id_overlap(change: Transaction, batch: DataFrame, id_column: str, name: str) -> Column | None:
+def id_overlap(change: Transaction, ids: IdRange, id_column: str, name: str) -> Column | None:
     """The range of ids that a batch may share with those noted under ``name`` before, if any."""
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
+    lowest, highest = ids
     mark = f"highest {id_column} in {name}"
     before = change.base.marks.get(mark)
     if highest is not None:
@@ -30,8 +75,9 @@ def undelivered(change: Transaction, batch: DataFrame, id_column: str = "seq") -
     A watermark would forget old ids. They are kept in a narrow table instead, which is read only
     for a batch that reaches back below the highest id so far.
     """
-    if (overlap := id_overlap(change, batch, id_column, "deliveries")) is not None:
-        seen = change.base.read("delivered").where(overlap)
+    ids, table = batch.agg(F.min(id_column), F.max(id_column)).first(), f"delivered_{id_column}s"
+    if (overlap := id_overlap(change, ids, id_column, table)) is not None:
+        seen = change.base.read(table).where(overlap)
         batch = missing_rows(seen, batch.dropDuplicates([id_column]), [id_column])
-    change.append("delivered", batch.select(id_column).distinct())
+    change.append(table, batch.select(id_column).distinct())
     return batch

@@ -29,7 +29,7 @@ def validate_payloads(feed: DataFrame) -> DataFrame:
         *feed.columns,
         _payload_fault(valid).otherwise("valid").alias("verdict"),
         F.when(valid, strict_json.root_type(text)).alias("root_type"),
-        strict_json.normalized(text, F.col("envelope")).alias("normalized"),
+        strict_json.normalized("datastring").alias("normalized"),
     )
 
 
@@ -41,23 +41,25 @@ def resolve_devices(
     return lookup(rows, by_name, ["devname"], "left", salt_by=id_column, blocks=blocks)
 
 
-def judge_feed(feed: DataFrame, rings: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+def judge_feed(
+    feed: DataFrame, rings: DataFrame, blocks: Blocks | None = None, keep_payloads: bool = False
+) -> DataFrame:
     """Each distinct feed row with its device's ring and a ``reason``, null if it is admitted.
 
-    The reason is the first that applies of ``null_payload``, ``invalid_json``, ``unknown_device``,
-    ``not_ready`` and ``late``, which means older than the stored cursor.
+    The reason is the first that applies of the row's own ``defect``, if the feed has that column,
+    ``null_payload``, ``invalid_json``, ``unknown_device``, ``not_ready`` and ``late``, which means
+    older than the stored cursor.
 
-    Payloads are checked where they are read and left behind, so they aren't shuffled. Use
-    ``with_payloads`` to get back those that are needed.
+    Payloads are checked where they are read and by default left behind, so they aren't shuffled.
     """
     blocks = blocks or Blocks.measure(feed, ["devname"])
-    narrow = _judge_payloads(feed, blocks).drop("datastring")
-    return _judge_devices(blocks.gather(narrow, "devname").distinct(), rings, blocks)
+    checked = _judge_payloads(feed, blocks)
+    checked = checked if keep_payloads else checked.drop("datastring")
+    return _judge_devices(blocks.gather(checked, "devname").distinct(), rings, blocks)
 
 
-def rejects(feed: DataFrame, rings: DataFrame) -> DataFrame:
+def rejects(feed: DataFrame, rings: DataFrame, blocks: Blocks) -> DataFrame:
     """The rows that ``judge_feed`` refuses, with their payloads."""
-    blocks = Blocks.measure(feed, ["devname"])
     return drop_repeats(refused(_judge_devices(_judge_payloads(feed, blocks), rings, blocks)))
 
 
@@ -96,9 +98,10 @@ def judge_lines(lines: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def _judge_payloads(feed: DataFrame, blocks: Blocks) -> DataFrame:
-    reason = _payload_fault(F.col("is_json")).alias("reason")
-    parsed = parse_payloads(blocks.spread(feed, "devname"))
-    return parsed.select(*delivery_key(feed), "devname", "datastring", "arrival_ts", reason)
+    own_fault = F.col("defect") if "defect" in feed.columns else F.lit(None)
+    reason = F.coalesce(own_fault, _payload_fault(F.col("is_json"))).alias("reason")
+    kept = [name for name in ("devname", "datastring", "arrival_ts", "origin") if name in feed.columns]
+    return parse_payloads(blocks.spread(feed, "devname")).select(*delivery_key(feed), *kept, reason)
 
 
 def _judge_devices(rows: DataFrame, rings: DataFrame, blocks: Blocks) -> DataFrame:
@@ -107,7 +110,7 @@ def _judge_devices(rows: DataFrame, rings: DataFrame, blocks: Blocks) -> DataFra
         .when(~F.col("ready"), "not_ready")
         .when(F.col("arrival_ts") < F.col("cursor_time"), "late")
     )
-    resolved = resolve_devices(rows, rings.drop("serialnum", "dmid", "swept_from"), blocks=blocks)
+    resolved = resolve_devices(rows, rings.drop("serialnum", "dmid"), blocks=blocks)
     return resolved.withColumn("reason", F.coalesce("reason", fault))
 
 

@@ -96,15 +96,24 @@ def legacy_landings(feed: DataFrame, rings: DataFrame) -> DataFrame:
 
 
 def legacy_cursors(cursors: DataFrame, landings: DataFrame) -> DataFrame:
-    """The cursor table after these landings. A cursor may end up outside its ring."""
-    return cursors.join(_journeys(landings).drop("devid"), "rrcid", "left").select(
+    """The cursor table after these landings, bar the overflowed. A cursor may end up outside its ring."""
+    journeys = _journeys(landings).where(F.col("last_rrid") <= MAX_SLOTS)
+    return cursors.join(journeys.drop("devid"), "rrcid", "left").select(
         "rrcid",
-        F.least(F.coalesce("last_rrid", "rrid"), F.lit(MAX_SLOTS)).cast("int").alias("rrid"),
+        F.coalesce("last_rrid", "rrid").cast("int").alias("rrid"),
         "devid",
         F.coalesce("last_time", "updatetime").alias("updatetime"),
     )
 
 
+def overflowed_cursors(landings: DataFrame) -> DataFrame:
+    """The cursors that these landings drive beyond the range of a slot number."""
+    journeys = _journeys(landings).where(F.col("last_rrid") > MAX_SLOTS)
+    return journeys.selectExpr(
+        "rrcid", "last_rrid AS rrid", "devid", "last_time AS updatetime", "'cursor_overflow' AS reason"
+    )
+
+
 def legacy_slots(tables: StoreTables, landings: DataFrame, feed: DataFrame) -> DataFrame:
     """The slot table after these landings. No row is added or removed.
 

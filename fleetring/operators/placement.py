@@ -7,13 +7,14 @@ those positions alone.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions.integers import as_long
 from fleetring.functions.slots import elapsed_steps, slot_time, wrap_slot
-from fleetring.operators.admission import delivery_key, judge_feed
+from fleetring.operators.admission import judge_feed, with_payloads
 from fleetring.operators.rings import StoreTables, attach_device_context, swept
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import as_of, lookup
@@ -26,18 +27,33 @@ def write_order(readings: DataFrame) -> list[str]:
     return [name for name in ("arrival_ts", "version", "seq", "record_no") if name in readings.columns]
 
 
-def place_feed(feed: DataFrame, rings: DataFrame, as_delivered: bool = False) -> DataFrame:
-    """Every distinct feed row, without its payload, with its verdict and, if admitted, its slot.
-
-    Rows are taken in time order or, as a live load must, ``as_delivered``.
-    """
-    order = delivery_key(feed) if as_delivered else write_order(feed)
-    blocks = Blocks.measure(feed, ["devname"], order[:2])
-    parts = blocks.separate(feed, ["devname"])
+def place_feed(feed: DataFrame, rings: DataFrame) -> DataFrame:
+    """Every distinct feed row, without its payload, with its verdict and, if admitted, its slot."""
+    order = write_order(feed)
+    parts = Blocks.measure(feed, ["devname"], order[:2]).separate(feed, ["devname"])
     placed = (assign_slots(judge_feed(rows, rings, cuts), order, cuts) for rows, cuts in parts)
     return reduce(DataFrame.unionByName, placed)
 
 
+def place_payloads(feed: DataFrame, rings: DataFrame, order: Sequence[str], blocks: Blocks, wanted: Column) -> DataFrame:
+    """As ``place_feed`` in the given order, with the ``datastring`` of the rows that turn out ``wanted``.
+
+    Ordinary devices carry their payloads through their one shuffle. Crowded ones take several, so
+    their payloads wait in a scratch table.
+    """
+
+    def place(rows: DataFrame, cuts: Blocks) -> DataFrame:
+        if not cuts.crowded:
+            placed = assign_slots(judge_feed(rows, rings, cuts, keep_payloads=True), order, cuts)
+            return placed.withColumn("datastring", F.when(wanted, F.col("datastring")))
+        rows = cuts.share(rows)
+        placed = cuts.share(assign_slots(judge_feed(rows, rings, cuts), order, cuts))
+        filled = with_payloads(placed.where(wanted), rows)
+        return filled.unionByName(placed.where(~wanted.eqNullSafe(True)), allowMissingColumns=True)
+
+    return reduce(DataFrame.unionByName, starmap(place, blocks.separate(feed, ["devname"])))
+
+
 def assign_slots(verdicts: DataFrame, order: Sequence[str], blocks: Blocks) -> DataFrame:
     """Add ``step``, ``tick``, the slot ``rrid``, and whether the reading is ``retained`` in the end.
 
@@ -63,8 +79,8 @@ def assign_slots(verdicts: DataFrame, order: Sequence[str], blocks: Blocks) -> D
     )
 
 
-def next_cursors(placed: DataFrame) -> DataFrame:
-    """Per reporting device, where its cursor ends up and how far it went.
+def next_cursors(placed: DataFrame, *further: Column) -> DataFrame:
+    """Per reporting device, where its cursor ends up, how far it went, and any ``further`` aggregates.
 
     ``swept_from`` is the first tick whose slot changed: the cursor's own only if it was overwritten.
     """
@@ -75,6 +91,7 @@ def next_cursors(placed: DataFrame) -> DataFrame:
         F.min(F.least("tick", F.col("cursor_tick") + 1)).alias("swept_from"),
         F.count("*").alias("n_readings"),
         F.sum("step").alias("slots_advanced"),
+        *further,
     )
 
 

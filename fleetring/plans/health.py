@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetring.operators import admission, delivery, diagnostics, series
+from fleetring.operators import admission, delivery, diagnostics, senders, series
 from fleetring.operators.decoding import FLAG_FIELDS
 from fleetring.plans import inputs
 from fleetring.sources.tables import read_table
@@ -33,7 +33,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors that each device reports, and their metrics."""
-    return diagnostics.sensor_inventory(inputs.reading_log(spark, data_dir).readings("sensors"))
+    log = inputs.reading_log(spark, data_dir)
+    return log.per_device(lambda part: diagnostics.sensor_inventory(part.readings("sensors")))
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,9 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.per_device(
         lambda part: series.stuck_sensors(part.readings(*FLAG_FIELDS, "sensors"), part.blocks)
     )
+
+
+def split_default_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the collectors that share the default name sent each row."""
+    feeds = (read_table(spark, data_dir, name) for name in ("feed", "default_feed"))
+    return senders.split_senders(senders.sender_traces(*feeds))

@@ -5,6 +5,7 @@ stopped before the last batch and resumed from its checkpoint.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +30,13 @@ def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return history.unroll_ring(store.tables())
 
 
+def stream_lines_to_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the spooled lines into the rings continuously, and return the final history."""
+    store = inputs.working_store(spark, data_dir, out_dir)
+    _backfill(partial(rings.stream_lines, as_text=False), data_dir, ["feed_lines"], store)
+    return history.unroll_ring(store.tables())
+
+
 def stream_cursors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track each device's cursor, and return the slot that every reading got as it arrived."""
     output = inputs.output(spark, out_dir)

@@ -1,10 +1,14 @@
 """From captures, lines and feeds into the rings and the reading log."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetring.jobs import backlog, collection, ingest, logbook, maintenance, onboarding
+from fleetring.jobs import backlog, collection, ingest, logbook, maintenance, onboarding, publishing
 from fleetring.operators import history, metrics, rings
 from fleetring.plans import inputs
+from fleetring.scale.scratch import materialize
 from fleetring.sources.landing import batch_number
 from fleetring.sources.store import RingStore
 from fleetring.sources.tables import read_table
@@ -35,7 +39,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Quarantine the feed rows that can't be loaded, with the reason."""
     store = inputs.working_store(spark, data_dir, out_dir)
     ingest.quarantine_rejects(store, inputs.feed(spark, data_dir))
-    return store.read("quarantine").drop("source", "record_no")
+    return store.read("quarantine").drop("source", "record_no", "origin")
 
 
 def assign_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +92,42 @@ def captures_to_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
 def ingest_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A recovery drill: load the feed day by day, break off one load half way, and resume."""
     store = inputs.working_store(spark, data_dir, out_dir)
-    feed = inputs.feed(spark, data_dir)
-    days = backlog.backlog_days(feed)
-    backlog.load_backlog(store, feed, days[:-1])
+    days = backlog.backlog_days(inputs.feed(spark, data_dir))
+    backlog.load_backlog(store, days[:-1])
     if days:
         # Its readings are written, but the load is never committed.
-        backlog.stage_day(store, feed, days[-1])
-    return backlog.load_backlog(store, feed, days)
+        backlog.stage_day(store, days[-1])
+    return backlog.load_backlog(store, days)
+
+
+def lines_to_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the spooled lines straight into the rings, and return the history that results."""
+    store = inputs.working_store(spark, data_dir, out_dir)
+    ingest.load_lines(store, read_table(spark, data_dir, "feed_lines"))
+    return history.unroll_ring(store.tables())
+
+
+def backfill_rings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed, then fill its holes from the standby lines, and tell what became of each line."""
+    lines = read_table(spark, data_dir, "feed_lines")
+    outcomes = maintenance.backfill_rings(_loaded_store(spark, data_dir, out_dir), lines)
+    return outcomes.select("line_id", "devid", "rrid", "outcome")
+
+
+def live_dashboard_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the views once, load the feed day by day, and report what each refresh shows."""
+    dashboard = inputs.working_store(spark, data_dir, out_dir)
+    publishing.publish_views(dashboard)
+
+    def refresh(stage: str) -> DataFrame:
+        return materialize(publishing.fleet_overview(spark).select(F.lit(stage).alias("stage"), "*"))
+
+    shown = [refresh("initial")]
+    for day in backlog.backlog_days(inputs.feed(spark, data_dir)):
+        # The loader knows only where the store is.
+        ingest.load_feed(RingStore(spark, dashboard.folder.path), day.feed)
+        shown.append(refresh(day.date.isoformat()))
+    return reduce(DataFrame.union, shown)
 
 
 def onboard_and_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -42,6 +42,12 @@ def resize_rings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return maintenance.resize_rings(store, read_table(spark, data_dir, "device_requests"))
 
 
+def clean_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set aside orphans, extra cursors and stray or repeated slots, and wrap runaway cursors."""
+    actions = maintenance.clean_store(inputs.working_store(spark, data_dir, out_dir))
+    return actions.select("table_name", "row_id", "devid", "rrid", "datastring", "action")
+
+
 def unroll_ring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained history: every stored payload with its time and device name."""
     return history.unroll_ring(inputs.store_tables(spark, data_dir))
@@ -80,7 +86,7 @@ def status_events_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_event_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old annotations that were wrong because edges were sought across devices."""
+    """The old annotations of named devices that were wrong because edges were sought across devices."""
     old_history = unroll_legacy_ring(spark, data_dir)
     old_events = legacy.legacy_status_events(old_history).where("devname IS NOT NULL")
     return legacy.event_differences(old_events, status.status_events(old_history))

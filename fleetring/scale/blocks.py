@@ -62,14 +62,27 @@ class Blocks:
 
         ``order`` is a non-null time or number column, and optionally one that breaks its ties.
         """
-        spark = rows.sparkSession
-        setting = spark.conf.get(BLOCK_ROWS_SETTING, None)
         total = largest = 0
-        if setting or input_bytes(rows) > SMALL_INPUT_BYTES:
+        if rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) or input_bytes(rows) > SMALL_INPUT_BYTES:
             sizes = rows.groupBy(_node(keys, depth=0)).count()
             total, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+        return cls.of_sizes(rows, keys, order, total, largest)
+
+    @classmethod
+    def of_sizes(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        total: int,
+        largest: int,
+        key_extents: DataFrame | None = None,
+    ) -> Blocks:
+        """The blocks of rows that are counted already. The keys with their ``extent`` save a further pass."""
+        spark = rows.sparkSession
+        setting = spark.conf.get(BLOCK_ROWS_SETTING, None)
         limit = int(setting or block_limit(total, spark.sparkContext.defaultParallelism))
-        return cls(len(keys), limit, Cuts(rows, keys, order, limit) if largest > limit else None)
+        return cls(len(keys), limit, Cuts(rows, keys, order, limit, key_extents) if largest > limit else None)
 
     @property
     def crowded(self) -> bool:
@@ -142,6 +155,7 @@ class Cuts:
     keys: Sequence[str]
     order: Sequence[str]
     limit: int
+    key_extents: DataFrame | None = None
 
     @cached_property
     def of_whole_keys(self) -> Level:
@@ -165,35 +179,34 @@ class Cuts:
 
     def _next_level(self, levels: list[Level]) -> Level:
         """Cut along the position or, if a block's rows all share it, along the tie-breaker."""
-        position, tie = self._axes(self.order)
-        tied = F.min(position) == F.max(position)
+        node = _node(self.keys, len(levels)).alias("_node")
+        if levels or self.key_extents is None:
+            extents = self.apply(levels, self.rows, self.keys, self.order).groupBy(node).agg(*extent(self.order))
+        else:
+            extents = self.key_extents.select("*", node)
+        tied = F.col("_least") == F.col("_greatest")
         low, high = (
-            F.when(tied, bound(tie).cast("double")).otherwise(bound(position).cast("double"))
-            for bound in (F.min, F.max)
+            F.when(tied, F.col(f"{end}_tie").cast("double")).otherwise(F.col(end).cast("double"))
+            for end in ("_least", "_greatest")
         )
-        n_slices = F.greatest(F.ceil(F.count("*") / (self.limit * SLICE_FILL)), F.lit(MIN_SLICES))
+        n_slices = F.greatest(F.ceil(F.col("n_rows") / (self.limit * SLICE_FILL)), F.lit(MIN_SLICES))
         cuts = materialize(
-            self.apply(levels, self.rows, self.keys, self.order)
-            .groupBy(_node(self.keys, len(levels)).alias("_node"))
-            .agg(
-                F.when(F.count("*") > self.limit, n_slices).alias("_n_slices"),
-                F.when(tied, F.min(position)).alias("_tied_at"),
+            extents.where(F.col("n_rows") > self.limit).select(
+                "_node",
+                n_slices.alias("_n_slices"),
+                F.when(tied, F.col("_least")).alias("_tied_at"),
                 low.alias("_low"),
                 F.when(high > low, (high - low) / n_slices).alias("_width"),
             )
-            .where(F.isnotnull("_n_slices"))
         )
         n_cuts, n_divisible = cuts.agg(F.count("*"), F.count("_width")).first()
         return Level(F.broadcast(cuts) if n_cuts <= MAX_BROADCAST_CUTS else cuts, n_divisible)
 
-    def _axes(self, order: Sequence[str]) -> list[Column]:
-        return [*map(F.col, order[: len(self.order)]), F.lit(0), F.lit(0)][:2]
-
     def _slice(self, order: Sequence[str]) -> Column:
         def slice_of(value: Column) -> Column:
             return F.floor(F.try_divide(value.cast("double") - F.col("_low"), "_width"))
 
-        (position, tie), tied_at = self._axes(order), F.col("_tied_at")
+        (position, tie), tied_at = _axes(order[: len(self.order)]), F.col("_tied_at")
         found = (
             F.when(F.isnull("_width"), 0)
             .when(tied_at.isNull(), slice_of(position))
@@ -203,6 +216,22 @@ class Cuts:
         return F.coalesce(found, F.lit(LAST_SLICE))
 
 
+def extent(order: Sequence[str]) -> list[Column]:
+    """The aggregates by which a group is cut: ``n_rows``, and the range of its order columns."""
+    position, tie = _axes(order)
+    return [
+        F.count("*").alias("n_rows"),
+        F.min(position).alias("_least"),
+        F.max(position).alias("_greatest"),
+        F.min(tie).alias("_least_tie"),
+        F.max(tie).alias("_greatest_tie"),
+    ]
+
+
+def _axes(order: Sequence[str]) -> list[Column]:
+    return [*map(F.col, order), F.lit(0), F.lit(0)][:2]
+
+
 def _slice_columns(depth: int) -> list[str]:
     return [f"_slice{level}" for level in range(depth)]
 

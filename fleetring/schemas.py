@@ -23,6 +23,7 @@ FEED_LINES = "line_id bigint, landed_ts timestamp, raw_line string"
 
 INPUT_TABLES = STORE_TABLES | {
     "feed": FEED,
+    "default_feed": FEED,
     "feed_lines": FEED_LINES,
     "captures": "capture_id bigint, received_ts timestamp, devname string, raw_text string",
     "device_requests": (

@@ -5,6 +5,7 @@ lists the folders of every table, and readers follow the newest manifest. Work t
 its manifest is invisible, and of two writers that start from the same manifest the second fails.
 
     <root>/_commits/0000000007.json
+    <root>/_claims/<digest of a finished piece of work>
     <root>/<table>/<version>-<random>/part-*.parquet
 """
 
@@ -12,21 +13,25 @@ from __future__ import annotations
 
 import bisect
 import copy
+import hashlib
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import groupby
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetring.functions.times import utc_day
 from fleetring.sources.files import Folder
 from fleetring.sources.tables import column_types, empty_table
 
-# After this many upserts a table is rewritten, so that reads have few changes to resolve.
-MAX_PENDING_UPSERTS = 16
+# A table never has more folders than this; its newest ones are merged to make room.
+MAX_FOLDERS = 16
 
 
 class ConcurrentCommit(RuntimeError):
@@ -57,12 +62,6 @@ class Catalog:
         """Replace one table with these rows, and return a scan of it."""
         return self.begin().replace(name, rows).commit().read(name)
 
-    def consolidate(self, name: str) -> None:
-        """Rewrite a table that many appends have spread over many folders. It reads the same."""
-        change = self.begin()
-        if "key" not in change.base.tables[name]:
-            change.replace(name, change.base.read(name)).commit()
-
     def unused_folders(self) -> list[str]:
         """Table folders that were replaced or never committed, for a clean-up job to remove.
 
@@ -77,9 +76,6 @@ class Catalog:
             if folder < f"{snapshot.version + 1:010d}" and f"{name}/{folder}" not in table["folders"]
         ]
 
-    def after_commit(self) -> None:
-        """Called when a commit through this object has become visible."""
-
     def _newest_version(self) -> int:
         """Versions have no gaps, so a binary search finds the last without listing them all."""
 
@@ -93,18 +89,24 @@ class Catalog:
 
 
 class Snapshot:
-    """The tables at one version, and the ``marks`` by which jobs recognise finished work."""
+    """The tables at one version, the ``marks`` of jobs' progress, and the work that this version ``claims``."""
 
-    def __init__(self, catalog: Catalog, version: int, tables: dict, marks: dict):
+    def __init__(self, catalog: Catalog, version: int, tables: dict, marks: dict, claims: Sequence[str] = ()):
         self.catalog = catalog
         self.version = version
         self.tables = tables
         self.marks = marks
+        self.claims = list(claims)
+
+    def is_newest(self) -> bool:
+        return not self.catalog.folder.exists(_manifest(self.version + 1))
 
     def paths(self, name: str) -> list[str]:
         """Where the table's Parquet files are."""
-        folders = self.tables[name]["folders"] if name in self.tables else []
-        return [path if ":/" in path else f"{self.catalog.folder.path}/{path}" for path in folders]
+        return [self.path_of(folder) for folder in self.tables.get(name, {}).get("folders", [])]
+
+    def path_of(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.catalog.folder.path}/{folder}"
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Scan a table. Given its ``schema``, a table that was never written reads as empty."""
@@ -116,12 +118,18 @@ class Snapshot:
         table = self.tables[name]
         if not table["folders"]:
             return empty_table(spark, table["schema"])
-        rows = spark.read.schema(table["schema"]).parquet(*self.paths(name))
+        rows = self.scan(table, table["folders"])
         if "key" not in table:
             return rows
         current = _newest_per_key(rows, table["key"]) if table["folders"][1:] else rows
         return current.drop("_version", "_deleted")
 
+    def scan(self, table: dict, folders: Sequence[str]) -> DataFrame:
+        """The rows that count in some of a table's folders."""
+        reader = self.catalog.spark.read.schema(table["schema"]).option("recursiveFileLookup", "by_day" in table)
+        runs = groupby(folders, lambda folder: table.get("filters", {}).get(folder, "true"))
+        return reduce(DataFrame.union, (reader.parquet(*map(self.path_of, run)).where(kept) for kept, run in runs))
+
 
 class Transaction:
     """Changes to the tables of ``base``. Nothing runs before ``write`` or ``commit``."""
@@ -131,11 +139,19 @@ class Transaction:
         self.version = base.version + 1
         self.marks = dict(base.marks)
         self._tables = copy.deepcopy(base.tables)
-        self._unwritten: dict[str, DataFrame] = {}
+        self._claims: list[str] = []
+        self._unwritten: dict[str, DataFrameWriter] = {}
 
     def claim(self, work: str) -> bool:
-        """Record that this transaction does ``work``; false if a committed one already did."""
-        return self.marks.setdefault(work, self.version) == self.version
+        """Record that this transaction does ``work``; false if a committed one already did.
+
+        A manifest lists only its own claims. The next commit files them, so manifests don't grow.
+        """
+        digest = hashlib.sha256(work.encode()).hexdigest()
+        if digest in self.base.claims or self.base.catalog.folder.exists(f"_claims/{digest}"):
+            return False
+        self._claims.append(digest)
+        return True
 
     def new_folder(self, name: str) -> str:
         """An unused folder name, relative to the root."""
@@ -146,18 +162,41 @@ class Transaction:
         self._tables[name] = {"schema": schema, "folders": list(uris)}
         return self
 
+    def drop(self, name: str) -> Transaction:
+        self._tables.pop(name, None)
+        return self
+
     def replace(self, name: str, rows: DataFrame) -> Transaction:
         return self.declare(name, _ddl(rows.schema)).append(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> Transaction:
-        """Add rows whose columns have the table's names and types. Those left out read as null."""
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        by_day: str | None = None,
+        shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Transaction:
+        """Add rows whose columns have the table's names and types. Those left out read as null.
+
+        With ``by_day``, each file holds one UTC day of that column, so time filters skip whole files.
+        ``shrink`` may drop obsolete rows from earlier folders when those are merged.
+        """
         table = self._tables.setdefault(name, {"schema": _ddl(rows.schema), "folders": []})
         declared = column_types(table["schema"])
         if not set(rows.dtypes) <= declared.items():
             raise ValueError(f"{name} is ({table['schema']}), not ({_ddl(rows.schema)})")
-        folder = self.new_folder(name)
-        table["folders"].append(folder)
-        self._unwritten[folder] = rows.select(*(column for column in declared if column in rows.columns))
+        if by_day:
+            table["by_day"] = by_day
+        if len(table["folders"]) >= MAX_FOLDERS:
+            self._add_folder(name, shrink(self._take_newest(table)))
+        self._add_folder(name, rows.select(*(column for column in declared if column in rows.columns)))
+        return self
+
+    def hide(self, name: str, condition: str) -> Transaction:
+        """Leave out the present rows for which an SQL condition is true, without rewriting any file."""
+        filters = self._tables[name].setdefault("filters", {})
+        for folder in self._tables[name]["folders"]:
+            filters[folder] = f"{filters.get(folder, 'true')} AND ({condition}) IS NOT TRUE"
         return self
 
     def upsert(
@@ -168,29 +207,20 @@ class Transaction:
         Only the changes are written. Readers take the newest row of each key.
         """
         changes = rows.withColumn("_deleted", F.lit(False))
-        pending = self.base.paths(name)
-        if pending and delete is not None:
+        if self.base.paths(name) and delete is not None:
             removals = delete.select(*key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self.version).cast("long"))
-        if len(pending) < MAX_PENDING_UPSERTS:
-            self.append(name, changes)
-        else:
-            stored = rows.sparkSession.read.schema(changes.schema).parquet(*pending)
-            self.replace(name, _newest_per_key(stored.unionByName(changes), key))
+        self.append(name, changes.withColumn("_version", F.lit(self.version).cast("long")))
         self._tables[name]["key"] = list(key)
         return self
 
     def write(self) -> Transaction:
         """Write the data of all changed tables side by side. Readers don't see it yet."""
-        root = self.base.catalog.folder.path
+        spark = self.base.catalog.spark
         with ThreadPoolExecutor() as pool:
             writes = [
-                pool.submit(
-                    inheritable_thread_target(rows.sparkSession)(rows.write.parquet),
-                    f"{root}/{folder}",
-                )
-                for folder, rows in self._unwritten.items()
+                pool.submit(inheritable_thread_target(spark)(writer.parquet), self.base.path_of(folder))
+                for folder, writer in self._unwritten.items()
             ]
         for write in writes:
             write.result()
@@ -200,19 +230,44 @@ class Transaction:
     def preview(self) -> Snapshot:
         """Write the changes so far, and return the tables as a commit would now show them."""
         self.write()
-        return Snapshot(self.base.catalog, self.version, copy.deepcopy(self._tables), self.marks)
+        return Snapshot(self.base.catalog, self.version, copy.deepcopy(self._tables), self.marks, self._claims)
 
     def commit(self) -> Snapshot:
         """Make all changes visible at once. Raises ``ConcurrentCommit`` if another writer won."""
         result = self.preview()
-        manifest = json.dumps({"tables": result.tables, "marks": result.marks}, indent=1)
+        for digest in self.base.claims:
+            result.catalog.folder.make(f"_claims/{digest}")
+        manifest = json.dumps({"tables": result.tables, "marks": result.marks, "claims": result.claims}, indent=1)
         try:
             result.catalog.folder.publish_text(_manifest(self.version), manifest)
         except FileExistsError as taken:
             raise ConcurrentCommit(f"version {self.version} was committed by another writer") from taken
-        result.catalog.after_commit()
         return result
 
+    def _add_folder(self, name: str, rows: DataFrame) -> None:
+        table, folder = self._tables[name], self.new_folder(name)
+        table["folders"].append(folder)
+        if "by_day" in table:
+            self._unwritten[folder] = rows.withColumn("utc_day", utc_day(table["by_day"])).write.partitionBy("utc_day")
+        else:
+            self._unwritten[folder] = rows.write
+
+    def _take_newest(self, table: dict) -> DataFrame:
+        """Unlist the newest folders and return their rows.
+
+        A folder is taken only once the newer ones together are as large, so a big old folder isn't
+        rewritten for small changes.
+        """
+        self.write()
+        folders, spark = table["folders"], self.base.catalog.spark
+        sizes = [Folder(spark, self.base.path_of(folder)).n_bytes() for folder in folders]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        rows = self.base.scan(table, folders[first:])
+        for folder in folders[first:]:
+            table.get("filters", {}).pop(folder, None)
+        del folders[first:]
+        return _newest_per_key(rows, table["key"], keep_removals=first > 0) if "key" in table else rows
+
 
 def _manifest(version: int) -> str:
     return f"_commits/{version:010d}.json"
@@ -222,8 +277,8 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
-def _newest_per_key(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def _newest_per_key(changes: DataFrame, key: Sequence[str], keep_removals: bool = False) -> DataFrame:
     others = F.struct(*(name for name in changes.columns if name not in key))
     newest = F.max_by(others, F.struct("_version", ~F.col("_deleted"))).alias("_newest")
     current = changes.groupBy(*key).agg(newest).select(*key, "_newest.*")
-    return current.where("NOT _deleted").select(*changes.columns)
+    return (current if keep_removals else current.where("NOT _deleted")).select(*changes.columns)

@@ -1,14 +1,39 @@
-"""Landing folders, where collectors drop Parquet files for streams to pick up."""
+"""Landing folders, where collectors drop files for streams to pick up."""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetring.sources.files import Folder
+from fleetring.sources.text import file_lines
+
+
+class Landing(NamedTuple):
+    """A landing folder. A micro-batch takes its ``max_files`` oldest new files, and the rest wait their turn.
+
+    Streams also accept a plain path, which has the default limit.
+    """
+
+    path: str
+    max_files: int | None = 1000
+
+
+def _reader(spark: SparkSession, landing: Landing | str) -> tuple[DataStreamReader, str]:
+    path, max_files = landing if isinstance(landing, Landing) else Landing(landing)
+    return spark.readStream.options(**{"maxFilesPerTrigger": max_files} if max_files else {}), path
+
+
+def read_landing(spark: SparkSession, landing: Landing | str, schema: str) -> DataFrame:
+    """Stream the Parquet files that appear anywhere below the folder."""
+    reader, path = _reader(spark, landing)
+    return reader.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def read_landing(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream the files that appear anywhere below ``path``."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+def read_text_landing(spark: SparkSession, landing: Landing | str) -> DataFrame:
+    """Stream the ``text.file_lines`` of the files that appear anywhere below the folder."""
+    return file_lines(*_reader(spark, landing))
 
 
 def batch_number(rows: DataFrame, by: str, n_batches: int) -> Column:
@@ -23,7 +48,8 @@ class Replay:
 
     def __init__(self, rows: DataFrame, by: str, n_batches: int, root: str):
         self._folder = Folder(rows.sparkSession, root)
-        self.landing = f"{self._folder.path}/landing"
+        # The files of a batch are in no order among themselves, so they must be taken together.
+        self.landing = Landing(f"{self._folder.path}/landing", max_files=None)
         self._folder.make("landing")
         numbered = rows.withColumn("batch", batch_number(rows, by, n_batches))
         numbered.write.partitionBy("batch").parquet(f"{self._folder.path}/waiting")

@@ -1,45 +1,46 @@
 """The ring store: each device's newest payloads, kept in Parquet.
 
-Rings aren't rewritten by every load. A load appends its readings, each with its tick, and stores
-the new cursors; the slots are derived from both on reading. A load therefore costs what its batch
-and the cursor table cost, not what the whole store does.
+Rings aren't rewritten by every load. A load appends its readings, each with its tick, and the
+cursors that it moved; the slots are derived from both on reading. What a load writes therefore
+follows its batch, not the store or the fleet.
 
 Tables:
     devices, device_metadata    who is registered, and each ring's size
-    ring_cursors                each ring's newest slot; after a load also its ``tick``, and
+    ring_cursors                each ring's newest slot, as it was before ``readings``
+    moved_cursors               the cursors that loads have moved since, each with its ``tick`` and
                                 ``swept_from``, the first tick that ``ring_slots`` doesn't reflect
     ring_slots                  the rings as they were before ``readings``
-    readings                    what was loaded since
+    readings                    what was loaded since, in files by day of arrival
     quarantine, receipts        the rows that loads refused, and the cursors that they moved
 """
 
 from __future__ import annotations
 
-import contextvars
-from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property
-from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.operators.placement import apply_retention
-from fleetring.operators.rings import SLOT_COLUMNS, StoreTables, clear_gaps
+from fleetring.operators.rings import SLOT_COLUMNS, StoreTables, clear_gaps, device_rings
 from fleetring.scale.blocks import Blocks
+from fleetring.scale.scratch import materialize
 from fleetring.schemas import STORE_TABLES, TRACKED_CURSORS
 from fleetring.sources.catalog import Catalog, Snapshot, Transaction
 from fleetring.sources.tables import fit_schema
 
+CURSOR_KEY = ["devid", "rrcid"]
 STORED_SCHEMAS = STORE_TABLES | {
     "ring_cursors": TRACKED_CURSORS,
+    "moved_cursors": TRACKED_CURSORS,
     "readings": (
         "devid bigint, tick bigint, arrival_ts timestamp, version bigint, seq bigint, "
         "record_no int, datastring string"
     ),
     "quarantine": (
         "source string, seq bigint, record_no int, devname string, datastring string, "
-        "arrival_ts timestamp, devid bigint, reason string"
+        "arrival_ts timestamp, devid bigint, reason string, origin bigint"
     ),
     "receipts": (
         "version bigint, rrcid bigint, devid bigint, rrid int, updatetime timestamp, "
@@ -47,9 +48,6 @@ STORED_SCHEMAS = STORE_TABLES | {
     ),
 }
 
-Follower = Callable[["RingStore"], None]
-_followers: WeakKeyDictionary[SparkSession, tuple[str, Follower]] = WeakKeyDictionary()
-
 
 class RingStore(Catalog):
     """A ring store at some location. Opening one reads and writes nothing."""
@@ -61,16 +59,6 @@ class RingStore(Catalog):
         """The four tables as of the last finished change."""
         return self.state().tables
 
-    def follow(self, follower: Follower) -> None:
-        """Call ``follower`` after this application's commits here. A session follows one store."""
-        _followers[self.spark] = (self.folder.uri(), follower)
-
-    def after_commit(self) -> None:
-        for session, (uri, follower) in list(_followers.items()):
-            if uri == self.folder.uri():
-                # In a context of its own, so that its scratch tables outlive the committing job.
-                contextvars.Context().run(follower, RingStore(session, uri))
-
 
 class StoreState:
     """What a ring store holds in one snapshot."""
@@ -79,7 +67,18 @@ class StoreState:
         self.snapshot = snapshot
 
     def read(self, name: str) -> DataFrame:
-        return self.snapshot.read(name, STORED_SCHEMAS[name])
+        """A stored table; the cursors as loads have left them."""
+        rows = self.snapshot.read(name, STORED_SCHEMAS[name])
+        if name != "ring_cursors" or not self.snapshot.paths("moved_cursors"):
+            return rows
+        moved = self.read("moved_cursors")
+        return conform(name, rows.join(moved, CURSOR_KEY, "left_anti").unionByName(moved))
+
+    def rings_named(self, names: DataFrame) -> DataFrame:
+        """The rings of the devices with a ``devname`` in that stored table, without regrouping the fleet."""
+        devices = materialize(self.read("devices").join(names, "devname", "left_semi"))
+        own = (self.read(name).join(devices, "devid", "left_semi") for name in ("device_metadata", "ring_cursors"))
+        return device_rings(devices, *own)
 
     @cached_property
     def stored(self) -> StoreTables:
@@ -96,27 +95,30 @@ class StoreState:
         if not self.snapshot.paths("readings"):
             return self.stored
         before = replace(self.stored, known_blocks=self._blocks)
-        marked = clear_gaps(before, self._moves)
+        marked = clear_gaps(before, self._heads.where(F.isnotnull("swept_from")))
         # Readings always have a payload. Saying so lets counts of occupied slots skip the text.
         loaded = self.retained_readings.select("rrid", "devid", F.coalesce("datastring", F.lit("")))
-        emptied = (
-            marked.where("swept")
+        empty = (
+            marked.where(F.isnull("datastring"))
             .join(loaded, ["devid", "rrid"], "left_anti")
             .select("rrid", "devid", F.lit(None).cast("string"))
         )
-        untouched = marked.where("NOT swept").select(*SLOT_COLUMNS)
-        return replace(before, slots=untouched.union(loaded).union(emptied))
+        untouched = marked.where(F.isnotnull("datastring")).select(*SLOT_COLUMNS)
+        return replace(before, slots=untouched.union(loaded).union(empty))
 
     @cached_property
     def retained_readings(self) -> DataFrame:
         """The loaded readings that are still in their rings."""
-        return apply_retention(self.read("readings"), self._moves, self._blocks)
+        return apply_retention(self.read("readings"), self._heads, self._blocks)
+
+    def without_expired(self, readings: DataFrame) -> DataFrame:
+        """Some of the stored readings, less those that have expired or that overwrite each other."""
+        return conform("readings", apply_retention(readings, self._heads))
 
     @cached_property
-    def _moves(self) -> DataFrame:
-        """The cursors that have moved since ``ring_slots`` was written."""
-        moved = self.rings.where(F.isnotnull("swept_from"))
-        return moved.withColumnsRenamed({"cursor_tick": "tick", "cursor_time": "updatetime"})
+    def _heads(self) -> DataFrame:
+        """Where the cursor of each ready ring stands."""
+        return self.rings.where("ready").withColumnsRenamed({"cursor_tick": "tick", "cursor_time": "updatetime"})
 
     @cached_property
     def _blocks(self) -> Blocks:
@@ -129,11 +131,18 @@ def conform(name: str, rows: DataFrame) -> DataFrame:
     return fit_schema(rows, STORED_SCHEMAS[name])
 
 
+def append_readings(change: Transaction, readings: DataFrame) -> Transaction:
+    """Add readings that have their ticks. Earlier ones that no ring shows go as their folders are merged."""
+    versioned = conform("readings", readings.withColumn("version", F.lit(change.version)))
+    return change.append("readings", versioned, "arrival_ts", StoreState(change.base).without_expired)
+
+
 def rewrite_rings(change: Transaction, slots: DataFrame, cursors: DataFrame) -> Transaction:
     """Replace all slots and cursors. The slots must include the loaded readings, which go."""
     return (
         change.replace("ring_slots", conform("ring_slots", slots))
         .declare("ring_cursors", TRACKED_CURSORS)
         .append("ring_cursors", fit_schema(cursors, STORE_TABLES["ring_cursors"]))
+        .drop("moved_cursors")
         .declare("readings", STORED_SCHEMAS["readings"])
     )

@@ -1,7 +1,8 @@
 """Text files: raw device output, and the tab-separated lines that collectors spool."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetring.operators.framing import feed_line
 from fleetring.scale.numbering import number_rows
@@ -13,23 +14,29 @@ def write_feed(records: DataFrame, path: str) -> None:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of feed lines as ``(line_id, landed_ts, raw_line)``.
+    """The feed lines anywhere below a folder, as ``(line_id, landed_ts, raw_line, file)``."""
+    return number_lines(file_lines(spark.read, path))
 
-    Lines carry no time, so each has its file's. They are numbered by file age and then in file order.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
+
+def file_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of text files, not yet numbered. They carry no time, so each has its file's."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_modification_time").alias("landed_ts"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("in_split"),
         F.col("value").alias("raw_line"),
     )
-    numbered = number_rows(lines, ["landed_ts", "file", "split", "in_split"], "line_id")
-    return numbered.select("line_id", "landed_ts", "raw_line")
+
+
+def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
+    """Give unshuffled ``file_lines`` a ``line_id``, by file age and then in file order."""
+    placed = lines.withColumn("in_split", F.monotonically_increasing_id())
+    numbered = number_rows(placed, ["landed_ts", "file", "split", "in_split"], "line_id")
+    return numbered.select((F.col("line_id") + after).alias("line_id"), "landed_ts", "raw_line", "file")
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """A folder with one file of raw output per connection, as a captures table.
+    """A folder with one file of raw output per connection, as a captures table with their ``file``.
 
     Files in a subfolder named ``devname=<name>`` belong to that device; others have no name.
     """
@@ -43,4 +50,4 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("raw_text"),
     )
     numbered = number_rows(captures, ["received_ts", "file"], "capture_id")
-    return numbered.select("capture_id", "received_ts", "devname", "raw_text")
+    return numbered.select("capture_id", "received_ts", "devname", "raw_text", "file")

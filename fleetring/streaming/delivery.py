@@ -11,7 +11,7 @@ from fleetring.operators.framing import split_lines
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import FEED, FEED_LINES
 from fleetring.sources.catalog import Catalog, Transaction
-from fleetring.sources.landing import read_landing
+from fleetring.sources.landing import Landing, read_landing
 from fleetring.sources.tables import time_span
 from fleetring.streaming.batches import start_batches
 
@@ -23,7 +23,7 @@ DELIVERIES = "content binary, arrival_ts timestamp, seq bigint"
 
 
 def stream_reporting_sessions(
-    landing: str, output: Catalog, checkpoint: str, max_gap_s: int = 7200, **trigger: bool | str
+    landing: Landing | str, output: Catalog, checkpoint: str, max_gap_s: int = 7200, **trigger: bool | str
 ) -> StreamingQuery:
     """Keep each name's stretches of reporting in ``sessions``. Late rows extend and join them."""
 
@@ -47,8 +47,8 @@ def stream_reporting_sessions(
 
 
 def stream_reconcile_lines(
-    lines_landing: str,
-    feed_landing: str,
+    lines_landing: Landing | str,
+    feed_landing: Landing | str,
     output: Catalog,
     checkpoint: str,
     tolerance_s: int = 5,
@@ -57,7 +57,7 @@ def stream_reconcile_lines(
     """Keep in ``reconciled_lines`` each standby line with the feed row that matches it best.
 
     Either stream may lag by any amount, so both sides are kept as digests in tables. A batch
-    looks again only at the stretch of time that it touches.
+    looks again only at the digests that it holds, within the stretch of time that it touches.
     """
 
     def stage(change: Transaction, batch: DataFrame) -> None:
@@ -68,6 +68,8 @@ def stream_reconcile_lines(
         earlier = change.base.read("deliveries", DELIVERIES).where(
             F.col("arrival_ts").between(add_seconds(first, -tolerance_s), add_seconds(last, tolerance_s))
         )
+        touched = batch.select("content").distinct()
+        known, earlier = (rows.join(touched, "content", "left_semi").select(*rows.columns) for rows in (known, earlier))
         delivered = batch.where(F.isnotnull("seq")).select(*earlier.columns).distinct()
         lines = (
             known.withColumn("stored", F.struct("seq"))

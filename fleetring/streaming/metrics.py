@@ -13,7 +13,7 @@ from fleetring.operators.metrics import measurements, numeric_measurements
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import FEED, FEED_LINES, QUANTITY, SERIES
 from fleetring.sources.catalog import Catalog, Transaction
-from fleetring.sources.landing import read_landing
+from fleetring.sources.landing import Landing, read_landing
 from fleetring.sources.tables import fit_schema
 from fleetring.streaming.batches import start_batches
 
@@ -35,7 +35,7 @@ SLIDE_S = 900
 
 
 def stream_metrics(
-    landing: str, output: Catalog, checkpoint: str, devices: DataFrame, **trigger: bool | str
+    landing: Landing | str, output: Catalog, checkpoint: str, devices: DataFrame, **trigger: bool | str
 ) -> StreamingQuery:
     """Flatten landed feed lines into ``measurements``; the bad ones go to ``refused_lines``."""
 
@@ -51,7 +51,7 @@ def stream_metrics(
 
 
 def stream_metric_windows(
-    landing: str, output: Catalog, checkpoint: str, **trigger: bool | str
+    landing: Landing | str, output: Catalog, checkpoint: str, **trigger: bool | str
 ) -> StreamingQuery:
     """Keep sliding fleet statistics in ``metric_windows``, corrected by rows of any lateness."""
     key = ["window_start", *QUANTITY]
@@ -86,7 +86,7 @@ def stream_metric_windows(
 
 
 def stream_latest_values(
-    landing: str, output: Catalog, checkpoint: str, **trigger: bool | str
+    landing: Landing | str, output: Catalog, checkpoint: str, **trigger: bool | str
 ) -> StreamingQuery:
     """Keep the newest value of every series in ``latest_values``.
 

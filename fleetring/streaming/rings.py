@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetring.jobs.ingest import LoadOptions, stage_load
+from fleetring.jobs.ingest import LoadOptions, lines_as_feed, stage_load
 from fleetring.jobs.repeats import undelivered
 from fleetring.operators import admission, placement
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scratch import materialize
-from fleetring.schemas import FEED
+from fleetring.schemas import FEED, FEED_LINES
 from fleetring.sources.catalog import Catalog, Transaction
-from fleetring.sources.landing import read_landing
+from fleetring.sources.landing import Landing, read_landing, read_text_landing
 from fleetring.sources.store import RingStore
 from fleetring.sources.tables import fit_schema
+from fleetring.sources.text import number_lines
 from fleetring.streaming.batches import start_batches
 
 LIVE_CURSORS = "devid bigint, tick bigint, updatetime timestamp"
@@ -23,7 +24,7 @@ PLACEMENTS = (
 )
 
 
-def stream_ingest(landing: str, store: RingStore, checkpoint: str, **trigger: bool | str) -> StreamingQuery:
+def stream_ingest(landing: Landing | str, store: RingStore, checkpoint: str, **trigger: bool | str) -> StreamingQuery:
     """Load the feed files that land in a folder. A row older than its device's newest is late."""
 
     def stage(change: Transaction, batch: DataFrame) -> None:
@@ -33,8 +34,31 @@ def stream_ingest(landing: str, store: RingStore, checkpoint: str, **trigger: bo
     return start_batches(feed, store, checkpoint, stage, **trigger)
 
 
+def stream_lines(
+    landing: Landing | str, store: RingStore, checkpoint: str, as_text: bool = True, **trigger: bool | str
+) -> StreamingQuery:
+    """Load the feed lines that land in a folder, such as the one that ``collect_captures`` spools to.
+
+    A line of a text file is timed by when the file landed, and numbered on from the lines before
+    it. Otherwise the files are Parquet, and their lines bring their own ids and times.
+    """
+    source = "text lines" if as_text else "lines"
+
+    def stage(change: Transaction, batch: DataFrame) -> None:
+        if as_text:
+            lines = number_lines(batch, after=change.marks.get(source, 0))
+            change.marks[source] = change.marks.get(source, 0) + batch.count()
+        else:
+            lines = undelivered(change, batch, "line_id")
+        stage_load(change, lines_as_feed(lines), LoadOptions(source, as_delivered=True))
+
+    spark = store.spark
+    lines = read_text_landing(spark, landing) if as_text else read_landing(spark, landing, FEED_LINES)
+    return start_batches(lines, store, checkpoint, stage, **trigger)
+
+
 def stream_cursors(
-    landing: str, output: Catalog, checkpoint: str, rings: DataFrame, **trigger: bool | str
+    landing: Landing | str, output: Catalog, checkpoint: str, rings: DataFrame, **trigger: bool | str
 ) -> StreamingQuery:
     """Append the slot of each admitted row to ``placements``, starting from the stored cursors."""
 

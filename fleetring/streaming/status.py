@@ -13,22 +13,24 @@ from fleetring.scale.joins import lookup
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import FEED
 from fleetring.sources.catalog import Catalog, Transaction
-from fleetring.sources.landing import read_landing
+from fleetring.sources.landing import Landing, read_landing
 from fleetring.streaming.batches import start_batches
 
 STATUS_EVENTS = (
     "devname string, state string, start_time timestamp, end_time timestamp, status string"
 )
+EVENT_KEY = [*DEVICE_STATE, "start_time"]
 DEVICE_CLOCKS = "devname string, clock timestamp"
 LAST_FLAGS = "devname string, state string, ts timestamp, active int"
 
 
 def stream_status_events(
-    landing: str, output: Catalog, checkpoint: str, **trigger: bool | str
+    landing: Landing | str, output: Catalog, checkpoint: str, **trigger: bool | str
 ) -> StreamingQuery:
     """Keep ``status_events`` current: an event appears when it starts and is updated when it ends.
 
     Between batches this remembers each device's newest time, its last flags and its open events.
+    A batch regroups and rewrites those only for the devices that it names.
     """
     feed = read_landing(output.spark, landing, FEED)
     return start_batches(feed, output, checkpoint, _stage_events, **trigger)
@@ -38,19 +40,19 @@ def _stage_events(change: Transaction, batch: DataFrame) -> None:
     readings = _advancing_readings(change, batch)
     blocks = Blocks.measure(readings, ["devname"], ["ts"]).lazy()
     flags = status.decode_flags(readings)
-    continued = flags.unionByName(change.base.read("last_flags", LAST_FLAGS), allowMissingColumns=True)
+    earlier = change.base.read("last_flags", LAST_FLAGS).join(readings, "devname", "left_semi")
+    continued = flags.unionByName(earlier, allowMissingColumns=True)
     edges = materialize(status.status_edges(continued, blocks))
     last_flags = flags.groupBy(*DEVICE_STATE).agg(
         F.max("ts").alias("ts"), F.max_by("active", "ts").alias("active")
     )
 
     first_falls = status.falling_edges(edges).groupBy(*DEVICE_STATE).agg(F.min("ts").alias("end_time"))
-    were_open = change.base.read("open_events", STATUS_EVENTS).drop("end_time")
-    carried = were_open.join(first_falls, DEVICE_STATE, "left")
+    were_open = change.base.read("open_events", STATUS_EVENTS).join(readings, "devname", "left_semi")
+    ended = were_open.drop("end_time").join(first_falls, DEVICE_STATE)
     started = status.pair_edges(edges, blocks)
-    changed = started.unionByName(carried.where(F.isnotnull("end_time")))
-    change.upsert("status_events", changed, [*DEVICE_STATE, "start_time"])
-    change.replace("open_events", started.unionByName(carried).where(F.isnull("end_time")))
+    change.upsert("status_events", started.unionByName(ended), EVENT_KEY)
+    change.upsert("open_events", started.where(F.isnull("end_time")), EVENT_KEY, delete=ended)
     change.upsert("last_flags", last_flags, DEVICE_STATE)
 
 
@@ -59,7 +61,7 @@ def _advancing_readings(change: Transaction, batch: DataFrame) -> DataFrame:
     named = batch.where(F.isnotnull("devname"))
     blocks = Blocks.measure(named, ["devname"], ["seq"])
     compared = with_latest_arrival(decode_payloads(drop_repeats(named), *FLAG_FIELDS), blocks)
-    clocks = change.base.read("device_clocks", DEVICE_CLOCKS)
+    clocks = change.base.read("device_clocks", DEVICE_CLOCKS).join(named, "devname", "left_semi")
     behind = F.col("arrival_ts") <= F.greatest("latest_arrival", "clock")
     readings = materialize(
         lookup(compared, clocks, ["devname"], "left", salt_by="seq", blocks=blocks)

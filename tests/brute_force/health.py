@@ -114,3 +114,27 @@ def stuck_sensors(fleet):
             if len(run) >= 6:
                 flagged = any((series[0], ts) in faulty for ts, _ in run)
                 yield *series, run[0][0], run[-1][0], len(run), run[0][1], flagged
+
+
+def split_default_senders(fleet):
+    traces = {}
+    for row in fleet.table("default_feed") + fleet.table("feed"):
+        if row["devname"] == "default" and (payload := basics.parse(row["datastring"])) is not basics.INVALID:
+            measured = measurements_of(payload)
+            uptimes = [m.timemillis for m in measured if m.timemillis is not None and m.timemillis >= 0]
+            boot = row["arrival_ts"] // 1000 - min(uptimes) if uptimes else None
+            masks = frozenset(flag[2:4] for flag in basics.flags_of(None, None, payload))
+            traces[row["seq"]] = row["arrival_ts"], boot, (frozenset({m.sensor for m in measured} - {None}), masks)
+    boots = {seq: boot for seq, (_, boot, _) in traces.items() if boot is not None}
+    linked = {}
+    for alike in grouped(sorted(boots, key=boots.get), lambda seq: traces[seq][2]).values():
+        cuts = [at for at in range(1, len(alike)) if boots[alike[at]] - boots[alike[at - 1]] > 10_000]
+        for chain in (alike[start:end] for start, end in pairwise([0, *cuts, len(alike)]) if end - start >= 5):
+            linked.update(dict.fromkeys(chain, min(chain)))
+    for seq, (ts, boot, _) in traces.items():
+        if seq in linked:
+            yield seq, ts, boot, linked[seq], "linked"
+            continue
+        near = [(abs(boots[other] - boot), sender) for other, sender in linked.items() if boot is not None]
+        distance, sender = min(near, default=(10_001, None))
+        yield seq, ts, boot, *((sender, "nearest") if distance <= 10_000 else (None, "unknown"))

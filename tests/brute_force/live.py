@@ -7,7 +7,7 @@ from statistics import fmean
 from tests.brute_force import basics
 from tests.brute_force.basics import HOUR, SECOND, grouped, values_of
 from tests.brute_force.states import split_where
-from tests.brute_force.store import Store, load_feed_lines
+from tests.brute_force.store import Store, load_feed_lines, staged_lines
 
 
 def stream_ingest(fleet):
@@ -17,6 +17,13 @@ def stream_ingest(fleet):
     return store.history()
 
 
+def stream_lines_to_history(fleet):
+    store = Store(fleet)
+    for row in staged_lines(fleet):
+        store.load([row])
+    return store.history()
+
+
 def stream_cursors(fleet):
     store = Store(fleet)
     for row in [row for row in fleet.feed if not store.refusal(row)]:

@@ -206,7 +206,18 @@ def status_events(fleet):
 
 
 def publish_views(fleet):
-    for name, rows in grouped(unroll_ring(fleet), lambda row: row[2]).items():
+    return overview(unroll_ring(fleet))
+
+
+def live_dashboard_views(fleet):
+    store = Store(fleet)
+    for stage, rows in [("initial", []), *sorted(grouped(fleet.feed, lambda r: day_of(r["arrival_ts"])).items())]:
+        store.load(rows)
+        yield from ((str(stage), *row) for row in overview(store.history()))
+
+
+def overview(history):
+    for name, rows in grouped(history, lambda row: row[2]).items():
         if name is not None:
             times, measured, events = [row[0] for row in rows], metrics_of(rows), history_events(rows)
             n_values, n_open = sum(m[5] is not None for m in measured), sum(not e[2] for e in events)
@@ -325,6 +336,66 @@ def load_feed_lines(fleet):
         yield line["line_id"], line["landed_ts"], text, name, devid, outcome
 
 
+def staged_lines(fleet):
+    return [
+        {"seq": line_id, "arrival_ts": ts, "datastring": text, "devname": name, "payload": parse(text)}
+        for line_id, ts, text, name, _, outcome in sorted(load_feed_lines(fleet))
+        if outcome == "staged"
+    ]
+
+
+def lines_to_history(fleet):
+    store = Store(fleet)
+    store.load(staged_lines(fleet))
+    return store.history()
+
+
+def backfill_rings(fleet):
+    store, filled = loaded(fleet), set()
+    for line in sorted(staged_lines(fleet), key=lambda line: (line["arrival_ts"], line["seq"]), reverse=True):
+        devid, rrid = store.devid(line["devname"]), None
+        if not (ring := store.rings.get(devid)):
+            outcome = "not_ready"
+        elif line["arrival_ts"] > ring.time:
+            outcome = "ahead"
+        elif (age := half_up(ring.time - line["arrival_ts"], ring.interval_s * SECOND)) >= ring.numrows:
+            outcome = "expired"
+        else:
+            rrid = (ring.rrid - 1 - age) % ring.numrows + 1
+            if any(line["datastring"] in texts for texts in ring.slots.values()):
+                outcome = "duplicate"
+            elif rrid in ring.slots:
+                outcome = "occupied"
+            else:
+                outcome = "superseded" if (devid, rrid) in filled else "filled"
+                filled.add((devid, rrid))
+        yield line["seq"], devid, rrid, outcome
+
+
+def clean_store(fleet):
+    store = Store(fleet)
+    known, seen = {device["devid"] for device in store.devices}, set()
+    for row in fleet.table("device_metadata"):
+        yield "device_metadata", row["dmid"], row["devid"], None, None, "kept" if row["devid"] in known else "orphan"
+    for rrcid, rrid, devid, _ in (row.values() for row in fleet.table("ring_cursors")):
+        action, ring = "kept", store.rings.get(devid)
+        if devid not in known:
+            action = "orphan"
+        elif rrcid != min(cursor["rrcid"] for cursor in store.cursors[devid]):
+            action = "extra_cursor"
+        elif ring and not 1 <= rrid <= ring.numrows:
+            action, rrid = "wrapped", (rrid - 1) % ring.numrows + 1
+        yield "ring_cursors", rrcid, devid, rrid, None, action
+    slots = [tuple(row.values()) for row in fleet.table("ring_slots")]
+    for rrid, devid, text in sorted(slots, key=lambda slot: (slot[2] is not None, slot[2]), reverse=True):
+        action = "kept" if devid in known else "orphan"
+        if ring := store.rings.get(devid):
+            inside = 1 <= (rrid or 0) <= ring.numrows
+            action = "stray_slot" if not inside else "repeated_slot" if (devid, rrid) in seen else "kept"
+            seen.add((devid, rrid))
+        yield "ring_slots", None, devid, rrid, text, action
+
+
 def validate_payloads(fleet):
     for row in fleet.feed:
         if row["payload"] is INVALID:

@@ -1,6 +1,7 @@
 """Building DataFrames from rows, and comparing them with rows in any order."""
 
 import math
+from contextlib import contextmanager
 
 import pyarrow as pa
 
@@ -55,3 +56,17 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             f"got {got}, wanted {wanted} ({len(actual)} rows for {len(expected)})"
         )
     assert len(actual) == len(expected), f"{len(actual)} rows for {len(expected)}"
+
+
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that, after the block, holds the physical plans of the queries run inside it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = newest()
+    yield plans
+    plans += [history.execution(at + 1).get().physicalPlanDescription() for at in range(before, newest())]

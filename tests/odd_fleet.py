@@ -106,7 +106,7 @@ def odd_tables(seed):
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {"default_feed": _default_feed(rng, feed)}
 
 
 def displaced(tables):
@@ -186,6 +186,18 @@ def _feed(rng):
     return [(BIG + 7 * n, name, _payload(rng, ts), ts) for n, (ts, name) in enumerate(arrivals)]
 
 
+def _default_feed(rng, feed):
+    """Boot times near, at and just beyond ten seconds apart; some rows share a ``seq`` with the feed."""
+    rows = []
+    for seq in [*range(300), *(row[0] for row in feed[:40])]:
+        uptime = rng.randrange(120) * 10_000 + rng.choice([0, 0, 0, 1, 5000])
+        data = [{"timemillis": uptime}, {"timemillis": rng.choice([-1, None, 2**40])}]
+        output = [{"sensor": rng.choice(["env"] * 9 + ["pm"]), "data": data}, {"sensor": str(seq), "data": []}]
+        masks = rng.choice([None, {}, {}, {}, {"a": 1, "b": None}, {"b": None, "a": 1}])
+        rows.append((seq, "default", json.dumps({"status masks": masks, "output": output}), START + 999))
+    return rows + rows[:5] + [(301, "Default", "{}", START), (302, "default", "{", START)]
+
+
 def _lines(rng, feed):
     lines = [(START, line) for line in (None, "", "no tab", "{}\r\tattic", "\t", '{"a":\t1}\tattic')]
     lines += [(START, f"{text}\tattic") for text in ("[1e3,2.50]", "[1000, 25e-1]", "[1000.0,2.5]")]

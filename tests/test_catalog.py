@@ -51,12 +51,23 @@ def test_the_newest_version_is_found_and_work_is_claimed_once(catalog):
         assert catalog.snapshot().version == version
 
 
-def test_consolidating_keeps_the_rows(spark, catalog):
-    for n_rows in (1, 2):
-        catalog.begin().append("a", spark.range(n_rows)).commit()
-    catalog.consolidate("a")
-    assert len(catalog.snapshot().paths("a")) == 1
-    assert_same_rows(catalog.read("a"), [(0,), (0,), (1,)])
+def test_small_appends_are_merged_without_rewriting_a_large_folder(spark, catalog, monkeypatch):
+    monkeypatch.setattr(catalog_module, "MAX_FOLDERS", 3)
+    (large,) = catalog.begin().append("a", spark.range(100_000)).commit().paths("a")
+    catalog.begin().hide("a", "id >= 1").commit()
+    for _ in range(5):
+        paths = catalog.begin().append("a", spark.range(0, 2, 1, 1)).commit().paths("a")
+        assert len(paths) <= 3 and paths[0] == large
+    assert_same_rows(catalog.read("a"), [(0,)] * 6 + [(1,)] * 5)
+
+
+def test_finished_work_is_remembered_outside_the_manifest(catalog, tmp_path):
+    for number in range(30):
+        change = catalog.begin()
+        assert change.claim(f"work {number}")
+        change.commit()
+    assert not catalog.begin().claim("work 0")
+    assert len({manifest.stat().st_size for manifest in tmp_path.glob("_commits/*.json")}) == 1
 
 
 def test_only_replaced_and_abandoned_folders_are_unused(spark, catalog):
@@ -75,7 +86,7 @@ def test_rows_of_another_schema_are_refused(spark, catalog):
 
 
 def test_upserts_and_deletes_survive_compaction(spark, catalog, monkeypatch):
-    monkeypatch.setattr(catalog_module, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(catalog_module, "MAX_FOLDERS", 3)
     expected = {}
     for step in range(7):
         rows, gone = [(step % 4, step), (None, step)], [(step % 3,)]

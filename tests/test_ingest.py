@@ -1,7 +1,10 @@
 """Loading the rings: a traced example, and the laws that make loads safe to split and repeat."""
 
 import random
+import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from fleetring.sources.catalog import Catalog
 from fleetring.sources.tables import read_table
 from tests.brute_force import store as brute_force
 from tests.brute_force.basics import DAY, SECOND
-from tests.comparing import assert_same_rows, frame, rows_of
+from tests.comparing import assert_same_rows, executed_plans, frame, rows_of
 from tests.odd_fleet import START
 
 
@@ -28,7 +31,7 @@ def feed(spark, odd_fleet):
 
 
 def test_a_ring_of_six_slots_reading_by_reading(spark, make_fleet, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_UNCOMPACTED_LOADS", 3)
+    monkeypatch.setattr("fleetring.sources.catalog.MAX_FOLDERS", 3)
     fleet = make_fleet(devices=[(1, "s", "a")], device_metadata=[(1, 1, 6, 10)], ring_cursors=[(1, 1, 1, 0)])
     store = inputs.working_store(spark, fleet.path, tmp_path)
     # Each reading's payload and second of arrival, and the seconds at which the history then shows each.
@@ -75,25 +78,26 @@ def test_batches_equal_one_load_and_a_repeated_one_changes_nothing(store, feed,
     assert not ingest.load_feed(store, feed.where(early).repartition(3))
     assert store.snapshot().version == version
     assert_same_rows(unroll_ring(store.tables()), brute_force.loaded(odd_fleet).history())
-    quarantined = store.read("quarantine").drop("source", "record_no")
+    quarantined = store.read("quarantine").drop("source", "record_no", "origin")
     assert_same_rows(quarantined, brute_force.ingest_rejects(odd_fleet))
 
 
 def test_an_unfinished_load_is_invisible_and_is_redone(store, feed, odd_fleet):
     days = backlog.backlog_days(feed)
-    backlog.load_backlog(store, feed, days[:-2])
+    backlog.load_backlog(store, days[:-2])
     before = rows_of(unroll_ring(store.tables()))
-    assert backlog.stage_day(store, feed, days[-2]) is not None
+    assert backlog.stage_day(store, days[-2]) is not None
     assert_same_rows(unroll_ring(store.tables()), before)
-    backlog.load_backlog(store, feed)
+    backlog.load_backlog(store, backlog.backlog_days(feed))
     assert_same_rows(unroll_ring(store.tables()), brute_force.loaded(odd_fleet).history())
-    quarantined = store.read("quarantine").drop("source", "record_no")
+    quarantined = store.read("quarantine").drop("source", "record_no", "origin")
     assert_same_rows(quarantined, brute_force.ingest_rejects(odd_fleet))
 
 
 def test_a_second_backlog_for_the_same_day_is_not_skipped(spark, store):
     for seq in (1, 2):
-        receipts = backlog.load_backlog(store, frame(spark, [(seq, "attic", "{}", START + DAY + seq)], FEED))
+        days = backlog.backlog_days(frame(spark, [(seq, "attic", "{}", START + DAY + seq)], FEED))
+        receipts = backlog.load_backlog(store, days)
     assert receipts.count() == 2
 
 
@@ -155,3 +159,43 @@ def test_the_log_ignores_the_order_and_repetition_of_batches(spark, feed, odd_fl
         logbook.log_readings(book, feed.where(F.col("seq") % 3 == part))
     assert_same_rows(logbook.read_log(book), brute_force.reading_log(odd_fleet))
     assert book.read("quarantine").count() == len(odd_fleet.feed) - len(odd_fleet.sound_rows)
+
+
+@pytest.mark.parametrize(("session", "with_payloads"), [("spark", 1), ("crowded_spark", 2)])
+def test_a_load_reads_the_payloads_once_for_each_kind_of_device(request, odd_fleet, tmp_path, session, with_payloads):
+    spark = request.getfixturevalue(session)
+    store = inputs.working_store(spark, odd_fleet.path, tmp_path)
+    with executed_plans(spark) as plans:
+        ingest.load_feed(store, read_table(spark, odd_fleet.path, "feed"))
+    scans = [scan for plan in plans for scan in set(re.findall(r"/feed.parquet\]\n(?:Pushed.*\n)?ReadSchema.*", plan))]
+    assert sum("datastring" in scan for scan in scans) == with_payloads
+    assert session == "crowded_spark" or len(scans) == 2
+
+
+def test_each_file_of_readings_holds_one_day(store, feed):
+    ingest.load_feed(store, feed)
+    files = Path(store.snapshot().paths("readings")[0]).rglob("*.parquet")
+    days = [{ts // DAY for (ts,) in rows_of(pq.read_table(file, columns=["arrival_ts"]))} for file in files]
+    assert len(days) > 1 and {len(own) for own in days} == {1}
+
+
+def test_a_backfill_only_adds_to_the_history_and_only_once(spark, store, feed, odd_fleet):
+    ingest.load_feed(store, feed)
+    lines, expected = read_table(spark, odd_fleet.path, "feed_lines"), brute_force.loaded(odd_fleet)
+    filled = maintenance.backfill_rings(store, lines).where("outcome = 'filled'")
+    for devid, rrid, text in rows_of(filled.select("devid", "rrid", "datastring")):
+        expected.rings[devid].slots[rrid] = {text}
+    assert expected.history() > brute_force.loaded(odd_fleet).history()
+    assert maintenance.backfill_rings(store, lines).where("outcome = 'filled'").isEmpty()
+    assert_same_rows(unroll_ring(store.tables()), expected.history())
+    refused = [(line[0], line[-1]) for line in brute_force.load_feed_lines(odd_fleet) if line[-1] != "staged"]
+    assert_same_rows(store.read("quarantine").where("source = 'standby'").select("seq", "reason"), refused)
+
+
+def test_an_old_cursor_that_would_overflow_is_refused(spark, make_fleet, tmp_path):
+    cursor = (1, 2**31 - 5, 1, 0)
+    fleet = make_fleet(devices=[(1, "s", "a")], device_metadata=[(1, 1, 6, 10)], ring_cursors=[cursor])
+    store = inputs.working_store(spark, fleet.path, tmp_path)
+    maintenance.replay_under_legacy_rules(store, frame(spark, [(1, "a", "{}", 1000 * SECOND)], FEED))
+    assert rows_of(store.read("refused_cursors")) == [(1, 2**31 + 89, 1, 1000 * SECOND, "cursor_overflow")]
+    assert rows_of(store.tables().cursors)[0][:4] == cursor

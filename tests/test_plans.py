@@ -44,7 +44,7 @@ def results(request, scenarios):
     def run(scenario, name):
         session, fleet = scenarios[scenario]
         # Views are shared by a session, so scenarios take turns to publish them.
-        with publishing if name == "publish_views" else nullcontext():
+        with publishing if name.endswith("_views") else nullcontext():
             return rows_of(PLANS[name](session, fleet.path))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

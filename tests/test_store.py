@@ -1,5 +1,7 @@
 """Creating a store, changing who is in it, and publishing it."""
 
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -70,6 +72,21 @@ def test_new_devices_start_with_empty_rings_of_their_own(store, requests):
     assert rows_of(store.read("ring_slots_leftovers")) == [(2, min(sizes)[0], "{}")]
 
 
+def test_registration_only_appends(store, requests):
+    before = store.snapshot()
+    onboarding.register_devices(store, requests)
+    assert all(set(before.paths(name)) <= set(store.snapshot().paths(name)) for name in STORE_TABLES)
+
+
+def test_a_cleaned_store_is_clean_and_keeps_each_removed_row_once(store, odd_fleet):
+    maintenance.clean_store(store)
+    assert rows_of(maintenance.clean_store(store).select("action").distinct()) == [("kept",)]
+    removed = store.read("removed_rows").select("table_name", "row_id", "devid", "rrid", "datastring", "action")
+    assert_same_rows(removed, [row for row in brute_force.clean_store(odd_fleet) if row[-1] not in ("kept", "wrapped")])
+    before, after = brute_force.unroll_ring(odd_fleet), set(rows_of(unroll_ring(store.tables())))
+    assert after < before and {row[::2] for row in after} == {row[::2] for row in before}
+
+
 def test_registering_again_registers_nothing(store, requests):
     onboarding.register_devices(store, requests)
     devices = rows_of(store.read("devices"))
@@ -110,6 +127,14 @@ def test_views_show_later_loads(either_spark, odd_fleet, tmp_path):
     assert_same_rows(either_spark.sql("SELECT * FROM status_events"), brute_force.history_events(history))
 
 
+def test_views_show_the_loads_of_another_process(spark, store, odd_fleet):
+    publishing.publish_views(store)
+    loader = [sys.executable, "-m", "fleetring", "ingest_batch", odd_fleet.path, "--out-dir", store.folder.path]
+    subprocess.run(loader, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=600)
+    assert_same_rows(spark.sql("SELECT * FROM history"), brute_force.loaded(odd_fleet).history())
+    assert store.snapshot().version == 2
+
+
 def test_exported_files_are_in_order_and_a_rerun_replaces_them(spark, odd_fleet, tmp_path):
     for _ in range(2):
         plans.export_sorted_metrics(spark, odd_fleet.path, tmp_path)

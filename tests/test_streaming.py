@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from fleetring.operators.history import unroll_ring
 from fleetring.plans import inputs, live
 from fleetring.schemas import FEED, FEED_LINES
-from fleetring.sources.catalog import Catalog
+from fleetring.sources import landing as landings
+from fleetring.sources.catalog import Catalog, Transaction
 from fleetring.sources.landing import read_landing
 from fleetring.streaming import delivery, metrics, rings, status
 from fleetring.streaming.batches import drain_and_stop, start_batches
@@ -87,6 +88,26 @@ def test_redelivery_and_restarts_change_nothing(spark, odd_fleet, output, delive
     assert_same_rows(output.read(table), getattr(brute_force, start.__name__)(odd_fleet))
 
 
+def test_small_batches_write_little_however_large_the_fleet(spark, make_fleet, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetring.sources.catalog.MAX_FOLDERS", 4)
+    ids, n_batches = range(30_000), 10
+    fleet = make_fleet(
+        devices=[(n, "s", str(n)) for n in ids],
+        device_metadata=[(n, n, 100, 10) for n in ids],
+        ring_cursors=[(n, 1, n, 0) for n in ids],
+    )
+    store = inputs.working_store(spark, fleet.path, tmp_path / "store")
+    for seq in range(n_batches):
+        landing.drop([(seq, str(seq), "{}", 10 * SECOND)])
+    one_by_one = landings.Landing(landing.path, max_files=1)
+    rings.stream_ingest(one_by_one, store, str(tmp_path / "checkpoint"), availableNow=True).awaitTermination()
+
+    snapshot = store.snapshot()
+    assert snapshot.version == 1 + n_batches and max(len(snapshot.paths(name)) for name in snapshot.tables) <= 4
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "store").rglob("*.parquet")) < 20 * n_batches
+    assert_same_rows(unroll_ring(store.tables()), [(10 * SECOND, "{}", str(n)) for n in range(n_batches)])
+
+
 def test_lines_that_land_twice_are_flattened_or_refused_once(spark, odd_fleet, output):
     for _ in range(2):
         measurements = live.stream_metrics(spark, odd_fleet.path, output.folder.path)
@@ -96,11 +117,12 @@ def test_lines_that_land_twice_are_flattened_or_refused_once(spark, odd_fleet, o
 
 
 def test_a_batch_that_fails_after_its_commit_is_not_counted_again(output, deliver, monkeypatch):
-    def lose_the_application():
+    def commit_and_fail(change, commit=Transaction.commit):
+        commit(change)
         raise ConnectionError("made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(output, "after_commit", lose_the_application)
+        patch.setattr(Transaction, "commit", commit_and_fail)
         deliver(delivery.stream_reporting_sessions, output, [(1, "a", None, 0)])
     deliver(delivery.stream_reporting_sessions, output, [(2, "a", None, 5)])
     assert rows_of(output.read("sessions")) == [("a", 0, 5, 2)]

@@ -2,12 +2,17 @@
 
 import os
 
+import pytest
+
 from fleetring.__main__ import main
-from fleetring.jobs import collection
+from fleetring.jobs import collection, ingest
 from fleetring.operators import framing
+from fleetring.operators.history import unroll_ring
+from fleetring.plans import inputs
 from fleetring.sources import text
 from fleetring.sources.catalog import Catalog
 from fleetring.sources.tables import read_table
+from fleetring.streaming.rings import stream_lines
 from tests.brute_force import store as brute_force
 from tests.brute_force.basics import SECOND
 from tests.comparing import assert_same_rows, frame, rows_of
@@ -32,7 +37,7 @@ def test_collected_lines_and_refused_records_are_written_once(spark, odd_fleet,
     for _ in range(2):
         collection.collect_captures(read_table(spark, odd_fleet.path, "captures"), output)
     expected = list(brute_force.collect_captures(odd_fleet))
-    lines = text.read_feed(spark, collection.feed_lines_folder(output)).select("raw_line")
+    lines = text.read_feed(spark, collection.spool_folder(output)).select("raw_line")
     refused = output.read("refused_records").select("capture_id", "record_no", "outcome")
     assert_same_rows(lines, [row[5:] for row in expected if row[4] == "ok"])
     assert_same_rows(refused, [(*row[:2], row[4]) for row in expected if row[4] != "ok"])
@@ -60,6 +65,42 @@ def test_a_folder_of_captures_is_framed_and_tagged(spark, tmp_path):
     assert_same_rows(records.select("capture_id", "devname", "datastring", "outcome"), expected)
 
 
+@pytest.fixture
+def store(spark, make_fleet, tmp_path):
+    """One device, ``a``, with a ring of one-second slots that spans decades."""
+    tables = {"devices": [(1, "s", "a")], "device_metadata": [(1, 1, 2**31 - 1, 1)], "ring_cursors": [(1, 1, 1, 0)]}
+    return inputs.working_store(spark, make_fleet(**tables).path, tmp_path / "store")
+
+
+@pytest.mark.parametrize("kind", ["captures", "lines"])
+def test_folders_with_equal_names_and_times_both_load_and_only_once(spark, store, tmp_path, kind):
+    def load(folder):
+        if kind == "lines":
+            return ingest.load_lines(store, str(tmp_path / folder))
+        return ingest.load_captures(store, text.read_captures(spark, str(tmp_path / folder)))
+
+    for folder in "12":
+        write_file(tmp_path / folder / "devname=a/x", folder + "\ta" * (kind == "lines") + "\ncut off", second=5)
+    assert [load(folder) for folder in "1212"] == [True, True, False, False]
+    assert rows_of(unroll_ring(store.tables())) == [(5 * SECOND, "2", "a")]
+    reason = "malformed" if kind == "lines" else "unterminated"
+    assert rows_of(store.read("quarantine").select("datastring", "reason")) == [("cut off", reason)] * 2
+
+
+def test_collected_captures_stream_into_the_rings_across_restarts(spark, store, tmp_path):
+    output = Catalog(spark, tmp_path / "collected")
+    for folder in "12":
+        write_file(tmp_path / folder / "devname=a/x", f"{{\n0\n{folder}\ncut off", second=5)
+    for folder, newest in zip("1212", "1222"):
+        collection.collect_captures(text.read_captures(spark, str(tmp_path / folder)), output)
+        spool = collection.spool_folder(output)
+        stream_lines(spool, store, str(tmp_path / "checkpoint"), availableNow=True).awaitTermination()
+        assert max(rows_of(unroll_ring(store.tables())))[1] == newest
+    assert rows_of(output.read("refused_records").select("datastring")) == [("cut off",)] * 2
+    assert_same_rows(store.read("quarantine").select("seq", "reason"), [(1, "invalid_json"), (4, "invalid_json")])
+    assert store.snapshot().version == 3
+
+
 def test_the_command_line_writes_a_result(spark, odd_fleet, tmp_path, monkeypatch):
     monkeypatch.setattr("fleetring.__main__.build_session", lambda: spark)
     main(["unroll_ring", odd_fleet.path, "--result", str(tmp_path / "result")])
