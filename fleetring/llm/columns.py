@@ -11,7 +11,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def whole_text() -> Column:
     """The ``text`` column, with the empty text for null."""
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def words_of(text: Column) -> Column:

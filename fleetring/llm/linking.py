@@ -88,7 +88,8 @@ def _connect(dealt: DataFrame, test: PairTest, block_bytes: int) -> DataFrame:
                         reached.setdefault(roots[at], []).append(nodes[at])
                     pivots[start:end] = map(reached.get, roots[start:end])
             found = batch.select(["group", "cut", "node", "label"]).append_column("root", pa.array(roots))
-            yield found.append_column("pivots", pa.array(pivots, pa.list_(pa.int64()))).filter(is_cut | (roots != labels))
+            found = found.append_column("pivots", pa.array(pivots, pa.list_(pa.int64())))
+            yield found.filter(is_cut | (roots != labels))
 
     tiles = dealt.select("tile", "group", "cut", "node", "label", "pivot", "payload")
     tiles = tiles.repartition(shuffle_partitions(dealt.sparkSession), "tile").sortWithinPartitions("tile")

@@ -147,8 +147,8 @@ def _leaders(docs: DataFrame, scheme: MinHash) -> DataFrame:
         sets = signed.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature")
         sets = stored(sets.agg(F.min("node").alias("node"), F.min(seniority).alias("first")))
 
-        suspects = sets.join(_families(sets, scheme), "node")
-        suspects = stored(suspects.select("group", "node", (8 * F.col("n_shingles")).alias("weight"), "first", "digest"))
+        suspects = sets.join(_families(sets, scheme), "node").withColumn("weight", 8 * F.col("n_shingles"))
+        suspects = stored(suspects.select("group", "node", "weight", "first", "digest"))
         wanted = broadcast_if_small(suspects.select("node", "first.key"), 64)
         payloads = stored(_full_sets(texts.join(wanted, "key"), scheme).dropDuplicates(["node"]))
         members = suspects.select("group", "node", "weight")

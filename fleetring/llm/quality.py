@@ -49,8 +49,8 @@ def _ngrams(texts: DataFrame, n_buckets: int) -> DataFrame:
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> dict[int, int]:
-    buckets = _ngrams(docs.select("text"), n_buckets).select(F.explode(F.array(*GRAMS)).alias("bucket"))
-    return dict(buckets.groupBy("bucket").count().collect())
+    buckets = _ngrams(docs.select(whole_text().alias("text")), n_buckets).select(F.explode(F.array(*GRAMS)))
+    return dict(buckets.groupBy("col").count().collect())
 
 
 def fit_likelihood_ratio(
@@ -84,7 +84,8 @@ def _n_repeat_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
+        width = F.lit(REPEAT_WINDOW)
+        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), width)))
 
     numbered = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
     count = let(let(F.sort_array(numbered), repeated_starts), covered)
@@ -119,32 +120,31 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
 
-    def with_base_verdict(self, texts: DataFrame) -> DataFrame:
-        n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
-        failed = (n_words < self.min_words) | (100 * repeated > self.max_repeat_percent * n_words)
-        return with_fields(texts, text_statistics(F.col("text"))).withColumn("base_failed", failed)
-
 
 def _keyed(docs: DataFrame) -> DataFrame:
     # The id keeps a mass of equal texts from meeting under one key.
     return set_aside(docs, text=whole_text(), row_hash=F.xxhash64("doc_id", "text"), text_hash=F.hash("text"))
 
 
+def _judged(texts: DataFrame, model: LikelihoodRatio, rules: QualityRules) -> DataFrame:
+    n_words = F.col("n_words")
+    failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    measured = with_fields(texts, text_statistics(F.col("text")))
+    scored = measured.join(model.scores(texts), KEY, "left").fillna({"score": 0.0})
+    return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= rules.min_score)})
+
+
 def judge_quality(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the ``STATISTICS``, ``base_failed``, ``kept`` and ``score`` of each whole text.
 
     A null text counts as empty: all its counts and its score are 0, and it fails. Only the text
     decides, so repeated rows and null ids need no rule. An empty table gives no rows.
     """
-    texts = _keyed(docs)
-    rows = rules.with_base_verdict(texts).join(model.scores(texts), KEY, "left").fillna({"score": 0.0})
-    rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= rules.min_score))
-    return restore(docs, rows, *STATISTICS, "base_failed", "kept", "score")
+    return restore(docs, _judged(_keyed(docs), model, rules), *STATISTICS, "base_failed", "kept", "score")
 
 
 def drop_low_quality(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows, unchanged, that ``judge_quality`` keeps. Texts move only if the rejects are too many to broadcast."""
     texts = _keyed(docs)
-    judged = judge_quality(texts.select(*KEY, "text", F.col("row_hash").alias("doc_id")), model, rules)
-    rejected = broadcast_if_small(stored(judged.where(~F.col("kept")).select(*KEY)), 32)
+    rejected = broadcast_if_small(stored(_judged(texts, model, rules).where("NOT kept").select(*KEY)), 32)
     return restore(docs, texts.join(rejected, KEY, "left_anti"))

@@ -139,7 +139,8 @@ def _merged(spans: Column) -> Column:
             lambda start, end: F.struct(start.alias("start"), end.alias("end")),
         )
 
-    return let(F.sort_array(spans["start"]), lambda starts: let(F.sort_array(spans["end"]), lambda ends: runs(starts, ends)))
+    all_starts, all_ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+    return let(all_starts, lambda starts: let(all_ends, lambda ends: runs(starts, ends)))
 
 
 def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -195,8 +196,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
         return F.coalesce(*(F.when(is_boundary(at + way * by), at + way * by) for by in range(4)), at)
 
-    widened = F.transform(
-        "spans", lambda span: F.struct(boundary(span["start"], -1).alias("start"), boundary(span["end"], 1).alias("end"))
-    )
-    text = let(widened, lambda spans: _outside(data, spans)).cast("string")
+    def widened(span: Column) -> Column:
+        return F.struct(boundary(span["start"], -1).alias("start"), boundary(span["end"], 1).alias("end"))
+
+    text = let(F.transform("spans", widened), lambda spans: _outside(data, spans)).cast("string")
     return restore(docs, _with_spans(docs, search).withColumn("text", text), "text")

@@ -176,4 +176,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
             yield pa.array(_logistic(np.array(margins, np.float64)))
 
     scored = set_aside(docs, score=score(whole_text()))
-    return restore(docs, scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")), "score", "predicted")
+    scored = scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return restore(docs, scored, "score", "predicted")

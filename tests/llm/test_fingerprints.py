@@ -24,7 +24,8 @@ def test_anchors_are_the_closed_syncmers(odd_docs, scheme):
     for row in found:
         units = re.findall(scheme.unit, row.text or "", re.ASCII)
         ranks = [spark_xxhash(units[at : at + s]) for at in range(len(units) - s + 1)]
-        starts = [at for at in range(len(units) - k + 1) if min(ranks[at : at + k - s + 1]) in (ranks[at], ranks[at + k - s])]
+        inner = [ranks[at : at + k - s + 1] for at in range(len(units) - k + 1)]
+        starts = [at for at, own in enumerate(inner) if min(own) in (own[0], own[-1])]
         hashes = [spark_xxhash(units[at : at + k]) for at in starts]
         assert tuple(row.fingerprint) == ((starts, hashes) if starts else ([0], [spark_xxhash(units)]))
 
@@ -34,7 +35,8 @@ def compared(table, pairs):
     prints = table([(at, *pair) for at, pair in enumerate(pairs)], "at int, left string, right string")
     prints = prints.withColumns({side: scheme.of(F.col(side)) for side in ("left", "right")})
     left, right = F.col("left"), F.col("right")
-    found = prints.select("at", likeness(left, right), digest(left) == digest(right), scheme.shared_passages(left, right))
+    comparisons = likeness(left, right), digest(left) == digest(right), scheme.shared_passages(left, right)
+    found = prints.select("at", *comparisons)
     return [row[1:] for row in sorted(found.collect())]
 
 

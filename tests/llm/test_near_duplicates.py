@@ -59,7 +59,8 @@ def test_a_large_group_with_stragglers_and_a_chain_survive_being_cut_into_blocks
 
 
 def test_a_mass_of_copies_gives_about_one_edge_each(table):
-    members = table([(1, node, 100, b"x" * 100) for node in range(3000)], "group long, node long, weight int, payload binary")
+    rows = [(1, node, 100, b"x" * 100) for node in range(3000)]
+    members = table(rows, "group long, node long, weight int, payload binary")
 
     def always(payloads):
         return lambda one, others: np.ones(len(others), bool)

@@ -26,7 +26,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, en
     rows += [(2000 + at, prose(rng, 200).replace(" ", "### "), "s0") for at in range(6)]
     own_part = prose(rng, 150) + "."
     rows += [(3000, clean[0], "s1"), (3001, edited(rng, clean[1], 1), "s1"), (3002, own_part + clean[2][:400], "s1")]
-    folder = data_folder(spark, tmp_path, rows + odd_rows(), [(1000 + at, 1, 0) for at in range(40)] + [(None, 1, None)])
+    labels = [(1000 + at, 1, 0) for at in range(40)] + [(None, 1, None)]
+    folder = data_folder(spark, tmp_path, rows + odd_rows(), labels)
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, seen = docs.dtypes, []
@@ -36,7 +37,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, en
         docs = spark.read.parquet(f"{folder}/{name}")
         seen.append(docs.collect())
 
-    good, distinct, cut = ({row.doc_id: row.text for row in kept if 1000 <= (row.doc_id or 0) < 4000} for kept in seen[:3])
+    planted = {row[0] for row in rows}
+    good, distinct, cut = ({row.doc_id: row.text for row in kept if row.doc_id in planted} for kept in seen[:3])
     assert good.keys() == {*range(1000, 1060), 3000, 3001, 3002}
     assert distinct.keys() == good.keys() - {3000, 3001}
     assert cut == distinct | {3002: own_part}

@@ -28,7 +28,8 @@ def searched_by_dictionary(rows, width):
 
 
 def searched(docs, search):
-    return in_any_order((*row[:3], list(map(tuple, row.spans)), *row[4:]) for row in find_repeats(docs, search).collect())
+    found = find_repeats(docs, search).collect()
+    return in_any_order((*row[:3], list(map(tuple, row.spans)), *row[4:]) for row in found)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -51,7 +52,8 @@ def test_a_passage_in_most_documents_is_split_without_losing_matches_at_its_edge
     rng = random.Random(11)
     passage, edges = prose(rng, 30), [prose(rng, 3) for _ in range(150)]
     rows = [(at, rng.choice(edges) + edited(rng, passage, at % 2) + rng.choice(edges), "s") for at in range(400)]
-    rows += [(900, "0123456789" * 5, "s"), (901, "x" + "0123456789" * 5, "s"), (902, ("0123456789" * 5)[:49] + "y", "s")]
+    fifty = "0123456789" * 5
+    rows += [(900, fifty, "s"), (901, "x" + fifty, "s"), (902, fifty[:49] + "y", "s")]
     rng.shuffle(rows)
     assert searched(table(rows), RepeatSearch(50, 10_000, 4000)) == in_any_order(searched_by_dictionary(rows, 50))
 

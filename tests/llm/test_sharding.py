@@ -20,7 +20,8 @@ def laid_out(rows, n_shards):
 
 
 def layout_of(docs, n_shards):
-    return in_any_order(assign_shards(docs, n_shards).select("doc_id", "size", "byte_offset", "shard", "slot").collect())
+    sharded = assign_shards(docs, n_shards)
+    return in_any_order(sharded.select("doc_id", "size", "byte_offset", "shard", "slot").collect())
 
 
 @pytest.mark.parametrize("n_shards", [1, 16, 500])

@@ -8,7 +8,8 @@ from fleetring.llm.token_counts import PrefixCounter, chars_within, count_prefix
 from fleetring.llm.vocabulary import Vocabulary, tokenizer_path
 from tests.llm.corpora import odd_rows
 
-AWKWARD = ["the", "ing", "Tion", "a", " ", "\n", "'", "re", "s", "ll", "!", "...", "7", "é", "e\u0301", "\u0323", "İ", "Σ"]
+AWKWARD = ["the", "ing", "Tion", "a", " ", "\n", "'", "re", "s", "ll", "!", "...", "7"]
+AWKWARD += ["é", "e\u0301", "\u0323", "İ", "Σ"]
 AWKWARD += ["\u00a0", "\u2003", "\x1c", "\x85", "日本", "😀", "\u1112\u1161\u11ab", "<|endoftext|>", "<|", "</w>", "K"]
 TEXTS = st.one_of(st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join), st.text(max_size=30))
 
@@ -55,7 +56,8 @@ def test_whole_texts_count_as_the_library_counts_them(odd_docs, encode):
 def test_budget_questions_are_answered_from_the_table(table, encode):
     rows = [(1, "Internationalization isn't straightforward, unfortunately.", "s"), (2, None, "s"), (3, "hi", "s")]
     counted = count_prefix_tokens(table(rows), tokenizer_path(TOKENIZER))
-    for text, in_prefix, fitting, cut in counted.select("text", tokens_in_prefix(9), chars_within(5), truncated(5)).collect():
+    answers = counted.select("text", tokens_in_prefix(9), chars_within(5), truncated(5))
+    for text, in_prefix, fitting, cut in answers.collect():
         text = text or ""
         assert in_prefix == len(encode(text[:9]))
         assert fitting == max(end for end in range(len(text) + 1) if len(encode(text[:end])) <= 5)
