@@ -147,7 +147,10 @@ def _key_stand_in(token: Column) -> Column:
 
 
 def _hide_long_keys(text: Column) -> Column:
-    hidden = F.transform(_keys_and_rest(text), lambda token: F.when(_is_long_key(token), _key_stand_in(token)).otherwise(token))
+    def hide(token: Column) -> Column:
+        return F.when(_is_long_key(token), _key_stand_in(token)).otherwise(token)
+
+    hidden = F.transform(_keys_and_rest(text), hide)
     return F.when(F.length(text) > LONG_KEY_CHARS, F.array_join(hidden, "")).otherwise(text)
 
 

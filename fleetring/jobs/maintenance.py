@@ -68,7 +68,8 @@ def backfill_rings(store: RingStore, lines: DataFrame) -> DataFrame:
     judged, staged = materialize(admission.judge_lines(lines, tables.devices)), F.col("outcome") == "staged"
     outcomes = materialize(mending.backfill_outcomes(tables, judged.where(staged)))
     filled = outcomes.where("outcome = 'filled'").withColumns({"seq": F.col("line_id"), "record_no": F.lit(1)})
-    refused = ingest.lines_as_feed(judged.where(~staged)).withColumns({"reason": F.col("outcome"), "record_no": F.lit(1)})
+    refused = ingest.lines_as_feed(judged.where(~staged))
+    refused = refused.withColumns({"reason": F.col("outcome"), "record_no": F.lit(1)})
     ingest.stage_quarantine(change, refused, "standby", judged.agg(F.min("line_id"), F.max("line_id")).first())
     append_readings(change, filled).commit()
     return outcomes

@@ -51,8 +51,9 @@ class FeedOutline:
     def of(cls, feed: DataFrame, order: Sequence[str] = ()) -> FeedOutline:
         ids = F.min("seq").alias("lowest"), F.max("seq").alias("highest")
         names = materialize(feed.groupBy("devname").agg(*extent(order), *ids, _hash_sum(feed).alias("hashes")))
+        n_rows = F.sum("n_rows")
         spelled, total, largest, *seqs = names.agg(
-            _spelled(F.sum("n_rows"), F.sum("hashes")), F.sum("n_rows"), F.max("n_rows"), F.min("lowest"), F.max("highest")
+            _spelled(n_rows, F.sum("hashes")), n_rows, F.max("n_rows"), F.min("lowest"), F.max("highest")
         ).first()
         blocks = Blocks.of_sizes(feed, ["devname"], order, total or 0, largest or 0, names)
         return cls(spelled, tuple(seqs), names.select("devname"), blocks)

@@ -131,8 +131,9 @@ def _metric_signals(points: DataFrame, blocks: Blocks) -> DataFrame:
     level = F.expr("total / n")
     band = UNUSUAL_SIGMAS * F.sqrt(F.greatest(F.expr("squares / n") - level**2, F.lit(0.0)))
     offset, offset_before = F.col("value") - level, F.col("was") - level
+    jumps = F.abs(step) > JUMP_STEPS * F.expr("travel / n")
     cause = (
-        F.when(F.abs(step) > JUMP_STEPS * F.expr("travel / n"), F.when(step > 0, "metric_jump").otherwise("metric_drop"))
+        F.when(jumps, F.when(step > 0, "metric_jump").otherwise("metric_drop"))
         .when((offset > band) & (offset_before <= band), "metric_high")
         .when((offset < -band) & (offset_before >= -band), "metric_low")
     )

@@ -69,7 +69,8 @@ def fit_onset(examples: DataFrame) -> DataFrame:
 def score_onset(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``risk``. For a state that the model hasn't seen it is the device's own onset rate."""
     risk = F.coalesce(_risk(linear_score(_features())), "own_rate")
-    return examples.join(broadcast_if_few(model), "state", "left").select(*DEVICE_STATE, "ts", "label", risk.alias("risk"))
+    modelled = examples.join(broadcast_if_few(model), "state", "left")
+    return modelled.select(*DEVICE_STATE, "ts", "label", risk.alias("risk"))
 
 
 def _risk(score: Column) -> Column:

@@ -64,6 +64,24 @@ def fill_long_outages(observed: DataFrame, min_outage_h: int = 3) -> DataFrame:
     )
     bounds = broadcast_if_few(materialize(bounds))
     own = materialize(_with_own_cycle(_timeline(observed.join(bounds, QUANTITY), min_outage_h)))
+    bridged = _bridge(_trace(own))
+    trials = bridged.where("NOT is_pier").select(*QUANTITY, "value", "line", *DETOURS, "sigma", "depth")
+    calibration = _calibration(materialize(trials.dropna()))
+    gaps = bridged.where(F.isnull("z")).join(calibration, QUANTITY, "left").join(bounds, QUANTITY)
+    estimate = _blend(F.coalesce("blend", F.lit([1.0, 0.0, 0.0])))
+    margin = F.coalesce(F.col("sigmas")[F.col("depth")], F.lit(BAND_SIGMAS)) * F.col("sigma")
+    values = {"estimate": estimate, "low": estimate - margin, "high": estimate + margin}
+    return gaps.select(
+        *SERIES,
+        period_start("hour", HOUR_S).alias("hour_start"),
+        "cause",
+        *(F.greatest(value, "floor").alias(name) for name, value in values.items()),
+        "n_peers",
+    )
+
+
+def _trace(own: DataFrame) -> DataFrame:
+    """Add the ``path`` of predicted steps, the ``left`` and ``right`` edge to bridge from, and their noise."""
     hours = materialize(_with_others(_with_others(own, own, PEER_GROUP, "peer"), own, QUANTITY, "fleet"))
     examples = hours.where(F.isnotnull("step"))
     features = {name: F.col(name) for name in PREDICTORS}
@@ -78,14 +96,15 @@ def fill_long_outages(observed: DataFrame, min_outage_h: int = 3) -> DataFrame:
         slope = F.coalesce(outward_slope, F.lit(0.0)).alias("slope")
         return F.when(F.isnotnull("z"), F.struct("hour", "z", F.expr("z - path AS offset"), slope))
 
-    def nearest(direction: str, value: str) -> Column:
-        return F.expr(f"{direction}({value}) IGNORE NULLS").over(by_hour)
+    def nearest(direction: str, side: str) -> Column:
+        """A real gap is bridged from the observed hours next to it, and a trial from the nearest piers."""
+        hour, pier = (f"{direction}({value}) IGNORE NULLS" for value in (side, f"if(is_pier, {side}, NULL)"))
+        return F.when(F.isnull("z"), F.expr(hour).over(by_hour)).otherwise(F.expr(pier).over(by_hour))
 
     def in_trial(aggregate: Column) -> Column:
         """What a trial must not know: a real gap hides its own surprises from the noise estimate."""
         return F.when(F.isnotnull("z"), aggregate.over(Window.partitionBy(*SERIES, "trial"))).otherwise(0)
 
-    # A real gap is bridged from the observed hours next to it, and a trial from the nearest piers.
     draw = F.pmod(F.xxhash64(*SERIES), 1 << 30)
     phase, span = F.col("hour") + F.shiftright(draw, 8), TRIAL_SPANS_H[0] + draw % len(TRIAL_SPANS_H)
     traced = materialize(
@@ -95,10 +114,8 @@ def fill_long_outages(observed: DataFrame, min_outage_h: int = 3) -> DataFrame:
         .withColumns({"is_pier": F.pmod(phase, span) == 0, "trial": F.ceil(phase / span)})
         .withColumns(
             {
-                "left": F.when(F.isnull("z"), nearest("lag", "left")).otherwise(nearest("lag", "if(is_pier, left, NULL)")),
-                "right": F.when(F.isnull("z"), nearest("lead", "right")).otherwise(
-                    nearest("lead", "if(is_pier, right, NULL)")
-                ),
+                "left": nearest("lag", "left"),
+                "right": nearest("lead", "right"),
                 "drift": F.coalesce(F.median("step").over(series), F.lit(0.0)),
                 "usual": F.median("z").over(series),
                 "last_surprise": F.lag(surprise).over(by_hour),
@@ -112,19 +129,7 @@ def fill_long_outages(observed: DataFrame, min_outage_h: int = 3) -> DataFrame:
         clamp(F.regr_slope(surprise, "last_surprise"), 0, MAX_MOMENTUM).alias("momentum"),
     )
     traced = traced.join(broadcast_if_few(materialize(noise)), PEER_GROUP)
-    bridged = _bridge(traced.fillna({"usual_variance": MAX_STEP**2, "momentum": 0.0, "own_squares": 0.0}))
-    trials = materialize(bridged.where("NOT is_pier").select(*QUANTITY, "value", "line", *DETOURS, "sigma", "depth").dropna())
-    gaps = bridged.where(F.isnull("z")).join(_calibration(trials), QUANTITY, "left").join(bounds, QUANTITY)
-    estimate = _blend(F.coalesce("blend", F.lit([1.0, 0.0, 0.0])))
-    margin = F.coalesce(F.col("sigmas")[F.col("depth")], F.lit(BAND_SIGMAS)) * F.col("sigma")
-    values = {"estimate": estimate, "low": estimate - margin, "high": estimate + margin}
-    return gaps.select(
-        *SERIES,
-        period_start("hour", HOUR_S).alias("hour_start"),
-        "cause",
-        *(F.greatest(value, "floor").alias(name) for name, value in values.items()),
-        "n_peers",
-    )
+    return traced.fillna({"usual_variance": MAX_STEP**2, "momentum": 0.0, "own_squares": 0.0})
 
 
 def _blend(shares: Column | Sequence[float]) -> Column:

@@ -40,10 +40,12 @@ def unroll_legacy_ring(tables: StoreTables) -> DataFrame:
 
 def legacy_status_events(history: DataFrame) -> DataFrame:
     """The old events: a flag is compared with the fleet's previous one, whichever device sent it."""
-    flags = materialize(status.history_flags(history).drop("mask").distinct())
-    by_state = Blocks.measure(flags, ["state"], ["ts"]).lazy()
-    order = ["ts", "devname", "status", "active"]
-    edges = materialize(status.status_edges(flags, by_state, by=["state"], order=order))
+    # The start of the name as a number, by which the flags of one instant can be cut into blocks.
+    name_start = F.conv(F.hex(F.rpad(F.col("devname").cast("binary"), 6, F.lit(b"\0"))), 16, 10).cast("long")
+    flags = materialize(status.history_flags(history).drop("mask").distinct().withColumn("name_start", name_start))
+    order = ["ts", "name_start", "devname", "status", "active"]
+    by_state = Blocks.measure(flags, ["state"], order[:2]).lazy()
+    edges = materialize(status.status_edges(flags, by_state, by=["state"], order=order).drop("name_start"))
     usable = edges.where("devname IS NOT NULL OR edge = 'rising'")
     events = status.pair_edges(usable, Blocks.measure(usable, status.DEVICE_STATE, ["ts"]))
     return events.select(*status.EVENT_VIEW_COLUMNS)

@@ -35,7 +35,9 @@ def place_feed(feed: DataFrame, rings: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, placed)
 
 
-def place_payloads(feed: DataFrame, rings: DataFrame, order: Sequence[str], blocks: Blocks, wanted: Column) -> DataFrame:
+def place_payloads(
+    feed: DataFrame, rings: DataFrame, order: Sequence[str], blocks: Blocks, wanted: Column
+) -> DataFrame:
     """As ``place_feed`` in the given order, with the ``datastring`` of the rows that turn out ``wanted``.
 
     Ordinary devices carry their payloads through their one shuffle. Crowded ones take several, so

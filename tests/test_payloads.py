@@ -105,7 +105,8 @@ def test_json_beyond_the_parsers_limits_is_judged_and_read_like_any_other(spark)
     sound = ["[" * 1000 + "]" * 1000, '{"k":[' * 2500 + "1" + "]}" * 2500, "1" * 1100, '{"' + "k" * 60_000 + '":1}']
     sound += ["[" + ",".join(["[" * 900 + '"]"' + "]" * 900] * 3) + "]", r'["\ud800","\\ud800","\udc00x"]']
     broken = ["[" * 1000 + "]" * 999, "[" * 1000 + "1,]" + "]" * 999, "[" * 1000 + "]" * 600 + "}" + "]" * 399]
-    broken += ["0" + "1" * 1100, "{" + "1" * 1100 + ":1}", '{"' + "k" * 60_000 + '\\q":1}', "[" * 900 + "]" * 900 + "[]"]
+    broken += ["0" + "1" * 1100, "{" + "1" * 1100 + ":1}", '{"' + "k" * 60_000 + '\\q":1}']
+    broken += ["[" * 900 + "]" * 900 + "[]"]
     texts = [f'{{"log":{part},"output":[{{"data":[{{"value":7}}]}}]}}' for part in sound + broken] + sound + broken
     valid = ([True] * len(sound) + [False] * len(broken)) * 2
     for fields in [(), ("sensors",)]:
