@@ -156,9 +156,9 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``prefix_tokens``, whose element ``i`` counts the tokens of the first ``i`` code points, and ``n_tokens``.
 
     Each count is what the tokenizer gives for that prefix alone, without added special tokens. It
-    can fall as a word is completed. Nothing is shuffled, and time is linear in a text's length. A
-    null text counts as empty and has the table ``[0]``. Only the text matters, so repeated rows
-    and null ids need no rule, and an empty table gives no rows.
+    can fall as a word is completed. Texts are read whole and nothing is shuffled. A null text counts
+    as empty and has the table ``[0]``. Only the text matters, so repeated rows and null ids need no
+    rule, and an empty table gives no rows.
     """
     counter = share(docs.sparkSession, PrefixCounter(Vocabulary(tokenizer_file)))
 
