@@ -2,8 +2,7 @@
 
 from collections.abc import Callable
 from contextvars import Context
-from functools import wraps
-from inspect import unwrap
+from functools import partial
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +53,6 @@ class LiveViews:
     def before(self, query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         """The function with a refresh in front, so that all views in its query show one commit."""
 
-        @wraps(query)
         def refreshed(*args, **options) -> DataFrame:
             with self._lock:
                 self.refresh()
@@ -81,7 +79,7 @@ def publish_views(store: RingStore) -> LiveViews:
     """
     views, spark = LiveViews(store), store.spark
     views.refresh()
-    spark.sql, spark.table = (views.before(unwrap(query)) for query in (spark.sql, spark.table))
+    spark.sql, spark.table = (views.before(partial(query, spark)) for query in (type(spark).sql, type(spark).table))
     return views
 
 
