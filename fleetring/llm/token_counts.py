@@ -8,69 +8,92 @@ prefix before it, and ``count[end] = count[start of that token] + 1``.
 import json
 import unicodedata
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from operator import sub
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetring.llm import batches
 from fleetring.llm.columns import whole_text
 from fleetring.llm.frames import restore, set_aside, share
 from fleetring.llm.vocabulary import Vocabulary, WordMemo
 
-REMEMBERED_PAIRS = 1 << 17
+GOES_ON, ENDS = 1, 2
+REMEMBERED_PAIRS = 1 << 18
 # How byte-level vocabularies spell the bytes 0x80 to 0xBF, which continue a UTF-8 character.
 INSIDE_A_CHARACTER = frozenset(map(chr, [*range(0xA1, 0xC0), *range(0x122, 0x144)]))
 
 
-def _pair_test(model: BPE, tokens: dict[str, int], mark: str):
-    """Tells whether ``right`` with the mark may follow ``left``, which is empty at a word's start."""
+class _Pairs:
+    """Whether one token may follow another inside a word (``GOES_ON``) and as its last (``ENDS``)."""
 
-    @lru_cache(REMEMBERED_PAIRS)
-    def stay_apart(left: str, right: str) -> bool:
-        return [token.value for token in model.tokenize(left + right)] == [left, right + mark][not left :]
-
-    return {token.removesuffix(mark) for token in tokens if token.endswith(mark)}, stay_apart
+    def __init__(self, vocabulary: Vocabulary):
+        model = json.loads(vocabulary.tokenizer.to_str())["model"]
+        self._tokens = model["vocab"]
+        unmarked = BPE(model["vocab"], [tuple(pair) for pair in model["merges"]])
+        self._models = [(GOES_ON, unmarked, ""), (ENDS, vocabulary.tokenizer.model, vocabulary.word_end)]
+        if any(byte + mark not in self._tokens for byte in ByteLevel.alphabet() for _, _, mark in self._models):
+            raise ValueError("prefix counts need a token for every byte")
+        # By right and then left token; the left one is empty at the start of a word.
+        self.known: defaultdict[str, dict[str, int]] = defaultdict(dict)
+        self._n_known = 0
+
+    def learn(self, left: str, right: str) -> int:
+        self._n_known += 1
+        if self._n_known % REMEMBERED_PAIRS == 0:
+            self.known.clear()
+        roles = 0
+        for role, model, mark in self._models:
+            wanted = [left, right + mark] if left else [right + mark]
+            if right + mark in self._tokens and [token.value for token in model.tokenize(left + right)] == wanted:
+                roles |= role
+        self.known[right][left] = roles
+        return roles
 
 
 class _PieceTable:
     """The table for one piece of a word. It keeps the rows that the next piece has in common with it."""
 
-    def __init__(self, inner, final):
-        self._inner, self._final = inner, final
-        self._symbols = ""
+    def __init__(self, pairs: _Pairs):
+        self._pairs, self._symbols = pairs, ""
         # Per prefix: its last token and count if the word goes on, and its count if the word ends there.
         self._last, self._going_on, self._ended = [""], [0], [0]
 
     def counts(self, symbols: str) -> list[int]:
         """The token counts of the prefixes of the symbols, from the empty one up."""
+        if symbols == self._symbols:
+            return self._ended
         kept = 1
         for old, new in zip(self._symbols, symbols):
             if old != new:
                 break
             kept += 1
-        last, going_on, ended = self._last, self._going_on, self._ended
+        last, going_on, ended, known = self._last, self._going_on, self._ended, self._pairs.known
         del last[kept:], going_on[kept:], ended[kept:]
         self._symbols = symbols
         for end in range(kept, len(symbols) + 1):
-            ended.append(going_on[self._last_start(end, *self._final)] + 1)
-            start = self._last_start(end, *self._inner)
-            last.append(symbols[start:end])
-            going_on.append(going_on[start] + 1)
+            start, unfilled = end, GOES_ON | ENDS
+            while unfilled:
+                start -= 1
+                token = symbols[start:end]
+                if (roles := known[token].get(last[start])) is None:
+                    roles = self._pairs.learn(last[start], token)
+                if roles & GOES_ON:
+                    last.append(intern(token))
+                    going_on.append(going_on[start] + 1)
+                if roles & ENDS:
+                    ended.append(going_on[start] + 1)
+                unfilled ^= roles
         return ended
 
-    def _last_start(self, end: int, tokens: set[str], stay_apart) -> int:
-        symbols, last = self._symbols, self._last
-        for start in range(end - 1, -1, -1):
-            if (token := symbols[start:end]) in tokens and stay_apart(last[start], token):
-                return start
-        raise ValueError(f"the vocabulary has no token for the byte {symbols[end - 1]!r}")
-
 
 class PrefixCounter:
     """Prefix counts under a byte-level BPE vocabulary that marks word ends and drops white space."""
@@ -79,16 +102,13 @@ class PrefixCounter:
         if not vocabulary.word_end:
             raise ValueError("prefix counts need a BPE vocabulary that marks word ends")
         self._vocabulary = vocabulary
-        self._memo = WordMemo()
+        self._memo = WordMemo(pa.int16())
 
     @cached_property
     def _piece_tables(self) -> tuple[_PieceTable, _PieceTable]:
         """One for the first pieces of words, which come in alphabetical order, and one for the others."""
-        tokenizer = self._vocabulary.tokenizer
-        model = json.loads(tokenizer.to_str())["model"]
-        inner = _pair_test(BPE(model["vocab"], [tuple(pair) for pair in model["merges"]]), model["vocab"], "")
-        final = _pair_test(tokenizer.model, model["vocab"], self._vocabulary.word_end)
-        return _PieceTable(inner, final), _PieceTable(inner, final)
+        pairs = _Pairs(self._vocabulary)
+        return _PieceTable(pairs), _PieceTable(pairs)
 
     def tables(self, texts: pa.Array) -> pa.Array:
         """For each text, the counts of its prefixes of 0, 1, 2, ... code points."""

@@ -29,8 +29,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordMemo:
     """Remembers a list of integers for each word, in Arrow arrays of bounded size."""
 
-    def __init__(self):
-        self._words, self._lists = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.int32()))
+    def __init__(self, number_type: pa.DataType):
+        self._words, self._lists = pa.array([], pa.string()), pa.array([], pa.list_(number_type))
 
     def expand(self, words: batches.Words, compute: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
         """The lists of all the words, end to end, and each text's offset.
@@ -40,7 +40,7 @@ class WordMemo:
         if self._words.nbytes + self._lists.nbytes > MEMO_BYTES:
             # Common words are met early, so the older half is the one to keep.
             self._words, self._lists = self._words[: len(self._words) // 2], self._lists[: len(self._words) // 2]
-        vocabulary = words.vocabulary.cast(pa.large_string())
+        vocabulary = words.vocabulary.cast(pa.string())
         entry = np.full(len(vocabulary) + 1, -1)
         entry[pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()] = np.arange(len(self._words))
         new = np.flatnonzero(entry[:-1] < 0)
@@ -62,7 +62,7 @@ class Vocabulary:
     def __init__(self, path: str):
         self.definition = Path(path).read_text(encoding="utf-8")
         self.word_end: str = json.loads(self.definition)["model"].get("end_of_word_suffix") or ""
-        self._memo = WordMemo()
+        self._memo = WordMemo(pa.int32())
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
