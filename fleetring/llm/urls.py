@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.llm.frames import broadcast_if_small, restore, set_aside, stored, stored_result
-from fleetring.sources.tables import empty_table
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 RULES = "tokens array<string>, support double, confidence double"
-# The item that stands for the label. No URL token looks like it, since they all hold a colon.
-UNWANTED = "unwanted"
+GROUP_TOKENS = 3
 
 
 def split_url(url: Column) -> dict[str, Column]:
@@ -46,11 +44,23 @@ def _rule_bytes() -> Column:
     return F.octet_length(F.array_join("tokens", " ")) + 16 * F.size("tokens") + 96
 
 
-def _matches(postings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Look each token up in an inverted index of the rules; a rule fits where all its tokens were found."""
-    index = broadcast_if_small(rules.withColumn("token", F.explode("tokens")), _rule_bytes())
-    found = postings.join(index, "token").drop("token")
-    return found.groupBy(*found.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
+def _baskets(urls: DataFrame, vocabulary: DataFrame, *carried: str) -> DataFrame:
+    """The sorted ``items`` of each distinct URL: those of its tokens that a table of ``token`` lists."""
+    known = _postings(urls, *carried).join(broadcast_if_small(vocabulary, F.octet_length("token") + 48), "token")
+    return known.groupBy("url_key", *carried).agg(F.sort_array(F.collect_list("token")).alias("items"))
+
+
+def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair each basket with the rules whose ``tokens`` are all among its ``items``.
+
+    The inverted index lists a rule only under the token that it shares with the fewest others. A
+    token that most URLs have, such as ``host:com``, therefore leads to few rules.
+    """
+    listed = rules.withColumn("token", F.explode("tokens"))
+    rarest = F.min_by("token", F.struct("count", "token")).alias("token")
+    index = stored(listed.join(listed.groupBy("token").count(), "token").groupBy(*rules.columns).agg(rarest))
+    probed = baskets.withColumn("token", F.explode("items")).join(broadcast_if_small(index, _rule_bytes()), "token")
+    return probed.where(F.size(F.array_except("tokens", "items")) == 0).drop("token")
 
 
 def mine_block_rules(
@@ -58,58 +68,70 @@ def mine_block_rules(
     min_support: float = 0.0005,
     min_count: int = 12,
     min_confidence: float = 0.8,
-    basket_size: int = 10,
+    max_tokens: int = 3,
 ) -> DataFrame:
-    """Mine token combinations that predict the boolean ``unwanted`` from ``url``; see ``RULES``.
+    """Mine the combinations of up to ``max_tokens`` tokens of ``url`` that predict ``unwanted``; see ``RULES``.
 
     A rule must fit ``min_count`` unwanted URLs, and ``min_support`` as a share of all labelled
     ones. At least ``min_confidence`` of the URLs that it fits must be unwanted, and it is pruned
-    if it also holds with a token less. A URL offers FP-growth its ``basket_size`` most suspect
-    tokens, which keeps the number of combinations bounded. Support and confidence are then counted
-    again on all tokens.
+    if a part of it is a rule too. Every token of every URL counts. Labels can't tell apart tokens
+    that stand in exactly the same URLs, so combinations name only the first of those.
 
     Rows without a URL or a label are ignored. A repeated URL counts once, as unwanted if most of
     its rows say so. With too few unwanted URLs there are no rules.
     """
-    spark = labelled.sparkSession
+    if max_tokens < 1:
+        raise ValueError("max_tokens must be at least 1")
 
     def mine() -> DataFrame:
         known = labelled.select("url", F.col("unwanted").cast("int").alias("unwanted")).dropna()
         urls = stored(known.groupBy("url").agg((F.avg("unwanted") > 0.5).alias("unwanted")))
         n_urls = urls.count()
         needed = max(min_count, min_support * n_urls, 1)
-        postings = _postings(urls, "unwanted")
-        baskets = stored(_baskets(postings, needed, basket_size))
-        n_baskets = baskets.count()
-        if n_baskets < needed:
-            return empty_table(spark, RULES)
-        miner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, minConfidence=min_confidence)
-        mined = miner.fit(baskets).associationRules.where(F.col("consequent")[0] == UNWANTED)
-        candidates = stored(_most_general(stored(mined.select(F.sort_array("antecedent").alias("tokens")))))
-        counted = _matches(postings, candidates).groupBy("tokens").agg(*_evidence())
-        sound = counted.where((F.col("n_unwanted") >= needed) & (F.col("confidence") >= min_confidence))
-        return sound.select("tokens", (F.col("n_unwanted") / n_urls).alias("support"), "confidence")
+        frequent, confident = F.col("n_unwanted") >= needed, F.col("confidence") >= min_confidence
 
-    return stored_result(spark, mine)
+        url_set = F.struct("n_unwanted", "url_hashes")
+        tokens = _postings(urls, "unwanted").groupBy("token")
+        tokens = stored(tokens.agg(*_evidence(), F.bit_xor(F.xxhash64("url_key")).alias("url_hashes")).where(frequent))
+        rules = tokens.where(confident).select(F.array("token").alias("tokens"), "n_unwanted", "confidence")
+        undecided = tokens.where(~confident).groupBy(url_set).agg(F.min("token").alias("token")).select("token")
+
+        baskets = stored(_baskets(urls, undecided, "unwanted").drop("url_key"))
+        transactions = _covering(baskets.where("unwanted"), max_tokens)
+        if (n_transactions := transactions.count()) >= needed:
+            itemsets = FPGrowth(minSupport=(needed - 0.5) / n_transactions).fit(transactions).freqItemsets
+            candidates = itemsets.where(F.size("items").between(2, max_tokens)).select(F.sort_array("items"))
+            counted = _matches(baskets, stored(candidates.toDF("tokens"))).groupBy("tokens").agg(*_evidence())
+            rules = rules.union(_most_general(stored(counted.where(frequent & confident))))
+        return rules.select("tokens", (F.col("n_unwanted") / n_urls).alias("support"), "confidence")
+
+    return stored_result(labelled.sparkSession, mine)
 
 
 def _evidence() -> list[Column]:
     return [F.count_if("unwanted").alias("n_unwanted"), F.avg(F.col("unwanted").cast("int")).alias("confidence")]
 
 
-def _baskets(postings: DataFrame, needed: float, basket_size: int) -> DataFrame:
-    frequent = stored(postings.groupBy("token").agg(*_evidence()).where(F.col("n_unwanted") >= needed))
-    offered = postings.join(broadcast_if_small(frequent, F.octet_length("token") + 48), "token")
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array())
-    items = F.concat(F.slice(ranked["token"], 1, basket_size), label)
-    return offered.groupBy("url_key", "unwanted").agg(items.alias("items")).select("items")
+def _covering(baskets: DataFrame, max_tokens: int) -> DataFrame:
+    """Short baskets that hold, between them, every combination of ``max_tokens`` items of a given one.
+
+    FP-growth takes time exponential in a basket's length. So a long basket is cut into groups, and
+    each choice of ``max_tokens`` groups becomes a basket. That can overstate a count, but never
+    understate it, and the candidates are counted again.
+    """
+    n_groups = F.greatest(F.ceil(F.size("whole") / GROUP_TOKENS).cast("int"), F.lit(max_tokens))
+    group = F.slice("whole", (F.col("group") - 1) * GROUP_TOKENS + 1, GROUP_TOKENS)
+    chosen = baskets.select("items", F.lit(0), F.array().cast("array<string>")).toDF("whole", "group", "items")
+    for n_to_come in reversed(range(max_tokens)):
+        chosen = chosen.withColumn("group", F.explode(F.sequence(F.col("group") + 1, n_groups - n_to_come)))
+        chosen = chosen.withColumn("items", F.concat("items", group))
+    return chosen.select("items")
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    implied = rules.withColumn("shorter", shorter).join(rules.toDF("shorter"), "shorter", "left_semi")
-    return rules.join(implied.select("tokens"), "tokens", "left_anti")
+    tokens = rules.select("tokens")
+    implied = _matches(tokens.toDF("items"), tokens).where(F.size("tokens") < F.size("items"))
+    return rules.join(implied.select(F.col("items").alias("tokens")), "tokens", "left_anti")
 
 
 def _longest_listed(listed: Mapping[str, str]) -> Column:
@@ -134,7 +156,8 @@ def filter_urls(pages: DataFrame, block_rules: DataFrame, listed: Mapping[str, s
     A URL that is null or has no ``://`` has an empty host and path, and is allowed. Long URLs are
     read whole, repeated rows get equal verdicts, and an empty table gives no rows.
     """
-    fitting = _matches(_postings(pages.select("url").distinct()), block_rules)
+    vocabulary = block_rules.select(F.explode("tokens").alias("token")).distinct()
+    fitting = _matches(_baskets(pages.select("url").distinct(), vocabulary), block_rules)
     best = fitting.groupBy("url_key").agg(F.max(F.struct("confidence", "support", "tokens")).alias("best"))
     best = broadcast_if_small(stored(best.select("url_key", "best.confidence", "best.tokens")), _rule_bytes())
 

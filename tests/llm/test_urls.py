@@ -1,6 +1,7 @@
 import random
 import re
-from itertools import combinations
+from collections import defaultdict
+from itertools import chain, combinations
 
 import pytest
 
@@ -71,3 +72,36 @@ def test_long_urls_with_many_common_tokens_are_mined_in_bounded_time(table):
 
 def test_no_labels_give_no_rules(table):
     assert mine_block_rules(table([], LABELLED)).collect() == []
+
+
+def rules_by_trying_every_combination(labelled, min_count, max_tokens):
+    holders = defaultdict(set)
+    for at, (path, _) in enumerate(labelled):
+        for word in path:
+            holders[f"path:{word}"].add(at)
+    found = {}
+    for tokens in chain.from_iterable(combinations(sorted(holders), size + 1) for size in range(max_tokens)):
+        verdicts = [labelled[at][1] for at in set.intersection(*map(holders.get, tokens))]
+        if sum(verdicts) >= min_count and sum(verdicts) / len(verdicts) >= 0.8:
+            if not any(set(shorter) < set(tokens) for shorter in found):
+                found[tokens] = sum(verdicts) / len(verdicts)
+    return found
+
+
+def test_long_urls_give_every_rule_that_trying_all_combinations_gives(table):
+    rng, words = random.Random(21), [f"w{at:02}" for at in range(30)]
+    paths = [rng.sample(words, rng.randint(4, 22)) for _ in range(400)]
+    planted = [{"w00"}, {"w05", "w29"}, {"w01", "w14", "w27"}]
+    labelled = [(path, any(rule <= set(path) for rule in planted)) for path in paths]
+    rows = [("file:///" + "/".join(path), unwanted) for path, unwanted in labelled]
+    mined = mine_block_rules(table(rows, LABELLED), min_count=12).collect()
+    wanted = rules_by_trying_every_combination(labelled, min_count=12, max_tokens=3)
+    assert {len(tokens) for tokens in wanted} == {1, 2, 3}
+    assert len(mined) == len(wanted) and {tuple(rule.tokens): rule.confidence for rule in mined} == wanted
+
+
+def test_a_long_path_that_all_urls_share_hides_no_rule(table):
+    shared = "/".join(f"step{at}" for at in range(2000))
+    rows = [(f"https://example.org/{shared}/a{at % 2}/b{at % 3}/{at}", at % 6 == 0) for at in range(90)]
+    mined = mine_block_rules(table(rows, LABELLED)).collect()
+    assert [rule.tokens for rule in mined] == [["path:a0", "path:b0"]]
