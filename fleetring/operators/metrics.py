@@ -18,13 +18,13 @@ WIDE_METRICS = ["rh", "pressure", "pm25", "pm10", "co2", "voc", "vbat"]
 
 def explode_sensors(decoded: DataFrame) -> DataFrame:
     """One row per entry of ``sensors``, with its ``data`` and the count of measurements before it."""
-    entries = decoded.select("*", F.posexplode("sensors").alias("_index", "_entry"))
-    earlier = F.flatten(F.slice(F.col("sensors.data"), 1, F.col("_index")))
+    counted = decoded.withColumn("_n_before", _measurements_before())
+    entries = counted.select("*", F.posexplode("sensors").alias("_index", "_entry"))
     return entries.select(
         *(name for name in decoded.columns if name != "sensors"),
         F.col("_entry.sensor").alias("sensorname"),
         F.col("_entry.data").alias("data"),
-        F.size(earlier).alias("n_before"),
+        F.col("_n_before")[F.col("_index")].alias("n_before"),
     )
 
 
@@ -96,6 +96,17 @@ def wide_readings(points: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _measurements_before() -> Column:
+    """For each entry of ``sensors``, how many measurements the earlier ones hold, in linear time.
+
+    The entries are laid end to end, each as a zero followed by a number per measurement.
+    """
+    marks = F.flatten(F.transform("sensors", lambda entry: F.sequence(F.lit(0), F.size(entry["data"]))))
+    zeros = F.array_compact(F.transform(marks, lambda mark, at: F.when(mark == 0, at)))
+    return F.transform(zeros, lambda at, n_entries: at - n_entries)
+
+
 @cache
 def _last_per_series() -> Column:
     """``sensors`` without the values that a later one in the same payload replaces. Few have any."""

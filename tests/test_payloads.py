@@ -150,3 +150,10 @@ def test_normalising_keeps_the_value_and_is_idempotent(spark, values):
     once = normalize(spark, texts)
     assert [canonical(parse(text)) for text in once] == [canonical(parse(text)) for text in texts]
     assert normalize(spark, once) == once
+
+
+def test_positions_run_on_through_thousands_of_sensors(spark):
+    output = [{"sensor": str(at), "data": [{"name": "m", "value": 1}] * (at % 3)} for at in range(30_000)]
+    decoded = decode_payloads(frame(spark, [(json.dumps({"output": output}),)], "datastring string"), "sensors")
+    owners = [entry["sensor"] for entry in output for _ in entry["data"]]
+    assert sorted(rows_of(measurements(decoded).select("pos", "sensorname"))) == list(enumerate(owners, 1))
