@@ -88,9 +88,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack(docs: DataFrame) -> DataFrame:
     """The documents' pieces with their ids and a checksum of them, placed in sequences of one context each."""
-    packed = packing.pack_documents(docs, tokenizer_path(TOKENIZER), packing.BestFit(tokens=CONTEXT_TOKENS))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    fit = packing.BestFit(tokens=CONTEXT_TOKENS)
+    pieces = packing.cut_pieces(docs, tokenizer_path(TOKENIZER), fit.longest_piece)
+    # With the checksum taken first, the ids are shuffled only for callers that read them.
+    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), fit)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
