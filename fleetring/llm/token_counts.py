@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 from operator import sub
+from os.path import commonprefix
 from sys import intern
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
+from tokenizers.normalizers import NFC
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetring.llm import batches
@@ -156,22 +158,30 @@ class PrefixCounter:
         """The table of a word whose prefixes normalize or split differently from the word itself.
 
         Each prefix shares all but its last few tokens with the whole word, so only those are
-        encoded again; further back if the first of them come out differently.
+        encoded again; further back if the first of them come out differently, or start among
+        combining marks that compose or change places.
         """
         tokenizer = self._vocabulary.tokenizer
         whole = tokenizer.encode(word, add_special_tokens=False)
         ids, starts = whole.ids, [0, *(start for start, _ in whole.offsets[1:])]
+        settled = _settled_from(word) if any(map(unicodedata.combining, word)) else 0
 
         def count(end: int, back: int) -> int:
             shared = bisect_left(starts, starts[max(bisect_left(starts, end) - back, 0)])
             start = starts[shared]
             tail = tokenizer.encode(word[start:end], add_special_tokens=False).ids
-            agrees = tail[:2] == ids[shared : shared + 2] and not unicodedata.combining(word[start])
+            clean_cut = start > settled or not unicodedata.combining(word[start])
+            agrees = clean_cut and tail[:2] == ids[shared : shared + 2]
             return shared + len(tail) if agrees or shared == 0 else count(end, 4 * back)
 
         return [0, *(count(end, 6) for end in range(1, len(word))), len(ids)]
 
 
+def _settled_from(word: str) -> int:
+    """The position from which Unicode composition leaves the word as it is."""
+    return len(word) - len(commonprefix([word[::-1], NFC().normalize_str(word)[::-1]]))
+
+
 def count_prefix_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``prefix_tokens``, whose element ``i`` counts the tokens of the first ``i`` code points, and ``n_tokens``.
 

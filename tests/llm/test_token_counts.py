@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -39,6 +41,20 @@ def test_every_latin_character_is_split_as_the_library_splits_it(counter, vocabu
     assert vocabulary.encode(pa.array(texts))[0].tolist() == [token for text in texts for token in encode(text)]
 
 
+def test_every_prefix_of_a_run_of_combining_marks_is_counted(counter, encode):
+    # Deliberately corrupted text, made up for the test.
+    rng, parts = random.Random(4), ["a", "E", "o", "!", "'", "क", *"\u0301\u0302\u0316\u0323\u0336\u0344\u094d\u0e48"]
+    texts = ["".join(rng.choice(parts) * rng.choice([1, 1, 2, 15]) for _ in range(6)) for _ in range(400)]
+    wanted = [[len(encode(text[:end])) for end in range(len(text) + 1)] for text in texts]
+    assert counter.tables(pa.array(texts)).to_pylist() == wanted
+
+
+def test_a_very_long_run_of_ordered_marks_is_counted_in_bounded_time(counter, encode):
+    text = "e" + "\u0301" * 20_000
+    [counts] = counter.tables(pa.array([text])).to_pylist()
+    assert counts[1::2000] == [len(encode(text[:end])) for end in range(1, len(text) + 1, 2000)]
+
+
 def test_words_that_the_memo_has_forgotten_are_encoded_again(encode, monkeypatch):
     monkeypatch.setattr("fleetring.llm.vocabulary.MEMO_BYTES", 1000)
     vocabulary = Vocabulary(tokenizer_path(TOKENIZER))
