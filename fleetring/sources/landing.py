@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from fleetring.scale.shuffles import write_parts
 from fleetring.sources.files import Folder
 from fleetring.sources.text import file_lines
 
@@ -52,7 +53,7 @@ class Replay:
         self.landing = Landing(f"{self._folder.path}/landing", max_files=None)
         self._folder.make("landing")
         numbered = rows.withColumn("batch", batch_number(rows, by, n_batches))
-        numbered.write.partitionBy("batch").parquet(f"{self._folder.path}/waiting")
+        write_parts(numbered, "batch", by, f"{self._folder.path}/waiting")
 
     def land(self, batch: int) -> None:
         """Let all the files of one batch appear at once."""

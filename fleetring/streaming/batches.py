@@ -11,7 +11,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetring.scale.scratch import scratch_scope
+from fleetring.scale.scratch import materialize, scratch_scope
 from fleetring.sources.catalog import Catalog, ConcurrentCommit, Transaction
 
 
@@ -27,9 +27,10 @@ def start_batches(
     """Start a query that lets ``stage`` add each new batch to a transaction.
 
     A batch that Spark replays after its commit is recognised and skipped, so the query may be
-    stopped or lost at any moment. Empty batches are skipped and the others cached, unless the
-    stream is ``stateful``: then ``stage`` must read its batch exactly once. ``trigger`` is passed
-    on, as in ``availableNow=True``.
+    stopped or lost at any moment. Empty batches are skipped and the others kept in a scratch table,
+    which each pass reads by column and in splits of bounded size. If the stream is ``stateful``,
+    ``stage`` must instead read its batch exactly once. ``trigger`` is passed on, as in
+    ``availableNow=True``.
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
@@ -45,16 +46,15 @@ def start_batches(
         # Stateful operators upstream finish a replayed batch only if its output is consumed.
         batch.write.format("noop").mode("append").save()
 
-    def commit_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            if batch.persist().count():
-                commit_once(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def commit_stored(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            stored = materialize(batch)
+            if not stored.isEmpty():
+                commit_once(stored, batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger) if trigger else writer
-    return writer.foreachBatch(commit_once if stateful else commit_cached).start()
+    return writer.foreachBatch(commit_once if stateful else commit_stored).start()
 
 
 def drain_and_stop(query: StreamingQuery) -> None:
