@@ -33,6 +33,7 @@ def run(spark, odd_fleet):
     "name",
     [
         "stream_cursors",
+        "stream_ingest",
     ],
 )
 def test_streams_neither_sort_whole_splits_nor_read_cached_batches(run, name):
