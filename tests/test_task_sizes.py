@@ -35,6 +35,7 @@ def run(spark, odd_fleet):
         "stream_cursors",
         "stream_ingest",
         "stream_metric_windows",
+        "stream_status_events",
     ],
 )
 def test_streams_neither_sort_whole_splits_nor_read_cached_batches(run, name):
