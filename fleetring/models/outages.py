@@ -27,6 +27,7 @@ from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import broadcast_if_few
 from fleetring.scale.medians import describe
 from fleetring.scale.scratch import materialize
+from fleetring.scale.shuffles import deal
 from fleetring.schemas import QUANTITY, SERIES
 
 PEER_GROUP = [*QUANTITY, "peak"]
@@ -63,7 +64,8 @@ def fill_long_outages(observed: DataFrame, min_outage_h: int = 3) -> DataFrame:
         F.max("hour").alias("last_hour"), F.when(F.min("value") >= 0, 0.0).alias("floor")
     )
     bounds = broadcast_if_few(materialize(bounds))
-    own = materialize(_with_own_cycle(_timeline(observed.join(bounds, QUANTITY), min_outage_h)))
+    by_series = deal(observed.join(bounds, QUANTITY), observed.count(), *SERIES)
+    own = materialize(_with_own_cycle(_timeline(by_series, min_outage_h)))
     bridged = _bridge(_trace(own))
     trials = bridged.where("NOT is_pier").select(*QUANTITY, "value", "line", *DETOURS, "sigma", "depth")
     calibration = _calibration(materialize(trials.dropna()))
@@ -108,7 +110,7 @@ def _trace(own: DataFrame) -> DataFrame:
     draw = F.pmod(F.xxhash64(*SERIES), 1 << 30)
     phase, span = F.col("hour") + F.shiftright(draw, 8), TRIAL_SPANS_H[0] + draw % len(TRIAL_SPANS_H)
     traced = materialize(
-        hours.join(broadcast_if_few(model), PEER_GROUP, "left")
+        deal(hours.join(broadcast_if_few(model), PEER_GROUP, "left"), hours.count(), *SERIES)
         .withColumns({"path": F.sum(expected).over(by_hour), "surprise": F.col("step") - expected})
         .withColumns({"left": edge(surprise), "right": edge(-F.lead(surprise).over(by_hour))})
         .withColumns({"is_pier": F.pmod(phase, span) == 0, "trial": F.ceil(phase / span)})

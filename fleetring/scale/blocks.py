@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.scale.scratch import materialize
+from fleetring.scale.shuffles import deal
 from fleetring.sources.tables import SMALL_INPUT_BYTES, input_bytes, spread
 
 BLOCK_ROWS_SETTING = "spark.fleetring.blockRows"
@@ -55,6 +56,7 @@ class Blocks:
     cuts: Cuts | None = None
     writes_scratch: bool = True
     only_crowded: bool = False
+    n_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Blocks:
@@ -82,7 +84,8 @@ class Blocks:
         spark = rows.sparkSession
         setting = spark.conf.get(BLOCK_ROWS_SETTING, None)
         limit = int(setting or block_limit(total, spark.sparkContext.defaultParallelism))
-        return cls(len(keys), limit, Cuts(rows, keys, order, limit, key_extents) if largest > limit else None)
+        cuts = Cuts(rows, keys, order, limit, key_extents) if largest > limit else None
+        return cls(len(keys), limit, cuts, n_rows=total)
 
     @property
     def crowded(self) -> bool:
@@ -108,7 +111,7 @@ class Blocks:
 
     def gather(self, rows: DataFrame, key: str) -> DataFrame:
         """Shuffle by key if every key fits a task, so that later per-key steps need no shuffle."""
-        return rows if self.crowded else rows.repartition(key)
+        return rows if self.crowded else deal(rows, self.n_rows, key)
 
     def spread(self, scanned: DataFrame, key: str) -> DataFrame:
         """Spread a small scan over the cores, by key if that also saves ``gather`` its shuffle."""
@@ -118,9 +121,10 @@ class Blocks:
         """The rows of ordinary keys, which need no cuts, and those of crowded keys if there are any."""
         if self.only_crowded or not self.crowded:
             return [(rows, self)]
+        n_crowded = self.cuts.of_whole_keys.n_rows
         return [
-            (self._matching(rows, keys, "left_anti"), replace(self, cuts=None)),
-            (self.crowded_rows(rows, keys), replace(self, only_crowded=True)),
+            (self._matching(rows, keys, "left_anti"), replace(self, cuts=None, n_rows=self.n_rows - n_crowded)),
+            (self.crowded_rows(rows, keys), replace(self, only_crowded=True, n_rows=n_crowded)),
         ]
 
     def crowded_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -141,10 +145,11 @@ class Blocks:
 
 
 class Level(NamedTuple):
-    """One cut per oversized block, and how many of those blocks can be divided at all."""
+    """One cut per oversized block, how many of those blocks can be divided at all, and the rows in them all."""
 
     table: DataFrame
     n_divisible: int
+    n_rows: int
 
 
 @dataclass(frozen=True)
@@ -193,14 +198,16 @@ class Cuts:
         cuts = materialize(
             extents.where(F.col("n_rows") > self.limit).select(
                 "_node",
+                "n_rows",
                 n_slices.alias("_n_slices"),
                 F.when(tied, F.col("_least")).alias("_tied_at"),
                 low.alias("_low"),
                 F.when(high > low, (high - low) / n_slices).alias("_width"),
             )
         )
-        n_cuts, n_divisible = cuts.agg(F.count("*"), F.count("_width")).first()
-        return Level(F.broadcast(cuts) if n_cuts <= MAX_BROADCAST_CUTS else cuts, n_divisible)
+        n_cuts, n_divisible, n_rows = cuts.agg(F.count("*"), F.count("_width"), F.sum("n_rows")).first()
+        cuts = cuts.drop("n_rows")
+        return Level(F.broadcast(cuts) if n_cuts <= MAX_BROADCAST_CUTS else cuts, n_divisible, n_rows or 0)
 
     def _slice(self, order: Sequence[str]) -> Column:
         def slice_of(value: Column) -> Column:

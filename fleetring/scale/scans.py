@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetring.functions.integers import Operand, as_column
 from fleetring.functions.times import MICROS, add_seconds, micros
 from fleetring.scale.blocks import Blocks
+from fleetring.scale.shuffles import deal
 
 Aggregate = Callable[[str], Column]
 Windowed = Callable[[str, WindowSpec], Column]
@@ -108,7 +109,8 @@ def scan(
         _stand_ins(rows, keys, order, blocks, inputs), allowMissingColumns=True
     )
     window = Window.partitionBy(*keys, *blocks.columns).orderBy("_side", *ascending)
-    return padded.select(*kept, "_side", *results(window)).where("_side = 0").drop("_side")
+    dealt = deal(padded, blocks.n_rows, *keys, *blocks.columns)
+    return dealt.select(*kept, "_side", *results(window)).where("_side = 0").drop("_side")
 
 
 def number_runs(

@@ -48,3 +48,8 @@ def task_counts(plans, *keys):
     columns = "".join(rf"{key}#\d+L?, " for key in keys)
     found = re.findall(rf"hashpartitioning\({columns}(\d+)\), (\w+)", plans)
     return [int(n_tasks) if origin == "REPARTITION_BY_NUM" else 1 for n_tasks, origin in found]
+
+
+def test_outage_windows_get_tasks_by_their_number_of_hours(run, odd_fleet):
+    counts = task_counts(run("fill_long_outages", exact=False), "devname", "sensorname", "metric", "unit")
+    assert min(counts) >= len(odd_fleet.feed) / TASK_ROWS
