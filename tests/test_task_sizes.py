@@ -53,3 +53,13 @@ def task_counts(plans, *keys):
 def test_outage_windows_get_tasks_by_their_number_of_hours(run, odd_fleet):
     counts = task_counts(run("fill_long_outages", exact=False), "devname", "sensorname", "metric", "unit")
     assert min(counts) >= len(odd_fleet.feed) / TASK_ROWS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "status_edges",
+    ],
+)
+def test_devices_get_tasks_by_their_number_of_rows(run, odd_fleet, name):
+    assert max(task_counts(run(name), "devname")) >= len(odd_fleet.feed) / TASK_ROWS
