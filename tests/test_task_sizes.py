@@ -59,6 +59,7 @@ def test_outage_windows_get_tasks_by_their_number_of_hours(run, odd_fleet):
     "name",
     [
         "status_edges",
+        "pair_edges",
     ],
 )
 def test_devices_get_tasks_by_their_number_of_rows(run, odd_fleet, name):
