@@ -61,6 +61,7 @@ def test_outage_windows_get_tasks_by_their_number_of_hours(run, odd_fleet):
         "status_edges",
         "pair_edges",
         "apply_retention",
+        "backfill_rings",
     ],
 )
 def test_devices_get_tasks_by_their_number_of_rows(run, odd_fleet, name):
