@@ -62,6 +62,7 @@ def test_outage_windows_get_tasks_by_their_number_of_hours(run, odd_fleet):
         "pair_edges",
         "apply_retention",
         "backfill_rings",
+        "ingest_batch",
     ],
 )
 def test_devices_get_tasks_by_their_number_of_rows(run, odd_fleet, name):
