@@ -63,6 +63,7 @@ def test_outage_windows_get_tasks_by_their_number_of_hours(run, odd_fleet):
         "apply_retention",
         "backfill_rings",
         "ingest_batch",
+        "ingest_to_status_events",
     ],
 )
 def test_devices_get_tasks_by_their_number_of_rows(run, odd_fleet, name):
