@@ -11,6 +11,7 @@ from fleetring.jobs.ingest import complete_feed, stage_load
 from fleetring.jobs.repeats import fingerprint
 from fleetring.operators.rings import attach_device_context
 from fleetring.scale.scratch import scratch_folder, scratch_scope
+from fleetring.scale.shuffles import write_parts
 from fleetring.sources.catalog import Transaction
 from fleetring.sources.store import RingStore, StoreState
 
@@ -31,7 +32,7 @@ def backlog_days(feed: DataFrame) -> list[Day]:
     """Split a feed once, into scratch files by day, and return the days that have rows in order."""
     path = f"{scratch_folder(feed.sparkSession)}/days"
     dated = complete_feed(feed).withColumn("day", utc_day("arrival_ts"))
-    dated.write.partitionBy("day").parquet(path)
+    write_parts(dated, "day", "seq", path)
     split = feed.sparkSession.read.schema(dated.schema).parquet(path)
     days = sorted(split.groupBy("day").agg(fingerprint(split)).collect())
     return [Day(day, load_id, split.where(F.col("day") == day)) for day, load_id in days]

@@ -68,3 +68,7 @@ def test_outage_windows_get_tasks_by_their_number_of_hours(run, odd_fleet):
 )
 def test_devices_get_tasks_by_their_number_of_rows(run, odd_fleet, name):
     assert max(task_counts(run(name), "devname")) >= len(odd_fleet.feed) / TASK_ROWS
+
+
+def test_a_backlog_is_split_into_days_by_short_ranges(run):
+    assert "rangepartitioning(day" in run("ingest_resume")
