@@ -127,7 +127,7 @@ def fault_free_means(
         F.col("start_time").alias("ts"),
         (end_micros("end_time") + settling_s * MICROS).alias("reach"),
     )
-    both = readings.unionByName(faults, allowMissingColumns=True)
+    both = blocks.gather(readings.unionByName(faults, allowMissingColumns=True), "devname")
     marked = scan(both, ["devname"], ["ts", "reach"], blocks, reached=running(F.max, "reach"))
     excluded = (F.col("reached") > micros("ts")).eqNullSafe(True)
     points = metric_points(marked.where(F.isnull("reach")).withColumn("excluded", excluded), "excluded")

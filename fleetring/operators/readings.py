@@ -73,17 +73,21 @@ class ReadingLog:
         """``devname``, ``ts``, ``seq`` and the named fields of ``decode_payloads``."""
         if self.pinned:
             return self.rows.select("devname", "ts", "seq", *fields)
-        decoded = decode_payloads(self.blocks.spread(self.rows, "devname"), *fields)
-        return latest_per_instant(self.blocks.gather(decoded, "devname"), "ts")
+
+        def latest(log: ReadingLog) -> DataFrame:
+            decoded = decode_payloads(log.blocks.spread(log.rows, "devname"), *fields)
+            return latest_per_instant(log.blocks.gather(decoded, "devname"), "ts")
+
+        return self.per_device(latest)
 
     def measurements(self) -> DataFrame:
         return metrics.measurements(self.readings("sensors"))
 
     def points(self) -> DataFrame:
-        return metrics.metric_points(self.readings("sensors"))
+        return metrics.metric_points(self._gathered("sensors"))
 
     def flags(self) -> DataFrame:
-        return status.decode_flags(self.readings(*FLAG_FIELDS))
+        return status.decode_flags(self._gathered(*FLAG_FIELDS))
 
     def edges(self) -> DataFrame:
         return self.over_flags(status.status_edges)
@@ -102,3 +106,8 @@ class ReadingLog:
         until = F.coalesce("end_time", "last_ts").alias("until_time")
         events = self.per_device(with_last_reading)
         return events.select(*status.DEVICE_STATE, "start_time", "end_time", until, "status")
+
+    def _gathered(self, *fields: str) -> DataFrame:
+        """The readings with each ordinary device's in one task, which a scratch table doesn't remember."""
+        readings = self.readings(*fields)
+        return self.blocks.gather(readings, "devname") if self.pinned else readings

@@ -73,3 +73,8 @@ def test_devices_get_tasks_by_their_number_of_rows(run, odd_fleet, name):
 
 def test_a_backlog_is_split_into_days_by_short_ranges(run):
     assert "rangepartitioning(day" in run("ingest_resume")
+
+
+def test_ordinary_devices_get_tasks_by_rows_beside_a_crowded_one(run):
+    counts = task_counts(run("fault_free_means", block_rows=400), "devname")
+    assert sum(n_tasks > 1 for n_tasks in counts) >= 3
