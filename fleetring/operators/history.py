@@ -52,7 +52,8 @@ def sort_history(history: DataFrame) -> DataFrame:
 def merge_histories(feed: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per name, time and JSON value in either source, with the first id from each.
 
-    Normalising is costly, so it is done only where a name has several payloads at one time.
+    Normalising takes time and grouping holds the payloads in memory, so both are done only where a
+    name has several payloads at one time.
     """
     from_lines = split_lines(lines).select("line_id", "devname", "datastring", "landed_ts")
     named = (
@@ -62,12 +63,15 @@ def merge_histories(feed: DataFrame, lines: DataFrame) -> DataFrame:
     )
     instant = ["devname", "updatetime"]
     contested = materialize(named.groupBy(*instant).count().where("count > 1"))
-    valid = decode_payloads(spread(named), "datastring").withColumn("id", F.coalesce("seq", "line_id"))
-    marked = lookup(valid, contested, instant, "left", salt_by="id", blocks=Blocks.measure(named, instant))
+    numbered = spread(named).withColumn("id", F.coalesce("seq", "line_id"))
+    marked = lookup(numbered, contested, instant, "left", salt_by="id", blocks=Blocks.measure(named, instant))
+    is_alone = F.isnull("count") & F.isnotnull("updatetime")
+    alone, rivals = (decode_payloads(marked.where(side), "datastring") for side in (is_alone, ~is_alone))
     text = F.col("datastring")
     return (
-        strict_json.with_envelope(marked, F.when(F.isnotnull("count"), text))
+        strict_json.with_envelope(rivals, F.when(F.isnotnull("count"), text))
         .withColumn("datastring", F.coalesce(strict_json.normalized("datastring"), text))
         .groupBy(*instant, "datastring")
         .agg(F.min("seq").alias("first_seq"), F.min("line_id").alias("first_line_id"))
+        .union(alone.select(*instant, "datastring", "seq", "line_id"))
     )

@@ -78,3 +78,8 @@ def test_a_backlog_is_split_into_days_by_short_ranges(run):
 def test_ordinary_devices_get_tasks_by_rows_beside_a_crowded_one(run):
     counts = task_counts(run("fault_free_means", block_rows=400), "devname")
     assert sum(n_tasks > 1 for n_tasks in counts) >= 3
+
+
+def test_merging_groups_only_the_payloads_of_contested_instants(run):
+    final = run("merge_histories", exact=False).rpartition("== Initial Plan ==")[2]
+    assert final.split()[0] == "Union"
