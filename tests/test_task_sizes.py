@@ -65,6 +65,7 @@ def test_outage_windows_get_tasks_by_their_number_of_hours(run, odd_fleet):
         "ingest_batch",
         "ingest_to_status_events",
         "state_daily_duration",
+        "mask_history",
     ],
 )
 def test_devices_get_tasks_by_their_number_of_rows(run, odd_fleet, name):
