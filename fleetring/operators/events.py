@@ -11,7 +11,7 @@ from fleetring.operators.metrics import metric_points
 from fleetring.operators.status import DEVICE_STATE
 from fleetring.scale import intervals
 from fleetring.scale.blocks import Blocks
-from fleetring.scale.scans import previous, running, scan
+from fleetring.scale.scans import last_seen, previous, running, scan
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import QUANTITY, SERIES
 
@@ -101,12 +101,24 @@ def flapping_states(
     return bursts.where(F.col("n_events") >= min_events).drop("chain")
 
 
-def metrics_during_events(events: DataFrame, points: DataFrame, blocks: Blocks) -> DataFrame:
-    """What each series of a device did during each event, beside its last value before it."""
+def metrics_during_events(events: DataFrame, readings: DataFrame, blocks: Blocks) -> DataFrame:
+    """What each series of a device did during each event, beside its last value before it.
+
+    The points between two successive starts or ends all lie in the same events. An ordinary device
+    is in one task, so each such stretch is summed up there and its points are never shuffled.
+    """
     spans = intervals.with_range(
         materialize(events.drop("status")), micros("start_time"), end_micros("end_time")
     )
-    parts = intervals.range_statistics(spans, points, ["devname"], SERIES, blocks)
+    stretch = [] if blocks.crowded else ["stretch"]
+    if stretch:
+        borders = spans.select("devname", F.explode(F.array("start_time", "end_time")).alias("border")).dropna()
+        both = readings.unionByName(borders.withColumn("ts", F.col("border")), allowMissingColumns=True)
+        both = blocks.gather(both, "devname")
+        marked = scan(both, ["devname"], ["ts", "border"], blocks, stretch=last_seen("border"))
+        readings = marked.where(F.isnull("border"))
+    points = metric_points(readings, *stretch)
+    parts = intervals.range_statistics(spans, points, ["devname"], SERIES, blocks, together=stretch)
     during = parts.groupBy(*DEVICE_STATE, "start_time", *QUANTITY)
     return during.agg(*intervals.combined_statistics()).drop("min_value")
 

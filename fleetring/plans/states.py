@@ -65,7 +65,7 @@ def metrics_during_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each metric did during each event."""
     log = inputs.reading_log(spark, data_dir).pin(*FLAG_FIELDS, "sensors")
     return log.per_device(
-        lambda part: events.metrics_during_events(part.events(), part.points(), part.blocks)
+        lambda part: events.metrics_during_events(part.events(), part.readings("sensors"), part.blocks)
     )
 
 

@@ -51,17 +51,30 @@ def range_statistics(
     group: Sequence[str],
     blocks: Blocks,
     undivided: Column | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Per range, partial statistics that together cover each of its points exactly once.
 
     ``undivided`` is a further condition on a part's span, for callers that cut ranges into
-    buckets. Aggregate the parts with ``combined_statistics``.
+    buckets. The columns ``together`` name runs of successive points that no range or bucket
+    divides; each run is a single leaf. Aggregate the parts with ``combined_statistics``.
     """
-    ranked = scan(points, group, ["ts"], blocks, _rank=running(F.sum, 1), value_before=previous("value"))
-    alone = dict.fromkeys(("sum_value", "min_value", "max_value"), F.col("value"))
-    leaves = with_instant(ranked, "ts").withColumns(alone | {"n_points": F.lit(1).cast("long")})
+    items = with_instant(points, "ts")
+    summaries = {"sum_value": F.sum, "min_value": F.min, "max_value": F.max}
+    if together:
+        items = items.groupBy(*group, *together).agg(
+            F.min("ts").alias("ts"),
+            F.min("item_from").alias("item_from"),
+            F.max("item_to").alias("item_to"),
+            F.max_by("value", "ts").alias("value"),
+            *(summary("value").alias(name) for name, summary in summaries.items()),
+            F.count("*").alias("n_points"),
+        )
+    else:
+        items = items.withColumns(dict.fromkeys(summaries, F.col("value")) | {"n_points": F.lit(1).cast("long")})
+    leaves = scan(items, group, ["ts"], blocks, _rank=running(F.sum, 1), value_before=previous("value"))
     folds = [F.sum("sum_value").alias("sum_value"), *combined_statistics()]
-    levels = _tree(leaves.drop("ts", "value"), group, folds)
+    levels = _tree(leaves.drop("ts", "value", *together), group, folds)
     covered = F.expr("item_from >= range_from AND item_to <= range_to")
     settles = covered if undivided is None else covered & undivided
     return _descend(ranges, [level.drop("mean_value") for level in levels], on, group, settles)

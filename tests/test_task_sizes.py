@@ -84,3 +84,7 @@ def test_ordinary_devices_get_tasks_by_rows_beside_a_crowded_one(run):
 def test_merging_groups_only_the_payloads_of_contested_instants(run):
     final = run("merge_histories", exact=False).rpartition("== Initial Plan ==")[2]
     assert final.split()[0] == "Union"
+
+
+def test_points_are_summed_between_event_borders_before_they_are_ranked(run):
+    assert not task_counts(run("metrics_during_events"), "devname", "sensorname", "metric", "unit")
