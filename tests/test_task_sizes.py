@@ -88,3 +88,7 @@ def test_merging_groups_only_the_payloads_of_contested_instants(run):
 
 def test_points_are_summed_between_event_borders_before_they_are_ranked(run):
     assert not task_counts(run("metrics_during_events"), "devname", "sensorname", "metric", "unit")
+
+
+def test_signals_are_found_without_shuffling_single_points(run):
+    assert not task_counts(run("explain_incidents", exact=False), "devname", "sensorname", "metric", "unit")
