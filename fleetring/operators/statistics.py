@@ -1,12 +1,12 @@
 """Statistics of points, for which their order doesn't matter."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetring.functions.times import DAY_S, HOUR_S, floor_time, period_index, utc_day
+from fleetring.functions.times import DAY_S, HOUR_S, floor_time, period_index, period_start, utc_day
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
-from fleetring.scale.medians import describe
+from fleetring.scale.medians import describe, describe_list
 from fleetring.scale.scratch import materialize
 from fleetring.schemas import QUANTITY, SERIES
 
@@ -22,28 +22,58 @@ def hourly_means(points: DataFrame) -> DataFrame:
     return hours.agg(F.avg("value").alias("mean"))
 
 
-def metric_rollups(points: DataFrame, blocks: Blocks) -> DataFrame:
-    """Hourly and daily statistics with exact medians, per series and for the whole fleet."""
+def pack_days(points: DataFrame, blocks: Blocks) -> DataFrame:
+    """Per series and ``day``, the ``hour`` and ``value`` of its ``points``. Crowded devices keep a row per point."""
+    day = floor_time("ts", DAY_S).alias("day")
+    point = F.struct(period_index("ts", HOUR_S).alias("hour"), "value")
+    if blocks.crowded:
+        return points.select(*SERIES, day, F.array(point).alias("points"))
+    return points.groupBy(*SERIES, day).agg(F.collect_list(point).alias("points"))
+
+
+def metric_rollups(days: DataFrame, blocks: Blocks) -> DataFrame:
+    """From ``pack_days``: hourly and daily statistics with exact medians, per series and for the whole fleet."""
     buckets = [
         F.struct(F.lit(grain).alias("grain"), floor_time("ts", seconds).alias("bucket_start"))
         for grain, seconds in GRAINS.items()
     ]
     in_buckets, value = F.inline(F.array(*buckets)), F.col("value")
     bucket = [*QUANTITY, "bucket_start", "grain"]
-    points = materialize(points)
+    days = materialize(days)
 
-    histograms = points.groupBy(*QUANTITY, floor_time("ts", HOUR_S).alias("ts"), "value").count()
+    histograms = _unpacked(days).groupBy(*QUANTITY, "ts", "value").count()
     rollups = describe(histograms.select("*", in_buckets), bucket, value, repeats="count").withColumns(
         {"scope": F.lit("fleet"), "devname": F.lit(FLEET_NAME)}
     )
-    for part, cuts in blocks.separate(points, SERIES):
-        bucketed = cuts.gather(part, "devname").select("*", in_buckets)
-        per_series = describe(bucketed, ["devname", *bucket], value, fits_task=not cuts.crowded)
+    for part, cuts in blocks.separate(days, SERIES):
+        if cuts.crowded:
+            per_series = describe(_unpacked(part).select("*", in_buckets), ["devname", *bucket], value)
+        else:
+            per_series = describe_list(_bucket_values(part), ["devname", *bucket], "values")
         rollups = rollups.unionByName(per_series.withColumn("scope", F.lit("device")))
     statistics = ["n_points", "min_value", "max_value", "mean_value", "median_value"]
     return rollups.select("grain", "scope", *SERIES, "bucket_start", *statistics)
 
 
+def _unpacked(days: DataFrame) -> DataFrame:
+    """One row per point, timed by the start of its hour."""
+    return days.select(*SERIES, F.inline("points")).withColumn("ts", period_start("hour", HOUR_S))
+
+
+def _bucket_values(days: DataFrame) -> DataFrame:
+    """The ``values`` of each packed day, and those of each of its hours."""
+
+    def bucket(grain: str, start: Column, points: Column) -> Column:
+        return F.struct(F.lit(grain).alias("grain"), start.alias("bucket_start"), points["value"].alias("values"))
+
+    def of_hour(hour: Column) -> Column:
+        own = F.filter("points", lambda point: point["hour"].eqNullSafe(hour))
+        return bucket("hour", period_start(hour, HOUR_S), own)
+
+    hours = F.transform(F.array_distinct("points.hour"), of_hour)
+    return days.select(*SERIES, F.inline(F.concat(hours, F.array(bucket("day", F.col("day"), F.col("points"))))))
+
+
 def top_devices(points: DataFrame, n_places: int = 10, min_points: int = 12) -> DataFrame:
     """Per day, metric and unit, the series with the highest means."""
     daily = points.groupBy(*SERIES, utc_day("ts").alias("day")).agg(

@@ -31,7 +31,7 @@ def wide_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_rollups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store hourly and daily statistics per series and for the fleet, replacing equal buckets."""
     log = inputs.reading_log(spark, data_dir)
-    rollups = statistics.metric_rollups(log.points(), log.blocks)
+    rollups = statistics.metric_rollups(log.over_points(statistics.pack_days), log.blocks)
     change = inputs.output(spark, out_dir).begin()
     change.upsert("rollups", rollups, ["grain", "scope", *SERIES, "bucket_start"])
     return change.commit().read("rollups")

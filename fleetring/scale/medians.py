@@ -37,6 +37,20 @@ def describe(
     return _summaries(ranked, keys, (F.min(middle) + F.max(middle)) / 2)
 
 
+def describe_list(rows: DataFrame, keys: Sequence[str], values: str) -> DataFrame:
+    """As ``describe``, where each row already holds all the values of its group in a list."""
+    n, ordered = F.size(values), F.col("_ordered")
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return rows.withColumn("_ordered", F.sort_array(values)).select(
+        *keys,
+        n.cast("long").alias("n_points"),
+        ordered[0].alias("min_value"),
+        ordered[n - 1].alias("max_value"),
+        (total / n).alias("mean_value"),
+        ((ordered[F.shiftright(n - 1, 1)] + ordered[F.shiftright(n, 1)]) / 2).alias("median_value"),
+    )
+
+
 def _summaries(counts: DataFrame, keys: Sequence[str], median: Column) -> DataFrame:
     return counts.groupBy(*keys).agg(
         F.sum("_n").alias("n_points"),

@@ -92,3 +92,8 @@ def test_points_are_summed_between_event_borders_before_they_are_ranked(run):
 
 def test_signals_are_found_without_shuffling_single_points(run):
     assert not task_counts(run("explain_incidents", exact=False), "devname", "sensorname", "metric", "unit")
+
+
+def test_rollups_shuffle_each_device_once(run):
+    shuffles = re.findall(r"Input .*\nArguments: hashpartitioning\(devname#\d+, \d+\)", run("metric_rollups"))
+    assert shuffles and all("sensors#" in shuffle for shuffle in shuffles)
