@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetring.llm import batches
 from fleetring.llm.columns import whole_text
-from fleetring.llm.frames import grouped, restore, set_aside, share, stored
+from fleetring.llm.frames import restore, set_aside, share, stored
 from fleetring.scale.scratch import scratch_scope
 
 BIAS = 0
@@ -118,7 +118,9 @@ def fit_toxicity(
     with scratch_scope():
         rows = stored(rows.withColumn("draw", F.xxhash64("text", "label")).dropDuplicates(["draw"]))
         n_shards = (rows.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0) // shard_bytes + 1
-        shards = grouped(rows.withColumn("shard", F.pmod("draw", F.lit(n_shards))), "shard")
+        dealt = rows.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+        # A task for each shard; hashing would give some tasks several and others none.
+        shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
         for _ in range(merges):
             common = spark.sparkContext.broadcast((active, state))
             changes = shards.applyInArrow(_trainer(common, features, learner, passes), STATE)
@@ -154,6 +156,8 @@ def _trainer(common, features: Features, learner: Ftrl, passes: int):
         # New coordinates that are still far from earning a weight aren't passed on.
         shared = np.union1d(active, np.flatnonzero(np.abs(state[:, 0]) > learner.l1 / 6))
         state[active] -= before
+        # Only changes are sent, so a shard's output is bounded by its own text, however large the model is.
+        shared = shared[state[shared].any(axis=1)]
         return pa.table({"feature": shared.astype(np.int32), "z": state[shared, 0], "root_n": state[shared, 1]})
 
     return train

@@ -1,12 +1,13 @@
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fleetring.llm import plans
-from fleetring.llm.toxicity import Features, Ftrl, fit_toxicity, score_toxicity
+from fleetring.llm.toxicity import Features, Ftrl, _trainer, fit_toxicity, score_toxicity
 from tests.llm.corpora import odd_rows, prose
 
 EXAMPLES = "text string, label int"
@@ -55,6 +56,16 @@ def test_shards_learn_a_sparse_model_of_words_and_skip_grams(table):
     assert max(scored, key=lambda row: len(row.text)).predicted == 1
 
 
+def test_a_shard_sends_only_its_own_features_however_large_the_model():
+    features = Features()
+    active = np.arange(0, 1 << features.bits, 16, dtype=np.int32)
+    common = SimpleNamespace(value=(active, np.ones((len(active), 2), np.float32)))
+    texts, labels = zip(*made_up_examples(random.Random(8), 20))
+    sent = _trainer(common, features, Ftrl(), 3)(pa.table({"text": texts, "label": labels, "draw": range(20)}))
+    own = np.concatenate([*features.of(pa.array(texts))])
+    assert set(np.intersect1d(own, active)) <= set(sent["feature"].to_pylist()) <= set(own)
+
+
 def test_without_examples_every_row_scores_a_half(table, odd_docs):
     scored = score_toxicity(odd_docs, fit_toxicity(table([], EXAMPLES), merges=1)).collect()
     assert [row.score for row in scored] == [0.5] * len(odd_rows())
