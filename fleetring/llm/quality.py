@@ -3,10 +3,11 @@
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.llm.columns import WORD, constant_array, let, total, unit_hashes, whole_text, window_hashes, words_of
+from fleetring.llm.columns import WORD, let, total, unit_hashes, whole_text, window_hashes, words_of
 from fleetring.llm.frames import broadcast_if_small, restore, set_aside, stored, with_fields
 
 SYMBOL = "[#*$%&|<>]"
@@ -26,7 +27,9 @@ class LikelihoodRatio:
 
     def scores(self, texts: DataFrame) -> DataFrame:
         """The mean log ratio of each text's n-grams in nats, as ``score`` by ``KEY``; no row without any."""
-        ratios = constant_array(self.log_ratios, "int")
+        # A literal would be spelled out in every description of the plan, and Spark keeps those in memory.
+        model = pa.table({"log_ratios": pa.array([self.log_ratios], pa.list_(pa.int32()))})
+        ratios = texts.sparkSession.createDataFrame(model).scalar()
         summed = F.sum(ratios[F.col("single")] + ratios[F.col("pair")] + ratios[F.col("ending")])
         grams = _ngrams(texts.select(*KEY, "text"), len(self.log_ratios))
         return grams.groupBy(*KEY).agg((summed / (UNITS_PER_NAT * len(GRAMS) * F.count("*"))).alias("score"))
@@ -50,7 +53,8 @@ def _ngrams(texts: DataFrame, n_buckets: int) -> DataFrame:
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> dict[int, int]:
     buckets = _ngrams(docs.select(whole_text().alias("text")), n_buckets).select(F.explode(F.array(*GRAMS)))
-    return dict(buckets.groupBy("col").count().collect())
+    counts = buckets.groupBy("col").count().toArrow()
+    return dict(zip(counts["col"].to_pylist(), counts["count"].to_pylist()))
 
 
 def fit_likelihood_ratio(

@@ -7,6 +7,7 @@ import pytest
 
 from fleetring.llm import plans
 from fleetring.llm.quality import STATISTICS, LikelihoodRatio, drop_low_quality, fit_likelihood_ratio, judge_quality
+from tests.comparing import executed_plans
 from tests.llm.corpora import in_any_order, odd_rows, words
 
 
@@ -47,6 +48,15 @@ def test_scores_are_mean_log_ratios_of_the_two_multinomials(table):
         assert row.score == pytest.approx(sum(ratios) / len(ratios), abs=1e-3)
 
 
+def test_plans_do_not_grow_with_the_model(odd_docs):
+    def longest_plan(n_buckets):
+        with executed_plans(odd_docs.sparkSession) as described:
+            drop_low_quality(odd_docs, LikelihoodRatio([-100] * n_buckets)).collect()
+        return max(map(len, described))
+
+    assert longest_plan(1 << 16) < 2 * longest_plan(1)
+
+
 def test_without_trusted_text_the_model_rejects_nothing(odd_docs):
     assert set(fit_likelihood_ratio(odd_docs, odd_docs.limit(0), 32).log_ratios) == {0}
 
