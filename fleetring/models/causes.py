@@ -47,7 +47,8 @@ MIN_EXCESS_SIGMAS = 3
 
 def explain_incidents(log: ReadingLog) -> DataFrame:
     """One row per incident and likely cause, by ``rank``; without any, one that says ``unexplained``."""
-    events = materialize(log.events())
+    changes = log.flag_changes()
+    events = materialize(changes.events())
     chains = (chain_events(*part) for part in log.blocks.separate(events, ["devname"]))
     incidents = materialize(
         reduce(DataFrame.unionByName, chains)
@@ -56,7 +57,7 @@ def explain_incidents(log: ReadingLog) -> DataFrame:
         .withColumn("cell", _cell("start_time"))
     )
     moments = materialize(log.readings().select("devname", _cell("ts").alias("cell")).distinct())
-    scopes = [(log.per_device(_device_signals), ["devname", "cell"]), (_fleet_signals(events, moments), ["cell"])]
+    scopes = [(_device_signals(log, changes), ["devname", "cell"]), (_fleet_signals(events, moments), ["cell"])]
     candidates = materialize(
         reduce(DataFrame.unionByName, (_candidates(incidents, moments, *scope) for scope in scopes))
     )
@@ -96,6 +97,7 @@ def _candidates(incidents: DataFrame, moments: DataFrame, signals: DataFrame, on
     )
     usual = materialize(
         lingering.select(*on, *SIGNAL)
+        .repartition(*on)
         .distinct()
         .join(moments.groupBy(*on).count(), on)
         .groupBy(*SIGNAL)
@@ -111,14 +113,16 @@ def _candidates(incidents: DataFrame, moments: DataFrame, signals: DataFrame, on
     )
 
 
-def _device_signals(log: ReadingLog) -> DataFrame:
+def _device_signals(log: ReadingLog, flag_changes: ReadingLog) -> DataFrame:
     """A restart or an upgrade came before the reading that shows it. A measured value did not."""
-    restarts = uptimes(log.readings("sensors"), log.blocks).where("restarted")
-    masks = scan(log.flags().dropna(subset="mask"), DEVICE_STATE, ["ts"], log.blocks, was=previous("mask"))
+    restarts = log.per_device(lambda part: uptimes(part.readings("sensors"), part.blocks)).where("restarted")
+    masks = flag_changes.over_flags(
+        lambda flags, blocks: scan(flags.dropna(subset="mask"), DEVICE_STATE, ["ts"], blocks, was=previous("mask"))
+    )
     changes = restarts.select("devname", "ts", F.lit("restart"), F.lit("uptime")).union(
         masks.where("mask <> was").select("devname", "ts", F.lit("firmware_change"), F.lit("masks"))
     )
-    measured = _metric_signals(log.points(), log.blocks).withColumn("counts_from", F.timestamp_micros(micros("ts") + 1))
+    measured = log.over_points(_metric_signals).withColumn("counts_from", F.timestamp_micros(micros("ts") + 1))
     return measured.union(changes.withColumn("counts_from", F.col("ts"))).withColumn("cell", _cell("ts"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,7 @@ class ReadingLog:
     rows: DataFrame
     blocks: Blocks
     pinned: bool = False
+    parts: tuple[ReadingLog, ...] = ()
 
     @classmethod
     def of(cls, feed: DataFrame) -> ReadingLog:
@@ -45,16 +46,27 @@ class ReadingLog:
         return cls(rows, blocks)
 
     def pin(self, *fields: str) -> ReadingLog:
-        """The log with just these fields, decoded into a scratch table to be read several times."""
-        return replace(self, rows=materialize(self.readings(*fields)), pinned=True)
+        """The log with just these fields, decoded into scratch tables to be read several times."""
+        return self._pinned_apart(lambda log: materialize(log.readings(*fields)))
+
+    def flag_changes(self) -> ReadingLog:
+        """A shorter log with the same events and changes of masks, as most readings only repeat their flags.
+
+        A crowded name mixes many senders and seldom repeats itself, so all its readings stay.
+        """
+
+        def changes(log: ReadingLog) -> DataFrame:
+            readings = log._gathered(*FLAG_FIELDS)
+            return readings if log.blocks.crowded else materialize(status.flag_changes(readings, log.blocks))
+
+        return self._pinned_apart(changes)
 
     def per_device(self, job: Callable[[ReadingLog], DataFrame]) -> DataFrame:
         """Run a job that treats each device by itself.
 
         Ordinary devices go through it with one shuffle. Only crowded ones pay for being cut up.
         """
-        parts = self.blocks.separate(self.rows, ["devname"])
-        return reduce(DataFrame.unionByName, (job(ReadingLog(*part, self.pinned)) for part in parts))
+        return reduce(DataFrame.unionByName, map(job, self._separate()))
 
     def over_points(self, operator: DeviceOperator) -> DataFrame:
         return self.per_device(lambda log: operator(log.points(), log.blocks))
@@ -107,6 +119,17 @@ class ReadingLog:
         events = self.per_device(with_last_reading)
         return events.select(*status.DEVICE_STATE, "start_time", "end_time", until, "status")
 
+    def _separate(self) -> tuple[ReadingLog, ...]:
+        if self.parts:
+            return self.parts
+        return tuple(ReadingLog(*part, self.pinned) for part in self.blocks.separate(self.rows, ["devname"]))
+
+    def _pinned_apart(self, readings_of: Callable[[ReadingLog], DataFrame]) -> ReadingLog:
+        """Ordinary and crowded devices get a table each, so the many passes over the latter read only their own."""
+        parts = tuple(ReadingLog(readings_of(log), log.blocks, pinned=True) for log in self._separate())
+        rows = reduce(DataFrame.unionByName, (part.rows for part in parts))
+        return ReadingLog(rows, self.blocks, pinned=True, parts=parts)
+
     def _gathered(self, *fields: str) -> DataFrame:
         """The readings with each ordinary device's in one task, which a scratch table doesn't remember."""
         readings = self.readings(*fields)

@@ -38,6 +38,13 @@ def decode_flags(decoded: DataFrame, *carried: str) -> DataFrame:
     return explode_masks(decoded).withColumn("active", active).select(*FLAG_COLUMNS, *carried)
 
 
+def flag_changes(readings: DataFrame, blocks: Blocks) -> DataFrame:
+    """Of readings that have no ties in time, those whose status word or masks differ from the one before."""
+    flags = F.struct("status", F.map_entries("masks").alias("masks"))
+    paired = scan(readings, ["devname"], ["ts"], blocks, _was=previous(flags))
+    return paired.where(~flags.eqNullSafe(F.col("_was"))).drop("_was")
+
+
 def status_edges(
     flags: DataFrame,
     blocks: Blocks,

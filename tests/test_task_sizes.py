@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from fleetring.plans import all_plans
+from fleetring.operators.decoding import FLAG_FIELDS
+from fleetring.plans import all_plans, inputs
 from fleetring.scale.blocks import BLOCK_ROWS_SETTING
 from tests.comparing import assert_same_rows, executed_plans, rows_of
 from tests.test_plans import BRUTE_FORCE
@@ -94,6 +95,30 @@ def test_signals_are_found_without_shuffling_single_points(run):
     assert not task_counts(run("explain_incidents", exact=False), "devname", "sensorname", "metric", "unit")
 
 
+def test_events_are_found_without_the_readings_that_repeat_their_flags(spark, make_fleet):
+    # Payloads made up for the test, from pairs of a status word and the mask of one state.
+    flags = [(0, 1), (0, 1), (1, 1), (1, 1), (1, 2), (1, 2), ("null", 2), ("null", 2), (2, 2), (0, 2), (2, 2)]
+    payloads = (f'{{"status": {word}, "status masks": {{"hot": {mask}}}}}' for word, mask in flags)
+    fleet = make_fleet(feed=[(at, "attic", payload, at) for at, payload in enumerate(payloads)])
+    log = inputs.reading_log(spark, fleet.path)
+    changes = log.flag_changes()
+    assert sorted(row.seq for row in changes.readings().collect()) == [0, 2, 4, 6, 8, 9, 10]
+    assert_same_rows(changes.events().select("start_time", "end_time"), [(2, 4), (10, None)])
+    assert_same_rows(changes.events(), log.events())
+
+
+def test_crowded_devices_are_pinned_in_files_of_their_own(spark, odd_fleet):
+    def note_files(log):
+        files.append(set(log.rows.inputFiles()))
+        return log.rows
+
+    files, session = [], spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, 400)
+    inputs.reading_log(session, odd_fleet.path).pin(*FLAG_FIELDS).per_device(note_files)
+    ordinary, crowded = files
+    assert ordinary and crowded and not ordinary & crowded
+
+
 def test_rollups_shuffle_each_device_once(run):
     shuffles = re.findall(r"Input .*\nArguments: hashpartitioning\(devname#\d+, \d+\)", run("metric_rollups"))
     assert shuffles and all("sensors#" in shuffle for shuffle in shuffles)
