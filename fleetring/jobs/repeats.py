@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetring.scale.blocks import Blocks, extent
+from fleetring.scale.blocks import Blocks, extent, one_per_key
 from fleetring.scale.joins import missing_rows
 from fleetring.scale.scratch import materialize
 from fleetring.sources.catalog import Transaction
@@ -79,6 +79,6 @@ def undelivered(change: Transaction, batch: DataFrame, id_column: str = "seq") -
     ids, table = batch.agg(F.min(id_column), F.max(id_column)).first(), f"delivered_{id_column}s"
     if (overlap := id_overlap(change, ids, id_column, table)) is not None:
         seen = change.base.read(table).where(overlap)
-        batch = missing_rows(seen, batch.dropDuplicates([id_column]), [id_column])
+        batch = missing_rows(seen, one_per_key(batch, [id_column]), [id_column])
     change.append(table, batch.select(id_column).distinct())
     return batch

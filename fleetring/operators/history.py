@@ -19,10 +19,7 @@ HISTORY_COLUMNS = ["updatetime", "datastring", "devname"]
 
 def timed_slots(tables: StoreTables, slot_seconds: int | None = None) -> DataFrame:
     """The history with repeated rows left in, for uses that they don't disturb."""
-    slots = attach_device_context(tables)
-    if slot_seconds:
-        slots = slots.withColumn("updatetime", slot_time("cursor_time", "age", slot_seconds))
-    return slots.select(*HISTORY_COLUMNS)
+    return _dated_slots(tables, slot_seconds).select(*HISTORY_COLUMNS)
 
 
 def unroll_ring(tables: StoreTables, slot_seconds: int | None = None) -> DataFrame:
@@ -30,7 +27,7 @@ def unroll_ring(tables: StoreTables, slot_seconds: int | None = None) -> DataFra
 
     ``slot_seconds`` overrides the devices' intervals, for rings written at one fixed slot width.
     """
-    return timed_slots(tables, slot_seconds).distinct()
+    return tables.distinct(_dated_slots(tables, slot_seconds), *HISTORY_COLUMNS)
 
 
 def history_blocks(tables: StoreTables) -> Blocks:
@@ -75,3 +72,8 @@ def merge_histories(feed: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("first_seq"), F.min("line_id").alias("first_line_id"))
         .union(alone.select(*instant, "datastring", "seq", "line_id"))
     )
+
+
+def _dated_slots(tables: StoreTables, slot_seconds: int | None) -> DataFrame:
+    slots = attach_device_context(tables)
+    return slots.withColumn("updatetime", slot_time("cursor_time", "age", slot_seconds)) if slot_seconds else slots

@@ -17,7 +17,7 @@ from fleetring.functions.slots import elapsed_steps, slot_time, wrap_slot
 from fleetring.operators.admission import judge_feed, with_payloads
 from fleetring.operators.rings import StoreTables, attach_device_context, swept
 from fleetring.scale.blocks import Blocks
-from fleetring.scale.joins import as_of, lookup
+from fleetring.scale.joins import as_of, gathered_lookup
 from fleetring.scale.scans import next_seen, overall, running, scan
 from fleetring.scale.scratch import materialize
 
@@ -122,14 +122,17 @@ def apply_retention(placed: DataFrame, moves: DataFrame, blocks: Blocks | None =
     """
     heads = moves.select("devid", F.struct("tick", "updatetime", "numrows", "interval_s").alias("head"))
     age = F.col("head.tick") - F.col("tick")
-    in_last_lap = lookup(placed, heads, ["devid"], salt_by="seq", blocks=blocks).where(
-        age < F.col("head.numrows")
-    )
     shown = {
         "rrid": wrap_slot("tick", "head.numrows"),
         "updatetime": slot_time("head.updatetime", age, "head.interval_s"),
     }
-    return latest_per_slot(in_last_lap.withColumns(shown).drop("head"))
+
+    def retain(rows: DataFrame, cuts: Blocks) -> DataFrame:
+        headed = gathered_lookup(rows, heads, "devid", salt_by="seq", blocks=cuts)
+        return latest_per_slot(headed.where(age < F.col("head.numrows")).withColumns(shown).drop("head"))
+
+    parts = (blocks or Blocks.measure(placed, ["devid"])).separate(placed, ["devid"])
+    return reduce(DataFrame.unionByName, starmap(retain, parts))
 
 
 def evicted_slots(tables: StoreTables, placed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from fleetring.functions.slots import inside_ring, slot_age, slot_time, usable_c
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
 from fleetring.scale.scans import previous, scan
+from fleetring.scale.shuffles import deal
 from fleetring.schemas import TRACKED_CURSORS
 from fleetring.sources.tables import fit_schema
 
@@ -40,6 +41,15 @@ class StoreTables:
     def join_slots(self, per_device: DataFrame, how: str = "inner") -> DataFrame:
         return lookup(self.slots, per_device, ["devid"], how, salt_by="rrid", blocks=self.blocks)
 
+    def distinct(self, slots: DataFrame, *columns: str) -> DataFrame:
+        """The distinct ``columns`` of rows made from these tables' slots, in tasks sized by rows.
+
+        A crowded device may hold masses of one row, so its rows shrink before they are dealt.
+        """
+        parts = self.blocks.separate(slots, ["devid"])
+        picked = (rows.select(*columns).distinct() if cuts.crowded else rows.select(*columns) for rows, cuts in parts)
+        return deal(reduce(DataFrame.union, picked), self.blocks.n_rows, *columns).distinct()
+
 
 def lowest_per_key(rows: DataFrame, key: str, by: str) -> DataFrame:
     """For each non-null ``key``, the row with the lowest ``by``."""

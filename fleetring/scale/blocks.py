@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -109,9 +109,9 @@ class Blocks:
         """Rows that the handling of crowded keys is about to read more than once."""
         return materialize(rows) if self.crowded and self.writes_scratch else rows
 
-    def gather(self, rows: DataFrame, key: str) -> DataFrame:
+    def gather(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Shuffle by key if every key fits a task, so that later per-key steps need no shuffle."""
-        return rows if self.crowded else deal(rows, self.n_rows, key)
+        return rows if self.crowded else deal(rows, self.n_rows, *keys)
 
     def spread(self, scanned: DataFrame, key: str) -> DataFrame:
         """Spread a small scan over the cores, by key if that also saves ``gather`` its shuffle."""
@@ -223,6 +223,12 @@ class Cuts:
         return F.coalesce(found, F.lit(LAST_SLICE))
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str], blocks: Blocks | None = None) -> DataFrame:
+    """``dropDuplicates`` in tasks sized by rows. Masses of one key still shrink before they are shuffled."""
+    parts = (blocks or Blocks.measure(rows, keys)).separate(rows, keys)
+    return reduce(DataFrame.unionByName, (cuts.gather(part, *keys).dropDuplicates(list(keys)) for part, cuts in parts))
+
+
 def extent(order: Sequence[str]) -> list[Column]:
     """The aggregates by which a group is cut: ``n_rows``, and the range of its order columns."""
     position, tie = _axes(order)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scans import last_seen, next_seen, scan
+from fleetring.scale.shuffles import deal
 
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -48,6 +49,15 @@ def lookup(
     return salted.join(blocks.share(copies), [*on, "_salt"], how).drop("_salt")
 
 
+def gathered_lookup(rows: DataFrame, table: DataFrame, key: str, *, salt_by: str, blocks: Blocks) -> DataFrame:
+    """An inner ``lookup`` that leaves its rows in tasks sized by rows: by key or, if crowded, by ``salt_by``.
+
+    Both sides are gathered, as Spark would otherwise shuffle the rows to fit the table.
+    """
+    joined = lookup(blocks.gather(rows, key), blocks.gather(table, key), [key], salt_by=salt_by, blocks=blocks)
+    return deal(joined, blocks.n_rows, salt_by) if blocks.crowded else joined
+
+
 def missing_rows(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those of ``rows``, unique by key, that can be inserted without repeating a key of ``target``."""
     return rows.join(target.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)

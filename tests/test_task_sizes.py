@@ -6,8 +6,8 @@ import pytest
 
 from fleetring.operators.decoding import FLAG_FIELDS
 from fleetring.plans import all_plans, inputs
-from fleetring.scale.blocks import BLOCK_ROWS_SETTING
-from tests.comparing import assert_same_rows, executed_plans, rows_of
+from fleetring.scale.blocks import BLOCK_ROWS_SETTING, one_per_key
+from tests.comparing import assert_same_rows, executed_plans, frame, rows_of
 from tests.test_plans import BRUTE_FORCE
 
 TASK_ROWS = 100
@@ -122,3 +122,20 @@ def test_crowded_devices_are_pinned_in_files_of_their_own(spark, odd_fleet):
 def test_rollups_shuffle_each_device_once(run):
     shuffles = re.findall(r"Input .*\nArguments: hashpartitioning\(devname#\d+, \d+\)", run("metric_rollups"))
     assert shuffles and all("sensors#" in shuffle for shuffle in shuffles)
+
+
+def sized_by_rows(plans, *keys):
+    """Whether there are shuffles by exactly these keys, and Spark may merge none of them."""
+    return min(task_counts(plans, *keys), default=0) > 1
+
+
+def test_a_streamed_history_is_read_in_tasks_sized_by_rows(run):
+    plans = run("stream_ingest")
+    assert sized_by_rows(plans, "updatetime", "datastring", "devname")
+    assert not task_counts(plans, "devid", "tick")
+
+
+def test_one_row_per_key_stays_beside_masses_of_one(either_spark):
+    unique = [(None, "none"), *((at, str(at)) for at in range(20))]
+    rows = frame(either_spark, unique * 2 + unique[:2] * 100, "seq bigint, label string")
+    assert_same_rows(one_per_key(rows, ["seq"]), unique)
