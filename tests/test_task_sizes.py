@@ -139,3 +139,12 @@ def test_one_row_per_key_stays_beside_masses_of_one(either_spark):
     unique = [(None, "none"), *((at, str(at)) for at in range(20))]
     rows = frame(either_spark, unique * 2 + unique[:2] * 100, "seq bigint, label string")
     assert_same_rows(one_per_key(rows, ["seq"]), unique)
+
+
+def payload_task_counts(plans, *keys):
+    """As ``task_counts``, for the shuffles that carry payloads."""
+    return task_counts("\n".join(re.findall(r"Input .*datastring#.*\nArguments: (.*)", plans)), *keys)
+
+
+def test_a_batch_loses_its_repeats_in_tasks_sized_by_rows(run):
+    assert min(payload_task_counts(run("stream_metric_windows"), "seq")) > 1
