@@ -40,15 +40,15 @@ def _stage_events(change: Transaction, batch: DataFrame) -> None:
     readings = _advancing_readings(change, batch)
     blocks = Blocks.measure(readings, ["devname"], ["ts"]).lazy()
     flags = status.decode_flags(readings)
-    earlier = change.base.read("last_flags", LAST_FLAGS).join(readings, "devname", "left_semi")
-    continued = flags.unionByName(earlier, allowMissingColumns=True)
+    earlier = _named_in(change.base.read("last_flags", LAST_FLAGS), readings)
+    continued = blocks.gather(flags.unionByName(earlier, allowMissingColumns=True), "devname")
     edges = materialize(status.status_edges(continued, blocks))
     last_flags = flags.groupBy(*DEVICE_STATE).agg(
         F.max("ts").alias("ts"), F.max_by("active", "ts").alias("active")
     )
 
     first_falls = status.falling_edges(edges).groupBy(*DEVICE_STATE).agg(F.min("ts").alias("end_time"))
-    were_open = change.base.read("open_events", STATUS_EVENTS).join(readings, "devname", "left_semi")
+    were_open = _named_in(change.base.read("open_events", STATUS_EVENTS), readings)
     ended = were_open.drop("end_time").join(first_falls, DEVICE_STATE)
     started = status.pair_edges(edges, blocks)
     change.upsert("status_events", started.unionByName(ended), EVENT_KEY)
@@ -60,8 +60,9 @@ def _advancing_readings(change: Transaction, batch: DataFrame) -> DataFrame:
     """The decoded rows that are newer than everything delivered before them under their name."""
     named = batch.where(F.isnotnull("devname"))
     blocks = Blocks.measure(named, ["devname"], ["seq"])
-    compared = with_latest_arrival(decode_payloads(drop_repeats(named), *FLAG_FIELDS), blocks)
-    clocks = change.base.read("device_clocks", DEVICE_CLOCKS).join(named, "devname", "left_semi")
+    decoded = decode_payloads(drop_repeats(named), *FLAG_FIELDS)
+    compared = with_latest_arrival(blocks.gather(decoded, "devname"), blocks)
+    clocks = blocks.gather(_named_in(change.base.read("device_clocks", DEVICE_CLOCKS), named), "devname")
     behind = F.col("arrival_ts") <= F.greatest("latest_arrival", "clock")
     readings = materialize(
         lookup(compared, clocks, ["devname"], "left", salt_by="seq", blocks=blocks)
@@ -71,3 +72,8 @@ def _advancing_readings(change: Transaction, batch: DataFrame) -> DataFrame:
     newest = readings.groupBy("devname").agg(F.max("ts").alias("clock"))
     change.upsert("device_clocks", newest, ["devname"])
     return readings
+
+
+def _named_in(remembered: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of the batch's devices. Each name is joined once, however many readings it has."""
+    return remembered.join(batch.select("devname").distinct(), "devname", "left_semi")

@@ -148,3 +148,10 @@ def payload_task_counts(plans, *keys):
 
 def test_a_batch_loses_its_repeats_in_tasks_sized_by_rows(run):
     assert min(payload_task_counts(run("stream_metric_windows"), "seq")) > 1
+
+
+def test_live_events_are_found_in_tasks_sized_by_rows(run):
+    plans = run("stream_status_events")
+    readings = "\n".join(re.findall(r"Input .*masks?#.*\nArguments: (.*)", plans))
+    assert min(payload_task_counts(plans, "seq")) > 1
+    assert sized_by_rows(readings, "devname") and not task_counts(readings, "devname", "state")
