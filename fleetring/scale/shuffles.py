@@ -20,14 +20,18 @@ def deal(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
 
 
+def deal_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Give each task a short range of stored rows, unless one task would do for them all."""
+    n_tasks = _task_count(rows.sparkSession, rows.count())
+    return rows.repartitionByRange(n_tasks, *order) if n_tasks else rows
+
+
 def write_parts(rows: DataFrame, part: str, id_column: str, path: str) -> None:
     """Write stored rows as one folder per value of ``part``.
 
     The writer sorts all that a task holds, so each task gets a short range of parts and ids.
     """
-    if n_tasks := _task_count(rows.sparkSession, rows.count()):
-        rows = rows.repartitionByRange(n_tasks, part, id_column)
-    rows.write.partitionBy(part).parquet(path)
+    deal_ranges(rows, part, id_column).write.partitionBy(part).parquet(path)
 
 
 def _task_count(spark: SparkSession, n_rows: int) -> int | None:

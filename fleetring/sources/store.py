@@ -26,6 +26,7 @@ from fleetring.operators.placement import apply_retention
 from fleetring.operators.rings import SLOT_COLUMNS, StoreTables, clear_gaps, device_rings
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scratch import materialize
+from fleetring.scale.shuffles import deal_ranges
 from fleetring.schemas import STORE_TABLES, TRACKED_CURSORS
 from fleetring.sources.catalog import Catalog, Snapshot, Transaction
 from fleetring.sources.tables import fit_schema
@@ -134,7 +135,9 @@ def conform(name: str, rows: DataFrame) -> DataFrame:
 def append_readings(change: Transaction, readings: DataFrame) -> Transaction:
     """Add readings that have their ticks. Earlier ones that no ring shows go as their folders are merged."""
     versioned = conform("readings", readings.withColumn("version", F.lit(change.version)))
-    return change.append("readings", versioned, "arrival_ts", StoreState(change.base).without_expired)
+    # Writing by day sorts all that a task holds.
+    ranges = deal_ranges(versioned, "arrival_ts", "seq", "record_no")
+    return change.append("readings", ranges, "arrival_ts", StoreState(change.base).without_expired)
 
 
 def rewrite_rings(change: Transaction, slots: DataFrame, cursors: DataFrame) -> Transaction:

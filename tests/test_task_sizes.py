@@ -155,3 +155,9 @@ def test_live_events_are_found_in_tasks_sized_by_rows(run):
     readings = "\n".join(re.findall(r"Input .*masks?#.*\nArguments: (.*)", plans))
     assert min(payload_task_counts(plans, "seq")) > 1
     assert sized_by_rows(readings, "devname") and not task_counts(readings, "devname", "state")
+
+
+def test_readings_are_stored_and_compacted_in_tasks_sized_by_rows(run):
+    plans = run("apply_retention", block_rows=400)
+    assert "rangepartitioning(arrival_ts" in plans
+    assert min(payload_task_counts(plans, "devid")) > 1 and min(payload_task_counts(plans, "seq")) > 1
