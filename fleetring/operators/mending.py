@@ -35,7 +35,7 @@ def backfill_outcomes(tables: StoreTables, lines: DataFrame) -> DataFrame:
     held = materialize(attach_device_context(tables, lines.select("devid").distinct()).select(*SLOT, _text_digest()))
 
     def marked(outcome: str, *key: str) -> DataFrame:
-        return held.select(*key).distinct().withColumn(outcome, F.lit(outcome))
+        return tables.distinct(held, *key).withColumn(outcome, F.lit(outcome))
 
     compared = placed.join(marked("duplicate", "devid", "digest"), ["devid", "digest"], "left")
     compared = compared.join(marked("occupied", *SLOT), SLOT, "left")

@@ -161,3 +161,8 @@ def test_readings_are_stored_and_compacted_in_tasks_sized_by_rows(run):
     plans = run("apply_retention", block_rows=400)
     assert "rangepartitioning(arrival_ts" in plans
     assert min(payload_task_counts(plans, "devid")) > 1 and min(payload_task_counts(plans, "seq")) > 1
+
+
+def test_a_backfill_lists_what_the_rings_hold_in_tasks_sized_by_rows(run):
+    plans = run("backfill_rings")
+    assert max(task_counts(plans, "devid", "digest")) > 1 and max(task_counts(plans, "devid", "rrid")) > 1
