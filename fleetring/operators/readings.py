@@ -87,8 +87,13 @@ class ReadingLog:
             return self.rows.select("devname", "ts", "seq", *fields)
 
         def latest(log: ReadingLog) -> DataFrame:
-            decoded = decode_payloads(log.blocks.spread(log.rows, "devname"), *fields)
-            return latest_per_instant(log.blocks.gather(decoded, "devname"), "ts")
+            # A crowded name fits no task, but nearly all of its instants do.
+            keys = ["devname", "ts"] if log.blocks.crowded else ["devname"]
+            gathered = (
+                cuts.gather(decode_payloads(log.blocks.spread(rows, "devname"), *fields), *keys)
+                for rows, cuts in log.blocks.recut(log.rows, keys).separate(log.rows, keys)
+            )
+            return reduce(DataFrame.unionByName, (latest_per_instant(rows, "ts") for rows in gathered))
 
         return self.per_device(latest)
 

@@ -166,3 +166,7 @@ def test_readings_are_stored_and_compacted_in_tasks_sized_by_rows(run):
 def test_a_backfill_lists_what_the_rings_hold_in_tasks_sized_by_rows(run):
     plans = run("backfill_rings")
     assert max(task_counts(plans, "devid", "digest")) > 1 and max(task_counts(plans, "devid", "rrid")) > 1
+
+
+def test_a_crowded_name_is_paired_from_tasks_sized_by_rows(run):
+    assert sized_by_rows(run("pair_edges", block_rows=400), "devname", "ts")
