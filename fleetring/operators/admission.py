@@ -40,10 +40,14 @@ def validate_payloads(feed: DataFrame) -> DataFrame:
 
 
 def resolve_devices(
-    rows: DataFrame, devices: DataFrame, id_column: str = "seq", blocks: Blocks | None = None
+    rows: DataFrame, devices: DataFrame, id_column: str = "seq", blocks: Blocks | None = None, gathered: bool = False
 ) -> DataFrame:
-    """Add the columns of the first device registered under each row's name, or nulls."""
+    """Add the columns of the first device registered under each row's name, or nulls.
+
+    If the blocks have ``gathered`` the rows, the devices go to them, so the rows aren't shuffled again.
+    """
     by_name = lowest_per_key(devices, "devname", "devid")
+    by_name = blocks.gather(by_name, "devname") if gathered else by_name
     return lookup(rows, by_name, ["devname"], "left", salt_by=id_column, blocks=blocks)
 
 
@@ -61,7 +65,7 @@ def judge_feed(
     blocks = blocks or Blocks.measure(feed, ["devname"])
     checked = _judge_payloads(feed, blocks)
     checked = checked if keep_payloads else checked.drop("datastring")
-    return _judge_devices(blocks.gather(checked, "devname").distinct(), rings, blocks)
+    return _judge_devices(blocks.gather(checked, "devname").distinct(), rings, blocks, gathered=True)
 
 
 def rejects(feed: DataFrame, rings: DataFrame, blocks: Blocks) -> DataFrame:
@@ -110,13 +114,13 @@ def _judge_payloads(feed: DataFrame, blocks: Blocks) -> DataFrame:
     return parse_payloads(blocks.spread(feed, "devname")).select(*delivery_key(feed), *kept, reason)
 
 
-def _judge_devices(rows: DataFrame, rings: DataFrame, blocks: Blocks) -> DataFrame:
+def _judge_devices(rows: DataFrame, rings: DataFrame, blocks: Blocks, gathered: bool = False) -> DataFrame:
     fault = (
         F.when(F.isnull("devid"), "unknown_device")
         .when(~F.col("ready"), "not_ready")
         .when(F.col("arrival_ts") < F.col("cursor_time"), "late")
     )
-    resolved = resolve_devices(rows, rings.drop("serialnum", "dmid"), blocks=blocks)
+    resolved = resolve_devices(rows, rings.drop("serialnum", "dmid"), blocks=blocks, gathered=gathered)
     return resolved.withColumn("reason", F.coalesce("reason", fault))
 
 

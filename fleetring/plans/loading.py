@@ -50,8 +50,8 @@ def assign_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed, and return the occupied slots of all ready devices."""
-    occupied = rings.attach_device_context(_loaded_store(spark, data_dir, out_dir).tables())
-    return occupied.select("devid", "rrid", "datastring").distinct()
+    tables = _loaded_store(spark, data_dir, out_dir).tables()
+    return tables.distinct(rings.attach_device_context(tables), "devid", "rrid", "datastring")
 
 
 def commit_cursors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -170,3 +170,16 @@ def test_a_backfill_lists_what_the_rings_hold_in_tasks_sized_by_rows(run):
 
 def test_a_crowded_name_is_paired_from_tasks_sized_by_rows(run):
     assert sized_by_rows(run("pair_edges", block_rows=400), "devname", "ts")
+
+
+def test_a_load_keeps_its_tasks_when_the_devices_are_too_many_to_broadcast(spark, odd_fleet):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, 10**6)
+    session.conf.set("spark.fleetring.taskRows", TASK_ROWS)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 1000)
+    with executed_plans(session) as plans:
+        rows = rows_of(all_plans()["ingest_batch"](session, odd_fleet.path))
+    assert_same_rows(rows, list(BRUTE_FORCE["ingest_batch"](odd_fleet)))
+    assert min(payload_task_counts("\n".join(plans), "devname")) > 1
+    assert sized_by_rows("\n".join(plans), "devid", "rrid", "datastring")
