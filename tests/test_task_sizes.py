@@ -183,3 +183,9 @@ def test_a_load_keeps_its_tasks_when_the_devices_are_too_many_to_broadcast(spark
     assert_same_rows(rows, list(BRUTE_FORCE["ingest_batch"](odd_fleet)))
     assert min(payload_task_counts("\n".join(plans), "devname")) > 1
     assert sized_by_rows("\n".join(plans), "devid", "rrid", "datastring")
+
+
+def test_events_of_a_load_come_from_payloads_in_tasks_sized_by_rows(run):
+    plans = run("ingest_to_status_events", block_rows=400)
+    assert min(payload_task_counts(plans, "seq", "record_no")) > 1
+    assert max(payload_task_counts(plans, "devid")) > 1
