@@ -189,3 +189,7 @@ def test_events_of_a_load_come_from_payloads_in_tasks_sized_by_rows(run):
     plans = run("ingest_to_status_events", block_rows=400)
     assert min(payload_task_counts(plans, "seq", "record_no")) > 1
     assert max(payload_task_counts(plans, "devid")) > 1
+
+
+def test_durations_of_a_crowded_name_come_from_tasks_sized_by_rows(run):
+    assert sized_by_rows(run("state_daily_duration", block_rows=400), "devname", "ts")
