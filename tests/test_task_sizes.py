@@ -193,3 +193,7 @@ def test_events_of_a_load_come_from_payloads_in_tasks_sized_by_rows(run):
 
 def test_durations_of_a_crowded_name_come_from_tasks_sized_by_rows(run):
     assert sized_by_rows(run("state_daily_duration", block_rows=400), "devname", "ts")
+
+
+def test_masks_of_a_crowded_name_come_from_tasks_sized_by_rows(run):
+    assert sized_by_rows(run("mask_history", block_rows=400), "devname", "ts")
