@@ -14,6 +14,7 @@ from fleetring.operators.decoding import FLAG_FIELDS, decode_payloads
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scans import overall, scan
 from fleetring.scale.scratch import materialize
+from fleetring.scale.shuffles import deal
 
 DeviceOperator = Callable[[DataFrame, Blocks], DataFrame]
 
@@ -87,13 +88,13 @@ class ReadingLog:
             return self.rows.select("devname", "ts", "seq", *fields)
 
         def latest(log: ReadingLog) -> DataFrame:
-            # A crowded name fits no task, but nearly all of its instants do.
+            # A crowded name fits no task, but its instants do, once any crowded ones have shrunk.
             keys = ["devname", "ts"] if log.blocks.crowded else ["devname"]
-            gathered = (
-                cuts.gather(decode_payloads(log.blocks.spread(rows, "devname"), *fields), *keys)
-                for rows, cuts in log.blocks.recut(log.rows, keys).separate(log.rows, keys)
-            )
-            return reduce(DataFrame.unionByName, (latest_per_instant(rows, "ts") for rows in gathered))
+            blocks, parts = log.blocks.recut(log.rows, keys), []
+            for rows, cuts in blocks.separate(log.rows, keys):
+                decoded = decode_payloads(log.blocks.spread(rows, "devname"), *fields)
+                parts.append(latest_per_instant(decoded, "ts") if cuts.crowded else decoded)
+            return latest_per_instant(deal(reduce(DataFrame.unionByName, parts), blocks.n_rows, *keys), "ts")
 
         return self.per_device(latest)
 
