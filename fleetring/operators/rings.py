@@ -11,7 +11,7 @@ from fleetring.functions.slots import inside_ring, slot_age, slot_time, usable_c
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.joins import lookup
 from fleetring.scale.scans import previous, scan
-from fleetring.scale.shuffles import deal
+from fleetring.scale.shuffles import deal, stack
 from fleetring.schemas import TRACKED_CURSORS
 from fleetring.sources.tables import fit_schema
 
@@ -21,13 +21,14 @@ GRID_CHUNK = 16_384
 
 @dataclass(frozen=True)
 class StoreTables:
-    """The four tables of a ring store, as of one moment."""
+    """The four tables of a ring store, as of one moment, and what is already known about these very slots."""
 
     devices: DataFrame
     metadata: DataFrame
     cursors: DataFrame
     slots: DataFrame
     known_blocks: Blocks | None = None
+    known_parts: tuple[tuple[DataFrame, Blocks], ...] = ()
 
     @cached_property
     def rings(self) -> DataFrame:
@@ -38,8 +39,16 @@ class StoreTables:
         """Which devices have too many slots for one task."""
         return self.known_blocks or Blocks.measure(self.slots, ["devid"])
 
+    @cached_property
+    def parts(self) -> tuple[tuple[DataFrame, Blocks], ...]:
+        """The slots in parts: those of ordinary devices gathered in tasks sized by rows, those of crowded ones not."""
+        if self.known_parts:
+            return self.known_parts
+        return tuple((cuts.gather(rows, "devid"), cuts) for rows, cuts in self.blocks.separate(self.slots, ["devid"]))
+
     def join_slots(self, per_device: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup(self.slots, per_device, ["devid"], how, salt_by="rrid", blocks=self.blocks)
+        """An inner join or any left one. The devices go to the slots, so that no payload is shuffled again."""
+        return stack([rows.join(cuts.bring(per_device, "devid"), "devid", how) for rows, cuts in self.parts])
 
     def distinct(self, slots: DataFrame, *columns: str) -> DataFrame:
         """The distinct ``columns`` of rows made from these tables' slots, in tasks sized by rows.

@@ -130,6 +130,13 @@ class Blocks:
     def crowded_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows if self.only_crowded else self._matching(rows, keys, "left_semi")
 
+    def bring(self, table: DataFrame, key: str) -> DataFrame:
+        """A table with few rows per key, laid out to be joined to a gathered part of ``separate`` where that lies.
+
+        Crowded keys are few, so their rows of the table go to every task.
+        """
+        return F.broadcast(self._matching(table, [key], "left_semi")) if self.only_crowded else self.gather(table, key)
+
     def assign(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Add the block's ``columns``. Within a key, sorting by them agrees with ``order``."""
         return self.cuts.apply(self.cuts.levels, rows, keys[: self.n_keys], order) if self.crowded else rows

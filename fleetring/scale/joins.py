@@ -50,11 +50,11 @@ def lookup(
 
 
 def gathered_lookup(rows: DataFrame, table: DataFrame, key: str, *, salt_by: str, blocks: Blocks) -> DataFrame:
-    """An inner ``lookup`` that leaves its rows in tasks sized by rows: by key or, if crowded, by ``salt_by``.
+    """Join one part of ``Blocks.separate``, and leave it in tasks sized by rows: by key or, if crowded, by ``salt_by``.
 
     Both sides are gathered, as Spark would otherwise shuffle the rows to fit the table.
     """
-    joined = lookup(blocks.gather(rows, key), blocks.gather(table, key), [key], salt_by=salt_by, blocks=blocks)
+    joined = blocks.gather(rows, key).join(blocks.bring(table, key), key)
     return deal(joined, blocks.n_rows, salt_by) if blocks.crowded else joined
 
 

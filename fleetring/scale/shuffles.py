@@ -5,6 +5,8 @@ once they are unpacked and sorted.
 """
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,16 @@ def deal_ranges(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(n_tasks, *order) if n_tasks else rows
 
 
+def stack(parts: Sequence[DataFrame]) -> DataFrame:
+    """The union of parts that keep their tasks, but no longer count as dealt by any key.
+
+    Spark 4.1 may plan a join on a layout that all parts share and then run the union without it, which fails.
+    """
+    if len(parts) == 1:
+        return parts[0]
+    return reduce(DataFrame.unionByName, (part.coalesce(MAX_SHUFFLE_PARTITIONS) for part in parts))
+
+
 def write_parts(rows: DataFrame, part: str, id_column: str, path: str) -> None:
     """Write stored rows as one folder per value of ``part``.
 

@@ -26,7 +26,7 @@ from fleetring.operators.placement import apply_retention
 from fleetring.operators.rings import SLOT_COLUMNS, StoreTables, clear_gaps, device_rings
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scratch import materialize
-from fleetring.scale.shuffles import deal_ranges
+from fleetring.scale.shuffles import deal_ranges, stack
 from fleetring.schemas import STORE_TABLES, TRACKED_CURSORS
 from fleetring.sources.catalog import Catalog, Snapshot, Transaction
 from fleetring.sources.tables import fit_schema
@@ -95,17 +95,10 @@ class StoreState:
         """The tables with the loaded readings in their slots."""
         if not self.snapshot.paths("readings"):
             return self.stored
-        before = replace(self.stored, known_blocks=self._blocks)
-        marked = clear_gaps(before, self._heads.where(F.isnotnull("swept_from")))
-        # Readings always have a payload. Saying so lets counts of occupied slots skip the text.
-        loaded = self.retained_readings.select("rrid", "devid", F.coalesce("datastring", F.lit("")))
-        empty = (
-            marked.where(F.isnull("datastring"))
-            .join(loaded, ["devid", "rrid"], "left_anti")
-            .select("rrid", "devid", F.lit(None).cast("string"))
-        )
-        untouched = marked.where(F.isnotnull("datastring")).select(*SLOT_COLUMNS)
-        return replace(before, slots=untouched.union(loaded).union(empty))
+        pairs = zip(*(self._blocks.separate(rows, ["devid"]) for rows in (self.stored.slots, self.read("readings"))))
+        parts = tuple((rows, cuts) for (old, cuts), (new, _) in pairs for rows in self._loaded_slots(old, new, cuts))
+        merged = stack([rows for rows, _ in parts])
+        return replace(self.stored, slots=merged, known_blocks=self._blocks, known_parts=parts)
 
     @cached_property
     def retained_readings(self) -> DataFrame:
@@ -116,6 +109,20 @@ class StoreState:
         """Some of the stored readings, less those that have expired or that overwrite each other."""
         return conform("readings", apply_retention(readings, self._heads))
 
+    def _loaded_slots(self, slots: DataFrame, readings: DataFrame, cuts: Blocks) -> list[DataFrame]:
+        """The untouched, loaded and empty slots of the ordinary or of the crowded devices."""
+        before = replace(self.stored, slots=slots, known_blocks=cuts)
+        marked = clear_gaps(before, self._heads.where(F.isnotnull("swept_from")))
+        # Readings always have a payload. Saying so lets counts of occupied slots skip the text.
+        payload = F.coalesce("datastring", F.lit("")).alias("datastring")
+        loaded = apply_retention(readings, self._heads, cuts).select("rrid", "devid", payload)
+        empty = (
+            marked.where(F.isnull("datastring"))
+            .join(loaded, ["devid", "rrid"], "left_anti")
+            .select("rrid", "devid", F.lit(None).cast("string").alias("datastring"))
+        )
+        return [marked.where(F.isnotnull("datastring")).select(*SLOT_COLUMNS), loaded, empty]
+
     @cached_property
     def _heads(self) -> DataFrame:
         """Where the cursor of each ready ring stands."""

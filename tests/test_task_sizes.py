@@ -17,8 +17,10 @@ TASK_ROWS = 100
 def run(spark, odd_fleet):
     """Run a plan with tiny tasks, check its rows if they are exact, and return the physical plans of its queries."""
 
-    def plans_of(name, block_rows=10**6, exact=True):
+    def plans_of(name, block_rows=10**6, exact=True, broadcast=True):
         session = spark.newSession()
+        if not broadcast:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
         session.conf.set(BLOCK_ROWS_SETTING, block_rows)
         session.conf.set("spark.fleetring.taskRows", TASK_ROWS)
         with executed_plans(session) as plans:
@@ -197,3 +199,10 @@ def test_durations_of_a_crowded_name_come_from_tasks_sized_by_rows(run):
 
 def test_masks_of_a_crowded_name_come_from_tasks_sized_by_rows(run):
     assert sized_by_rows(run("mask_history", block_rows=400), "devname", "ts")
+
+
+@pytest.mark.parametrize("block_rows", [10**6, 400])
+def test_slots_meet_a_large_fleet_in_tasks_sized_by_rows(run, block_rows):
+    plans = run("ingest_to_status_events", block_rows, broadcast=False)
+    assert min(payload_task_counts(plans, "devid")) > 1
+    assert not payload_task_counts(plans, "devid", "_salt")
