@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetring.functions import strict_json
-from fleetring.functions.slots import inside_ring, slot_age, slot_time
+from fleetring.functions.slots import slot_age, slot_time
 from fleetring.operators.decoding import decode_payloads
 from fleetring.operators.framing import split_lines
 from fleetring.operators.rings import StoreTables, attach_device_context
@@ -32,7 +32,7 @@ def unroll_ring(tables: StoreTables, slot_seconds: int | None = None) -> DataFra
 
 def history_blocks(tables: StoreTables) -> Blocks:
     """How the history's crowded names are cut in time. Empty slots count too, so no payload is read."""
-    slots = tables.join_slots(tables.rings.where("ready AND devname IS NOT NULL")).where(inside_ring())
+    slots = tables.places.where(F.isnotnull("devname"))
     timed = slots.withColumn("updatetime", slot_time("cursor_time", slot_age("rrid", "cursor_rrid")))
     return Blocks.measure(timed, ["devname"], ["updatetime"])
 

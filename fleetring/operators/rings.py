@@ -29,6 +29,7 @@ class StoreTables:
     slots: DataFrame
     known_blocks: Blocks | None = None
     known_parts: tuple[tuple[DataFrame, Blocks], ...] = ()
+    known_places: DataFrame | None = None
 
     @cached_property
     def rings(self) -> DataFrame:
@@ -46,6 +47,13 @@ class StoreTables:
             return self.known_parts
         return tuple((cuts.gather(rows, "devid"), cuts) for rows, cuts in self.blocks.separate(self.slots, ["devid"]))
 
+    @cached_property
+    def places(self) -> DataFrame:
+        """The ``rrid`` and the ring's columns wherever a ready ring may hold a payload, found without reading any."""
+        if self.known_places is not None:
+            return self.known_places
+        return self.join_slots(self.rings.where("ready")).where(inside_ring()).drop("datastring")
+
     def join_slots(self, per_device: DataFrame, how: str = "inner") -> DataFrame:
         """An inner join or any left one. The devices go to the slots, so that no payload is shuffled again."""
         return stack([rows.join(cuts.bring(per_device, "devid"), "devid", how) for rows, cuts in self.parts])

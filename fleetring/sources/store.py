@@ -22,8 +22,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetring.functions.slots import inside_ring, wrap_slot
 from fleetring.operators.placement import apply_retention
-from fleetring.operators.rings import SLOT_COLUMNS, StoreTables, clear_gaps, device_rings
+from fleetring.operators.rings import SLOT_COLUMNS, StoreTables, clear_gaps, device_rings, swept
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scratch import materialize
 from fleetring.scale.shuffles import deal_ranges, stack
@@ -98,7 +99,9 @@ class StoreState:
         pairs = zip(*(self._blocks.separate(rows, ["devid"]) for rows in (self.stored.slots, self.read("readings"))))
         parts = tuple((rows, cuts) for (old, cuts), (new, _) in pairs for rows in self._loaded_slots(old, new, cuts))
         merged = stack([rows for rows, _ in parts])
-        return replace(self.stored, slots=merged, known_blocks=self._blocks, known_parts=parts)
+        return replace(
+            self.stored, slots=merged, known_blocks=self._blocks, known_parts=parts, known_places=self._places()
+        )
 
     @cached_property
     def retained_readings(self) -> DataFrame:
@@ -123,6 +126,15 @@ class StoreState:
         )
         return [marked.where(F.isnotnull("datastring")).select(*SLOT_COLUMNS), loaded, empty]
 
+    def _places(self) -> DataFrame:
+        """The stored slots that no cursor has swept, and those of unexpired readings, even if overwritten."""
+        stored, loaded = self.stored.slots.select("devid", "rrid"), self.read("readings").select("devid", "tick")
+        both = stored.unionByName(loaded, allowMissingColumns=True)
+        placed = replace(self.stored, slots=both, known_blocks=self._blocks).join_slots(self.rings.where("ready"))
+        untouched = inside_ring() & ~swept("swept_from", "cursor_tick")
+        unexpired = F.expr("cursor_tick - tick < numrows")
+        return placed.where(untouched | unexpired).withColumn("rrid", F.coalesce("rrid", wrap_slot("tick")))
+
     @cached_property
     def _heads(self) -> DataFrame:
         """Where the cursor of each ready ring stands."""

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from fleetring.jobs.ingest import load_feed
 from fleetring.operators.decoding import FLAG_FIELDS
+from fleetring.operators.history import history_blocks, timed_slots
 from fleetring.plans import all_plans, inputs
 from fleetring.scale.blocks import BLOCK_ROWS_SETTING, one_per_key
 from tests.comparing import assert_same_rows, executed_plans, frame, rows_of
@@ -206,3 +208,19 @@ def test_slots_meet_a_large_fleet_in_tasks_sized_by_rows(run, block_rows):
     plans = run("ingest_to_status_events", block_rows, broadcast=False)
     assert min(payload_task_counts(plans, "devid")) > 1
     assert not payload_task_counts(plans, "devid", "_salt")
+
+
+def test_a_loaded_history_is_sized_without_reading_its_payloads(spark, odd_fleet, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, 10**6)
+    store = inputs.working_store(session, odd_fleet.path, tmp_path)
+    load_feed(store, inputs.feed(session, odd_fleet.path))
+    tables = store.tables()
+    with executed_plans(session) as plans:
+        blocks = history_blocks(tables)
+    assert plans and "datastring" not in "\n".join(plans)
+    assert blocks.n_rows >= timed_slots(tables).where("devname IS NOT NULL").count() > 0
+
+
+def test_views_follow_a_fleet_that_is_too_large_to_broadcast(run):
+    assert min(payload_task_counts(run("live_dashboard_views", broadcast=False), "devid")) > 1
