@@ -13,6 +13,7 @@ from fleetring.scale import intervals
 from fleetring.scale.blocks import Blocks
 from fleetring.scale.scans import last_seen, previous, running, scan
 from fleetring.scale.scratch import materialize
+from fleetring.scale.shuffles import deal
 from fleetring.schemas import QUANTITY, SERIES
 
 
@@ -42,11 +43,15 @@ def state_reliability(events: DataFrame) -> DataFrame:
     )
 
 
-def state_daily_duration(bounded_events: DataFrame) -> DataFrame:
+def state_daily_duration(bounded_events: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """How long each device was in each state on each UTC day.
 
     Events of one state overlap only when they share their end, so the longest covers the others.
+    Given their readings' ``blocks``, they are summed in tasks sized by rows; a crowded name's go by their end.
     """
+    if blocks:
+        keys = [*DEVICE_STATE, "until_time"] if blocks.crowded else DEVICE_STATE
+        bounded_events = deal(bounded_events, blocks.n_rows, *keys)
     start, end, day = micros("start_time"), micros("until_time"), F.col("day_index")
     spells = (
         bounded_events.withColumn("day_index", F.explode(F.when(end > start, times.days_touched(start, end))))

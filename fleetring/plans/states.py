@@ -43,7 +43,8 @@ def state_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_daily_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each device spent in each state, per day."""
-    return events.state_daily_duration(pair_edges(spark, data_dir))
+    log = inputs.reading_log(spark, data_dir)
+    return log.per_device(lambda part: events.state_daily_duration(part.bounded_events(), part.blocks))
 
 
 def device_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

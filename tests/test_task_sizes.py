@@ -224,3 +224,9 @@ def test_a_loaded_history_is_sized_without_reading_its_payloads(spark, odd_fleet
 
 def test_views_follow_a_fleet_that_is_too_large_to_broadcast(run):
     assert min(payload_task_counts(run("live_dashboard_views", broadcast=False), "devid")) > 1
+
+
+def test_durations_beside_a_crowded_name_are_summed_in_tasks_sized_by_rows(run):
+    plans = run("state_daily_duration", block_rows=400)
+    assert not task_counts(plans, "devname", "state", "day_index", "until_time")
+    assert sized_by_rows(plans, "devname", "state", "until_time") and max(task_counts(plans, "devname", "state")) > 1
