@@ -104,12 +104,15 @@ def scan(
         window = Window.partitionBy(*keys).orderBy(*ascending)
         return rows.withColumns(values).select(*kept, *results(window))
 
-    rows = blocks.assign(blocks.share(rows), keys, order).withColumns(values)
+    shared = blocks.share(rows)
+    # Each measured row may have become many by now, as a reading becomes one flag per state.
+    n_rows = blocks.n_rows if shared is rows else max(blocks.n_rows, shared.count())
+    rows = blocks.assign(shared, keys, order).withColumns(values)
     padded = rows.withColumn("_side", F.lit(0)).unionByName(
         _stand_ins(rows, keys, order, blocks, inputs), allowMissingColumns=True
     )
     window = Window.partitionBy(*keys, *blocks.columns).orderBy("_side", *ascending)
-    dealt = deal(padded, blocks.n_rows, *keys, *blocks.columns)
+    dealt = deal(padded, n_rows, *keys, *blocks.columns)
     return dealt.select(*kept, "_side", *results(window)).where("_side = 0").drop("_side")
 
 

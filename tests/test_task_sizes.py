@@ -1,5 +1,6 @@
 """What a single task reads and holds must not grow with the input."""
 
+import json
 import re
 
 import pytest
@@ -230,3 +231,17 @@ def test_durations_beside_a_crowded_name_are_summed_in_tasks_sized_by_rows(run):
     plans = run("state_daily_duration", block_rows=400)
     assert not task_counts(plans, "devname", "state", "day_index", "until_time")
     assert sized_by_rows(plans, "devname", "state", "until_time") and max(task_counts(plans, "devname", "state")) > 1
+
+
+def test_masks_of_a_crowded_name_get_tasks_by_flags_rather_than_readings(spark, make_fleet):
+    n_readings, n_states = 150, 40
+    # Payloads made up for the test: all masks change with every fiftieth reading.
+    masks = ({f"state{bit}": 1 << (bit + at // 50) for bit in range(n_states)} for at in range(n_readings))
+    fleet = make_fleet(feed=[(at, "default", json.dumps({"status masks": own}), at) for at, own in enumerate(masks)])
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, TASK_ROWS)
+    session.conf.set("spark.fleetring.taskRows", TASK_ROWS)
+    with executed_plans(session) as plans:
+        rows = rows_of(all_plans()["mask_history"](session, fleet.path))
+    assert_same_rows(rows, list(BRUTE_FORCE["mask_history"](fleet)))
+    assert max(task_counts("\n".join(plans), "devname", "state", "_slice0")) >= n_readings * n_states / TASK_ROWS
