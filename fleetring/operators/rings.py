@@ -56,7 +56,8 @@ class StoreTables:
 
     def join_slots(self, per_device: DataFrame, how: str = "inner") -> DataFrame:
         """An inner join or any left one. The devices go to the slots, so that no payload is shuffled again."""
-        return stack([rows.join(cuts.bring(per_device, "devid"), "devid", how) for rows, cuts in self.parts])
+        shared = self.blocks.share(per_device) if len(self.parts) > 1 else per_device
+        return stack([rows.join(cuts.bring(shared, "devid"), "devid", how) for rows, cuts in self.parts])
 
     def distinct(self, slots: DataFrame, *columns: str) -> DataFrame:
         """The distinct ``columns`` of rows made from these tables' slots, in tasks sized by rows.

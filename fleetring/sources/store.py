@@ -115,10 +115,10 @@ class StoreState:
     def _loaded_slots(self, slots: DataFrame, readings: DataFrame, cuts: Blocks) -> list[DataFrame]:
         """The untouched, loaded and empty slots of the ordinary or of the crowded devices."""
         before = replace(self.stored, slots=slots, known_blocks=cuts)
-        marked = clear_gaps(before, self._heads.where(F.isnotnull("swept_from")))
+        marked = clear_gaps(before, self._shared_heads.where(F.isnotnull("swept_from")))
         # Readings always have a payload. Saying so lets counts of occupied slots skip the text.
         payload = F.coalesce("datastring", F.lit("")).alias("datastring")
-        loaded = apply_retention(readings, self._heads, cuts).select("rrid", "devid", payload)
+        loaded = apply_retention(readings, self._shared_heads, cuts).select("rrid", "devid", payload)
         empty = (
             marked.where(F.isnull("datastring"))
             .join(loaded, ["devid", "rrid"], "left_anti")
@@ -140,6 +140,10 @@ class StoreState:
         """Where the cursor of each ready ring stands."""
         return self.rings.where("ready").withColumnsRenamed({"cursor_tick": "tick", "cursor_time": "updatetime"})
 
+    @cached_property
+    def _shared_heads(self) -> DataFrame:
+        return self._blocks.share(self._heads)
+
     @cached_property
     def _blocks(self) -> Blocks:
         owners = self.stored.slots.select("devid").union(self.read("readings").select("devid"))
